@@ -6,6 +6,19 @@ from escale.operators import audit
 from escale.plans.history import normalize_trips
 from escale.sources.tables import read_for_parsing, read_table
 
+__all__ = [
+    "audit_raw_trips",
+    "business_rule_cases",
+    "audit_case_examples",
+    "audit_rule_treatments",
+    "negative_value_report",
+    "flight_over_budget_cases",
+    "missing_values",
+    "column_profile",
+    "column_cardinality_approx",
+    "duplicate_trips",
+]
+
 
 def audit_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that trip each of six business controls."""

@@ -13,6 +13,19 @@ from escale.plans.serving import load_scorer
 from escale.schema import TEXT_INPUTS
 from escale.sources.tables import read_table
 
+__all__ = [
+    "score_trip_history",
+    "confusion_counts",
+    "class_precision_recall",
+    "roc_auc_by_class",
+    "history_roc_points",
+    "subgroup_performance",
+    "budget_band_errors",
+    "labelled_predictions",
+    "live_model_ranking",
+    "live_roc_points",
+]
+
 
 def _scored_history(spark: SparkSession, data_dir: str, metadata_path: str | None) -> DataFrame:
     return load_scorer(spark, data_dir, metadata_path).score(pre_trip_training_set(spark, data_dir))

@@ -11,6 +11,17 @@ from escale.plans.history import clean_trips, pre_trip_training_set
 from escale.plans.splits import pre_trip_split
 from escale.schema import TEXT_INPUTS
 
+__all__ = [
+    "class_distribution",
+    "class_imbalance",
+    "satisfaction_rates",
+    "numeric_reference_profile",
+    "categorical_reference_profile",
+    "numeric_profile_approx",
+    "spearman_with_satisfaction",
+    "spearman_matrix",
+]
+
 
 def _training_rows(spark: SparkSession, data_dir: str, train_only: bool) -> DataFrame:
     if train_only:

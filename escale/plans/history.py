@@ -5,6 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from escale.operators import cleaning, features
 from escale.sources.tables import read_for_parsing
 
+__all__ = [
+    "normalize_trips",
+    "clean_trips",
+    "trip_features",
+    "pre_trip_training_set",
+    "cleaning_report",
+    "incoherence_report",
+    "feature_roles",
+]
+
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its text folded and its numbers parsed."""

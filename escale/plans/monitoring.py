@@ -21,6 +21,17 @@ from escale.sources.documents import read_document, read_section
 from escale.sources.tables import read_for_parsing, read_table_or_empty
 from escale.sources.workspace import checkpoint, run_folder
 
+__all__ = [
+    "load_prediction_log",
+    "prediction_distribution",
+    "low_confidence_review_list",
+    "numeric_drift",
+    "categorical_drift",
+    "category_shift_details",
+    "monthly_drift_against_history",
+    "weekly_alert_decisions",
+]
+
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log."""

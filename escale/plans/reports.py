@@ -16,6 +16,8 @@ from escale.sources.documents import table_section, write_document
 from escale.sources.tables import literal_table
 from escale.sources.workspace import checkpoint, run_folder
 
+__all__ = ["monitoring_summary", "drift_report", "alert_report", "kpi_dashboard"]
+
 # Each report is a projection of one row of facts about the log.
 _SUMMARY = (
     *("nb_predictions", "first_prediction_utc", "last_prediction_utc", "low_confidence_count"),

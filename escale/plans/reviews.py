@@ -12,6 +12,17 @@ from escale.operators.sentiment import SENTIMENT_COLUMNS
 from escale.plans.history import clean_trips
 from escale.sources.tables import read_for_parsing, read_table
 
+__all__ = [
+    "annotate_reviews",
+    "distinct_review_sentiments",
+    "review_keywords",
+    "top_review_words_by_class",
+    "harmonize_sentiment_labels",
+    "sentiment_versus_satisfaction",
+    "review_named_entities",
+    "pretrained_review_sentiment",
+]
+
 
 def _reviews_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return with_class(clean_trips(spark, data_dir)), read_table(spark, data_dir, "review_lexicon")

@@ -17,6 +17,14 @@ from escale.sources.documents import write_document
 from escale.sources.tables import literal_table
 from escale.sources.workspace import checkpoint, run_folder
 
+__all__ = [
+    "segment_trips",
+    "segment_profiles",
+    "segment_examples",
+    "segment_silhouette_approx",
+    "trip_principal_components",
+]
+
 SEGMENT_COUNTS = range(2, 7)
 
 

@@ -17,6 +17,14 @@ from escale.sources.ledgers import append_new
 from escale.sources.tables import read_table
 from escale.sources.workspace import checkpoint, output_folder, run_folder, store
 
+__all__ = [
+    "validate_requests",
+    "score_requests",
+    "scenario_scores",
+    "score_csv_uploads",
+    "upload_file_digests",
+]
+
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting requests, with replayed calls counted once."""

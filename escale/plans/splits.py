@@ -10,6 +10,13 @@ from escale.plans.history import clean_trips
 from escale.schema import INPUTS, SEED
 from escale.sources.workspace import run_folder
 
+__all__ = [
+    "stratified_split",
+    "split_class_balance",
+    "stratified_folds",
+    "oversample_minority_classes",
+]
+
 
 def draw_trips(clean: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
     """The `classe`, a `draw` and the chosen columns of clean trips.

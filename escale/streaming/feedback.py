@@ -11,6 +11,8 @@ from escale.sources.workspace import cached, output_folder
 from escale.streaming.arrivals import first_arrivals, read_stream, run
 from escale.streaming.tables import AppendTable, KeyedTable
 
+__all__ = ["stream_match_outcomes", "stream_upsert_clean_trips"]
+
 _MATCH = """request_id bigint, reported_at timestamp, satisfaction_client int, timestamp_utc timestamp,
     classe_predite int, classe int, correct boolean"""
 

@@ -19,6 +19,8 @@ from escale.sources.workspace import checkpoint, output_folder
 from escale.streaming.arrivals import read_stream, run
 from escale.streaming.tables import KeyedTable
 
+__all__ = ["stream_running_summary", "stream_low_confidence_windows", "stream_daily_drift"]
+
 _DAILY_DRIFT = """jour date, feature string, n_values bigint, score double, level string,
     sample_size_warning boolean"""
 

@@ -11,6 +11,8 @@ from escale.sources.workspace import cached, output_folder
 from escale.streaming.arrivals import first_arrivals, read_stream, run
 from escale.streaming.tables import AppendTable
 
+__all__ = ["stream_dedupe_requests", "stream_score_requests"]
+
 
 def _new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(read_stream(spark, data_dir, "scoring_requests"), ["request_id"])
