@@ -2,10 +2,12 @@
 
 import json
 import math
+import zlib
 from collections.abc import Iterable, Mapping
 
 # A dollar sign is escaped too, or Spark would substitute `${name}` inside the text.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+_KEYS_PER_MAP = 10
 
 
 def literal(value: str | float | None) -> str:
@@ -24,6 +26,22 @@ def nested_literal(value: list | dict, data_type: str) -> str:
     return f"from_json({literal(json.dumps(value, ensure_ascii=False))}, '{data_type}')"
 
 
+def looked_up(key: str, values: Mapping[str, object], value_type: str) -> str:
+    """The constant that belongs to a text key, or null.
+
+    Spark searches a map from its first key on, so the mapping is cut into many tiny maps by a
+    checksum that Python and Spark compute alike.
+    """
+    n_buckets = len(values) // _KEYS_PER_MAP + 1
+    if n_buckets == 1:
+        return f"{nested_literal(dict(values), f'map<string, {value_type}>')}[{key}]"
+    buckets: list[dict] = [{} for _ in range(n_buckets)]
+    for text in sorted(values):
+        buckets[zlib.crc32(text.encode()) % n_buckets][text] = values[text]
+    table = nested_literal(buckets, f"array<map<string, {value_type}>>")
+    return f"get({table}, int(crc32(binary({key})) % {n_buckets}))[{key}]"
+
+
 def literals(values: Iterable) -> str:
     """Several constants, separated by commas."""
     return ", ".join(map(literal, values))

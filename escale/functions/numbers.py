@@ -16,7 +16,7 @@ def parsed_number(cell: str) -> str:
     """The value of a cell that holds a finite decimal number, padded or not; otherwise null."""
     text = stripped(cell)
     value = f"try_cast({text} AS double)"
-    return f"if({is_finite(value)} AND {text} RLIKE r'{_DECIMAL}', {value}, NULL)"
+    return f"if({text} RLIKE r'{_DECIMAL}' AND {is_finite(value)}, {value}, NULL)"
 
 
 def finite_ratio(dividend: str, divisor: str) -> str:
@@ -36,6 +36,11 @@ def percent(part: str, whole: str, decimals: int | None = None) -> str:
     return share if decimals is None else f"bround({share}, {decimals})"
 
 
+def rounded_probability(probability: str, decimals: int) -> str:
+    """The probability rounded half-even in binary arithmetic, far faster than `bround`."""
+    return f"rint({probability} * {10**decimals}) / {10**decimals}"
+
+
 def level(score: str, warning: float, critical: float) -> str:
     """Grade a score 'ok', 'warning' or 'critical'; a threshold belongs to the level it starts."""
     return first_match(

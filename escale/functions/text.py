@@ -9,7 +9,7 @@ WHITE_SPACE = (
 )
 
 # What exports write in a cell that has no value, in lower case.
-MISSING_MARKERS = ("", "nan", "na", "n/a", "null", "none")
+MISSING_MARKERS = ("nan", "na", "n/a", "null", "none")
 
 
 def stripped(text: str) -> str:
@@ -24,7 +24,9 @@ def folded(text: str) -> str:
 
 def normalized_text(cell: str) -> str:
     """The folded text of a cell, or null for a blank or a missing-value marker."""
-    return f"if({one_of(folded(cell), MISSING_MARKERS)}, NULL, {folded(cell)})"
+    text = folded(cell)
+    # Named twice in the condition, the text counts as a common subexpression and is computed once.
+    return f"if({text} = '' OR {one_of(text, MISSING_MARKERS)}, NULL, {text})"
 
 
 def group_name(category: str) -> str:

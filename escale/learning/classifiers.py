@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,9 +17,10 @@ from escale.learning.examples import Examples
 from escale.learning.forests import RandomForest, fit_forests
 from escale.learning.points import Layout
 from escale.learning.trees import Forest, predicted_classes
-from escale.operators.frames import with_columns
+from escale.operators.frames import evaluated_once, with_columns
 from escale.session import concurrently
 from escale.sources.documents import read_document, write_document
+from escale.sources.workspace import cached
 
 # Below this many rows, starting a task costs more than its share of a gradient.
 _MIN_ROWS_PER_GRADIENT_TASK = 40_000
@@ -50,7 +52,8 @@ class LinearClassifier:
 
     def with_probabilities(self, prepared: DataFrame, name: str) -> DataFrame:
         scored = self.model.transform(self.layout.with_vector(prepared))
-        return scored.withColumn(name, vector_to_array("probability")).drop("probability")
+        as_array = scored.withColumn(name, vector_to_array("probability")).drop("probability")
+        return evaluated_once(as_array, name)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.model.write().session(spark).save(f"{folder}/logistic")
@@ -96,7 +99,7 @@ class Logistic:
             regParam=1 / (self.c * n_rows),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-4,
+            tol=1e-3,
         )
         n_tasks = math.ceil(n_rows / _MIN_ROWS_PER_GRADIENT_TASK)
         return LinearClassifier(examples.layout, learner.fit(weighted.coalesce(n_tasks)))
@@ -110,11 +113,16 @@ def fit_classifiers(examples: Examples, learners: Sequence[Learner]) -> list[Cla
     """Fit the learners side by side; the forests among them share their passes."""
     forests = [learner for learner in learners if isinstance(learner, RandomForest)]
     others = [learner for learner in learners if learner not in forests]
-    grown, *fitted = concurrently(
-        examples.rows.sparkSession,
-        partial(fit_forests, examples, forests),
-        *(partial(learner.fit, examples) for learner in others),
-    )
+    with ExitStack() as stack:
+        shared = examples
+        if sum(isinstance(learner, Logistic) for learner in others) > 1:
+            vectors = stack.enter_context(cached(examples.layout.with_vector(examples.rows)))
+            shared = replace(examples, rows=vectors)
+        grown, *fitted = concurrently(
+            examples.rows.sparkSession,
+            partial(fit_forests, examples, forests),
+            *(partial(learner.fit, shared) for learner in others),
+        )
     classifiers = dict(zip(forests + others, grown + fitted))
     return [classifiers[learner] for learner in learners]
 

@@ -204,9 +204,7 @@ class _Growth:
         n_nodes, n_tried = len(self.open_nodes), self._settings.n_tried(self._width)
         if n_nodes * n_tried * len(self._asks_about) > MAX_CANDIDATES_PER_LEVEL * self._width:
             raise ValueError(f"too many nodes at depth {len(self._route)} of {self._settings}")
-        tried = np.concatenate(
-            [self._random.choice(self._width, n_tried, replace=False) for _ in range(n_nodes)]
-        )
+        tried = self._draw_coordinates(n_nodes, n_tried).ravel()
         first = np.searchsorted(self._asks_about, tried)
         lengths = np.searchsorted(self._asks_about, tried, side="right") - first
         question = np.arange(lengths.sum()) + np.repeat(first + lengths - np.cumsum(lengths), lengths)
@@ -260,6 +258,14 @@ class _Growth:
             votes[self._child[cut]] = votes[self._child[cut] + 1] = votes[cut]
         return votes
 
+    def _draw_coordinates(self, n_nodes: int, n_tried: int) -> np.ndarray:
+        """A random subset of the coordinates for each node, by Floyd's algorithm."""
+        drawn = np.empty((n_nodes, n_tried), dtype=np.intp)
+        for step, last in enumerate(range(self._width - n_tried, self._width)):
+            pick = self._random.integers(last + 1, size=(n_nodes, 1))
+            drawn[:, step] = np.where((drawn[:, :step] == pick).any(axis=1), last, pick[:, 0])
+        return drawn
+
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A side's weight less its weighted Gini impurity: the best split maximises their sum."""
         return np.square(counts * self._weights).sum(axis=1) / np.maximum(counts @ self._weights, 1e-300)

@@ -6,6 +6,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escale.functions.literals import one_of
 from escale.learning.classifiers import (
     Classifier,
     Learner,
@@ -18,7 +19,6 @@ from escale.learning.preparation import Preparation
 from escale.operators.features import FeatureSet
 from escale.operators.frames import with_columns
 from escale.operators.scoring import PROBABILITIES
-from escale.functions.literals import one_of
 from escale.schema import CLASS_NAMES, SEED, TABLES, ddl
 from escale.session import concurrently
 from escale.sources.documents import read_document, write_document
@@ -96,10 +96,11 @@ class TrainedModel:
             (_UNSCALED | term | of_term for term, of_term in zip(named + numbered, weights)),
             ddl(TABLES["served_model"] | {"slot": "int"}),
         )
+        category_term = "concat(feature, '=', category)"
         # A missing category counts as the commonest one.
         defaults = [f"{name}={fills.get(name)}" for name in preparation.features.text]
         return with_columns(
-            table.join(preparation.slots.toDF("category_term", "slot"), "slot", "left"),
-            term="coalesce(term, category_term)",
-            fill_value=f"coalesce(fill_value, double({one_of('category_term', defaults)}))",
+            table.join(preparation.slots, "slot", "left"),
+            term=f"coalesce(term, {category_term})",
+            fill_value=f"coalesce(fill_value, double({one_of(category_term, defaults)}))",
         ).select(*TABLES["served_model"])

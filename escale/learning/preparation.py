@@ -1,101 +1,107 @@
 """Filling, outlier replacement, scaling and category codes, learned from training rows only."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from escale.functions.literals import literal, literals
-from escale.operators.features import FeatureSet
-from escale.operators.frames import (
-    aggregate,
-    broadcast_if_small,
-    join_categories,
-    unpivot,
-    with_columns,
-)
+from escale.functions.literals import literal, literals, record
 from escale.learning.points import Layout
+from escale.operators.features import FeatureSet
+from escale.operators.frames import aggregate, evaluated_once, with_columns
+from escale.operators.lookups import CategoryLookup, rows_if_few
 from escale.operators.ordering import Ordered
-from escale.operators.profiles import weighted_moments
-from escale.operators.quantiles import ordered_values, quantile, value_at
-from escale.operators.scoring import SCALING, standardized
+from escale.operators.profiles import category_counts, deviation
+from escale.operators.quantiles import SortedColumns, interpolated, positions
+from escale.operators.scoring import standardized
 from escale.session import concurrently
 from escale.sources.documents import read_document, write_document
+from escale.sources.tables import literal_table
 from escale.sources.workspace import checkpoint
 
 OUTLIER_FENCE = 1.5
-_SLOTS_SCHEMA = "term string, slot int"
+_SLOTS_SCHEMA = "feature string, category string, slot int"
+
+
+def _outlier_bounds(rows: DataFrame, features: Sequence[str], fence: float | None) -> dict[str, dict]:
+    """The median of each feature, and the quartiles and bounds of the column that it has filled."""
+    columns, n_rows = concurrently(rows.sparkSession, lambda: SortedColumns(rows, features), rows.count)
+
+    def before_filling(size: int, position: int) -> int | None:
+        # Once filled, the nulls sit together in the middle of the sorted column.
+        if position < size // 2:
+            return position
+        return position - (n_rows - size) if position - (n_rows - size) >= size // 2 else None
+
+    def needed(size: int) -> set[int]:
+        for_quartiles = {before_filling(size, at) for at in positions(n_rows, (0.25, 0.75))}
+        return positions(size, [0.5]) | (for_quartiles - {None})
+
+    def bounds(size: int, values: Mapping[int, float]) -> dict:
+        median = interpolated(values.get, size, 0.5)
+        q1, q3 = (
+            interpolated(lambda at: values.get(before_filling(size, at), median), n_rows, share)
+            for share in (0.25, 0.75)
+        )
+        reach = math.inf if fence is None else fence * (q3 - q1)
+        return dict(fill_value=median, q1=q1, q3=q3, lower_bound=q1 - reach, upper_bound=q3 + reach)
+
+    found = columns.values_at((name, at) for name, size in columns.sizes.items() for at in needed(size))
+    return {name: bounds(size, found[name]) for name, size in columns.sizes.items()}
 
 
 def fit_scalers(
     rows: DataFrame, features: Sequence[str], fence: float | None = OUTLIER_FENCE
-) -> DataFrame:
-    """Learn three stages for each continuous feature that has values, from one count of its values.
+) -> dict[str, dict]:
+    """Learn three stages for each continuous feature that has values.
 
     Nulls take the median. Values more than `fence` interquartile ranges outside the quartiles of the
     filled column take it too; with no fence they stay. The result gives the centre and the spread.
     """
-    values = ordered_values(rows, features)
-    median = quantile(0.5)
-
-    def filled_value_at(position: str) -> str:
-        # Once filled, the nulls sit together in the middle of the sorted column.
-        before_filling = f"""CASE WHEN {position} < n_total DIV 2 THEN {position}
-            WHEN {position} >= n_total DIV 2 + n_missing_total THEN {position} - n_missing_total END"""
-        return f"coalesce({value_at(before_filling)}, {median})"
-
-    quartiles = aggregate(
-        values.with_running_totals("n", "n_missing"),
-        ["feature"],
-        fill_value=median,
-        q1=quantile(0.25, "n_total + n_missing_total", filled_value_at),
-        q3=quantile(0.75, "n_total + n_missing_total", filled_value_at),
-    ).where("fill_value IS NOT NULL")
-    reach = "double('inf')" if fence is None else f"{literal(fence)} * (q3 - q1)"
-    bounds = with_columns(quartiles, lower_bound=f"q1 - {reach}", upper_bound=f"q3 + {reach}")
-
-    inside = "value >= lower_bound AND value <= upper_bound"
-    center, spread = weighted_moments(f"if({inside}, value, fill_value)", "fill_value", "(n + n_missing)")
-    # The bounds have one row per named feature.
-    return aggregate(
-        values.rows.join(bounds.hint("broadcast"), "feature"),
-        ["feature"],
-        fill_value="max(fill_value)",
-        n_filled="sum(n_missing)",
-        **{name: f"max({name})" for name in ("q1", "q3", "lower_bound", "upper_bound")},
-        n_replaced=f"sum(if({inside}, 0, n))",
-        center=center,
-        spread=f"if({spread} = 0, 1, {spread})",
-    )
+    bounds = _outlier_bounds(rows, features, fence)
+    measures = {}
+    for name, own in bounds.items():
+        inside = f"{name} >= {literal(own['lower_bound'])} AND {name} <= {literal(own['upper_bound'])}"
+        kept = f"if({inside}, {name}, {literal(own['fill_value'])})"
+        measures[name] = record(
+            n_filled=f"count_if({name} IS NULL)",
+            n_replaced=f"count_if(NOT ({inside}))",
+            center=f"avg({kept})",
+            spread=deviation(kept),
+        )
+    measured = aggregate(rows, **measures).first().asDict(recursive=True) if measures else {}
+    return {name: bounds[name] | own | {"spread": own["spread"] or 1.0} for name, own in measured.items()}
 
 
 @dataclass(frozen=True)
 class Preparation:
     """What is needed to turn trips into points.
 
-    Features that had no value in training are left out of the layout. `slots` numbers every
-    'feature=category' term; it stays a table, so the number of categories is not limited.
+    Features that had no value in training are left out of the layout. `slots` numbers every feature
+    and category; it is a table, so the number of categories is not limited.
     """
 
     features: FeatureSet
     scalers: Mapping[str, Mapping[str, float]]
     commonest: Mapping[str, float | str]
     n_categories: Mapping[str, int]
-    slots_bytes: int
     slots: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: FeatureSet, fence: float | None = OUTLIER_FENCE
     ) -> "Preparation":
-        """Learn from the given rows and from nothing else."""
-        scalers, categories = concurrently(
+        """Learn from the given rows, which are read several times, and from nothing else."""
+        scalers, flags, (texts, slots) = concurrently(
             rows.sparkSession,
-            lambda: fit_scalers(rows, features.continuous, fence).collect(),
-            lambda: _fit_categories(rows, features),
+            lambda: fit_scalers(rows, features.continuous, fence),
+            lambda: _commonest_flags(rows, features.flags),
+            lambda: _fit_categories(rows, features.text),
         )
-        scaling = {row.feature: {name: row[name] for name in SCALING} for row in scalers}
-        return cls(features, scaling, **categories)
+        commonest = flags | {text.feature: text.commonest for text in texts}
+        return cls(features, scalers, commonest, {text.feature: text.size for text in texts}, slots)
 
     @property
     def layout(self) -> Layout:
@@ -109,6 +115,10 @@ class Preparation:
     def _known_text(self) -> list[str]:
         return [name for name in self.features.text if name in self.commonest]
 
+    @cached_property
+    def _slot_lookup(self) -> CategoryLookup:
+        return CategoryLookup(self.slots.withColumnRenamed("slot", "value"))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill and scale the features in place and add `<feature>_slot` for each text feature.
 
@@ -125,17 +135,19 @@ class Preparation:
                 prepared[name] = "double(NULL)"
             else:
                 prepared[name] = f"coalesce({value}, {literal(self.commonest.get(name))})"
-        return join_categories(
-            with_columns(rows, **prepared),
-            broadcast_if_small(self.slots, self.slots_bytes),
-            {name: f"{name}_slot" for name in self._known_text},
-        )
+        into = {name: f"{name}_slot" for name in self._known_text}
+        filled = evaluated_once(with_columns(rows, **prepared), *self.layout.continuous)
+        return evaluated_once(self._slot_lookup.attach(filled, into), *into.values())
 
     def save(self, folder: str) -> None:
         """Write everything that `load` needs into a new folder."""
         self.slots.write.parquet(f"{folder}/slots")
-        learned = {name: value for name, value in vars(self).items() if name != "slots"}
-        document = learned | {"features": asdict(self.features)}
+        document = {
+            "features": asdict(self.features),
+            "scalers": self.scalers,
+            "commonest": self.commonest,
+            "n_categories": self.n_categories,
+        }
         write_document(self.slots.sparkSession, f"{folder}/preparation.json", document)
 
     @classmethod
@@ -146,37 +158,27 @@ class Preparation:
         return cls(features, **learned, slots=spark.read.schema(_SLOTS_SCHEMA).parquet(f"{folder}/slots"))
 
 
-def _fit_categories(rows: DataFrame, features: FeatureSet) -> dict:
-    """The commonest value of every flag and text feature, and the slot of every category."""
-    values = {name: f"double({name}), string(NULL)" for name in features.flags}
-    values |= {name: f"double(NULL), {name}" for name in features.text}
-    cells = unpivot(rows, values, ("feature", "flag", "category"))
-    counts = checkpoint(
-        aggregate(cells, cells.columns, n="count(*)").where("flag IS NOT NULL OR category IS NOT NULL")
-    )
+def _commonest_flags(rows: DataFrame, flags: Sequence[str]) -> dict[str, float]:
+    """For each flag that has values, whichever of 0 and 1 is commoner; 0 on a tie."""
+    if not flags:
+        return {}
+    leads = aggregate(rows, **{name: f"sum(int({name} = 1) - int({name} = 0))" for name in flags})
+    return {name: float(lead > 0) for name, lead in leads.first().asDict().items() if lead is not None}
+
+
+def _fit_categories(rows: DataFrame, features: Sequence[str]) -> tuple[list[Row], DataFrame]:
+    """Each text feature's commonest category and number of categories, and the table of slots."""
+    spark, counts = rows.sparkSession, checkpoint(category_counts(rows, features))
     per_feature = aggregate(
-        counts,
-        ["feature"],
-        commonest="min(struct(-n, flag, category))",
-        n_categories="count(category)",
-        size_bytes="coalesce(sum(octet_length(category) + 64), 0)",
+        counts, ["feature"], commonest="min(struct(-n_rows, category)).category", size="count(*)"
     )
-    terms = counts.where("category IS NOT NULL").selectExpr(
-        f"array_position(array({literals(features.text)}), feature) AS place",
-        "feature || '=' || category AS term",
-    )
-
-    def number_slots() -> DataFrame:
-        numbered = Ordered(terms, ["place", "term"]).with_position()
-        return checkpoint(numbered.selectExpr("term", "int(rang - 1) AS slot"))
-
-    found, slots = concurrently(rows.sparkSession, per_feature.collect, number_slots)
-    return {
-        "commonest": {
-            row.feature: row.commonest.category if row.n_categories else row.commonest.flag
-            for row in found
-        },
-        "n_categories": {row.feature: row.n_categories for row in found if row.n_categories},
-        "slots_bytes": sum(row.size_bytes for row in found),
-        "slots": slots,
-    }
+    place = f"array_position(array({literals(features)}), feature) AS place"
+    terms = counts.selectExpr(place, "feature", "category")
+    few = rows_if_few(terms)
+    if few is None:
+        numbered = Ordered(terms, ["place", "category"]).with_position()
+        slots = checkpoint(numbered.selectExpr("feature", "category", "int(rang - 1) AS slot"))
+    else:
+        in_order = (term.asDict() | {"slot": slot} for slot, term in enumerate(sorted(few)))
+        slots = literal_table(spark, in_order, _SLOTS_SCHEMA)
+    return per_feature.collect(), slots

@@ -21,7 +21,6 @@ from escale.operators.frames import (
     first_per_group,
     join_per_key,
     repeat_rows,
-    union_all,
     unpivot,
     with_columns,
 )

@@ -5,7 +5,7 @@ plain sum of products, and a constant side sums to exactly zero.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
@@ -81,12 +81,12 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         ranked,
         **{
             f"sum_{i}_{j}": f"sum(ranks_{i}[{j}] * ranks_{j}[{i}])"
-            for i, j in combinations_with_replacement(places, 2)
+            for i, j in combinations(places, 2)
         },
     )
     cells = array(
         record(a=str(i), b=str(j), products=f"sum_{min(i, j)}_{max(i, j)}")
-        for i, j in product(places, places)
+        for i, j in permutations(places, 2)
     )
     squares = aggregate(
         ranks.selectExpr("variable AS a", "counts", "posexplode(ranks) AS (b, centred)"),
@@ -100,7 +100,7 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         union_all([products.selectExpr(f"inline({cells})"), squares, mirrored]),
         ["a", "b"],
         n_pairs="coalesce(max(n_pairs), 0)",
-        rho=_rho("max(products)", "max(squares_a)", "max(squares_b)"),
+        rho=_rho("max(if(a = b, squares_a, products))", "max(squares_a)", "max(squares_b)"),
     ).selectExpr(
         f"{names}[a] AS feature_a",
         f"{names}[b] AS feature_b",

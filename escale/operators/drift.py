@@ -17,8 +17,10 @@ from escale.operators.profiles import (
     categorical_profile,
     category_cells,
     category_counts,
+    moments,
     with_shares,
 )
+from escale.session import concurrently
 from escale.sources.workspace import checkpoint
 
 # Where the warning and critical levels start: in deviations of the mean for a numeric feature,
@@ -64,13 +66,12 @@ class Profile:
     def from_rows(cls, training_set: DataFrame) -> "Profile":
         """Profile a training set afresh. Drift needs no quartiles, so none are computed."""
         rows = checkpoint(training_set.select(*PRE_TRIP.names))
-        moments = array(
-            record(feature=literal(name), mean=f"avg({name})", std=f"stddev_pop({name})")
-            for name in PRE_TRIP.numeric
+        numeric, categorical = concurrently(
+            rows.sparkSession,
+            lambda: checkpoint(moments(rows, PRE_TRIP.numeric)),
+            lambda: checkpoint(categorical_profile(rows, PRE_TRIP.text)),
         )
-        numeric = aggregate(rows, moments=moments).selectExpr("inline(moments)")
-        categorical = checkpoint(categorical_profile(rows, PRE_TRIP.text))
-        return cls.from_parts(checkpoint(numeric.where("mean IS NOT NULL")), categorical)
+        return cls.from_parts(numeric, categorical)
 
 
 def logged_features(log: DataFrame, *carried: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from escale.functions.literals import literal
 from escale.sources.workspace import checkpoint
 
-MAX_BROADCAST_BYTES = 32 << 20
 COPIES_PER_CHUNK = 50_000
 
 
@@ -39,14 +38,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep costly columns from being recomputed by each condition that mentions them.
+    """Compute the columns here and once, instead of inside the steps that follow.
 
-    The optimiser pushes a filter below a projection by copying the projected expressions into it,
-    but it pushes nothing below the generator that produces a column.
+    The optimiser copies a projected expression into every filter that mentions it, and code
+    generation fuses consecutive projections into one Java method that can grow too long for the JIT
+    compiler. Neither happens across a generator, which costs no shuffle.
     """
-    others = [f"`{name}`" for name in rows.columns if name not in columns]
-    generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-    return generated.selectExpr(*(f"`{name}`" for name in rows.columns))
+    if not columns:
+        return rows
+    generated = rows.selectExpr("*", f"explode(array(struct({', '.join(columns)}))) AS _once")
+    return generated.selectExpr(*(f"_once.{n}" if n in columns else f"`{n}`" for n in rows.columns))
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -76,11 +77,6 @@ def join_per_key(
     return rows.join(checkpoint(per_key), key, how)
 
 
-def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a table of measured size for a broadcast join; a larger one is joined by shuffle."""
-    return F.broadcast(table) if size_bytes <= MAX_BROADCAST_BYTES else table
-
-
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a result that is small by design, failing instead of overrunning if it is not."""
     fetched = rows.limit(max_rows + 1).toArrow()
@@ -107,15 +103,3 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The partition count for a shuffle of small rows that stand for much work."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def join_categories(rows: DataFrame, terms: DataFrame, into: Mapping[str, str]) -> DataFrame:
-    """Look each feature up in a two-column table of 'feature=category' and a value.
-
-    `into` names the column that receives each feature's value, null for an unlisted category.
-    All lookups use the same table, so a broadcast of it is built only once.
-    """
-    for feature, column in into.items():
-        matches = F.expr(f"_{feature}_term = '{feature}=' || {feature}")
-        rows = rows.join(terms.toDF(f"_{feature}_term", column), matches, "left")
-    return rows.drop(*(f"_{feature}_term" for feature in into))

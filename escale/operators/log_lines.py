@@ -1,13 +1,7 @@
 """From raw lines of the prediction log to typed records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    NumericType,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType, TimestampType
 
 from escale.functions.literals import record
 from escale.functions.text import stripped

@@ -28,14 +28,10 @@ class Ordered:
                 "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
             )
         )
+        self._columns = rows.columns
         self._within = list(within)
         self._group = f"PARTITION BY {', '.join(within)}" if within else ""
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows themselves, read from the checkpoint."""
-        return self._sliced.drop("_slice", "_place")
-
     def with_position(self, name: str = "rang") -> DataFrame:
         """Number the rows of each group from 1. Group columns must not be null."""
         slices = aggregate(self._sliced, self._slice_key, _size="count(*)", _start="min(_place)")
@@ -43,7 +39,7 @@ class Ordered:
         numbered = with_columns(
             self._sliced.join(shifts, self._slice_key), **{name: "_place + _shift + 1"}
         )
-        return numbered.select(*self.rows.columns, name)
+        return numbered.select(*self._columns, name)
 
     def with_running_totals(self, *counts: str) -> DataFrame:
         """Add `<count>_before`, the sum over the group's earlier rows, and `<count>_total`."""

@@ -4,46 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import array, literal, record
-from escale.operators.frames import aggregate, unpivot
-from escale.operators.quantiles import ordered_values, quantile
+from escale.functions.literals import array, literal, nested_literal, record
+from escale.operators.frames import aggregate, unpivot, with_columns
+from escale.operators.quantiles import SortedColumns
+from escale.sources.workspace import checkpoint
 
+_QUARTILES = ("quartiles[0] AS p25", "quartiles[1] AS median", "quartiles[2] AS p75")
 
-def weighted_moments(value: str, median: str, n: str) -> tuple[str, str]:
-    """Aggregates for the mean and population deviation of values that each occur `n` times.
 
-    Distances are taken from the median, which lies within one deviation of the mean. That keeps
-    the one-pass variance accurate, and exactly 0 for a constant column.
-    """
-    distance = f"({value} - {median})"
-    mean_distance = f"sum({n} * {distance}) / sum({n})"
-    variance = f"sum({n} * {distance} * {distance}) / sum({n}) - pow({mean_distance}, 2)"
-    return f"max({median}) + {mean_distance}", f"sqrt(greatest({variance}, 0D))"
+def deviation(value: str) -> str:
+    """The aggregate for the population standard deviation, exactly 0 for a constant column."""
+    return f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
 
 
-def numeric_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Exact count, moments, extremes and quartiles of each feature that has values."""
-    values = ordered_values(rows, features)
-    quartiles = aggregate(
-        values.with_running_totals("n"),
-        ["feature"],
-        p25=quantile(0.25),
-        median=quantile(0.5),
-        p75=quantile(0.75),
+def moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The count, mean, deviation and extremes of each numeric feature that has values."""
+    described = array(
+        record(
+            feature=literal(name),
+            n_values=f"count({name})",
+            mean=f"avg({name})",
+            std=deviation(name),
+            min_value=f"double(min({name}))",
+            max_value=f"double(max({name}))",
+        )
+        for name in features
     )
-    mean, deviation = weighted_moments("value", "median", "n")
-    # The quartiles have one row per named feature.
-    return aggregate(
-        values.rows.where("n > 0").join(quartiles.hint("broadcast"), "feature"),
-        ["feature"],
-        n_values="sum(n)",
-        mean=mean,
-        std=deviation,
-        min_value="min(value)",
-        p25="max(p25)",
-        median="max(median)",
-        p75="max(p75)",
-        max_value="max(value)",
+    return aggregate(rows, described=described).selectExpr("inline(described)").where("n_values > 0")
+
+
+def numeric_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The moments and the exact quartiles of each numeric feature that has values."""
+    numbers = checkpoint(rows.selectExpr(*features))
+    found = SortedColumns(numbers, features).quantiles((0.25, 0.5, 0.75))
+    quartiles = f"{nested_literal(found, 'map<string, array<double>>')}[feature]"
+    return with_columns(moments(numbers, features), quartiles=quartiles).selectExpr(
+        "feature", "n_values", "mean", "std", "min_value", *_QUARTILES, "max_value"
     )
 
 
@@ -64,11 +60,7 @@ def approximate_numeric_profile(rows: DataFrame, features: Sequence[str], by: st
         aggregate(grouped.where("groupe IS NOT NULL"), ["groupe"], sketched=sketched)
         .selectExpr("groupe", "inline(sketched)")
         .where("n_values > 0")
-        .selectExpr(
-            *("groupe", "feature", "n_values", "min_value"),
-            *("quartiles[0] AS p25", "quartiles[1] AS median", "quartiles[2] AS p75"),
-            "max_value",
-        )
+        .selectExpr("groupe", "feature", "n_values", "min_value", *_QUARTILES, "max_value")
     )
 
 

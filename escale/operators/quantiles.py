@@ -1,40 +1,105 @@
 """Exact, linearly interpolated quantiles of columns with any number of distinct values.
 
-Spark's `percentile` gathers every distinct value in one task. Here the values are counted, the
-counts are ordered across the cluster, and a quantile is read off the running count.
+Spark's `percentile` gathers every distinct value in one task, and a sort would shuffle them all.
+Here a histogram tells which bin holds a wanted position, and the next pass makes a finer histogram of
+that bin alone. Only bin counts leave the tasks, and a trillion rows take about four passes.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import array, literal
-from escale.operators.frames import aggregate, unpivot
-from escale.operators.ordering import Ordered
+from escale.functions.literals import array, literal, record
+from escale.operators.frames import aggregate
 
+# A bin with at most this many rows is resolved value by value; a larger one is cut into finer bins.
+MAX_LISTED_ROWS = 30_000
+_FINER_BINS = 4096
+_BINS_PER_DOUBLING = 32
 
-def ordered_values(rows: DataFrame, columns: Sequence[str]) -> Ordered:
-    """Count each `feature` and `value`: `n` for real values, `n_missing` for the null one."""
-    cells = unpivot(rows, {name: f"double({name})" for name in columns}, ("feature", "value"))
-    counts = aggregate(
-        cells, ["feature", "value"], n="count(value)", n_missing="count_if(value IS NULL)"
-    )
-    return Ordered(counts, order=["value"], within=["feature"])
 
+class _Bin(NamedTuple):
+    """The values of a column from `least` to `greatest`, and how many sorted rows precede them."""
 
-def value_at(position: str) -> str:
-    """Aggregate over running totals of `n`: the value at a zero-based position."""
-    return f"max(if({position} >= n_before AND {position} < n_before + n, value, NULL))"
+    column: str
+    least: float
+    greatest: float
+    n_before: int
+    n: int
 
+    def finer(self) -> str:
+        """The expression that gives the bin's own rows a finer bin, and other rows null."""
+        value, least = self.column, literal(self.least)
+        step = f"floor(({value} - {least}) / {literal(self.greatest - self.least)} * {_FINER_BINS})"
+        inside = f"{value} >= {least} AND {value} <= {literal(self.greatest)}"
+        return f"if({inside}, {value if self.n <= MAX_LISTED_ROWS else step}, NULL)"
 
-def quantile(share: float, size: str = "n_total", at: Callable[[str], str] = value_at) -> str:
-    """Aggregate: the quantile of `size` sorted values, which `at` gives by position."""
-    position = f"{literal(share)} * ({size} - 1)"
-    low, high = at(f"floor({position})"), at(f"ceil({position})")
-    return f"({low} + ({high} - {low}) * max({position} - floor({position})))"
+
+def interpolated(value_at: Callable[[int], float], size: int, share: float) -> float:
+    """The quantile of `size` sorted values, which `value_at` gives by zero-based position."""
+    position = share * (size - 1)
+    low, high = value_at(math.floor(position)), value_at(math.ceil(position))
+    return low + (high - low) * (position % 1)
+
+
+def positions(size: int, shares: Iterable[float]) -> set[int]:
+    """The positions that `interpolated` asks for."""
+    return {nearest(share * (size - 1)) for share in shares for nearest in (math.floor, math.ceil)}
+
+
+class SortedColumns:
+    """The non-null values of numeric columns by position. The rows are read several times."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._rows = rows
+        # Bins on a logarithmic scale cover all doubles, so the range need not be known first.
+        scale = "if({0} = 0, 0, sign({0}) * floor({1} * (log2(abs({0})) + 1100)))"
+        binnings = [(name, scale.format(name, _BINS_PER_DOUBLING)) for name in columns]
+        self._coarse = dict(zip(columns, self._histograms(binnings)))
+        self.sizes = {name: int(bins.n.sum()) for name, bins in self._coarse.items() if len(bins)}
+
+    def values_at(self, wanted: Iterable[tuple[str, int]]) -> dict[str, dict[int, float]]:
+        """The value at each wanted column and position, by column and then by position."""
+        bins = {(name, at): _locate(name, self._coarse[name], 0, at) for name, at in wanted}
+        while mixed := sorted({found for found in bins.values() if found.least < found.greatest}):
+            finer = dict(zip(mixed, self._histograms([(found.column, found.finer()) for found in mixed])))
+            for (name, at), found in bins.items():
+                if found in finer:
+                    bins[name, at] = _locate(name, finer[found], found.n_before, at)
+        values: dict[str, dict[int, float]] = {name: {} for name in self.sizes}
+        for (name, at), found in bins.items():
+            values[name][at] = found.least
+        return values
+
+    def quantiles(self, shares: Sequence[float]) -> dict[str, list[float]]:
+        """The quantiles of each column that has values."""
+        sizes = self.sizes
+        values = self.values_at((name, at) for name in sizes for at in positions(sizes[name], shares))
+        return {name: [interpolated(values[name].get, sizes[name], s) for s in shares] for name in sizes}
+
+    def _histograms(self, binnings: Sequence[tuple[str, str]]) -> list[pd.DataFrame]:
+        """For each column and bin expression, the count and extremes of every bin, in order."""
+        cells = array(
+            record(part=str(part), value=f"double({name})", bin=f"double({binning})")
+            for part, (name, binning) in enumerate(binnings)
+        )
+        binned = self._rows.selectExpr(f"inline({cells})").where("bin IS NOT NULL")
+        bins = aggregate(binned, ["part", "bin"], n="count(*)", least="min(value)", greatest="max(value)")
+        found = bins.toArrow().to_pandas().sort_values("least")
+        return [found[found.part == part] for part in range(len(binnings))]
+
+
+def _locate(column: str, histogram: pd.DataFrame, n_before: int, position: int) -> _Bin:
+    ends = n_before + np.cumsum(histogram.n.to_numpy())
+    place = np.searchsorted(ends, position, side="right")
+    least, greatest, n = (histogram[name].iloc[place].item() for name in ("least", "greatest", "n"))
+    return _Bin(column, least, greatest, int(ends[place]) - n, n)
 
 
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
-    """The quantiles of a column's non-null values; None if it has none."""
-    positions = ordered_values(rows, [column]).with_running_totals("n")
-    return aggregate(positions, found=array(map(quantile, shares))).first().found
+    """The quantiles of one column's non-null values; None if it has none."""
+    return SortedColumns(rows, [column]).quantiles(shares).get(column, [None] * len(shares))

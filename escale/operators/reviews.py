@@ -1,20 +1,18 @@
 """Customer reviews (`retour_client`), read in full against a lexicon."""
 
-import zlib
-
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import nested_literal, one_of, record
+from escale.functions.literals import looked_up, one_of, record
 from escale.functions.numbers import ratio_or_zero
 from escale.functions.text import tokens
 from escale.operators.frames import aggregate, first_per_group, join_per_key, with_columns
+from escale.operators.lookups import rows_if_few
 from escale.operators.ordering import Ordered
 from escale.operators.sentiment import with_sentiment_class
 from escale.session import concurrently
 from escale.sources.workspace import checkpoint
 
 KEY_WORD_CLASSES = ("ADJ", "NOUN", "PROPN")
-MAX_INLINED_WORDS = 5_000
 
 _ENTRY = record(
     lemma="lemma", is_key=one_of("pos", KEY_WORD_CLASSES), is_stop="is_stop", polarity="polarity"
@@ -28,16 +26,11 @@ def with_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     A small lexicon becomes a constant, and nothing is shuffled. A larger one is joined.
     """
     entries = lexicon.selectExpr("word AS token", f"{_ENTRY} AS entry")
-    first_entries = entries.limit(MAX_INLINED_WORDS + 1).collect()
-    if len(first_entries) > MAX_INLINED_WORDS:
+    few = rows_if_few(entries)
+    if few is None:
         return _join_words(rows, entries)
-
-    # Spark searches a map from its first key on, so the lexicon is cut into many tiny maps.
-    buckets: list[dict] = [{} for _ in range(len(first_entries) + 1)]
-    for token, entry in first_entries:
-        buckets[zlib.crc32(token.encode()) % len(buckets)][token] = entry.asDict()
-    table = nested_literal(buckets, f"array<map<string, {_ENTRY_TYPE}>>")
-    word = record(token="token", entry=f"{table}[int(crc32(binary(token)) % {len(buckets)})][token]")
+    by_token = {token: entry.asDict() for token, entry in few}
+    word = record(token="token", entry=looked_up("token", by_token, _ENTRY_TYPE))
     return with_columns(rows, words=f"transform({tokens('retour_client')}, token -> {word})")
 
 

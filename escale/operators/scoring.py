@@ -6,10 +6,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from escale.functions.literals import array, literal, literals, name_of, one_of, record
+from escale.functions.numbers import rounded_probability
 from escale.operators.features import PRE_TRIP, with_pre_trip_features
-from escale.operators.frames import aggregate, broadcast_if_small, join_categories, with_columns
+from escale.operators.frames import aggregate, evaluated_once, with_columns
+from escale.operators.lookups import CategoryLookup
 from escale.operators.validation import validate
 from escale.schema import CLASS_NAMES, CLASSES, INPUTS, MODEL_METRICS, OBJECTIVE
+from escale.session import concurrently
 
 LOW_CONFIDENCE_BELOW = 0.5
 LODGINGS = ("appartement", "hôtel", "resort", "villa")
@@ -30,8 +33,9 @@ class Scorer(Protocol):
 def standardized(value: str, scaling: Mapping[str, str]) -> str:
     """Replace a missing or out-of-bounds value, then centre and scale it."""
     fill, lower, upper, center, spread = (scaling[name] for name in SCALING)
-    kept = f"if({value} >= {lower} AND {value} <= {upper}, {value}, {fill})"
-    return f"(({kept} - {center}) / if({spread} = 0, 1, {spread}))"
+    scaled = f"({{}} - {center}) / if({spread} = 0, 1, {spread})".format
+    inside = f"{value} >= {lower} AND {value} <= {upper}"
+    return f"coalesce(if({inside}, {scaled(value)}, NULL), {scaled(fill)})"
 
 
 def first_greatest(values: list[str]) -> str:
@@ -43,76 +47,76 @@ def first_greatest(values: list[str]) -> str:
 class ServedModel:
     """A multinomial linear model given as one row per term.
 
-    The intercept and the numeric terms become constants of the scoring expression. Category terms
-    stay a table: the terms of a text feature add a constant for "no category matches", and a lookup
-    adds the difference that the matching one makes.
+    The terms of a text feature add a constant for "no category matches", and a lookup adds the
+    difference that the matching one makes, so the cost of a row does not grow with the model.
     """
 
     def __init__(self, terms: DataFrame, name: str = "served_model"):
         self.name = name
         self.metrics: dict[str, float] = {}
         own_scaling = {name: name for name in SCALING}
+        cases = {"when_one": "1D", "when_zero": "0D", "when_null": "double(NULL)"}
         used = with_columns(
             terms,
             feature="substring_index(term, '=', 1)",
-            when_one=standardized("1D", own_scaling),
-            when_zero=standardized("0D", own_scaling),
-            when_null=standardized("double(NULL)", own_scaling),
+            category="get(split(term, '=', 2), 1)",
+            **{case: standardized(value, own_scaling) for case, value in cases.items()},
         ).where(
             f"{one_of('term', ['intercept', *PRE_TRIP.numeric])} "
-            f"OR (term != feature AND {one_of('feature', PRE_TRIP.text)})"
+            f"OR (category IS NOT NULL AND {one_of('feature', PRE_TRIP.text)})"
         )
         # The filter leaves one group per pre-trip feature and one for the intercept.
-        self._features = aggregate(
+        constants = aggregate(
             used,
             ["feature"],
-            size_bytes="sum(octet_length(term) + 64)",
             weights=array(f"sum(weight_{k})" for k in CLASSES),
             **{name: f"max({name})" for name in SCALING},
-            **{
-                case: array(f"sum({case} * weight_{k})" for k in CLASSES)
-                for case in ("when_one", "when_zero", "when_null")
-            },
-        ).collect()
-        if not self._features:
-            raise ValueError(f"{name} has no usable term")
-        effects = used.selectExpr(
-            "term", array(f"(when_one - when_zero) * weight_{k}" for k in CLASSES)
+            **{case: array(f"sum({case} * weight_{k})" for k in CLASSES) for case in cases},
+        )
+        difference = array(f"(when_one - when_zero) * weight_{k}" for k in CLASSES)
+        found, self._differences = concurrently(
+            terms.sparkSession,
+            constants.collect,
+            lambda: CategoryLookup(used.selectExpr("feature", "category", f"{difference} AS value")),
         )
-        self._effects = broadcast_if_small(effects, sum(f.size_bytes for f in self._features))
+        if not found:
+            raise ValueError(f"{name} has no usable term")
+        self._terms = {term.feature: term for term in sorted(found)}
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `classe_predite` and the softmax probabilities `proba_0` to `proba_2`."""
-        lookups = {f.feature: f"_{f.feature}" for f in self._features if f.feature in PRE_TRIP.text}
-        scores = [f"_score_{k}" for k in CLASSES]
-        scored = with_columns(
-            join_categories(rows, self._effects, lookups),
-            **{name: self._class_score(k) for k, name in enumerate(scores)},
-        )
-        odds = [f"exp({score} - greatest({', '.join(scores)}))" for score in scores]
-        return scored.selectExpr(
-            f"* EXCEPT ({', '.join([*scores, *lookups.values()])})",
-            f"{first_greatest(scores)} AS classe_predite",
-            *(f"{odds[k]} / ({' + '.join(odds)}) AS {PROBABILITIES[k]}" for k in CLASSES),
+        lookups = {name: f"_{name}" for name in PRE_TRIP.text if name in self._terms}
+        scaled = {
+            f"_{name}": standardized(name, {key: literal(term[key]) for key in SCALING})
+            for name, term in self._terms.items()
+            if name in PRE_TRIP.numeric
+        }
+        scores = {f"_score_{k}": self._class_score(k) for k in CLASSES}
+        odds = {f"_odds_{k}": f"exp(_score_{k} - greatest({', '.join(scores)}))" for k in CLASSES}
+        matched = evaluated_once(self._differences.attach(rows, lookups), *lookups.values())
+        scored = evaluated_once(with_columns(with_columns(matched, **scaled), **scores), *scores)
+        return with_columns(scored, **odds).selectExpr(
+            f"* EXCEPT ({', '.join([*lookups.values(), *scaled, *scores, *odds])})",
+            f"{first_greatest(list(scores))} AS classe_predite",
+            *(f"_odds_{k} / ({' + '.join(odds)}) AS {PROBABILITIES[k]}" for k in CLASSES),
         )
 
     def _class_score(self, k: int) -> str:
         parts = []
-        for term in sorted(self._features):
-            if term.feature == "intercept":
+        for name, term in self._terms.items():
+            if name == "intercept":
                 parts.append(literal(term.when_one[k]))
-            elif term.feature in PRE_TRIP.text:
-                known = f"{literal(term.when_zero[k])} + coalesce(_{term.feature}[{k}], 0D)"
-                parts.append(f"if({term.feature} IS NULL, {literal(term.when_null[k])}, {known})")
+            elif name in PRE_TRIP.text:
+                unmatched = f"if({name} IS NULL, {literal(term.when_null[k])}, {literal(term.when_zero[k])})"
+                parts += [unmatched, f"coalesce(get(_{name}, {k}), 0D)"]
             else:
-                scaling = {name: literal(term[name]) for name in SCALING}
-                parts.append(f"{standardized(term.feature, scaling)} * {literal(term.weights[k])}")
+                parts.append(f"_{name} * {literal(term.weights[k])}")
         return " + ".join(parts)
 
 
 def with_answer(validated: DataFrame, model: Scorer) -> DataFrame:
     """Score validated inputs and add the label, rounded probabilities and confidence."""
-    rounded = [f"bround({name}, 4)" for name in PROBABILITIES]
+    rounded = [rounded_probability(name, 4) for name in PROBABILITIES]
     confidence = f"greatest({', '.join(rounded)})"
     return with_columns(
         model.score(with_pre_trip_features(validated)),
@@ -159,7 +163,7 @@ def lodging_scenarios(accepted: DataFrame, model: Scorer) -> DataFrame:
     )
     return model.score(with_pre_trip_features(options)).selectExpr(
         *("request_id", "type_hebergement", "classe_predite"),
-        *(f"bround({name}, 3) AS {name}" for name in PROBABILITIES),
+        *(f"{rounded_probability(name, 3)} AS {name}" for name in PROBABILITIES),
         "type_hebergement = asked_for AS requested",
         "row_number() OVER (PARTITION BY request_id ORDER BY proba_2 DESC, place) = 1 AS best",
     )

@@ -5,6 +5,7 @@ The history is scored with the `served_model` table, or with the model that `met
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escale.functions.numbers import rounded_probability
 from escale.operators import fairness, metrics, outcomes
 from escale.operators.frames import aggregate
 from escale.operators.scoring import PROBABILITIES
@@ -67,7 +68,7 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str, metadata_path: str | No
 def history_roc_points(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
     """The one-against-rest ROC curves on the clean history, at the four decimals that are served."""
     scored = _scored_history(spark, data_dir, metadata_path)
-    served = [f"bround({probability}, 4)" for probability in PROBABILITIES]
+    served = [rounded_probability(probability, 4) for probability in PROBABILITIES]
     return metrics.roc_points(metrics.one_against_rest(scored, served))
 
 

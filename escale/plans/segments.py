@@ -85,9 +85,8 @@ def segment_silhouette_approx(spark: SparkSession, data_dir: str, by: str = "cli
     fits = literal_table(
         spark, (fit._asdict() for fits in judged for fit in fits), "segment int, n_trips bigint, silhouette double"
     )
-    return fits.join(space.preparation.slots.toDF("term", "segment"), "segment").selectExpr(
-        f"substring(term, {len(by) + 2}) AS segment_client", "n_trips AS nb_sejours", "silhouette"
-    )
+    named = fits.join(space.preparation.slots.withColumnRenamed("slot", "segment"), "segment")
+    return named.selectExpr("category AS segment_client", "n_trips AS nb_sejours", "silhouette")
 
 
 def trip_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
