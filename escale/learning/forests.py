@@ -126,7 +126,7 @@ class _Level:
 
     def count(self, says_yes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The rows in each open node, followed by the rows that answer yes to each candidate."""
-        members = _bit_sets(_bags(draws, self.settings))
+        members = _bit_sets(bags(draws, self.settings))
         for parent, question, answer in self.route:
             asked = says_yes[question]
             members = members[parent] & np.where(answer[:, None], asked, ~asked)
@@ -164,7 +164,7 @@ def _sizes(bit_sets: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bit_sets).sum(axis=1, dtype=np.uint32)
 
 
-def _bags(draws: np.ndarray, settings: RandomForest) -> np.ndarray:
+def bags(draws: np.ndarray, settings: RandomForest) -> np.ndarray:
     """Whether each tree (rows) sees each training row (columns), by multiply-shift hashing."""
     if settings.extremely_randomized:
         return np.ones((settings.n_estimators, len(draws)), dtype=bool)
@@ -189,9 +189,11 @@ class _Growth:
         self._grid = (coordinates, thresholds)
         self._weights = examples.class_weights(settings.balanced)
         self._random = np.random.default_rng(settings.seed)
-        self._width = examples.layout.width
+        self._width, self._n_continuous = examples.layout.width, len(examples.layout.continuous)
         self._asks_about = np.append(coordinates, np.arange(len(examples.ranges), self._width))
         self._route: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        # For each candidate of the current level, which drawn coordinate it comes from.
+        self._choice = np.empty(0, dtype=np.int32)
 
         self.open_nodes = np.arange(settings.n_estimators)
         self._child = self.open_nodes.copy()
@@ -204,14 +206,16 @@ class _Growth:
         n_nodes, n_tried = len(self.open_nodes), self._settings.n_tried(self._width)
         if n_nodes * n_tried * len(self._asks_about) > MAX_CANDIDATES_PER_LEVEL * self._width:
             raise ValueError(f"too many nodes at depth {len(self._route)} of {self._settings}")
-        tried = self._draw_coordinates(n_nodes, n_tried).ravel()
-        first = np.searchsorted(self._asks_about, tried)
-        lengths = np.searchsorted(self._asks_about, tried, side="right") - first
-        question = np.arange(lengths.sum()) + np.repeat(first + lengths - np.cumsum(lengths), lengths)
-        node = np.repeat(np.arange(len(tried)) // n_tried, lengths)
-        return _Level(
-            self._settings, tuple(self._route), n_nodes, node.astype(np.int32), question.astype(np.int32)
-        )
+        tried = self._draw_coordinates(n_nodes, n_tried)
+        if self._settings.extremely_randomized:
+            spare = self._random.integers(max(self._n_continuous, 1), size=n_nodes)
+            tried = np.column_stack([tried, spare])
+        first = np.searchsorted(self._asks_about, tried.ravel())
+        lengths = np.searchsorted(self._asks_about, tried.ravel(), side="right") - first
+        self._choice = np.repeat(np.arange(tried.size, dtype=np.int32), lengths)
+        question = np.arange(lengths.sum()) + (first + lengths - np.cumsum(lengths))[self._choice]
+        node = self._choice // tried.shape[1]
+        return _Level(self._settings, tuple(self._route), n_nodes, node, question.astype(np.int32))
 
     def split(self, level: _Level, counts: np.ndarray) -> None:
         """Split each open node by its best admissible question, and open the children that may go on."""
@@ -271,9 +275,13 @@ class _Growth:
         return np.square(counts * self._weights).sum(axis=1) / np.maximum(counts @ self._weights, 1e-300)
 
     def _one_per_coordinate(self, level: _Level, among: np.ndarray) -> np.ndarray:
-        """Mark, for each node and coordinate, one random threshold inside the node's own range."""
-        pair = level.node.astype(np.int64) * self._width + self._asks_about[level.question]
-        group = np.cumsum(np.diff(pair, prepend=pair[0]) != 0)
-        drawn = np.zeros(len(pair), dtype=bool)
-        drawn[_first_greatest_per_group(self._random.random(len(pair)) + among, group)] = True
+        """Mark, for each node and coordinate, one random threshold inside the node's own range.
+
+        The last coordinate is a spare that only counts where all others are constant.
+        """
+        chosen = _first_greatest_per_group(self._random.random(len(among)) + among, self._choice)
+        regular, spare = np.hsplit(chosen.reshape(level.n_nodes, -1), [-1])
+        drawn = np.zeros_like(among)
+        drawn[regular] = True
+        drawn[spare] = ~among[regular].any(axis=1, keepdims=True)
         return drawn

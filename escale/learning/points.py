@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from escale.functions.literals import literal, nested_literal
 
 # How many partial sums one task, or the application, adds up.
-_FAN_IN = 16
+FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -130,8 +130,8 @@ def sum_over_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.n
     """
     sums = rows.mapInArrow(lambda batches: _add_up(map(summarise, batches)), "total binary")
     n_sums = rows.rdd.getNumPartitions()
-    while n_sums > _FAN_IN:
-        n_sums = math.ceil(n_sums / _FAN_IN)
+    while n_sums > FAN_IN:
+        n_sums = math.ceil(n_sums / FAN_IN)
         sums = sums.repartition(n_sums).mapInArrow(_combine, "total binary")
     return sum(_decode(total) for total in sums.toArrow()["total"])
 

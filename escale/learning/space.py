@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from escale.functions.literals import literal
 from escale.learning.points import Layout
 from escale.learning.preparation import Preparation
-from escale.operators.features import PRE_TRIP
+from escale.operators.features import PRE_TRIP, FeatureSet
 from escale.operators.frames import aggregate, collect_bounded, with_columns
 from escale.session import concurrently
 from escale.sources.workspace import checkpoint
 
+# Unlike in a classifier, the flags are standardised like any other number.
+_COORDINATES = FeatureSet(continuous=PRE_TRIP.numeric, flags=(), text=PRE_TRIP.text)
+
 
 class Space:
     """Trips as points of their pre-trip features."""
 
     def __init__(self, trips: DataFrame):
         self._trips = checkpoint(trips)
-        self.preparation = Preparation.fit(self._trips, PRE_TRIP, fence=None)
+        self.preparation = Preparation.fit(self._trips, _COORDINATES, fence=None)
         self.layout = self.preparation.layout
 
     @cached_property

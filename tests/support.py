@@ -111,9 +111,9 @@ def only(paths) -> Path:
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements, computed by DuckDB."""
     with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            database.sql(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+        for table in TABLES:
+            path = Path(data_dir, f"{table}.parquet")
+            database.register(table, pq.read_table(path) if path.exists() else arrow_table(table, []))
         return database.sql(statements.load(name)).to_arrow_table()
 
 
