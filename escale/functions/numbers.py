@@ -6,6 +6,9 @@ from escale.functions.text import stripped
 # A plain decimal number. Spark's own cast is wider: it also reads '7d', '0x1p3' and 'inf'.
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# The usual cell, on which the cast alone is right and several times faster.
+_DIGITS_ONLY = r"\A[0-9.]{1,99}+\z"
+
 
 def is_finite(number: str) -> str:
     """Whether the number is neither infinite nor NaN."""
@@ -16,7 +19,8 @@ def parsed_number(cell: str) -> str:
     """The value of a cell that holds a finite decimal number, padded or not; otherwise null."""
     text = stripped(cell)
     value = f"try_cast({text} AS double)"
-    return f"if({text} RLIKE r'{_DECIMAL}' AND {is_finite(value)}, {value}, NULL)"
+    checked = f"if({text} RLIKE r'{_DECIMAL}' AND {is_finite(value)}, {value}, NULL)"
+    return f"if({cell} RLIKE r'{_DIGITS_ONLY}', try_cast({cell} AS double), {checked})"
 
 
 def finite_ratio(dividend: str, divisor: str) -> str:

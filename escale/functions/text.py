@@ -19,7 +19,8 @@ def stripped(text: str) -> str:
 
 def folded(text: str) -> str:
     """The text stripped and lower-cased, so that case and padding stop mattering."""
-    return f"lower({stripped(text)})"
+    # Most cells are one lower-case word already, which is quicker to see than to strip.
+    return rf"if({text} RLIKE r'\A[a-zà-ÿ_]++\z', {text}, lower({stripped(text)}))"
 
 
 def normalized_text(cell: str) -> str:

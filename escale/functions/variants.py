@@ -1,6 +1,6 @@
 """Strict, typed access to JSON text through Spark's variant type."""
 
-from escale.functions.numbers import is_finite, parsed_number
+from escale.functions.numbers import is_finite
 
 
 def parsed_object(text: str) -> str:
@@ -27,7 +27,8 @@ def json_text(value: str) -> str:
 
 def json_number(value: str) -> str:
     """The value of a JSON number; null for anything else, numeric text included."""
-    return parsed_number(f"to_json({value})")
+    # Written as JSON again, text keeps its quotes and so is no number.
+    return lenient_number(f"to_json({value})")
 
 
 def lenient_number(value: str) -> str:

@@ -18,3 +18,8 @@ POST_TRIP_CANDIDATES = {
     "RandomForest_regularise_3_classes": REGULARISED_FOREST,
 }
 REVIEW_CANDIDATES = {"logistic": Logistic(), "forest": REGULARISED_FOREST}
+REVIEW_FINALISTS = {
+    "LogisticRegression_post_NLP": Logistic(),
+    "RandomForest_regularise_post_NLP": REGULARISED_FOREST,
+    "ExtraTrees_post_NLP": EXTRA_TREES,
+}

@@ -24,7 +24,7 @@ from escale.learning.trees import Forest, Trees, answers
 from escale.schema import SEED
 
 THRESHOLDS_PER_FEATURE = 31
-MAX_CANDIDATES_PER_LEVEL = 20_000_000
+MAX_CANDIDATES_PER_LEVEL = 5_000_000
 _CANDIDATES_PER_BLOCK = 1024
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from escale.functions.literals import literal, nested_literal
 
 # How many partial sums one task, or the application, adds up.
-FAN_IN = 16
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -137,8 +137,10 @@ def sum_over_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.n
 
 
 def _add_up(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    buffer = io.BytesIO()
-    np.save(buffer, sum(arrays))
+    total, buffer = np.asarray(sum(arrays)), io.BytesIO()
+    # Counts travel in the narrowest type that holds them.
+    is_counts = total.dtype.kind == "i" and total.min() >= 0
+    np.save(buffer, total.astype(np.min_scalar_type(total.max())) if is_counts else total)
     yield pa.record_batch({"total": [buffer.getvalue()]})
 
 
@@ -147,4 +149,5 @@ def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode(total: pa.BinaryScalar) -> np.ndarray:
-    return np.load(io.BytesIO(total.as_py()))
+    values = np.load(io.BytesIO(total.as_py()))
+    return values.astype(np.int64) if values.dtype.kind == "u" else values

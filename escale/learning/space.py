@@ -25,13 +25,12 @@ class Space:
 
     def __init__(self, trips: DataFrame):
         self._trips = checkpoint(trips)
+        self.n_trips = self._trips.count()
+        if not self.n_trips:
+            raise ValueError("there are no rows to learn from")
         self.preparation = Preparation.fit(self._trips, _COORDINATES, fence=None)
         self.layout = self.preparation.layout
 
-    @cached_property
-    def n_trips(self) -> int:
-        return self._trips.count()
-
     @cached_property
     def prepared(self) -> DataFrame:
         """Every trip as a point, with its unprepared columns in the struct `trip`."""
@@ -52,6 +51,8 @@ class Space:
 
         Each direction is signed so that its largest loading is positive.
         """
+        if self.layout.width < n_axes:
+            raise ValueError(f"the trips have fewer than {n_axes} coordinates")
         vectors = checkpoint(self.layout.with_vector(self.prepared).select("vector"))
         fitted, [mean] = concurrently(
             vectors.sparkSession,

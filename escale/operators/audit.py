@@ -21,6 +21,7 @@ from escale.operators.frames import (
     first_per_group,
     join_per_key,
     repeat_rows,
+    union_all,
     unpivot,
     with_columns,
 )
@@ -190,8 +191,10 @@ def column_profile(rows: DataFrame, n_examples: int = 10) -> DataFrame:
     """Each column's exact distinct and null counts, least values and kind of cardinality."""
     cells = unpivot(rows, {name: f"string({name})" for name in rows.columns}, ("colonne", "value"))
     values = checkpoint(aggregate(cells, ["colonne", "value"], n="count(*)"))
+    # A column is listed even if the table has no rows.
+    unseen = literal_table(rows.sparkSession, ({"colonne": name, "n": 0} for name in rows.columns), "colonne string, n bigint")
     totals = aggregate(
-        values,
+        union_all([values, unseen]),
         ["colonne"],
         n_rows="sum(n)",
         nb_valeurs_uniques="count(value)",
@@ -210,12 +213,12 @@ def column_profile(rows: DataFrame, n_examples: int = 10) -> DataFrame:
         },
         otherwise="variable numerique continue ou forte cardinalite",
     )
-    return totals.join(examples, "colonne").selectExpr(
+    return totals.join(examples, "colonne", "left").selectExpr(
         "colonne",
         "nb_valeurs_uniques",
         "nb_valeurs_manquantes",
         f"{percent('nb_valeurs_uniques', 'n_rows', 2)} AS taux_unicite",
-        "exemples_valeurs",
+        "coalesce(exemples_valeurs, array()) AS exemples_valeurs",
         f"{reading} AS interpretation",
     )
 

@@ -5,7 +5,7 @@ plain sum of products, and a constant side sums to exactly zero.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,9 @@ from escale.functions.literals import array, literal, record
 from escale.operators.frames import aggregate, union_all, unpivot, with_columns
 from escale.operators.ordering import Ordered
 from escale.schema import CLASSES
-from escale.sources.workspace import checkpoint
+from escale.sources import storage
+from escale.sources.tables import literal_table
+from escale.sources.workspace import checkpoint, run_folder
 
 
 def _centred_rank(before: str, tied: str, total: str) -> str:
@@ -59,9 +61,11 @@ def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             f"sum({class_squares})",
         ),
     )
+    named = literal_table(rows.sparkSession, ({"feature": name} for name in features), "feature string")
+    complete = named.join(correlations, "feature", "left").fillna({"n_pairs": 0})
     # The window holds one row per named feature.
     return with_columns(
-        correlations, rang="row_number() OVER (ORDER BY abs(rho) DESC NULLS LAST, feature)"
+        complete, rang="row_number() OVER (ORDER BY abs(rho) DESC NULLS LAST, feature)"
     )
 
 
@@ -69,12 +73,12 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Correlate every ordered pair of the named columns."""
     places = range(len(variables))
     values = checkpoint(rows.selectExpr(*(f"double({variables[i]}) AS value_{i}" for i in places)))
-    ranks = checkpoint(_ranks_by_partner(values, places))
+    ranks = _stored_by_variable(_ranks_by_partner(values, places), places)
 
     ranked = values
-    for i in places:
-        own = ranks.where(f"variable = {i}").selectExpr(f"value AS value_{i}", f"ranks AS ranks_{i}")
-        ranked = ranked.join(own, f"value_{i}", "left")
+    for i, own in enumerate(ranks):
+        named = own.selectExpr(f"value AS value_{i}", f"ranks AS ranks_{i}")
+        ranked = ranked.join(named, f"value_{i}", "left")
 
     # A missing value finds no ranks, so its products are null and drop out of the sums.
     products = aggregate(
@@ -85,11 +89,12 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         },
     )
     cells = array(
-        record(a=str(i), b=str(j), products=f"sum_{min(i, j)}_{max(i, j)}")
-        for i, j in permutations(places, 2)
+        record(a=str(i), b=str(j), products="0D" if i == j else f"sum_{min(i, j)}_{max(i, j)}")
+        for i, j in product(places, places)
     )
+    all_ranks = union_all(own.selectExpr(f"{i} AS a", "*") for i, own in enumerate(ranks))
     squares = aggregate(
-        ranks.selectExpr("variable AS a", "counts", "posexplode(ranks) AS (b, centred)"),
+        all_ranks.selectExpr("a", "counts", "posexplode(ranks) AS (b, centred)"),
         ["a", "b"],
         n_pairs="sum(counts[b])",
         squares_a="sum(counts[b] * centred * centred)",
@@ -109,6 +114,16 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
+def _stored_by_variable(ranks: DataFrame, places: range) -> list[DataFrame]:
+    """One table per variable, so that those with few distinct values join without a shuffle."""
+    spark = ranks.sparkSession
+    folder = run_folder(spark, "ranks", None)
+    ranks.write.partitionBy("variable").parquet(folder)
+    written, schema = storage.list_names(spark, folder), ranks.drop("variable").schema
+    paths = ([f"{folder}/{name}" for name in written if name == f"variable={i}"] for i in places)
+    return [spark.read.load(own, "parquet", schema) for own in paths]
+
+
 def _ranks_by_partner(values: DataFrame, places: range) -> DataFrame:
     """For each variable and value, its count and centred rank where each partner is known."""
     cells = values.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escale.functions.literals import literal
-from escale.sources.workspace import checkpoint
+from escale.sources.workspace import checkpoint, store
 
 COPIES_PER_CHUNK = 50_000
 
@@ -67,14 +67,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left"
 ) -> DataFrame:
     """Join rows whose keys may be hot to an aggregate that has one row per key.
 
-    Adaptive execution only splits a skewed partition when both sides come straight from a shuffle.
-    Checkpointing the aggregate makes that so, and lets it be broadcast if it turns out small.
+    The aggregate is stored first. If it turns out small it is broadcast; otherwise both sides come
+    straight from a shuffle, which adaptive execution needs in order to split a skewed partition.
     """
-    return rows.join(checkpoint(per_key), key, how)
+    return rows.join(store(per_key), key, how)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from escale.operators.frames import aggregate, with_columns
+from escale.operators.frames import aggregate, join_per_key, with_columns
 from escale.sources.workspace import checkpoint
 
+ROWS_PER_SLICE = 2**17
+
 
 class Ordered:
     """Rows sorted by `order` within the groups that the columns `within` define."""
@@ -22,12 +24,10 @@ class Ordered:
     def __init__(self, rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()):
         keys = [*within, *order]
         in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        # Range boundaries come from a sample, so the slices have to be fixed before they are used.
-        self._sliced = checkpoint(
-            in_order.selectExpr(
-                "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
-            )
-        )
+        # Range boundaries come from a sample, so the places have to be fixed before they are used.
+        placed = checkpoint(with_columns(in_order, _place="monotonically_increasing_id()"))
+        # A place is the partition's number in the high bits and a row counter in the low ones.
+        self._sliced = with_columns(placed, _slice=f"_place DIV {ROWS_PER_SLICE}")
         self._columns = rows.columns
         self._within = list(within)
         self._group = f"PARTITION BY {', '.join(within)}" if within else ""
@@ -36,10 +36,8 @@ class Ordered:
         """Number the rows of each group from 1. Group columns must not be null."""
         slices = aggregate(self._sliced, self._slice_key, _size="count(*)", _start="min(_place)")
         shifts = slices.selectExpr(*self._slice_key, f"{self._earlier('_size')} - _start AS _shift")
-        numbered = with_columns(
-            self._sliced.join(shifts, self._slice_key), **{name: "_place + _shift + 1"}
-        )
-        return numbered.select(*self._columns, name)
+        shifted = join_per_key(self._sliced, shifts, self._slice_key)
+        return shifted.selectExpr(*self._columns, f"_place + _shift + 1 AS {name}")
 
     def with_running_totals(self, *counts: str) -> DataFrame:
         """Add `<count>_before`, the sum over the group's earlier rows, and `<count>_total`."""
@@ -55,7 +53,8 @@ class Ordered:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         totals = {f"{n}_before": F.sum(n).over(so_far) + F.expr(f"{n}_before - {n}") for n in counts}
-        joined = self._sliced.join(shifts, self._slice_key)
+        # The join and the window share one shuffle.
+        joined = self._sliced.join(shifts.hint("shuffle_hash"), self._slice_key, "left")
         return joined.withColumns(totals).drop("_slice", "_place")
 
     @property

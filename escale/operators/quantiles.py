@@ -6,15 +6,16 @@ that bin alone. Only bin counts leave the tasks, and a trillion rows take about
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import array, literal, record
-from escale.operators.frames import aggregate
+from escale.functions.literals import literal
+from escale.operators.frames import aggregate, unpivot
 
 # A bin with at most this many rows is resolved value by value; a larger one is cut into finer bins.
 MAX_LISTED_ROWS = 30_000
@@ -32,11 +33,12 @@ class _Bin(NamedTuple):
     n: int
 
     def finer(self) -> str:
-        """The expression that gives the bin's own rows a finer bin, and other rows null."""
-        value, least = self.column, literal(self.least)
-        step = f"floor(({value} - {least}) / {literal(self.greatest - self.least)} * {_FINER_BINS})"
-        inside = f"{value} >= {least} AND {value} <= {literal(self.greatest)}"
-        return f"if({inside}, {value if self.n <= MAX_LISTED_ROWS else step}, NULL)"
+        """The `CASE` branch that maps the bin's own values to the start of a finer bin."""
+        value, least, greatest = self.column, literal(self.least), literal(self.greatest)
+        width = f"({greatest} - {least})"
+        step = f"floor(({value} - {least}) / {width} * {_FINER_BINS}) / {_FINER_BINS}"
+        start = value if self.n <= MAX_LISTED_ROWS else f"least({least} + {step} * {width}, {greatest})"
+        return f"WHEN {value} >= {least} AND {value} <= {greatest} THEN {start}"
 
 
 def interpolated(value_at: Callable[[int], float], size: int, share: float) -> float:
@@ -58,18 +60,21 @@ class SortedColumns:
         self._rows = rows
         # Bins on a logarithmic scale cover all doubles, so the range need not be known first.
         scale = "if({0} = 0, 0, sign({0}) * floor({1} * (log2(abs({0})) + 1100)))"
-        binnings = [(name, scale.format(name, _BINS_PER_DOUBLING)) for name in columns]
-        self._coarse = dict(zip(columns, self._histograms(binnings)))
+        self._coarse = self._histograms({n: scale.format(n, _BINS_PER_DOUBLING) for n in columns})
         self.sizes = {name: int(bins.n.sum()) for name, bins in self._coarse.items() if len(bins)}
 
     def values_at(self, wanted: Iterable[tuple[str, int]]) -> dict[str, dict[int, float]]:
         """The value at each wanted column and position, by column and then by position."""
         bins = {(name, at): _locate(name, self._coarse[name], 0, at) for name, at in wanted}
         while mixed := sorted({found for found in bins.values() if found.least < found.greatest}):
-            finer = dict(zip(mixed, self._histograms([(found.column, found.finer()) for found in mixed])))
+            by_column = groupby(mixed, key=lambda found: found.column)
+            finer = self._histograms(
+                {name: f"CASE {' '.join(map(_Bin.finer, own))} END" for name, own in by_column}
+            )
             for (name, at), found in bins.items():
-                if found in finer:
-                    bins[name, at] = _locate(name, finer[found], found.n_before, at)
+                if found in mixed:
+                    inside = finer[name][finer[name].least >= found.least]
+                    bins[name, at] = _locate(name, inside, found.n_before, at)
         values: dict[str, dict[int, float]] = {name: {} for name in self.sizes}
         for (name, at), found in bins.items():
             values[name][at] = found.least
@@ -81,16 +86,13 @@ class SortedColumns:
         values = self.values_at((name, at) for name in sizes for at in positions(sizes[name], shares))
         return {name: [interpolated(values[name].get, sizes[name], s) for s in shares] for name in sizes}
 
-    def _histograms(self, binnings: Sequence[tuple[str, str]]) -> list[pd.DataFrame]:
-        """For each column and bin expression, the count and extremes of every bin, in order."""
-        cells = array(
-            record(part=str(part), value=f"double({name})", bin=f"double({binning})")
-            for part, (name, binning) in enumerate(binnings)
-        )
-        binned = self._rows.selectExpr(f"inline({cells})").where("bin IS NOT NULL")
-        bins = aggregate(binned, ["part", "bin"], n="count(*)", least="min(value)", greatest="max(value)")
+    def _histograms(self, binnings: Mapping[str, str]) -> dict[str, pd.DataFrame]:
+        """For each column and its bin expression, the count and extremes of every bin, in order."""
+        cells = {name: f"double({name}), double({binning})" for name, binning in binnings.items()}
+        binned = unpivot(self._rows, cells, ("name", "value", "bin")).where("bin IS NOT NULL")
+        bins = aggregate(binned, ["name", "bin"], n="count(*)", least="min(value)", greatest="max(value)")
         found = bins.toArrow().to_pandas().sort_values("least")
-        return [found[found.part == part] for part in range(len(binnings))]
+        return {name: found[found["name"] == name] for name in binnings}
 
 
 def _locate(column: str, histogram: pd.DataFrame, n_before: int, position: int) -> _Bin:

@@ -9,8 +9,11 @@ from escale.operators.frames import (
     evaluated_once,
     join_per_key,
     shuffle_partitions,
+    union_all,
     with_columns,
 )
+from escale.operators.scoring import Scorer, with_answer
+from escale.operators.validation import validate
 from escale.schema import INPUTS
 from escale.sources.workspace import checkpoint
 
@@ -20,6 +23,8 @@ _CELL = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _RECORDS_PER_BLOCK = 256
 
+ANSWER = ("classe_predite", "libelle_prediction", "confidence")
+
 
 def _cells(line: str) -> str:
     return f"regexp_extract_all(',' || {line}, r',({_CELL})', 1)"
@@ -68,6 +73,21 @@ def records(files: DataFrame) -> DataFrame:
     )
 
 
+def score_files(uploads: DataFrame, model: Scorer) -> DataFrame:
+    """Each record with its inputs, its `errors` and, if it has none, its answer.
+
+    A file that lacks required inputs gives one row instead, as line -1 with its `missing_columns`.
+    """
+    files = with_header(uploads)
+    answered = with_answer(validate(records(files.where("size(missing) = 0"))), model).selectExpr(
+        "upload_id", "ligne", *INPUTS, "errors", *(f"if(accepted, {n}, NULL) AS {n}" for n in ANSWER)
+    )
+    incomplete = files.where("size(missing) > 0").selectExpr(
+        "upload_id", "-1L AS ligne", "array('colonnes_manquantes') AS errors", "missing AS missing_columns"
+    )
+    return union_all([answered, incomplete])
+
+
 def digests(uploads: DataFrame) -> DataFrame:
     """The SHA-256 and size of each file, and the first upload that had the same bytes."""
     files = checkpoint(

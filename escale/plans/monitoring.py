@@ -88,7 +88,7 @@ def low_confidence_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
             *("model_name", "classe_predite", "confidence"),
             *("input.client_type", "input.destination", "input.budget_total"),
         )
-        .dropDuplicates(["request_id"])
+        .distinct()
     )
     least_certain_first = [F.asc_nulls_last("confidence"), "timestamp_utc", "request_id"]
     ranked = Ordered(calls, least_certain_first, within=["week_start"]).with_position()

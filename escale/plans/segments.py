@@ -81,6 +81,8 @@ def segment_silhouette_approx(spark: SparkSession, data_dir: str, by: str = "cli
     """Estimate how well each segment that a text input defines stands apart from the others."""
     space = _space(spark, data_dir)
     slot = f"{by}_slot"
+    if slot not in space.layout.slots:
+        raise ValueError(f"{by} is not a text input that has values")
     judged = segment_silhouettes(with_columns(space.points, segments=f"array({slot})"), space.layout)
     fits = literal_table(
         spark, (fit._asdict() for fits in judged for fit in fits), "segment int, n_trips bigint, silhouette double"

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escale.learning.models import TrainedModel
 from escale.operators import scoring, uploads
-from escale.operators.frames import union_all
 from escale.operators.validation import validate
 from escale.schema import INPUTS
 from escale.session import concurrently
@@ -15,7 +14,7 @@ from escale.sources.csv_files import write_csv
 from escale.sources.documents import read_document
 from escale.sources.ledgers import append_new
 from escale.sources.tables import read_table
-from escale.sources.workspace import checkpoint, output_folder, run_folder, store
+from escale.sources.workspace import checkpoint, output_folder, run_folder
 
 __all__ = [
     "validate_requests",
@@ -59,9 +58,11 @@ def score_requests(
 
     Invalid requests go to `rejected` with their reasons.
     """
-    model, requests = load_scorer(spark, data_dir, metadata_path), read_requests(spark, data_dir)
+    model = load_scorer(spark, data_dir, metadata_path)
+    requests = read_table(spark, data_dir, "scoring_requests")
     folder = output_folder(spark, "scoring", output_dir)
-    answers, rejected = scoring.log_records(requests, model), scoring.rejections(requests)
+    answers = scoring.log_records(requests.dropDuplicates(["request_id"]), model)
+    rejected = scoring.rejections(requests).dropDuplicates(["request_id"])
     log, _ = concurrently(
         spark,
         lambda: append_new(answers, f"{folder}/prediction_log.jsonl", "request_id", "json"),
@@ -86,21 +87,15 @@ def score_csv_uploads(
     """
     model = load_scorer(spark, data_dir, metadata_path)
     folder = run_folder(spark, "uploads", output_dir)
-    files = uploads.with_header(read_table(spark, data_dir, "csv_uploads"))
-    records = checkpoint(validate(uploads.records(files.where("size(missing) = 0"))))
-
-    place, answer = ("upload_id", "ligne"), ("classe_predite", "libelle_prediction", "confidence")
-    scored = scoring.with_answer(records.where("accepted"), model)
-    bad_files = files.where("size(missing) > 0").selectExpr(
-        "upload_id", "-1L AS ligne", "array('colonnes_manquantes') AS errors", "missing AS missing_columns"
-    )
-    bad_records = records.where("NOT accepted").select(*place, "errors")
-    _, failed = concurrently(
+    results = checkpoint(uploads.score_files(read_table(spark, data_dir, "csv_uploads"), model))
+    scored = results.where("size(errors) = 0").select("upload_id", "ligne", *INPUTS, *uploads.ANSWER)
+    failed = results.where("size(errors) > 0").select("upload_id", "ligne", "errors", "missing_columns")
+    concurrently(
         spark,
-        lambda: write_csv(scored.select(*place, *INPUTS, *answer), f"{folder}/scored.csv"),
-        lambda: store(union_all([bad_records, bad_files]), f"{folder}/failed"),
+        lambda: write_csv(scored, f"{folder}/scored.csv"),
+        lambda: failed.write.parquet(f"{folder}/failed"),
     )
-    return union_all([scored.select(*place, "errors", *answer), failed.drop("missing_columns")])
+    return results.select("upload_id", "ligne", "errors", *uploads.ANSWER)
 
 
 def upload_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:

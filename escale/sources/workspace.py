@@ -52,8 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as a new Parquet table, by default in the shared folder, and return it.
+
+    Use this for one side of a join. A checkpoint only inherits Spark's guess of its size, whereas a
+    table's size is measured, so it is broadcast if it really is small and shuffled if it is not.
+    """
+    path = path or run_folder(rows.sparkSession, "tables", None)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

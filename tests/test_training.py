@@ -15,10 +15,13 @@ from escale.learning.trials import Holdout
 from escale.operators.features import POST_TRIP_COLUMNS, FeatureSet
 from escale.operators.scoring import PROBABILITIES
 from escale.plans.experiments import (
+    compare_review_learners,
     cross_validate_model,
     extra_trees_predictions,
     five_versus_three_classes,
     generalization_diagnostic,
+    held_out_roc_auc,
+    held_out_subgroup_performance,
     train_post_trip_model,
     train_review_model,
     tuned_forest_predictions,
@@ -123,6 +126,22 @@ def test_review_sentiment_adds_to_the_post_trip_models(spark, medium_dir):
         assert with_sentiment["balanced_accuracy"] > without["balanced_accuracy"] > 0.47
 
 
+def test_all_three_learners_profit_from_reviews(spark, small_dir):
+    models = records(compare_review_learners(spark, small_dir))
+    assert_scores_follow_from_confusion(models)
+    assert sorted(model["retenu"] for model in models) == [False, False, True]
+    assert all(model["balanced_accuracy"] > 0.47 for model in models)
+
+
+def test_a_new_model_is_judged_on_the_test_rows_alone(spark, small_dir):
+    n_test = math.ceil(stated(small_dir, "clean_trips").num_rows / 5)
+    macro = keyed(held_out_roc_auc(spark, small_dir), "metrique")["roc_auc_ovr_macro"]
+    assert macro["support"] == n_test and macro["valeur"] > 0.6
+    seasons = held_out_subgroup_performance(spark, small_dir).where("sous_groupe = 'saison'").collect()
+    assert sorted(season.rang for season in seasons) == [1, 2, 3, 4]
+    assert 0.9 * n_test < sum(season.support for season in seasons) <= n_test
+
+
 @pytest.mark.parametrize(("job", "floor"), [(tuned_forest_predictions, 0.45), (extra_trees_predictions, 0.5)])
 def test_forests_predict_trips_that_they_have_never_seen(spark, medium_dir, job, floor):
     predicted = job(spark, medium_dir).toArrow().to_pandas()
