@@ -25,22 +25,30 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
-    return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
+    return {
+        name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="escale", description="Trip-satisfaction analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="escale", description="Trip-satisfaction analytics on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.partition("\n")[0], description=description
+        )
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             reading = {"action": "store_true"} if kind is bool else {"type": kind}
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+            command.add_argument(
+                option, default=parameter.default, help="default: %(default)s", **reading
+            )
     return parser
 
 

@@ -48,7 +48,10 @@ def rounded_probability(probability: str, decimals: int) -> str:
 def level(score: str, warning: float, critical: float) -> str:
     """Grade a score 'ok', 'warning' or 'critical'; a threshold belongs to the level it starts."""
     return first_match(
-        {"critical": f"{score} >= {literal(critical)}", "warning": f"{score} >= {literal(warning)}"},
+        {
+            "critical": f"{score} >= {literal(critical)}",
+            "warning": f"{score} >= {literal(warning)}",
+        },
         otherwise="ok",
     )
 

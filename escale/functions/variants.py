@@ -2,36 +2,23 @@
 
 from escale.functions.numbers import is_finite
 
+MEMBERS = "map<string, variant>"
 
-def parsed_object(text: str) -> str:
-    """The members (`map<string, variant>`) of text that is exactly one JSON object, else null.
+
+def parsed_object(text: str, as_type: str = MEMBERS) -> str:
+    """Text that is exactly one JSON object, as a map or struct type; null for any other text.
 
     Spark stops reading after the first value and would accept two glued records. The text is
     therefore parsed as the head of a list that has to continue with a marker.
     """
     marker = f"string(xxhash64({text}))"
-    items = f"try_cast(try_parse_json(concat('[', {text}, ',', {marker}, ']')) AS array<variant>)"
-    complete = f"size({items}) = 2 AND try_cast(get({items}, 1) AS string) = {marker}"
-    return f"if({complete}, {members(f'get({items}, 0)')}, NULL)"
-
-
-def members(value: str) -> str:
-    """The members of a JSON object; null for any other value."""
-    return f"try_cast({value} AS map<string, variant>)"
-
-
-def json_text(value: str) -> str:
-    """A JSON value as text; null for JSON null."""
-    return f"try_cast({value} AS string)"
+    items = f"try_parse_json(concat('[', {text}, ',', {marker}, ']'))"
+    complete = f"{items} IS NOT NULL AND try_variant_get({items}, '$[1]', 'string') = {marker}"
+    return f"if({complete}, try_variant_get({items}, '$[0]', '{as_type}'), NULL)"
 
 
 def json_number(value: str) -> str:
-    """The value of a JSON number; null for anything else, numeric text included."""
+    """The finite value of a JSON number; null for anything else, numeric text included."""
     # Written as JSON again, text keeps its quotes and so is no number.
-    return lenient_number(f"to_json({value})")
-
-
-def lenient_number(value: str) -> str:
-    """The finite value of a JSON number or of numeric text; otherwise null."""
-    number = f"try_cast({value} AS double)"
+    number = f"try_cast(to_json({value}) AS double)"
     return f"if({is_finite(number)}, {number}, NULL)"

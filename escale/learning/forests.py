@@ -64,9 +64,13 @@ def fit_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[For
     """
     coordinates, thresholds = _threshold_grid(examples)
     families = [_largest_relative(settings, forests) for settings in forests]
-    growing = {family: _Growth(family, examples, coordinates, thresholds) for family in set(families)}
+    growing = {
+        family: _Growth(family, examples, coordinates, thresholds) for family in set(families)
+    }
     rows = examples.rows.selectExpr("label", "draw", *examples.layout.columns)
-    count = partial(_count_batch, examples.layout, coordinates, thresholds, len(examples.class_sizes))
+    count = partial(
+        _count_batch, examples.layout, coordinates, thresholds, len(examples.class_sizes)
+    )
 
     while unfinished := [growth for growth in growing.values() if growth.open_nodes.size]:
         levels = [growth.next_level() for growth in unfinished]
@@ -77,7 +81,9 @@ def fit_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[For
 
     trees = {family: growth.trees() for family, growth in growing.items()}
     return [
-        Forest(examples.layout, trees[family], settings.n_estimators, growing[family].votes(settings))
+        Forest(
+            examples.layout, trees[family], settings.n_estimators, growing[family].votes(settings)
+        )
         for settings, family in zip(forests, families)
     ]
 
@@ -89,7 +95,9 @@ def _largest_relative(settings: RandomForest, forests: Sequence[RandomForest]) -
     return replace(
         settings,
         n_estimators=max(other.n_estimators for other in relatives),
-        max_depth=max((other.max_depth for other in relatives), key=lambda depth: depth or math.inf),
+        max_depth=max(
+            (other.max_depth for other in relatives), key=lambda depth: depth or math.inf
+        ),
         min_samples_split=min(other.min_samples_split for other in relatives),
     )
 
@@ -151,7 +159,9 @@ def _count_batch(
     counts = np.zeros((sum(level.n_counts for level in levels), n_classes), dtype=np.int64)
     for k in np.unique(labels):
         says_yes = _bit_sets(answers(points[labels == k], coordinates, thresholds))
-        counts[:, k] = np.concatenate([level.count(says_yes, draws[labels == k]) for level in levels])
+        counts[:, k] = np.concatenate(
+            [level.count(says_yes, draws[labels == k]) for level in levels]
+        )
     return counts
 
 
@@ -183,7 +193,11 @@ class _Growth:
     """The nodes of one forest while it grows; see `Trees` for how they are linked."""
 
     def __init__(
-        self, settings: RandomForest, examples: Examples, coordinates: np.ndarray, thresholds: np.ndarray
+        self,
+        settings: RandomForest,
+        examples: Examples,
+        coordinates: np.ndarray,
+        thresholds: np.ndarray,
     ):
         self._settings = settings
         self._grid = (coordinates, thresholds)
@@ -218,7 +232,7 @@ class _Growth:
         return _Level(self._settings, tuple(self._route), n_nodes, node, question.astype(np.int32))
 
     def split(self, level: _Level, counts: np.ndarray) -> None:
-        """Split each open node by its best admissible question, and open the children that may go on."""
+        """Split each open node by its best question, and open the children that may go on."""
         in_node, yes = np.split(counts, [level.n_nodes])
         no = in_node[level.node] - yes
         self._counts[self.open_nodes] = in_node
@@ -242,7 +256,9 @@ class _Growth:
         self._counts = np.vstack([self._counts, child_counts])
 
         is_mixed = np.count_nonzero(child_counts, axis=1) > 1
-        going_on = np.flatnonzero(is_mixed & self._settings.may_split(depth, child_counts.sum(axis=1)))
+        going_on = np.flatnonzero(
+            is_mixed & self._settings.may_split(depth, child_counts.sum(axis=1))
+        )
         taken = best[going_on // 2]
         self._route.append((level.node[taken], level.question[taken], going_on % 2 == 1))
         self.open_nodes = children[going_on]
@@ -251,9 +267,11 @@ class _Growth:
         return Trees(*self._grid, self._question, self._child, self._depth)
 
     def votes(self, settings: RandomForest) -> np.ndarray:
-        """Each node's class probabilities; below a node that `settings` would not split, that node's."""
+        """Each node's class probabilities, or those of the ancestor where `settings` stop."""
         # A root that drew no row at all votes for every class alike.
-        weighted = np.where(self._counts.any(axis=1, keepdims=True), self._counts * self._weights, 1)
+        weighted = np.where(
+            self._counts.any(axis=1, keepdims=True), self._counts * self._weights, 1
+        )
         votes = weighted / weighted.sum(axis=1, keepdims=True)
         is_split = self._child != np.arange(len(self._child))
         is_cut = is_split & ~settings.may_split(self._depth, self._counts.sum(axis=1))
@@ -272,7 +290,9 @@ class _Growth:
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A side's weight less its weighted Gini impurity: the best split maximises their sum."""
-        return np.square(counts * self._weights).sum(axis=1) / np.maximum(counts @ self._weights, 1e-300)
+        return np.square(counts * self._weights).sum(axis=1) / np.maximum(
+            counts @ self._weights, 1e-300
+        )
 
     def _one_per_coordinate(self, level: _Level, among: np.ndarray) -> np.ndarray:
         """Mark, for each node and coordinate, one random threshold inside the node's own range.

@@ -40,7 +40,9 @@ def fit_centres(
     importance = f"(1 + {squared_radius(layout)} / {max(len(layout.numeric), 1)}) / 2"
     chance = f"{_SAMPLE_SIZE} * weight * {importance} / {space.n_trips}"
     sample = sample_points(space.points, chance, str(seed), expected_size=_SAMPLE_SIZE)
-    sampled, weights = layout.read(sample), sample["weight"].to_numpy() / sample["chance"].to_numpy()
+    sampled, weights = layout.read(
+        sample
+    ), sample["weight"].to_numpy() / sample["chance"].to_numpy()
 
     def over_all_points(centres: Sequence[np.ndarray]) -> np.ndarray:
         return sum_over_batches(
@@ -66,8 +68,10 @@ def _tightest(starts: Iterable[_Start]) -> list[np.ndarray]:
     return [by_count[k] for k in sorted(by_count)]
 
 
-def _spread_out(points: Points, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Choose first centres far from each other (greedy k-means++; Arthur and Vassilvitskii, 2007)."""
+def _spread_out(
+    points: Points, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Choose first centres far apart (greedy k-means++; Arthur and Vassilvitskii, 2007)."""
     norms, gaps, odds, chosen = points.squared_norms(), np.full(len(points), np.inf), weights, []
     for _ in range(k):
         options = random.choice(len(points), size=3 if chosen else 1, p=odds / odds.sum())

@@ -44,7 +44,9 @@ class TrainedModel:
         with cached(trips.selectExpr("classe AS label", draw, *features.names)) as rows:
             preparation = Preparation.fit(rows, features)
             layout = preparation.layout
-            with cached(preparation.apply(rows).select("label", "draw", *layout.columns)) as prepared:
+            with cached(
+                preparation.apply(rows).select("label", "draw", *layout.columns)
+            ) as prepared:
                 examples = Examples.of(prepared, layout, len(CLASS_NAMES))
                 [classifier] = fit_classifiers(examples, [learner])
         return cls(type(learner).__name__, preparation, classifier)
@@ -61,7 +63,9 @@ class TrainedModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder; `model.json` comes last and marks it complete."""
         concurrently(
-            spark, lambda: self.preparation.save(folder), lambda: self.classifier.save(spark, folder)
+            spark,
+            lambda: self.preparation.save(folder),
+            lambda: self.classifier.save(spark, folder),
         )
         card = {"name": self.name, "kind": type(self.classifier).__name__, "metrics": self.metrics}
         write_document(spark, f"{folder}/model.json", card)

@@ -36,7 +36,7 @@ class Points:
         return Points(self.numeric[rows], self.active[rows], self.width)
 
     def blocks(self, size: int) -> Iterator["Points"]:
-        """The points in consecutive blocks, to keep intermediate arrays in the processor's cache."""
+        """The points in blocks small enough for intermediate arrays to stay in the cache."""
         return (self[start : start + size] for start in range(0, len(self), size))
 
     def dense(self) -> np.ndarray:
@@ -92,9 +92,13 @@ class Layout:
 
         def apply(rows: pa.Array) -> pa.Array:
             values = compute(self.read(pa.RecordBatch.from_struct_array(rows)))
-            return pa.ListArray.from_arrays(range(0, values.size + 1, values.shape[1]), values.ravel())
+            return pa.ListArray.from_arrays(
+                range(0, values.size + 1, values.shape[1]), values.ravel()
+            )
 
-        return F.arrow_udf(apply, f"array<{element_type}>")(F.expr(f"struct({', '.join(self.columns)})"))
+        return F.arrow_udf(apply, f"array<{element_type}>")(
+            F.expr(f"struct({', '.join(self.columns)})")
+        )
 
     def projection(self, direction: np.ndarray) -> str:
         """The SQL expression for the dot product of a point with a fixed vector."""
@@ -123,7 +127,9 @@ class Layout:
         return assembler.transform(encoded).drop(*codes, *one_hot)
 
 
-def sum_over_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def sum_over_batches(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
     """Add up, over all rows, arrays whose shape depends on the model and not on the data.
 
     Each task sums its own batches, and the partial sums are combined in a tree on the executors.

@@ -25,9 +25,13 @@ OUTLIER_FENCE = 1.5
 _SLOTS_SCHEMA = "feature string, category string, slot int"
 
 
-def _outlier_bounds(rows: DataFrame, features: Sequence[str], fence: float | None) -> dict[str, dict]:
+def _outlier_bounds(
+    rows: DataFrame, features: Sequence[str], fence: float | None
+) -> dict[str, dict]:
     """The median of each feature, and the quartiles and bounds of the column that it has filled."""
-    columns, n_rows = concurrently(rows.sparkSession, lambda: SortedColumns(rows, features), rows.count)
+    columns, n_rows = concurrently(
+        rows.sparkSession, lambda: SortedColumns(rows, features), rows.count
+    )
 
     def before_filling(size: int, position: int) -> int | None:
         # Once filled, the nulls sit together in the middle of the sorted column.
@@ -48,7 +52,9 @@ def _outlier_bounds(rows: DataFrame, features: Sequence[str], fence: float | Non
         reach = math.inf if fence is None else fence * (q3 - q1)
         return dict(fill_value=median, q1=q1, q3=q3, lower_bound=q1 - reach, upper_bound=q3 + reach)
 
-    found = columns.values_at((name, at) for name, size in columns.sizes.items() for at in needed(size))
+    found = columns.values_at(
+        (name, at) for name, size in columns.sizes.items() for at in needed(size)
+    )
     return {name: bounds(size, found[name]) for name, size in columns.sizes.items()}
 
 
@@ -57,13 +63,15 @@ def fit_scalers(
 ) -> dict[str, dict]:
     """Learn three stages for each continuous feature that has values.
 
-    Nulls take the median. Values more than `fence` interquartile ranges outside the quartiles of the
-    filled column take it too; with no fence they stay. The result gives the centre and the spread.
+    Nulls take the median. Values more than `fence` interquartile ranges outside the quartiles of
+    the filled column take it too; with no fence they stay. The result gives the centre and the
+    spread.
     """
     bounds = _outlier_bounds(rows, features, fence)
     measures = {}
     for name, own in bounds.items():
-        inside = f"{name} >= {literal(own['lower_bound'])} AND {name} <= {literal(own['upper_bound'])}"
+        lower, upper = literal(own["lower_bound"]), literal(own["upper_bound"])
+        inside = f"{name} >= {lower} AND {name} <= {upper}"
         kept = f"if({inside}, {name}, {literal(own['fill_value'])})"
         measures[name] = record(
             n_filled=f"count_if({name} IS NULL)",
@@ -72,7 +80,10 @@ def fit_scalers(
             spread=deviation(kept),
         )
     measured = aggregate(rows, **measures).first().asDict(recursive=True) if measures else {}
-    return {name: bounds[name] | own | {"spread": own["spread"] or 1.0} for name, own in measured.items()}
+    return {
+        name: bounds[name] | own | {"spread": own["spread"] or 1.0}
+        for name, own in measured.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -154,8 +165,12 @@ class Preparation:
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read a saved preparation; the training rows are not needed."""
         learned = read_document(spark, f"{folder}/preparation.json")
-        features = FeatureSet(**{role: tuple(names) for role, names in learned.pop("features").items()})
-        return cls(features, **learned, slots=spark.read.schema(_SLOTS_SCHEMA).parquet(f"{folder}/slots"))
+        features = FeatureSet(
+            **{role: tuple(names) for role, names in learned.pop("features").items()}
+        )
+        return cls(
+            features, **learned, slots=spark.read.schema(_SLOTS_SCHEMA).parquet(f"{folder}/slots")
+        )
 
 
 def _commonest_flags(rows: DataFrame, flags: Sequence[str]) -> dict[str, float]:
@@ -163,7 +178,9 @@ def _commonest_flags(rows: DataFrame, flags: Sequence[str]) -> dict[str, float]:
     if not flags:
         return {}
     leads = aggregate(rows, **{name: f"sum(int({name} = 1) - int({name} = 0))" for name in flags})
-    return {name: float(lead > 0) for name, lead in leads.first().asDict().items() if lead is not None}
+    return {
+        name: float(lead > 0) for name, lead in leads.first().asDict().items() if lead is not None
+    }
 
 
 def _fit_categories(rows: DataFrame, features: Sequence[str]) -> tuple[list[Row], DataFrame]:

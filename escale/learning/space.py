@@ -1,4 +1,4 @@
-"""The space in which trips are segmented: standardised numbers, outliers kept, and 0/1 categories."""
+"""The space in which trips are segmented: standardised numbers, outliers kept, 0/1 categories."""
 
 from functools import cached_property
 
@@ -42,7 +42,10 @@ class Space:
         unprepared = ", ".join(f"trip.{name}" for name in PRE_TRIP.names)
         return checkpoint(
             aggregate(
-                self.prepared, self.layout.columns, weight="count(*)", draw=f"min(xxhash64({unprepared}))"
+                self.prepared,
+                self.layout.columns,
+                weight="count(*)",
+                draw=f"min(xxhash64({unprepared}))",
             )
         )
 
@@ -60,7 +63,9 @@ class Space:
             vectors.select(Summarizer.mean(vectors.vector)).first,
         )
         directions = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in fitted.pc.toArray().T]
-        return [f"{self.layout.projection(axis)} - {literal(mean.dot(axis))}" for axis in directions]
+        return [
+            f"{self.layout.projection(axis)} - {literal(mean.dot(axis))}" for axis in directions
+        ]
 
 
 def squared_radius(layout: Layout) -> str:
@@ -69,7 +74,7 @@ def squared_radius(layout: Layout) -> str:
 
 
 def sample_points(points: DataFrame, chance: str, salt: str, expected_size: int) -> pa.Table:
-    """Fetch each point with its own `chance`, the same points and in the same order on every run."""
+    """Fetch each point with its own `chance`: the same points in the same order on every run."""
     uniform = f"shiftrightunsigned(xxhash64(draw, {salt}), 11) / pow(2, 53)"
     drawn = with_columns(points, chance=f"least({chance}, 1D)").where(f"{uniform} < chance")
     return collect_bounded(drawn, 2 * expected_size, "sampled points").sort_by("draw")

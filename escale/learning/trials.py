@@ -115,7 +115,9 @@ def _score(
     answers = with_predictions(prepared, classifiers).selectExpr(
         "label", "held_out", "posexplode(predictions) AS (place, predicted)"
     )
-    counted = aggregate(answers, ["place", "held_out"], confusion=confusion.counted("label", "predicted"))
+    counted = aggregate(
+        answers, ["place", "held_out"], confusion=confusion.counted("label", "predicted")
+    )
     measured = with_columns(counted, n_rows=confusion.size(), **confusion.metrics())
     return {
         (row.place, row.held_out): Scores(*(row[name] for name in Scores._fields))
@@ -131,8 +133,12 @@ def best_name(trials: Mapping[str, Trial]) -> str:
 def comparison(spark: SparkSession, trials: Mapping[str, Trial]) -> DataFrame:
     """One row per candidate with its held-out scores; `retenu` marks the best."""
     best = best_name(trials)
-    lines = (trial.summary() | {"modele": name, "retenu": name == best} for name, trial in trials.items())
-    return literal_table(spark, lines, f"modele string, train_rows bigint, {SCORES_SCHEMA}, retenu boolean")
+    lines = (
+        trial.summary() | {"modele": name, "retenu": name == best} for name, trial in trials.items()
+    )
+    return literal_table(
+        spark, lines, f"modele string, train_rows bigint, {SCORES_SCHEMA}, retenu boolean"
+    )
 
 
 def cross_validate(

@@ -17,12 +17,12 @@ LOW_CONFIDENCE_THRESHOLDS = {"warning": 40.0, "critical": 60.0}
 # What to do about each alert and each decision.
 ADVICE = {
     "sample_size:warning": "Trop peu d'appels pour conclure : attendre que le journal grossisse.",
-    "confidence:critical": "La plupart des réponses sont incertaines : les faire relire avant usage.",
+    "confidence:critical": "La plupart des réponses sont incertaines : les faire toutes relire.",
     "confidence:warning": "Beaucoup de réponses sont incertaines : en relire un échantillon.",
     "drift:critical": "Les voyages demandés ont nettement changé : en chercher la cause métier.",
-    "drift:warning": "Contrôler le profil d'entraînement et suivre les variables qui s'en écartent.",
+    "drift:warning": "Contrôler le profil d'entraînement et suivre ce qui s'en écarte.",
     "collect_predictions": "Le journal est vide : revenir après les premières prédictions.",
-    "review_and_prepare_retraining": "Réunir des séjours notés récents et faire valider un candidat.",
+    "review_and_prepare_retraining": "Réunir des séjours notés récents et proposer un candidat.",
     "monitor_and_review": "Garder le modèle en service et refaire le point à la prochaine revue.",
     "no_action": "Rien à signaler.",
 }

@@ -36,7 +36,9 @@ INVALID_RATING = f"({VALID_RATING}) IS NOT TRUE"
 CONTROLS = {
     "doublons_trip_id": ("count(*) - count(DISTINCT trip_id)", "un séjour pèse plusieurs fois"),
     "cible_invalide": (f"count_if({INVALID_RATING})", "aucune note exploitable à apprendre"),
-    "vol_superieur_budget": (f"count_if({FLIGHT_OVER_BUDGET})", "les ratios de budget sont faussés"),
+    "vol_superieur_budget": (
+        f"count_if({FLIGHT_OVER_BUDGET})", "les ratios de budget sont faussés"
+    ),
     "budget_contradictoire": (
         f"count_if({FLIGHT_OVER_BUDGET} AND respect_budget = 1)",
         "le budget est dit tenu alors que le vol seul le dépasse",
@@ -71,7 +73,8 @@ BUSINESS_RULES = {
         "activite_principale = 'business' AND client_type != 'business'", _KEEP
     ),
     "randonnee_meteo_risque": BusinessRule(
-        "activite_principale IN ('randonnée', 'randonnee') AND meteo_prevue IN ('pluie', 'variable')",
+        "activite_principale IN ('randonnée', 'randonnee') "
+        "AND meteo_prevue IN ('pluie', 'variable')",
         _KEEP,
     ),
     "reorganisation_sans_imprevu": BusinessRule(REPLANNED_WITHOUT_INCIDENT, _REMOVE),
@@ -158,7 +161,9 @@ def flights_over_budget(normalized: DataFrame) -> DataFrame:
             "respect_budget <=> 1 AS contradiction",
         )
     )
-    gaps = Ordered(aggregate(cases, ["ecart_vol_budget"], n="count(*)"), [F.desc("ecart_vol_budget")])
+    gaps = Ordered(
+        aggregate(cases, ["ecart_vol_budget"], n="count(*)"), [F.desc("ecart_vol_budget")]
+    )
     ranks = gaps.with_running_totals("n").selectExpr("ecart_vol_budget", "n_before + 1 AS rang")
     return join_per_key(cases, ranks, "ecart_vol_budget").select(*cases.columns, "rang")
 
@@ -192,7 +197,11 @@ def column_profile(rows: DataFrame, n_examples: int = 10) -> DataFrame:
     cells = unpivot(rows, {name: f"string({name})" for name in rows.columns}, ("colonne", "value"))
     values = checkpoint(aggregate(cells, ["colonne", "value"], n="count(*)"))
     # A column is listed even if the table has no rows.
-    unseen = literal_table(rows.sparkSession, ({"colonne": name, "n": 0} for name in rows.columns), "colonne string, n bigint")
+    unseen = literal_table(
+        rows.sparkSession,
+        ({"colonne": name, "n": 0} for name in rows.columns),
+        "colonne string, n bigint",
+    )
     totals = aggregate(
         union_all([values, unseen]),
         ["colonne"],

@@ -30,7 +30,9 @@ RULE_COLUMNS = (
 FIRST_BROKEN_RULE = first_match({name: f"({rule}) IS NOT TRUE" for name, rule in RULES.items()})
 
 NORMALIZED_CELLS = {
-    name: parsed_number(name) if name in NUMERIC_INPUTS + NUMERIC_OUTCOMES else normalized_text(name)
+    name: parsed_number(name)
+    if name in NUMERIC_INPUTS + NUMERIC_OUTCOMES
+    else normalized_text(name)
     for name in TRIP_CELLS
 }
 

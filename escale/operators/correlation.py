@@ -45,7 +45,9 @@ def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     value_rank = _centred_rank("n_before", "n", "n_total")
     class_ranks = {
         n: _centred_rank(
-            " + ".join(["0", *(f"{lower}_total" for lower in in_class[:k])]), f"{n}_total", "n_total"
+            " + ".join(["0", *(f"{lower}_total" for lower in in_class[:k])]),
+            f"{n}_total",
+            "n_total",
         )
         for k, n in enumerate(in_class)
     }
@@ -61,7 +63,9 @@ def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             f"sum({class_squares})",
         ),
     )
-    named = literal_table(rows.sparkSession, ({"feature": name} for name in features), "feature string")
+    named = literal_table(
+        rows.sparkSession, ({"feature": name} for name in features), "feature string"
+    )
     complete = named.join(correlations, "feature", "left").fillna({"n_pairs": 0})
     # The window holds one row per named feature.
     return with_columns(

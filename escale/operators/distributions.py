@@ -37,7 +37,9 @@ def class_distribution(clean: DataFrame) -> DataFrame:
         ratings=_counts("satisfaction_client", range(1, len(RATING_NAMES) + 1)),
         classes=_counts("classe", CLASSES),
     )
-    targets = unpivot(counted, {"5_classes": "ratings", "3_classes": "classes"}, ("cible", "counts"))
+    targets = unpivot(
+        counted, {"5_classes": "ratings", "3_classes": "classes"}, ("cible", "counts")
+    )
     rating_name, class_name = name_of("place", RATING_NAMES), name_of("place", CLASS_NAMES)
     return _shares(targets, "cible").selectExpr(
         "cible",

@@ -20,7 +20,8 @@ CUES = {
 
 _NAME_WORD = r"(?:\p{Lu}[\x27’])?+\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 _CUE_AND_NAME = (
-    r"(?<![\p{L}\p{M}])(M\.|[\p{L}\p{M}]++)(?:,?+\h++|[\x27’])" rf"({_NAME_WORD}(?:[ -]{_NAME_WORD})*+)"
+    r"(?<![\p{L}\p{M}])(M\.|[\p{L}\p{M}]++)(?:,?+\h++|[\x27’])"
+    rf"({_NAME_WORD}(?:[ -]{_NAME_WORD})*+)"
 )
 
 
@@ -30,7 +31,9 @@ def capitalised_names(text: str, destination: str) -> Column:
     This needs no model, but misses a name that starts a sentence or is not capitalised.
     """
     cues, names = (f"regexp_extract_all({text}, r'{_CUE_AND_NAME}', {group})" for group in (1, 2))
-    by_cue = first_match({kind: one_of("lower(cue)", words) for kind, words in CUES.items()}, "MISC")
+    by_cue = first_match(
+        {kind: one_of("lower(cue)", words) for kind, words in CUES.items()}, "MISC"
+    )
     entity = record(texte="name", type=f"if(lower(name) = {destination}, 'LOC', {by_cue})")
     return F.expr(f"zip_with({cues}, {names}, (cue, name) -> {entity})")
 

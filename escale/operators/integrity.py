@@ -17,7 +17,9 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     sums = (f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28, 0)))" for seed in (1, 2))
     return aggregate(
-        rows, n_rows="count(*)", fingerprint=f"sha2(concat_ws(':', count(*), {', '.join(sums)}), 256)"
+        rows,
+        n_rows="count(*)",
+        fingerprint=f"sha2(concat_ws(':', count(*), {', '.join(sums)}), 256)",
     )
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType, TimestampType
 
 from escale.functions.literals import record
+from escale.functions.numbers import parsed_number
 from escale.functions.text import stripped
 from escale.functions.times import parsed_instant
-from escale.functions.variants import json_text, lenient_number, parsed_object
+from escale.functions.variants import parsed_object
 from escale.operators.frames import evaluated_once, with_columns
 from escale.schema import LOG_RECORD, ddl
 
@@ -21,33 +22,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A value of the wrong type only makes its own field null.
     """
     filled = lines.where(f"{stripped('line_text')} != ''")
-    parsed = evaluated_once(with_columns(filled, members=parsed_object("line_text")), "members")
-    fields = StructType.fromDDL(ddl(LOG_RECORD))
-    shaped = parsed.selectExpr(
+    declared = StructType.fromDDL(ddl(LOG_RECORD))
+    parsed = with_columns(filled, texts=parsed_object("line_text", _with_text_leaves(declared)))
+    return evaluated_once(parsed, "texts").selectExpr(
         "line_id",
-        "if(members IS NULL, line_text, NULL) AS line_text",
-        "members IS NULL AS malformed",
-        *(f"try_cast(members['{f.name}'] AS {_shape(f.dataType)}) AS {f.name}" for f in fields),
+        "if(texts IS NULL, line_text, NULL) AS line_text",
+        "texts IS NULL AS malformed",
+        *(f"{_typed(f'texts.{field.name}', field.dataType)} AS {field.name}" for field in declared),
     )
-    return with_columns(shaped, **{f.name: _typed(f.name, f.dataType) for f in fields})
 
 
-def _shape(kind: DataType) -> str:
-    """The type with the same structs and arrays whose leaves are still raw JSON values."""
+def _with_text_leaves(kind: DataType) -> str:
+    """The type with the same structs and arrays in which every value is still text."""
     if isinstance(kind, StructType):
-        return f"struct<{ddl({field.name: _shape(field.dataType) for field in kind})}>"
-    return f"array<{_shape(kind.elementType)}>" if isinstance(kind, ArrayType) else "variant"
+        return f"struct<{ddl({field.name: _with_text_leaves(field.dataType) for field in kind})}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_text_leaves(kind.elementType)}>"
+    return "string"
 
 
 def _typed(value: str, kind: DataType) -> str:
-    """Convert the leaves of a value that has the shape of `kind`."""
+    """Convert the text leaves of a value that has the shape of `kind`."""
     if isinstance(kind, StructType):
         fields = {field.name: _typed(f"{value}.{field.name}", field.dataType) for field in kind}
         return f"if({value} IS NULL, NULL, {record(**fields)})"
     if isinstance(kind, ArrayType):
         return f"transform({value}, item -> {_typed('item', kind.elementType)})"
     if isinstance(kind, TimestampType):
-        return parsed_instant(json_text(value))
+        return parsed_instant(value)
     if isinstance(kind, NumericType):
-        value = lenient_number(value)
+        value = parsed_number(value)
     return f"try_cast({value} AS {kind.simpleString()})"

@@ -25,7 +25,7 @@ class CategoryLookup:
         self._few = rows_if_few(table)
 
     def attach(self, rows: DataFrame, into: Mapping[str, str]) -> DataFrame:
-        """Add each feature's value as the column that `into` names; null for an unlisted category."""
+        """Add each feature's value as the column that `into` names; null if it is unlisted."""
         if self._few is None:
             for feature, column in into.items():
                 own = self._table.where(f"feature = {literal(feature)}")
@@ -34,7 +34,9 @@ class CategoryLookup:
             return rows
         kind = self._table.schema["value"].dataType.simpleString()
         constants = {
-            column: looked_up(feature, {r.category: r.value for r in self._few if r.feature == feature}, kind)
+            column: looked_up(
+                feature, {r.category: r.value for r in self._few if r.feature == feature}, kind
+            )
             for feature, column in into.items()
         }
         return with_columns(rows, **constants)

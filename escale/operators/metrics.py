@@ -128,7 +128,10 @@ def class_report(confusions: DataFrame) -> DataFrame:
 def _by_falling_score(cases: DataFrame) -> DataFrame:
     """Count positives and negatives per `classe` and `score`, with running totals from the top."""
     counts = aggregate(
-        cases, ["classe", "score"], positives="count_if(positive)", negatives="count_if(NOT positive)"
+        cases,
+        ["classe", "score"],
+        positives="count_if(positive)",
+        negatives="count_if(NOT positive)",
     )
     ordered = Ordered(counts, [F.desc("score")], within=["classe"])
     return ordered.with_running_totals("positives", "negatives")
@@ -137,7 +140,9 @@ def _by_falling_score(cases: DataFrame) -> DataFrame:
 def one_against_rest(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """One case per row and class with a score: `classe`, `score`, and whether it is `positive`."""
     cases = rows.selectExpr("classe AS actual", f"posexplode({array(scores)}) AS (classe, score)")
-    return cases.where("score IS NOT NULL").selectExpr("classe", "score", "actual = classe AS positive")
+    return cases.where("score IS NOT NULL").selectExpr(
+        "classe", "score", "actual = classe AS positive"
+    )
 
 
 def roc_points(cases: DataFrame) -> DataFrame:

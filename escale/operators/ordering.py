@@ -4,7 +4,8 @@ The rows are range-partitioned into consecutive slices of the wanted order. Each
 or summed on its own, then shifted by what the earlier slices hold. Only those per-slice totals meet
 in a window, so the size of a group does not matter.
 
-Rows that tie in the order land in the same slice: aggregate ties first, or end the order with a key.
+Rows that tie in the order land in the same slice: aggregate ties first, or end the order with a
+key.
 """
 
 from collections.abc import Sequence
@@ -52,7 +53,9 @@ class Ordered:
             .orderBy("_place")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        totals = {f"{n}_before": F.sum(n).over(so_far) + F.expr(f"{n}_before - {n}") for n in counts}
+        totals = {
+            f"{n}_before": F.sum(n).over(so_far) + F.expr(f"{n}_before - {n}") for n in counts
+        }
         # The join and the window share one shuffle.
         joined = self._sliced.join(shifts.hint("shuffle_hash"), self._slice_key, "left")
         return joined.withColumns(totals).drop("_slice", "_place")

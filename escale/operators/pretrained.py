@@ -36,13 +36,19 @@ def with_model_sentiment(rows: DataFrame, load: Callable[[], Analyser]) -> DataF
                 return None, None, repr(error)
 
         for texts in batches:
-            verdicts = [(key, *verdict(text)) for key, text in zip(texts["_text"], texts["retour_client"])]
+            verdicts = [
+                (key, *verdict(text)) for key, text in zip(texts["_text"], texts["retour_client"])
+            ]
             yield pd.DataFrame(verdicts, columns=["_text", "raw_label", "score", "analysis_error"])
 
     keyed = with_columns(rows, _text="unhex(sha2(retour_client, 256))")
     texts = keyed.where("retour_client != ''").select("_text", "retour_client").distinct()
-    verdicts = texts.mapInPandas(analyse, "_text binary, raw_label string, score double, analysis_error string")
-    return harmonize(join_per_key(keyed, verdicts, "_text", "left")).drop("_text", "raw_label", "score")
+    verdicts = texts.mapInPandas(
+        analyse, "_text binary, raw_label string, score double, analysis_error string"
+    )
+    return harmonize(
+        join_per_key(keyed, verdicts, "_text", "left")
+    ).drop("_text", "raw_label", "score")
 
 
 def ship_onnx_model(spark: SparkSession, model_dir: str) -> Callable[[], Analyser]:
@@ -70,7 +76,9 @@ def _onnx_analyser(shipped_folder: str) -> Analyser:
             "attention_mask": window.attention_mask,
             "token_type_ids": window.type_ids,
         }
-        feed = {wanted.name: np.array([given[wanted.name]], np.int64) for wanted in network.get_inputs()}
+        feed = {
+            wanted.name: np.array([given[wanted.name]], np.int64) for wanted in network.get_inputs()
+        }
         logits = network.run(None, feed)[0][0]
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
@@ -79,7 +87,9 @@ def _onnx_analyser(shipped_folder: str) -> Analyser:
         # A text too long for the model is cut into windows, and all of them count.
         first = tokenizer.encode(text)
         windows = [first, *first.overflowing]
-        mean = np.average([probabilities(w) for w in windows], axis=0, weights=[len(w) for w in windows])
+        mean = np.average(
+            [probabilities(w) for w in windows], axis=0, weights=[len(w) for w in windows]
+        )
         return labels[str(mean.argmax())], float(mean.max())
 
     return analyse

@@ -30,7 +30,9 @@ def moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         )
         for name in features
     )
-    return aggregate(rows, described=described).selectExpr("inline(described)").where("n_values > 0")
+    return aggregate(rows, described=described).selectExpr("inline(described)").where(
+        "n_values > 0"
+    )
 
 
 def numeric_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -82,7 +84,9 @@ def with_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The totals are joined back, as a window would put all categories of a feature in one task.
     """
     totals = aggregate(counts, [*by, "feature"], n_values="sum(n_rows)")
-    return counts.join(totals, [*by, "feature"], "left").selectExpr("*", "n_rows / n_values AS share")
+    return counts.join(totals, [*by, "feature"], "left").selectExpr(
+        "*", "n_rows / n_values AS share"
+    )
 
 
 def categorical_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:

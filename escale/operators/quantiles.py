@@ -1,8 +1,8 @@
 """Exact, linearly interpolated quantiles of columns with any number of distinct values.
 
 Spark's `percentile` gathers every distinct value in one task, and a sort would shuffle them all.
-Here a histogram tells which bin holds a wanted position, and the next pass makes a finer histogram of
-that bin alone. Only bin counts leave the tasks, and a trillion rows take about four passes.
+Here a histogram tells which bin holds a wanted position, and the next pass makes a finer histogram
+of that bin alone. Only bin counts leave the tasks, and a trillion rows take about four passes.
 """
 
 import math
@@ -37,7 +37,8 @@ class _Bin(NamedTuple):
         value, least, greatest = self.column, literal(self.least), literal(self.greatest)
         width = f"({greatest} - {least})"
         step = f"floor(({value} - {least}) / {width} * {_FINER_BINS}) / {_FINER_BINS}"
-        start = value if self.n <= MAX_LISTED_ROWS else f"least({least} + {step} * {width}, {greatest})"
+        stepped = f"least({least} + {step} * {width}, {greatest})"
+        start = value if self.n <= MAX_LISTED_ROWS else stepped
         return f"WHEN {value} >= {least} AND {value} <= {greatest} THEN {start}"
 
 
@@ -83,14 +84,20 @@ class SortedColumns:
     def quantiles(self, shares: Sequence[float]) -> dict[str, list[float]]:
         """The quantiles of each column that has values."""
         sizes = self.sizes
-        values = self.values_at((name, at) for name in sizes for at in positions(sizes[name], shares))
-        return {name: [interpolated(values[name].get, sizes[name], s) for s in shares] for name in sizes}
+        values = self.values_at(
+            (name, at) for name in sizes for at in positions(sizes[name], shares)
+        )
+        return {
+            name: [interpolated(values[name].get, sizes[name], s) for s in shares] for name in sizes
+        }
 
     def _histograms(self, binnings: Mapping[str, str]) -> dict[str, pd.DataFrame]:
         """For each column and its bin expression, the count and extremes of every bin, in order."""
         cells = {name: f"double({name}), double({binning})" for name, binning in binnings.items()}
         binned = unpivot(self._rows, cells, ("name", "value", "bin")).where("bin IS NOT NULL")
-        bins = aggregate(binned, ["name", "bin"], n="count(*)", least="min(value)", greatest="max(value)")
+        bins = aggregate(
+            binned, ["name", "bin"], n="count(*)", least="min(value)", greatest="max(value)"
+        )
         found = bins.toArrow().to_pandas().sort_values("least")
         return {name: found[found["name"] == name] for name in binnings}
 

@@ -52,7 +52,7 @@ def annotate(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
         with_columns(with_words(rows, lexicon), _polarities=polarities),
         tokens="words.token",
         mots_utiles="filter(words, word -> word.entry.is_stop IS NOT TRUE).token",
-        mots_propres="concat_ws(' ', transform(words, word -> coalesce(word.entry.lemma, word.token)))",
+        mots_propres="concat_ws(' ', transform(words, w -> coalesce(w.entry.lemma, w.token)))",
         mots_cles="filter(words, word -> word.entry.is_key).token",
         score_avis=ratio_or_zero("reduce(_polarities, 0L, (a, b) -> a + b)", "size(_polarities)"),
     )
@@ -62,14 +62,17 @@ def annotate(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 def distinct_reviews(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct review with its sentiment and key words, numbered by sentiment and text."""
     texts = annotate(aggregate(rows, ["retour_client"], nb_sejours="count(*)"), lexicon).selectExpr(
-        "retour_client", "sentiment_avis_label", "concat_ws(', ', mots_cles) AS mots_cles", "nb_sejours"
+        "retour_client",
+        "sentiment_avis_label",
+        "concat_ws(', ', mots_cles) AS mots_cles",
+        "nb_sejours",
     )
     # Ordering reads its input twice, and annotating is the costly part.
     return Ordered(checkpoint(texts), ["sentiment_avis_label", "retour_client"]).with_position()
 
 
 def keywords(rows: DataFrame, lexicon: DataFrame, n_words: int = 5) -> DataFrame:
-    """The useful words of each trip with the highest TF-IDF; its distinct reviews are one document."""
+    """Each trip's useful words of highest TF-IDF; its distinct reviews are one document."""
     texts = rows.select("trip_id", "retour_client").distinct()
     useful = texts.selectExpr("trip_id", f"explode({tokens('retour_client')}) AS word").join(
         lexicon.where("is_stop"), "word", "left_anti"

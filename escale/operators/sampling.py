@@ -66,7 +66,9 @@ def held_out_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, in
 def with_split(drawn: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Mark each row 'train' or 'test' in `jeu`, keeping the class proportions exactly."""
     sizes = class_sizes(drawn)
-    parts = {k: [quota, sizes[k] - quota] for k, quota in held_out_quotas(sizes, test_share).items()}
+    parts = {
+        k: [quota, sizes[k] - quota] for k, quota in held_out_quotas(sizes, test_share).items()
+    }
     return with_columns(drawn, jeu=f"if({_part(drawn, 'split', parts)} = 0, 'test', 'train')")
 
 

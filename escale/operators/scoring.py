@@ -77,7 +77,9 @@ class ServedModel:
         found, self._differences = concurrently(
             terms.sparkSession,
             constants.collect,
-            lambda: CategoryLookup(used.selectExpr("feature", "category", f"{difference} AS value")),
+            lambda: CategoryLookup(
+                used.selectExpr("feature", "category", f"{difference} AS value")
+            ),
         )
         if not found:
             raise ValueError(f"{name} has no usable term")
@@ -107,7 +109,8 @@ class ServedModel:
             if name == "intercept":
                 parts.append(literal(term.when_one[k]))
             elif name in PRE_TRIP.text:
-                unmatched = f"if({name} IS NULL, {literal(term.when_null[k])}, {literal(term.when_zero[k])})"
+                when_null, when_zero = literal(term.when_null[k]), literal(term.when_zero[k])
+                unmatched = f"if({name} IS NULL, {when_null}, {when_zero})"
                 parts += [unmatched, f"coalesce(get(_{name}, {k}), 0D)"]
             else:
                 parts.append(f"_{name} * {literal(term.weights[k])}")

@@ -39,7 +39,7 @@ EXAMPLE_COLUMNS = (
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """Each segment's size, means and commonest categories, and the business name that they suggest."""
+    """Each segment's size, means and commonest categories, and the name that they suggest."""
     trips = checkpoint(segmented.select("segment_client", *MEANS.values(), *COMMONEST.values()))
     profiles, n_trips, [median_days] = concurrently(
         trips.sparkSession,

@@ -6,7 +6,8 @@ from escale.functions.literals import name_of, one_of
 from escale.functions.text import folded
 from escale.operators.frames import aggregate, with_columns
 
-# The sentiment classes 0 to 2, and the words in which analysers give a positive or negative verdict.
+# The sentiment classes 0 to 2, and the words in which analysers give a positive or negative
+# verdict.
 SENTIMENTS = ("negatif", "neutre", "positif")
 POSITIVE_LABELS = ("4 stars", "5 stars", "positive", "positif", "label_2", "label_3", "label_4")
 NEGATIVE_LABELS = ("1 star", "2 stars", "negative", "negatif", "label_0")
@@ -17,7 +18,9 @@ SENTIMENT_COLUMNS = ("score_avis", "sentiment_avis_label", "sentiment_avis")
 def with_sentiment_class(rows: DataFrame, signed: str) -> DataFrame:
     """Add the sentiment's name and its number from 0 to 2, by the sign of an expression."""
     number = f"int(sign({signed})) + 1"
-    return with_columns(rows, sentiment_avis_label=name_of(number, SENTIMENTS), sentiment_avis=number)
+    return with_columns(
+        rows, sentiment_avis_label=name_of(number, SENTIMENTS), sentiment_avis=number
+    )
 
 
 def harmonize(verdicts: DataFrame) -> DataFrame:
@@ -40,7 +43,9 @@ def agreement(labelled: DataFrame, harmonized: DataFrame) -> DataFrame:
     classes = labelled.select("trip_id", "classe").distinct()
     verdicts = harmonized.select("trip_id", "analyser", "sentiment_avis").distinct()
     counts = aggregate(
-        verdicts.join(classes, "trip_id"), ["analyser", "classe", "sentiment_avis"], nb_sejours="count(*)"
+        verdicts.join(classes, "trip_id"),
+        ["analyser", "classe", "sentiment_avis"],
+        nb_sejours="count(*)",
     )
     return with_columns(
         counts,

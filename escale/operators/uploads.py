@@ -64,7 +64,9 @@ def records(files: DataFrame) -> DataFrame:
             f"posexplode(regexp_extract_all(csv_text, r'{_RECORD}', 0)) AS (place, line)",
         )
         .where("place > 0")
-        .repartition(shuffle_partitions(files), "upload_id", F.expr(f"place DIV {_RECORDS_PER_BLOCK}"))
+        .repartition(
+            shuffle_partitions(files), "upload_id", F.expr(f"place DIV {_RECORDS_PER_BLOCK}")
+        )
     )
     return with_columns(lines, cells=_cells("line")).selectExpr(
         "upload_id",
@@ -80,10 +82,17 @@ def score_files(uploads: DataFrame, model: Scorer) -> DataFrame:
     """
     files = with_header(uploads)
     answered = with_answer(validate(records(files.where("size(missing) = 0"))), model).selectExpr(
-        "upload_id", "ligne", *INPUTS, "errors", *(f"if(accepted, {n}, NULL) AS {n}" for n in ANSWER)
+        "upload_id",
+        "ligne",
+        *INPUTS,
+        "errors",
+        *(f"if(accepted, {n}, NULL) AS {n}" for n in ANSWER),
     )
     incomplete = files.where("size(missing) > 0").selectExpr(
-        "upload_id", "-1L AS ligne", "array('colonnes_manquantes') AS errors", "missing AS missing_columns"
+        "upload_id",
+        "-1L AS ligne",
+        "array('colonnes_manquantes') AS errors",
+        "missing AS missing_columns",
     )
     return union_all([answered, incomplete])
 
@@ -92,7 +101,9 @@ def digests(uploads: DataFrame) -> DataFrame:
     """The SHA-256 and size of each file, and the first upload that had the same bytes."""
     files = checkpoint(
         uploads.selectExpr(
-            "upload_id", "sha2(csv_text, 256) AS sha256", "bigint(octet_length(csv_text)) AS size_bytes"
+            "upload_id",
+            "sha2(csv_text, 256) AS sha256",
+            "bigint(octet_length(csv_text)) AS size_bytes",
         )
     )
     first_seen = aggregate(files, ["sha256"], first_upload_id="min(upload_id)")

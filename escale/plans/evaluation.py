@@ -43,41 +43,55 @@ def _labelled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_trip_history(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def score_trip_history(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """The predicted class and probabilities of every clean past trip, beside its true class."""
     scored = _scored_history(spark, data_dir, metadata_path)
     return scored.select("trip_id", "classe", "classe_predite", *PROBABILITIES)
 
 
-def confusion_counts(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def confusion_counts(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """The confusion matrix on the clean history."""
     return metrics.confusion_matrix(_confusion(spark, data_dir, metadata_path))
 
 
-def class_precision_recall(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def class_precision_recall(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """Precision, recall and F1 per class on the clean history, with accuracy and averages."""
     return metrics.class_report(_confusion(spark, data_dir, metadata_path))
 
 
-def roc_auc_by_class(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def roc_auc_by_class(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """How well the probabilities separate each satisfaction class from the rest."""
     scored = _scored_history(spark, data_dir, metadata_path)
     return metrics.roc_auc(metrics.one_against_rest(scored, PROBABILITIES))
 
 
-def history_roc_points(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
-    """The one-against-rest ROC curves on the clean history, at the four decimals that are served."""
+def history_roc_points(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
+    """The one-against-rest ROC curves on the clean history, at the four served decimals."""
     scored = _scored_history(spark, data_dir, metadata_path)
     served = [rounded_probability(probability, 4) for probability in PROBABILITIES]
     return metrics.roc_points(metrics.one_against_rest(scored, served))
 
 
-def subgroup_performance(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def subgroup_performance(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """The metrics for each client type, destination and other trip category."""
     return fairness.subgroup_metrics(_scored_history(spark, data_dir, metadata_path), TEXT_INPUTS)
 
 
-def budget_band_errors(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def budget_band_errors(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """The error rates in each budget quartile, to reveal a bias by wealth."""
     return fairness.errors_by_budget_quartile(_scored_history(spark, data_dir, metadata_path))
 
@@ -85,7 +99,14 @@ def budget_band_errors(spark: SparkSession, data_dir: str, metadata_path: str |
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction with the satisfaction that was reported after the trip."""
     return _labelled_calls(spark, data_dir).select(
-        *("request_id", "timestamp_utc", "model_name", "destination", "classe_predite", "confidence"),
+        *(
+            "request_id",
+            "timestamp_utc",
+            "model_name",
+            "destination",
+            "classe_predite",
+            "confidence",
+        ),
         *("reported_at", "satisfaction_client", "classe", "correct"),
     )
 

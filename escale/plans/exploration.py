@@ -41,10 +41,14 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction and dissatisfaction rates, overall and by trip category and incident."""
-    return distributions.satisfaction_rates(clean_trips(spark, data_dir), [*TEXT_INPUTS, "imprevus"])
+    return distributions.satisfaction_rates(
+        clean_trips(spark, data_dir), [*TEXT_INPUTS, "imprevus"]
+    )
 
 
-def numeric_reference_profile(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:
+def numeric_reference_profile(
+    spark: SparkSession, data_dir: str, train_only: bool = False
+) -> DataFrame:
     """Exact statistics of the numeric features, for later drift checks."""
     return profiles.numeric_profile(_training_rows(spark, data_dir, train_only), PRE_TRIP.numeric)
 
@@ -62,9 +66,13 @@ def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approximate_numeric_profile(rows, PRE_TRIP.continuous, by="destination")
 
 
-def spearman_with_satisfaction(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:
+def spearman_with_satisfaction(
+    spark: SparkSession, data_dir: str, train_only: bool = False
+) -> DataFrame:
     """The numeric features, ranked by their rank correlation with the satisfaction class."""
-    return correlation.spearman_with_class(_training_rows(spark, data_dir, train_only), PRE_TRIP.numeric)
+    return correlation.spearman_with_class(
+        _training_rows(spark, data_dir, train_only), PRE_TRIP.numeric
+    )
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:

@@ -47,5 +47,5 @@ def incoherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feature is categorical, binary or continuous, and whether it is known in time."""
+    """Whether each feature is categorical, binary or continuous, and known before the trip."""
     return features.roles(trip_features(spark, data_dir))

@@ -1,7 +1,7 @@
 """Tables about the prediction log: its loading, its answers and the drift of its inputs.
 
-Drift is measured against the `served_profile` table, or against the profile in the model metadata at
-`metadata_path`. A log or profile that does not exist yet counts as empty.
+Drift is measured against the `served_profile` table, or against the profile in the model metadata
+at `metadata_path`. A log or profile that does not exist yet counts as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,9 @@ def read_profile(spark: SparkSession, data_dir: str, metadata_path: str | None =
         return Profile.from_table(read_table_or_empty(spark, data_dir, "served_profile"))
     metadata = read_document(spark, metadata_path) if storage.exists(spark, metadata_path) else {}
     stored = metadata.get("training_reference_profile", {})
-    numeric, categorical = stored.get("numeric_features", []), stored.get("categorical_features", [])
+    numeric, categorical = stored.get("numeric_features", []), stored.get(
+        "categorical_features", []
+    )
     return Profile.from_parts(
         read_section(spark, numeric, "feature string, mean double, std double"),
         read_section(spark, categorical, "feature string, category string, share double"),
@@ -61,7 +63,9 @@ def load_prediction_log(
     lines = read_table_or_empty(spark, data_dir, "prediction_log_lines", read_for_parsing)
     parsed = checkpoint(parse_lines(lines))
     malformed = parsed.where("malformed").select("line_id", "line_text")
-    if strict and (first_bad := aggregate(malformed, line_id="min(line_id)").first().line_id) is not None:
+    if strict and (
+        first_bad := aggregate(malformed, line_id="min(line_id)").first().line_id
+    ) is not None:
         raise MalformedLogError(f"line {first_bad} of the log is not one JSON object")
     folder = run_folder(spark, "prediction_log", output_dir)
     records = parsed.where("NOT malformed").select("line_id", *LOG_RECORD)
@@ -95,12 +99,18 @@ def low_confidence_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("request_id", "week_start", "rang", *calls.columns[2:])
 
 
-def numeric_drift(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def numeric_drift(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """How far the mean of each numeric feature in live calls has moved from training."""
-    return drift.numeric_drift(read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path))
+    return drift.numeric_drift(
+        read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
+    )
 
 
-def categorical_drift(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def categorical_drift(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """How far the category mix of live calls has moved from training, with the unknown categories.
 
     They are listed in one cell per feature; `category_shift_details` gives them as rows.
@@ -108,7 +118,9 @@ def categorical_drift(spark: SparkSession, data_dir: str, metadata_path: str | N
     profile = read_profile(spark, data_dir, metadata_path)
     tallies = checkpoint(drift.category_tallies(drift.logged_features(read_log(spark, data_dir))))
     unknown = aggregate(
-        drift.unknown_categories(tallies, profile), ["feature"], names="sort_array(collect_list(category))"
+        drift.unknown_categories(tallies, profile),
+        ["feature"],
+        names="sort_array(collect_list(category))",
     )
     return (
         drift.categorical_drift(tallies, profile)
@@ -121,19 +133,25 @@ def categorical_drift(spark: SparkSession, data_dir: str, metadata_path: str | N
     )
 
 
-def category_shift_details(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
-    """Which categories are new, gone, or over- or under-represented, and when each first appeared."""
-    return drift.category_shifts(read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path))
+def category_shift_details(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
+    """Which categories are new, gone, or over- or under-represented, and since when."""
+    return drift.category_shifts(
+        read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
+    )
 
 
 def monthly_drift_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's drift in live calls, month by month, against a fresh profile of the history."""
+    """Each feature's monthly drift in live calls, against a fresh profile of the history."""
     profile = Profile.from_rows(pre_trip_training_set(spark, data_dir))
     log = read_log(spark, data_dir)
     return drift.scores_by_period(log, profile, "month_start", utc_month("timestamp_utc"))
 
 
-def weekly_alert_decisions(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def weekly_alert_decisions(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """The alerts and the retraining decision for each week of the log, judged on its own."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
     week = utc_week("timestamp_utc")
@@ -144,5 +162,10 @@ def weekly_alert_decisions(spark: SparkSession, data_dir: str, metadata_path: st
         by=["week_start"],
     )
     return alerts.with_decision(verdicts).select(
-        "week_start", *activity.VOLUME, "alerts", "drift_features", "decision", "retraining_recommended"
+        "week_start",
+        *activity.VOLUME,
+        "alerts",
+        "drift_features",
+        "decision",
+        "retraining_recommended",
     )

@@ -34,7 +34,10 @@ _DRIFT_FINDINGS = {
 _DRIFT = (
     "drift_status AS status",
     "nb_predictions AS nb_predictions_analyzed",
-    *(f"if(drift_status = 'ok', {value}, NULL) AS {name}" for name, value in _DRIFT_FINDINGS.items()),
+    *(
+        f"if(drift_status = 'ok', {value}, NULL) AS {name}"
+        for name, value in _DRIFT_FINDINGS.items()
+    ),
 )
 _DECISION = (
     *("status", "decision", "nb_predictions", "retraining_recommended", "requires_human_review"),
@@ -86,7 +89,9 @@ def _review(log: DataFrame, profile: Profile, folder: str) -> tuple[DataFrame, d
         "categorical_drift": categorical,
         "unknown_categories": unknown,
         "alerts": [feature for feature in numeric + categorical if feature["level"] != "ok"],
-        "thresholds": {"numeric": drift.NUMERIC_THRESHOLDS, "categorical": drift.CATEGORICAL_THRESHOLDS},
+        "thresholds": {
+            "numeric": drift.NUMERIC_THRESHOLDS, "categorical": drift.CATEGORICAL_THRESHOLDS
+        },
     }
 
 
@@ -106,18 +111,25 @@ def _full_review(log: DataFrame, profile: Profile, folder: str) -> tuple[DataFra
     }
 
 
-def monitoring_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monitoring_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The log's volume, time span, confidence and latest model metrics; writes `summary.json`."""
     log, folder = read_log(spark, data_dir), run_folder(spark, "summary", output_dir)
     figures, distribution = concurrently(
-        spark, lambda: checkpoint(activity.overall_activity(log)), lambda: _distribution(log, folder)
+        spark,
+        lambda: checkpoint(activity.overall_activity(log)),
+        lambda: _distribution(log, folder),
     )
     write_document(spark, f"{folder}/summary.json", _fields(figures, _SUMMARY) | distribution)
     return figures.selectExpr(*_SUMMARY)
 
 
 def drift_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
     """Which features of the logged inputs drift from the training profile; writes `drift.json`."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
@@ -128,9 +140,12 @@ def drift_report(
 
 
 def alert_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
-    """The alerts and one recommendation on retraining, which it never starts; writes `alerts.json`."""
+    """The alerts and the advice on retraining, which it never starts; writes `alerts.json`."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
     folder = run_folder(spark, "alerts", output_dir)
     facts, document = _full_review(log, profile, folder)
@@ -139,13 +154,22 @@ def alert_report(
 
 
 def kpi_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
     """The figures and display texts of the business dashboard; writes `dashboard.json`."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
     folder = run_folder(spark, "dashboard", output_dir)
     facts, document = _full_review(log, profile, folder)
-    shown = {name: f"{value}, {displayed(value, pattern)}" for name, (value, pattern) in _KPIS.items()}
-    kpis = unpivot(facts, shown | {"decision": "double(NULL), decision"}, ("kpi", "valeur", "affichage"))
-    write_document(spark, f"{folder}/dashboard.json", {"kpis": kpis.toArrow().to_pylist()} | document)
+    shown = {
+        name: f"{value}, {displayed(value, pattern)}" for name, (value, pattern) in _KPIS.items()
+    }
+    kpis = unpivot(
+        facts, shown | {"decision": "double(NULL), decision"}, ("kpi", "valeur", "affichage")
+    )
+    write_document(
+        spark, f"{folder}/dashboard.json", {"kpis": kpis.toArrow().to_pylist()} | document
+    )
     return kpis

@@ -61,11 +61,13 @@ def sentiment_versus_satisfaction(spark: SparkSession, data_dir: str) -> DataFra
     return sentiment.agreement(labelled, harmonize_sentiment_labels(spark, data_dir))
 
 
-def review_named_entities(spark: SparkSession, data_dir: str, spacy_model: str | None = None) -> DataFrame:
+def review_named_entities(
+    spark: SparkSession, data_dir: str, spacy_model: str | None = None
+) -> DataFrame:
     """The places, organisations and people in every clean trip's review.
 
-    They are found by the pretrained `spacy_model`, or by capitalisation if none is named; the column
-    `recogniser` says which.
+    They are found by the pretrained `spacy_model`, or by capitalisation if none is named; the
+    column `recogniser` says which.
     """
     raw = with_columns(read_for_parsing(spark, data_dir, "trips"), as_written="retour_client")
     text = "if(retour_client = '', '', as_written)"
@@ -74,14 +76,18 @@ def review_named_entities(spark: SparkSession, data_dir: str, spacy_model: str |
     else:
         found = entities.capitalised_names(text, "destination")
     tagged = cleaning.clean(cleaning.normalize(raw)).withColumn("entites", found)
-    return tagged.selectExpr("trip_id", "entites", f"{literal(spacy_model or 'capitalisation')} AS recogniser")
+    return tagged.selectExpr(
+        "trip_id", "entites", f"{literal(spacy_model or 'capitalisation')} AS recogniser"
+    )
 
 
-def pretrained_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def pretrained_review_sentiment(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The sentiment of every clean trip's review.
 
-    It comes from the pretrained ONNX classifier in `model_dir`, or from the lexicon if none is given;
-    the column `analyser` says which.
+    It comes from the pretrained ONNX classifier in `model_dir`, or from the lexicon if none is
+    given; the column `analyser` says which.
     """
     if model_dir:
         load = pretrained.ship_onnx_model(spark, model_dir)
@@ -90,5 +96,8 @@ def pretrained_review_sentiment(spark: SparkSession, data_dir: str, model_dir: s
         annotated = reviews.annotate(*_reviews_and_lexicon(spark, data_dir))
         scored = with_columns(annotated, analysis_error="string(NULL)")
     return scored.selectExpr(
-        "trip_id", *SENTIMENT_COLUMNS, f"{literal(model_dir or 'lexicon')} AS analyser", "analysis_error"
+        "trip_id",
+        *SENTIMENT_COLUMNS,
+        f"{literal(model_dir or 'lexicon')} AS analyser",
+        "analysis_error",
     )

@@ -46,7 +46,9 @@ def segment_trips(spark: SparkSession, data_dir: str, output_dir: str | None = N
     options = fit_centres(space, SEGMENT_COUNTS)
     if not options:
         raise ValueError("segmenting needs at least two different trips")
-    clustered = checkpoint(space.points.withColumn("segments", nearest_centres(space.layout, options)))
+    clustered = checkpoint(
+        space.points.withColumn("segments", nearest_centres(space.layout, options))
+    )
     silhouettes = [mean_silhouette(fits) for fits in segment_silhouettes(clustered, space.layout)]
     centres = options[silhouettes.index(max(silhouettes))]
 
@@ -57,13 +59,18 @@ def segment_trips(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     report = {
         "k_retenu": len(centres),
-        "silhouettes": [{"k": len(tried), "silhouette": s} for tried, s in zip(options, silhouettes)],
+        "silhouettes": [
+            {"k": len(tried), "silhouette": s} for tried, s in zip(options, silhouettes)
+        ],
         "profiles": profiles.to_pylist(),
         "examples": examples.to_pylist(),
     }
     write_document(spark, f"{run_folder(spark, 'segments', output_dir)}/segments.json", report)
     return segmented.selectExpr(
-        "trip_id", "segment_client", f"{len(centres)} AS k_retenu", f"{literal(max(silhouettes))} AS silhouette"
+        "trip_id",
+        "segment_client",
+        f"{len(centres)} AS k_retenu",
+        f"{literal(max(silhouettes))} AS silhouette",
     )
 
 
@@ -77,15 +84,21 @@ def segment_examples(spark: SparkSession, data_dir: str, by: str = "destination"
     return cheapest_trips(_segmented_by(spark, data_dir, by))
 
 
-def segment_silhouette_approx(spark: SparkSession, data_dir: str, by: str = "client_type") -> DataFrame:
+def segment_silhouette_approx(
+    spark: SparkSession, data_dir: str, by: str = "client_type"
+) -> DataFrame:
     """Estimate how well each segment that a text input defines stands apart from the others."""
     space = _space(spark, data_dir)
     slot = f"{by}_slot"
     if slot not in space.layout.slots:
         raise ValueError(f"{by} is not a text input that has values")
-    judged = segment_silhouettes(with_columns(space.points, segments=f"array({slot})"), space.layout)
+    judged = segment_silhouettes(
+        with_columns(space.points, segments=f"array({slot})"), space.layout
+    )
     fits = literal_table(
-        spark, (fit._asdict() for fits in judged for fit in fits), "segment int, n_trips bigint, silhouette double"
+        spark,
+        (fit._asdict() for fits in judged for fit in fits),
+        "segment int, n_trips bigint, silhouette double",
     )
     named = fits.join(space.preparation.slots.withColumnRenamed("slot", "segment"), "segment")
     return named.selectExpr("category AS segment_client", "n_trips AS nb_sejours", "silhouette")

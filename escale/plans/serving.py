@@ -31,7 +31,7 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_trained_model(spark: SparkSession, metadata_path: str) -> TrainedModel:
-    """Load the model that a metadata file describes, making sure that they list the same features."""
+    """Load the model that a metadata file describes; both must list the same features."""
     metadata = read_document(spark, metadata_path)
     model = TrainedModel.load(spark, metadata["model_path"])
     if set(metadata["feature_columns"]) != set(model.preparation.features.names):
@@ -39,7 +39,9 @@ def load_trained_model(spark: SparkSession, metadata_path: str) -> TrainedModel:
     return model
 
 
-def load_scorer(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> scoring.Scorer:
+def load_scorer(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> scoring.Scorer:
     """The model that answers; a missing one fails here, before anything is scored or written."""
     if metadata_path:
         return load_trained_model(spark, metadata_path)
@@ -52,7 +54,10 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
     """Score the valid requests, append the new ones to `prediction_log.jsonl` and return that log.
 
@@ -71,14 +76,19 @@ def score_requests(
     return log.drop("objective", "model_name", "input", "model_metrics")
 
 
-def scenario_scores(spark: SparkSession, data_dir: str, metadata_path: str | None = None) -> DataFrame:
+def scenario_scores(
+    spark: SparkSession, data_dir: str, metadata_path: str | None = None
+) -> DataFrame:
     """Score each valid request under each of the four lodging types, for advisers to compare."""
     accepted = validate_requests(spark, data_dir).where("accepted")
     return scoring.lodging_scenarios(accepted, load_scorer(spark, data_dir, metadata_path))
 
 
 def score_csv_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
     """Score uploaded CSV files record by record; a bad record or file never stops the others.
 
@@ -88,8 +98,12 @@ def score_csv_uploads(
     model = load_scorer(spark, data_dir, metadata_path)
     folder = run_folder(spark, "uploads", output_dir)
     results = checkpoint(uploads.score_files(read_table(spark, data_dir, "csv_uploads"), model))
-    scored = results.where("size(errors) = 0").select("upload_id", "ligne", *INPUTS, *uploads.ANSWER)
-    failed = results.where("size(errors) > 0").select("upload_id", "ligne", "errors", "missing_columns")
+    scored = results.where("size(errors) = 0").select(
+        "upload_id", "ligne", *INPUTS, *uploads.ANSWER
+    )
+    failed = results.where("size(errors) > 0").select(
+        "upload_id", "ligne", "errors", "missing_columns"
+    )
     concurrently(
         spark,
         lambda: write_csv(scored, f"{folder}/scored.csv"),

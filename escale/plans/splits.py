@@ -47,7 +47,9 @@ def split_class_balance(
     return distributions.split_balance(stratified_split(spark, data_dir, test_share, seed))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, n_folds: int = 3, seed: int = SEED
+) -> DataFrame:
     """A reproducible cross-validation fold for every row, with equal class shares."""
     drawn = draw_trips(clean_trips(spark, data_dir), ["trip_id"], seed)
     return sampling.with_folds(drawn, n_folds).select("trip_id", "classe", "fold")
@@ -61,5 +63,7 @@ def oversample_minority_classes(
     rebalanced = sampling.with_rebalancing(drawn)
     oversampled = with_pre_trip_features(sampling.oversample(rebalanced))
     folder = run_folder(spark, "oversampling", output_dir)
-    oversampled.select("trip_id", *PRE_TRIP_COLUMNS, "classe").write.parquet(f"{folder}/oversampled")
+    oversampled.select(
+        "trip_id", *PRE_TRIP_COLUMNS, "classe"
+    ).write.parquet(f"{folder}/oversampled")
     return rebalanced.select("trip_id", "classe", "class_weight", "copies")

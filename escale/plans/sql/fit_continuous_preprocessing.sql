@@ -2,7 +2,8 @@
 WITH medians AS (
     SELECT *, quantile_cont(value, 0.5) OVER (PARTITION BY feature) AS fill_value
     FROM training_numbers
-    WHERE feature IN ('budget_total', 'duree_jours', 'prix_vol', 'budget_par_jour', 'part_vol_budget')
+    WHERE feature IN ('budget_total', 'duree_jours', 'prix_vol', 'budget_par_jour',
+        'part_vol_budget')
 ), stages AS (
     SELECT *, coalesce(value, fill_value) AS filled,
         quantile_cont(filled, 0.25) OVER (PARTITION BY feature) AS q1,

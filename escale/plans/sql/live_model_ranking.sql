@@ -9,7 +9,8 @@ WITH classes AS (
 SELECT model_name, sum(actual)::BIGINT AS support, sum(hits) / sum(actual) AS accuracy,
     avg(hits / nullif(actual, 0)) AS balanced_accuracy,
     avg(2 * hits / nullif(actual + predicted, 0)) AS macro_f1,
-    2 * max(actual) / (max(actual) + sum(actual)) / count(*) FILTER (actual > 0) AS baseline_macro_f1,
+    2 * max(actual) / (max(actual) + sum(actual)) / count(*) FILTER (actual > 0)
+        AS baseline_macro_f1,
     macro_f1 - baseline_macro_f1 AS gain_vs_baseline,
     (row_number() OVER (ORDER BY round(macro_f1, 12) DESC, model_name))::INTEGER AS rang
 FROM classes

@@ -1,6 +1,7 @@
 -- uses: labelled_predictions
 WITH cases AS (
-    SELECT request_id, p.classe AS k, p.classe = truth.classe AS positive, max(p.probabilite) AS score
+    SELECT request_id, p.classe AS k, p.classe = truth.classe AS positive, max(p.probabilite)
+        AS score
     FROM (SELECT request_id, unnest(probabilities) AS p FROM prediction_log)
         JOIN labelled_predictions AS truth USING (request_id)
     WHERE p.classe IN (0, 1, 2) AND p.probabilite IS NOT NULL

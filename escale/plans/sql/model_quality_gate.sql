@@ -7,8 +7,10 @@ WITH runs AS (
     FROM run_documents
 ), checks AS (
     SELECT run_id,
-        unnest(['minimum:accuracy', 'minimum:balanced_accuracy', 'minimum:macro_f1', 'drop:accuracy',
-            'drop:balanced_accuracy', 'drop:macro_f1', 'rows:train_rows', 'rows:test_rows']) AS label,
+        unnest(['minimum:accuracy', 'minimum:balanced_accuracy', 'minimum:macro_f1',
+            'drop:accuracy',
+            'drop:balanced_accuracy', 'drop:macro_f1', 'rows:train_rows', 'rows:test_rows'])
+                AS label,
         unnest([0.3, 0.3, 0.3, 0.2936, 0.2928, 0.2862, 1000, 200]::DOUBLE[]) AS lowest
     FROM runs
 ), failed AS (

@@ -7,7 +7,8 @@ WITH counts AS (
     WHERE is_useful
     GROUP BY trip_id, word
 )
-SELECT trip_id, (row_number() OVER (PARTITION BY trip_id ORDER BY score DESC, word))::INTEGER AS rang,
+SELECT trip_id, (row_number() OVER (PARTITION BY trip_id ORDER BY score DESC, word))::INTEGER
+    AS rang,
     word, tf, df, score
 FROM counts
 QUALIFY rang <= 5

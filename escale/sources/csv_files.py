@@ -34,5 +34,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     require_columns(names, columns, path)
     numbered = cells.toDF(*(f"cell_{position}" for position in range(len(names))))
     return numbered.selectExpr(
-        *(f"try_cast(cell_{names.index(name)} AS {kind}) AS {name}" for name, kind in columns.items())
+        *(
+            f"try_cast(cell_{names.index(name)} AS {kind}) AS {name}"
+            for name, kind in columns.items()
+        )
     )

@@ -1,7 +1,7 @@
 """The SQL (DuckDB dialect) that states the result of each exact job independently of Spark.
 
-The files lie in a folder `sql` beside the jobs. A first line such as `-- uses: clean_trips` names the
-other statements that one reads as tables.
+The files lie in a folder `sql` beside the jobs. A first line such as `-- uses: clean_trips` names
+the other statements that one reads as tables.
 """
 
 from functools import cache
@@ -33,5 +33,7 @@ def _in_dependency_order(name: str) -> list[str]:
 
 def load(name: str) -> str:
     """One self-contained query over the tables of a data folder."""
-    steps = (f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_in_dependency_order(name)))
+    steps = (
+        f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_in_dependency_order(name))
+    )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -30,8 +30,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop every row whose key was seen before, however long ago.
 
-    Spark's streaming deduplication sends all copies of a key to one task, so each Arrow batch is rid
-    of its own copies first.
+    Spark's streaming deduplication sends all copies of a key to one task, so each Arrow batch is
+    rid of its own copies first.
     """
 
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,4 +45,6 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run a stream on from the progress recorded in the folder's `checkpoint`."""
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start().awaitTermination()
+    writer.option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    ).trigger(**trigger).start().awaitTermination()

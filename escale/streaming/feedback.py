@@ -13,23 +13,32 @@ from escale.streaming.tables import AppendTable, KeyedTable
 
 __all__ = ["stream_match_outcomes", "stream_upsert_clean_trips"]
 
-_MATCH = """request_id bigint, reported_at timestamp, satisfaction_client int, timestamp_utc timestamp,
-    classe_predite int, classe int, correct boolean"""
+_MATCH = """request_id bigint, reported_at timestamp, satisfaction_client int,
+    timestamp_utc timestamp, classe_predite int, classe int, correct boolean"""
 
 
-def stream_match_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append to the table `matches` each call and report that belong together, whichever comes first.
+def stream_match_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append each call and its reports to the table `matches`, whichever arrives first.
 
-    Either side may be arbitrarily late, so a stream-stream join could never drop its state, and would
-    keep all reports of a much-reported call on one task. Distinct calls and reports wait in the table
-    `events` instead, and each batch is joined with the stored events within 60 days of its own.
+    Either side may be arbitrarily late, so a stream-stream join could never drop its state, and
+    would keep all reports of a much-reported call on one task. Distinct calls and reports wait in
+    the table `events` instead, and each batch is joined with the stored events within 60 days of
+    its own.
     """
     folder = output_folder(spark, "outcome_matching", output_dir)
     calls = read_stream(spark, data_dir, "prediction_log").selectExpr(
-        "'call' AS kind", "request_id", "unix_micros(timestamp_utc) AS micros", "classe_predite AS value"
+        "'call' AS kind",
+        "request_id",
+        "unix_micros(timestamp_utc) AS micros",
+        "classe_predite AS value",
     )
     reports = read_stream(spark, data_dir, "trip_outcomes").where(cleaning.VALID_RATING).selectExpr(
-        "'report' AS kind", "request_id", "unix_micros(reported_at) AS micros", "satisfaction_client AS value"
+        "'report' AS kind",
+        "request_id",
+        "unix_micros(reported_at) AS micros",
+        "satisfaction_client AS value",
     )
     arriving = first_arrivals(calls.unionByName(reports), calls.columns)
     events = AppendTable(spark, f"{folder}/events", arriving.schema.toDDL())
@@ -57,13 +66,19 @@ def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
         )
 
     new = events.where(f"batch_id = {batch_id}")
-    first, last = aggregate(new, first="coalesce(min(micros), 0)", last="coalesce(max(micros), 0)").first()
+    first, last = aggregate(
+        new, first="coalesce(min(micros), 0)", last="coalesce(max(micros), 0)"
+    ).first()
     reach = REPORTING_WINDOW_MICROSECONDS
-    earlier = events.where(f"batch_id < {batch_id} AND micros BETWEEN {first - reach} AND {last + reach}")
+    earlier = events.where(
+        f"batch_id < {batch_id} AND micros BETWEEN {first - reach} AND {last + reach}"
+    )
     return union_all([paired(earlier.unionByName(new), new), paired(new, earlier)])
 
 
-def stream_upsert_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_upsert_clean_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the latest delivery of each trip in the table `trips`, and return the clean ones.
 
     A latest delivery that breaks a rule stays in the table as a removal mark, so that an older one
@@ -73,15 +88,21 @@ def stream_upsert_clean_trips(spark: SparkSession, data_dir: str, output_dir: st
     normalized = cleaning.normalize(read_stream(spark, data_dir, "trip_deliveries"))
     judged = with_columns(normalized, broken_rule=cleaning.FIRST_BROKEN_RULE)
     schema = judged.schema.toDDL()
-    trips = KeyedTable(spark, f"{folder}/trips", schema, ["trip_id"], deliveries.RECENCY, snapshot_every=32)
-    quarantine = KeyedTable(spark, f"{folder}/quarantine", schema, ["delivery_id"], snapshot_every=32)
+    trips = KeyedTable(
+        spark, f"{folder}/trips", schema, ["trip_id"], deliveries.RECENCY, snapshot_every=32
+    )
+    quarantine = KeyedTable(
+        spark, f"{folder}/quarantine", schema, ["delivery_id"], snapshot_every=32
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             failing = arrived.where("broken_rule IS NOT NULL").dropDuplicates(["delivery_id"])
             concurrently(
                 spark,
-                lambda: trips.upsert(latest_per_key(arrived, ["trip_id"], deliveries.RECENCY), batch_id),
+                lambda: trips.upsert(
+                    latest_per_key(arrived, ["trip_id"], deliveries.RECENCY), batch_id
+                ),
                 lambda: quarantine.upsert(failing, batch_id),
             )
 

@@ -1,7 +1,7 @@
 """Monitoring tables that follow the prediction log as it grows.
 
-There is no watermark: a late row revises its own period whenever it comes. The state stays small all
-the same, since it holds one row per group and not per prediction.
+There is no watermark: a late row revises its own period whenever it comes. The state stays small
+all the same, since it holds one row per group and not per prediction.
 """
 
 from collections.abc import Sequence
@@ -26,14 +26,16 @@ _DAILY_DRIFT = """jour date, feature string, n_values bigint, score double, leve
 
 
 def _keep_current(groups: DataFrame, key: Sequence[str], folder: str, name: str) -> DataFrame:
-    """Run a streaming aggregate into a stored table with one row per group, and return the table."""
+    """Run a streaming aggregate into a stored table of one row per group, and return it."""
     spark = groups.sparkSession
     table = KeyedTable(spark, f"{folder}/{name}", groups.schema.toDDL(), key)
     run(spark, groups.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
     return table.read()
 
 
-def stream_running_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_running_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep counts and confidence per model and predicted label in the table `summary`."""
     summary = aggregate(
         read_stream(spark, data_dir, "prediction_log"),
@@ -61,7 +63,10 @@ def stream_low_confidence_windows(
 
 
 def stream_daily_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
     """Keep each day's drift from the training profile in the table `daily_drift`.
 
@@ -71,7 +76,11 @@ def stream_daily_drift(
     profile = read_profile(spark, data_dir, metadata_path)
     running = _daily_tallies(read_stream(spark, data_dir, "prediction_log"))
     tallies = KeyedTable(
-        spark, f"{folder}/tallies", running.schema.toDDL(), ["jour", "feature", "category"], snapshot_every=16
+        spark,
+        f"{folder}/tallies",
+        running.schema.toDDL(),
+        ["jour", "feature", "category"],
+        snapshot_every=16,
     )
     scores = KeyedTable(spark, f"{folder}/daily_drift", _DAILY_DRIFT, ["jour", "feature"])
 
@@ -86,20 +95,27 @@ def stream_daily_drift(
 
 
 def _daily_tallies(log: DataFrame) -> DataFrame:
-    """Per day: the rows (feature '*'), the count and total of each number, and each category's rows."""
+    """Per day: all rows (feature '*'), each number's count and total, each category's rows."""
     values = {"*": "string(NULL), 0D"}
     values |= {name: f"string(NULL), double({name})" for name in PRE_TRIP.numeric}
     values |= {name: f"{name}, if({name} IS NULL, NULL, 0D)" for name in PRE_TRIP.text}
     features = drift.logged_features(log, f"{utc_day('timestamp_utc')} AS jour")
     cells = unpivot(features, values, ("feature", "category", "value"), keep=["jour"])
     return aggregate(
-        cells.where("value IS NOT NULL"), ["jour", "feature", "category"], n_rows="count(*)", total="sum(value)"
+        cells.where("value IS NOT NULL"),
+        ["jour", "feature", "category"],
+        n_rows="count(*)",
+        total="sum(value)",
     )
 
 
 def _daily_scores(tallies: DataFrame, profile: drift.Profile) -> DataFrame:
-    numeric, categorical = (tallies.where(one_of("feature", kind)) for kind in (PRE_TRIP.numeric, PRE_TRIP.text))
+    numeric, categorical = (
+        tallies.where(one_of("feature", kind)) for kind in (PRE_TRIP.numeric, PRE_TRIP.text)
+    )
     volumes = tallies.where("feature = '*'").selectExpr(
         "jour", f"n_rows < {alerts.MIN_SAMPLE_SIZE} AS sample_size_warning"
     )
-    return drift.scores_from_tallies(numeric, categorical, profile, by=["jour"]).join(volumes, "jour")
+    return drift.scores_from_tallies(
+        numeric, categorical, profile, by=["jour"]
+    ).join(volumes, "jour")

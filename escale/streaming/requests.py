@@ -18,8 +18,10 @@ def _new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(read_stream(spark, data_dir, "scoring_requests"), ["request_id"])
 
 
-def stream_dedupe_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land arriving requests in the table `requests`, in which a replayed call appears only once."""
+def stream_dedupe_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land arriving requests in the table `requests`, keeping a replayed call only once."""
     folder = output_folder(spark, "request_landing", output_dir)
     requests = _new_requests(spark, data_dir)
     run(spark, requests.writeStream.format("parquet").option("path", f"{folder}/requests"), folder)
@@ -27,14 +29,21 @@ def stream_dedupe_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metadata_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
 ) -> DataFrame:
-    """Answer arriving requests into `prediction_log.jsonl`, and put invalid ones in `quarantine`."""
+    """Answer arriving requests into `prediction_log.jsonl`; invalid ones go to `quarantine`."""
     model = load_scorer(spark, data_dir, metadata_path)
     folder = output_folder(spark, "live_scoring", output_dir)
     requests = _new_requests(spark, data_dir)
-    log = AppendTable(spark, f"{folder}/prediction_log.jsonl", ddl(TABLES["prediction_log"]), "json")
-    quarantine = AppendTable(spark, f"{folder}/quarantine", scoring.rejections(requests).schema.toDDL())
+    log = AppendTable(
+        spark, f"{folder}/prediction_log.jsonl", ddl(TABLES["prediction_log"]), "json"
+    )
+    quarantine = AppendTable(
+        spark, f"{folder}/quarantine", scoring.rejections(requests).schema.toDDL()
+    )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:

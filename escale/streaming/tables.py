@@ -1,7 +1,7 @@
 """Tables that `foreachBatch` writes exactly once.
 
-After a stop, Spark repeats the last micro-batch under the same id. Each batch is therefore written to
-a hidden folder and renamed when complete, and a batch whose folder exists is not written again.
+After a stop, Spark repeats the last micro-batch under the same id. Each batch is therefore written
+to a hidden folder and renamed when complete, and a batch whose folder exists is not written again.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ def _commit(rows: DataFrame, table: str, name: str, file_format: str = "parquet"
 
 
 def _skip(rows: DataFrame) -> None:
-    """Read a repeated batch without writing it, because Spark saves its state only as it is read."""
+    """Read a repeated batch without writing it: Spark saves its state only as it is read."""
     rows.write.format("noop").mode("append").save()
 
 
@@ -84,11 +84,15 @@ class KeyedTable:
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote."""
-        return self._load(self._live_folders()[-1:]).where(f"batch_id = {batch_id}").drop("batch_id")
+        return self._load(
+            self._live_folders()[-1:]
+        ).where(f"batch_id = {batch_id}").drop("batch_id")
 
     def _live_folders(self) -> list[str]:
         """The last snapshot and the changes after it."""
-        names = sorted(name for name in storage.list_names(self._spark, self._path) if name[0].isdigit())
+        names = sorted(
+            name for name in storage.list_names(self._spark, self._path) if name[0].isdigit()
+        )
         snapshots = [place for place, name in enumerate(names) if name.endswith("snapshot")]
         return names[snapshots[-1] :] if snapshots else []
 

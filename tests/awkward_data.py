@@ -9,8 +9,12 @@ HOT_ID = 7
 HEADER = ",".join(INPUTS)
 RECORD = ",".join(INPUTS.values())
 
-ODD_NUMBERS = ["5.", ".5", "+1e2", "1e400", "-0", "0x10", "1_000", "٣", "7d", "inf", "1e", ".", " 3\n"]
-ODD_TEXTS = ["", " ", "NaN", " N/A ", "nan nan", " ÉTÉ　", "a=b", "l'île ${x} \\", "😊", "￮"]
+ODD_NUMBERS = [
+    "5.", ".5", "+1e2", "1e400", "-0", "0x10", "1_000", "٣", "7d", "inf", "1e", ".", " 3\n"
+]
+ODD_TEXTS = [
+    "", " ", "NaN", " N/A ", "nan nan", "\u2003ÉTÉ\u3000", "a=b", "l'île ${x} \\", "😊", "\uffee"
+]
 
 
 def _trips(sample: list[dict]) -> list[dict]:
@@ -31,7 +35,9 @@ def _trips(sample: list[dict]) -> list[dict]:
 
 
 def _log(sample: list[dict]) -> list[dict]:
-    twice = [{"classe": 0, "probabilite": 0.2}, {"classe": 0, "probabilite": 0.3}, {"classe": 2}, None]
+    twice = [
+        {"classe": 0, "probabilite": 0.2}, {"classe": 0, "probabilite": 0.3}, {"classe": 2}, None
+    ]
     return [
         *sample,
         *[call(HOT_ID, confidence=0.4, low_confidence=True)] * 300,
@@ -47,20 +53,22 @@ def _log(sample: list[dict]) -> list[dict]:
 def _log_lines(sample: list[dict]) -> list[dict]:
     lines = [
         "{}",
-        "  ",
+        "\u00a0 ",
         '{"objective": "a"}{"objective": "b"}',
         '{"objective": "a"}, {"objective": "b"}',
         '{"objective": "a"}] trailing',
         "{'objective': 'a'}",
         '[{"objective": "a"}]',
         '"text"',
-        ' {"input": {}, "probabilities": [], "model_metrics": null, "objective": "\\u00e9t\\u00e9"} ',
+        ' {"input": {}, "probabilities": [], "model_metrics": null, "objective": "\\u00e9t"} ',
         '{"confidence": "haute", "probabilities": [null, {"classe": "un", "probabilite": 1}]}',
         '{"timestamp_utc": "2026-03-29T02:30:00.000001"}',
         '{"timestamp_utc": "2026-03-08T02:30:00-03:30"}',
         '{"timestamp_utc": "2026-02-30T00:00:00Z", "Objective": "other case"}',
     ]
-    return [*sample, *({"line_id": -place, "line_text": line} for place, line in enumerate(lines, 1))]
+    return [
+        *sample, *({"line_id": -place, "line_text": line} for place, line in enumerate(lines, 1))
+    ]
 
 
 def _uploads(sample: list[dict]) -> list[dict]:
@@ -68,18 +76,23 @@ def _uploads(sample: list[dict]) -> list[dict]:
         "",
         "\n\r\n",
         HEADER,
-        f"﻿\r\n{HEADER}\r\n\r\n{RECORD}\r\n{RECORD}",
+        f"\ufeff\r\n{HEADER}\r\n\r\n{RECORD}\r\n{RECORD}",
         f"destination,{HEADER}\nfirst,{RECORD},extra\n,{RECORD}\n \n\"\"\n,,\n",
         f'note,{HEADER}\n"a ""b"",\r\n\nc\\",{RECORD}\n',
         f"{HEADER.upper()}\n{RECORD}\n",
         f"{HEADER}\n" + f"{RECORD}\n" * 600,
         f'{HEADER},note\n{RECORD},"' + 'long ""cell"", ' * 5000 + '"\n',
     ]
-    return [*sample, *({"upload_id": -place, "csv_text": text} for place, text in enumerate(files * 2, 1))]
+    return [
+        *sample,
+        *({"upload_id": -place, "csv_text": text} for place, text in enumerate(files * 2, 1)),
+    ]
 
 
 def _runs(sample: list[dict]) -> list[dict]:
-    at_floor = {"accuracy": 0.2936, "balanced_accuracy": 0.3, "macro_f1": 0.2862, "train_rows": 1000}
+    at_floor = {
+        "accuracy": 0.2936, "balanced_accuracy": 0.3, "macro_f1": 0.2862, "train_rows": 1000
+    }
     documents = [
         "{}",
         "[]",
@@ -88,11 +101,16 @@ def _runs(sample: list[dict]) -> list[dict]:
         json.dumps({"created_at_utc": "2026-06-06T01:00:00+02:00", "metrics": {"accuracy": "0.9"}}),
         json.dumps({"metrics": {"flag": True, "tiny": 1e-7, "list": [1]}, "feature_columns": []}),
     ]
-    return [*sample, *({"run_id": -place, "metadata_json": text} for place, text in enumerate(documents, 1))]
+    return [
+        *sample,
+        *({"run_id": -place, "metadata_json": text} for place, text in enumerate(documents, 1)),
+    ]
 
 
 def _model(sample: list[dict]) -> list[dict]:
-    plain = {"fill_value": 0.0, "lower_bound": 0.0, "upper_bound": 1.0, "center": 0.0, "spread": 1.0}
+    plain = {
+        "fill_value": 0.0, "lower_bound": 0.0, "upper_bound": 1.0, "center": 0.0, "spread": 1.0
+    }
     plain |= {"weight_0": 0.3, "weight_1": -0.1, "weight_2": 0.2}
     return [
         *sample,
@@ -106,7 +124,9 @@ def write_awkward_tables(sample_dir: Path, folder: Path) -> None:
     def sample(name: str) -> list[dict]:
         return stored(sample_dir, name)
 
-    emptied = {"saison": {"distribution": None}, "prix_vol": {"std": None}, "sejour_long": {"mean": None}}
+    emptied = {
+        "saison": {"distribution": None}, "prix_vol": {"std": None}, "sejour_long": {"mean": None}
+    }
     add_files(
         folder,
         trips=_trips(sample("trips")),

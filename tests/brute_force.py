@@ -15,14 +15,21 @@ def encoded(train: pd.DataFrame, rows: pd.DataFrame, replace_outliers: bool = Tr
         median = train[name].median()
         q1, q3 = train[name].fillna(median).quantile([0.25, 0.75])
         reach = 1.5 * (q3 - q1) if replace_outliers else np.inf
-        learned, given = (v[name].where(v[name].between(q1 - reach, q3 + reach), median) for v in (train, rows))
+        learned, given = (
+            v[name].where(v[name].between(q1 - reach, q3 + reach), median) for v in (train, rows)
+        )
         columns[name] = (given - learned.mean()) / (learned.std(ddof=0) or 1)
     for name in PRE_TRIP.flags:
         learned, given = (side[name].fillna(train[name].mode()[0]) for side in (train, rows))
-        columns[name] = given if replace_outliers else (given - learned.mean()) / learned.std(ddof=0)
+        columns[name] = given if replace_outliers else (
+            given - learned.mean()
+        ) / learned.std(ddof=0)
     for name in PRE_TRIP.text:
         given = rows[name].fillna(train[name].mode()[0])
-        columns |= {f"{name}={category}": given == category for category in sorted(train[name].dropna().unique())}
+        columns |= {
+            f"{name}={category}": given == category
+            for category in sorted(train[name].dropna().unique())
+        }
     return pd.DataFrame(columns).astype(float)
 
 

@@ -70,7 +70,9 @@ def report(request_id: int, day: float, rating: int | None) -> dict:
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records with the declared schema of a table; absent fields are null."""
-    columns = ", ".join(f"NULL::{_duckdb_type(kind)} AS {column}" for column, kind in TABLES[name].items())
+    columns = ", ".join(
+        f"NULL::{_duckdb_type(kind)} AS {column}" for column, kind in TABLES[name].items()
+    )
     return pa.Table.from_pylist(records, duckdb.sql(f"SELECT {columns}").to_arrow_table().schema)
 
 
@@ -113,7 +115,9 @@ def stated(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            database.register(table, pq.read_table(path) if path.exists() else arrow_table(table, []))
+            database.register(
+                table, pq.read_table(path) if path.exists() else arrow_table(table, [])
+            )
         return database.sql(statements.load(name)).to_arrow_table()
 
 
@@ -129,7 +133,9 @@ def _sort_key(value):
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return list(actual) == list(expected) and all(map(_same, actual.values(), expected.values()))
+        return list(actual) == list(expected) and all(
+            map(_same, actual.values(), expected.values())
+        )
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
@@ -140,7 +146,9 @@ def _same(actual, expected) -> bool:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Compare columns and rows, in any row order; doubles may differ in their last digits."""
     assert actual.columns == expected.column_names
-    found, wanted = (sorted(rows, key=_sort_key) for rows in (records(actual), expected.to_pylist()))
+    found, wanted = (
+        sorted(rows, key=_sort_key) for rows in (records(actual), expected.to_pylist())
+    )
     differing = [pair for pair in zip(found, wanted) if not _same(*pair)]
     assert len(found) == len(wanted), differing[:1]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"

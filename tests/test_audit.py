@@ -68,13 +68,17 @@ def test_estimated_cardinalities_are_close(spark, medium_dir):
 
 def test_estimated_quartiles_are_close_in_rank(spark, medium_dir):
     rows = stated(medium_dir, "pre_trip_training_set").to_pandas()
-    groups = {"global": rows} | {f"destination={name}": own for name, own in rows.groupby("destination")}
+    groups = {"global": rows} | {
+        f"destination={name}": own for name, own in rows.groupby("destination")
+    }
     estimates = numeric_profile_approx(spark, medium_dir).collect()
     assert {estimate.groupe for estimate in estimates} == set(groups)
     for estimate in estimates:
         values = sorted(groups[estimate.groupe][estimate.feature].dropna())
         last = len(values) - 1
-        assert (estimate.n_values, estimate.min_value, estimate.max_value) == (last + 1, values[0], values[-1])
+        assert (
+            estimate.n_values, estimate.min_value, estimate.max_value
+        ) == (last + 1, values[0], values[-1])
         for share, found in ((0.25, estimate.p25), (0.5, estimate.median), (0.75, estimate.p75)):
             assert values[math.floor((share - 0.005) * last)] <= found
             assert found <= values[math.ceil((share + 0.005) * last)]
@@ -82,7 +86,11 @@ def test_estimated_quartiles_are_close_in_rank(spark, medium_dir):
 
 def test_nested_columns_are_no_features(spark):
     rows = spark.range(3).selectExpr(
-        "id AS stray", "id % 2 AS flag", "double(NULL) AS unknown", "array(id) AS tokens", "struct(id) AS s"
+        "id AS stray",
+        "id % 2 AS flag",
+        "double(NULL) AS unknown",
+        "array(id) AS tokens",
+        "struct(id) AS s",
     )
     found = {row.feature: row.feature_role for row in features.roles(rows).collect()}
     assert found == {"stray": "continuous", "flag": "binary", "unknown": "continuous"}

@@ -13,7 +13,9 @@ from escale.schema import METRICS
 def gate(spark, tmp_path):
     metrics = dict.fromkeys(METRICS, 0.4) | {"train_rows": 1000, "test_rows": 200}
     metadata = tmp_path / "metadata.json"
-    metadata.write_text(json.dumps({"created_at_utc": "2026-01-01T00:00:00Z", "metrics": metrics}, indent=2))
+    metadata.write_text(
+        json.dumps({"created_at_utc": "2026-01-01T00:00:00Z", "metrics": metrics}, indent=2)
+    )
 
     def status(as_of: str, **config) -> int:
         (tmp_path / "gate.json").write_text(json.dumps(config))
@@ -33,7 +35,9 @@ def test_the_gate_ends_with_a_failure_status_when_a_check_fails(gate):
 
 
 def test_a_result_can_be_saved(spark, small_dir, tmp_path):
-    assert main(["stratified_folds", small_dir, "--n-folds", "4", "--save", str(tmp_path / "folds")]) == 0
+    assert main(
+        ["stratified_folds", small_dir, "--n-folds", "4", "--save", str(tmp_path / "folds")]
+    ) == 0
     assert set(pq.read_table(tmp_path / "folds")["fold"].to_pylist()) == {0, 1, 2, 3}
 
 

@@ -46,7 +46,9 @@ def test_publishing_twice_replaces_the_versions_without_doubling_rows(spark, sma
         assert_same_rows(spark.read.parquet(entry["path"]), expected)
         assert entry["n_rows"] == first[entry["version"]]["n_rows"] == expected.num_rows
         assert entry["column_names"] == expected.column_names
-        assert entry["size_bytes"] == sum(f.stat().st_size for f in Path(entry["path"]).glob("part-*"))
+        assert entry["size_bytes"] == sum(
+            f.stat().st_size for f in Path(entry["path"]).glob("part-*")
+        )
 
 
 def test_nothing_is_published_without_a_source(spark, tmp_path):
@@ -101,7 +103,9 @@ def test_csv_files_keep_every_cell_and_suit_any_reader(spark, awkward_dir, tmp_p
 
 def test_csv_headers_match_whatever_their_order_case_and_padding(spark, tmp_path):
     path = tmp_path / "trips.csv"
-    path.write_text(' Saison ,Note,TRIP_ID\r\n" été",x,7\r\n,,8\r\n', encoding="utf-8-sig", newline="")
+    path.write_text(
+        ' Saison ,Note,TRIP_ID\r\n" été",x,7\r\n,,8\r\n', encoding="utf-8-sig", newline=""
+    )
     wanted = {"trip_id": "bigint", "saison": "string"}
     assert read_csv(spark, str(path), wanted).collect() == [(7, " été"), (8, None)]
     with pytest.raises(MissingColumnsError, match="client_type"):

@@ -22,7 +22,9 @@ def table() -> pa.Table:
     flag, colour = chance.integers(2, size=1500), chance.integers(4, size=1500)
     label = np.digitize(x + 2 * (colour == 2) - flag * np.abs(y) + 0.3 * noise, [-0.8, 0.2])
     draw = chance.integers(-(2**63), 2**63 - 1, size=1500)
-    return pa.table({"x": x, "y": y, "flag": flag * 1.0, "colour_slot": colour, "label": label, "draw": draw})
+    return pa.table(
+        {"x": x, "y": y, "flag": flag * 1.0, "colour_slot": colour, "label": label, "draw": draw}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +44,15 @@ def exhaustive_tree(says_yes, labels, in_bag, weights, settings, depth=0) -> np.
 
     here = weighted(in_bag)
     votes = np.tile(here / here.sum(), (len(labels), 1))
-    allowed = [q for q in says_yes if min(q[in_bag].sum(), (~q[in_bag]).sum()) >= settings.min_samples_leaf]
+    allowed = [
+        q for q in says_yes if min(q[in_bag].sum(), (~q[in_bag]).sum()) >= settings.min_samples_leaf
+    ]
     if allowed and depth < settings.max_depth and in_bag.sum() >= settings.min_samples_split:
         best = min(allowed, key=impurity)
         for side in (best, ~best):
-            votes[side] = exhaustive_tree(says_yes[:, side], labels[side], in_bag[side], weights, settings, depth + 1)
+            votes[side] = exhaustive_tree(
+                says_yes[:, side], labels[side], in_bag[side], weights, settings, depth + 1
+            )
     return votes
 
 
@@ -54,7 +60,9 @@ def test_trees_cut_from_a_larger_forest_are_the_best_trees_for_their_own_setting
     variants = [
         RandomForest(3, max_depth=4, min_samples_leaf=25, max_features="all"),
         RandomForest(2, max_depth=2, min_samples_leaf=25, max_features="all"),
-        RandomForest(2, max_depth=4, min_samples_leaf=25, min_samples_split=200, max_features="all"),
+        RandomForest(
+            2, max_depth=4, min_samples_leaf=25, min_samples_split=200, max_features="all"
+        ),
         RandomForest(2, max_depth=3, min_samples_leaf=40, max_features="all", balanced=False),
     ]
     train = table.slice(0, 1000)
@@ -62,7 +70,9 @@ def test_trees_cut_from_a_larger_forest_are_the_best_trees_for_their_own_setting
     for settings, forest in zip(variants, fit_forests(examples, variants)):
         says_yes = answers(rows, forest.trees.coordinates, forest.trees.thresholds)
         weights = examples.class_weights(settings.balanced)
-        for in_bag, leaves in zip(forests.bags(train["draw"].to_numpy(), settings), forest.trees.leaves(rows)):
+        for in_bag, leaves in zip(
+            forests.bags(train["draw"].to_numpy(), settings), forest.trees.leaves(rows)
+        ):
             assert in_bag.mean() == pytest.approx(0.5, abs=0.06)
             expected = exhaustive_tree(says_yes, labels, in_bag, weights, settings)
             np.testing.assert_allclose(forest.votes[leaves][in_bag], expected[in_bag])
@@ -77,9 +87,13 @@ def test_a_reloaded_forest_predicts_held_out_rows(spark, examples, table, tmp_pa
     [forest] = fit_forests(examples, [settings])
     forest.save(spark, str(tmp_path))
     held_out = table.slice(1000)
-    scored = Forest.load(spark, str(tmp_path), LAYOUT).with_probabilities(spark.createDataFrame(held_out), "p")
+    scored = Forest.load(spark, str(tmp_path), LAYOUT).with_probabilities(
+        spark.createDataFrame(held_out), "p"
+    )
     probabilities = np.array([row.p for row in scored.collect()])
-    np.testing.assert_allclose(probabilities, forest.probabilities(forest.trees.leaves(LAYOUT.read(held_out))))
+    np.testing.assert_allclose(
+        probabilities, forest.probabilities(forest.trees.leaves(LAYOUT.read(held_out)))
+    )
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     assert np.mean(probabilities.argmax(axis=1) == held_out["label"].to_numpy()) > 0.75
 
@@ -94,7 +108,9 @@ def test_the_forest_does_not_depend_on_the_partitioning(examples, monkeypatch):
     settings = [RandomForest(10, max_depth=3)]
     [forest] = fit_forests(examples, settings)
     monkeypatch.setattr(points, "FAN_IN", 3)
-    [again] = fit_forests(replace(examples, rows=examples.rows.repartition(11, "colour_slot")), settings)
+    [again] = fit_forests(
+        replace(examples, rows=examples.rows.repartition(11, "colour_slot")), settings
+    )
     np.testing.assert_array_equal(forest.trees.question, again.trees.question)
     np.testing.assert_array_equal(forest.votes, again.votes)
 

@@ -27,7 +27,9 @@ def check(spark, configure, request):
 
 
 def test_only_plain_finite_decimals_are_numbers(check):
-    unreadable = dict.fromkeys(["7d", "650f", "inf", "NaN", "1 200,50", "0x10", "1e999", "", ".", None])
+    unreadable = dict.fromkeys(
+        ["7d", "650f", "inf", "NaN", "1 200,50", "0x10", "1e999", "", ".", None]
+    )
     check(parsed_number("cell"), {"5.": 5, ".5": 0.5, "-1E2": -100, "\t+7\xa0": 7} | unreadable)
 
 
@@ -37,7 +39,9 @@ def test_text_is_folded_and_markers_become_null(check):
 
 
 def test_ratios_are_null_where_undefined(check):
-    check(finite_ratio("1e300D", "double(cell)"), {"2": 5e299, "0": None, "1e-300": None, None: None})
+    check(
+        finite_ratio("1e300D", "double(cell)"), {"2": 5e299, "0": None, "1e-300": None, None: None}
+    )
 
 
 def test_percentages_round_ties_to_even(check):
@@ -70,7 +74,9 @@ def test_weeks_start_on_monday_at_midnight_utc(check):
 
 
 def test_only_one_complete_object_is_parsed(check):
-    broken = dict.fromkeys(['{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1}, 2] x', "[]", "null", "{'a': 1}"])
+    broken = dict.fromkeys(
+        ['{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1}, 2] x', "[]", "null", "{'a': 1}"]
+    )
     check(f"map_keys({parsed_object('cell')})", {' {"a": 1} ': ["a"], "{}": []} | broken)
 
 

@@ -36,7 +36,9 @@ def test_positions_and_totals_equal_those_of_a_window(skewed, many_partitions):
 
 def test_a_hot_group_is_numbered_by_several_tasks(skewed, many_partitions):
     numbered = Ordered(skewed, ["score"], within=["team"]).with_position()
-    tasks = Counter(row.task for row in numbered.selectExpr("spark_partition_id() AS task").collect())
+    tasks = Counter(
+        row.task for row in numbered.selectExpr("spark_partition_id() AS task").collect()
+    )
     assert max(tasks.values()) < 500
 
 
@@ -65,7 +67,9 @@ def test_quantiles_equal_numpy(spark, monkeypatch, max_listed_rows):
 def test_a_much_repeated_row_is_expanded_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 10)
     counts = literal_table(spark, ({"n": n} for n in (0, 1, 10, 11, 995)), "n bigint")
-    copies = repeat_rows(counts, "n", "copy").selectExpr("*", "spark_partition_id() AS task").collect()
+    copies = repeat_rows(counts, "n", "copy").selectExpr(
+        "*", "spark_partition_id() AS task"
+    ).collect()
     assert sorted(row[:2] for row in copies) == [(n, c) for n in (1, 10, 11, 995) for c in range(n)]
     assert max(Counter(row.task for row in copies).values()) < 200
 

@@ -24,7 +24,9 @@ def either_lookup(request, monkeypatch):
 def test_new_trips_are_encoded_with_what_the_history_taught(spark, awkward_dir, either_lookup):
     delivered = cleaning.normalize(read_table(spark, awkward_dir, "trip_deliveries").distinct())
     new = with_pre_trip_features(delivered).orderBy("delivery_id").toArrow().to_pandas()
-    expected = brute_force.encoded(stated(awkward_dir, "pre_trip_training_set").to_pandas(), new).to_numpy()
+    expected = brute_force.encoded(
+        stated(awkward_dir, "pre_trip_training_set").to_pandas(), new
+    ).to_numpy()
     numbers, slots = np.hsplit(expected, [len(PRE_TRIP.numeric)])
 
     found = sorted(encode_new_trips(spark, awkward_dir).collect())
@@ -50,19 +52,31 @@ def test_ties_constants_and_features_without_values(spark, tmp_path):
 
 def test_logistic_weights_reach_the_optimum_and_can_be_served(spark, small_dir, tmp_path):
     rows = stated(small_dir, "pre_trip_training_set").to_pandas()
-    design = pd.concat([pd.Series(1.0, rows.index, name="intercept"), brute_force.encoded(rows, rows)], axis=1)
-    terms = {row.term: row[1:] for row in fit_logistic_weights(spark, small_dir, str(tmp_path)).collect()}
+    design = pd.concat(
+        [pd.Series(1.0, rows.index, name="intercept"), brute_force.encoded(rows, rows)], axis=1
+    )
+    terms = {
+        row.term: row[1:] for row in fit_logistic_weights(spark, small_dir, str(tmp_path)).collect()
+    }
     assert set(terms) == set(design.columns)
 
-    weights, points, labels = np.array([terms[name] for name in design]), design.to_numpy(), rows.classe.to_numpy()
-    lowest = brute_force.logistic_objective(points, labels, brute_force.best_logistic_weights(points, labels))
+    weights, points, labels = np.array(
+        [terms[name] for name in design]
+    ), design.to_numpy(), rows.classe.to_numpy()
+    lowest = brute_force.logistic_objective(
+        points, labels, brute_force.best_logistic_weights(points, labels)
+    )
     assert lowest <= brute_force.logistic_objective(points, labels, weights) < lowest * 1.0002
 
     served = ServedModel(read_table(spark, str(only(tmp_path.iterdir())), "served_model"))
     scored = served.score(pre_trip_training_set(spark, small_dir)).toArrow()["proba_0"]
-    np.testing.assert_allclose(np.sort(scored), np.sort(brute_force.softmax(points @ weights)[:, 0]))
+    np.testing.assert_allclose(
+        np.sort(scored), np.sort(brute_force.softmax(points @ weights)[:, 0])
+    )
 
 
 def test_a_model_too_large_to_inline_scores_the_same(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_INLINED_ROWS", 3)
-    assert_same_rows(score_trip_history(spark, awkward_dir), stated(awkward_dir, "score_trip_history"))
+    assert_same_rows(
+        score_trip_history(spark, awkward_dir), stated(awkward_dir, "score_trip_history")
+    )

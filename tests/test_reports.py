@@ -10,7 +10,11 @@ from tests.support import add_files, call, keyed, only
 
 PROFILE = [
     {"feature": "budget_total", "n_values": 2, "mean": 3000.0, "std": 250.0},
-    {"feature": "destination", "n_values": 2, "distribution": [{"category": "valmirande", "share": 1.0}]},
+    {
+        "feature": "destination",
+        "n_values": 2,
+        "distribution": [{"category": "valmirande", "share": 1.0}],
+    },
 ]
 RETRAIN, REVIEW = "review_and_prepare_retraining", "monitor_and_review"
 
@@ -26,10 +30,28 @@ def calls(n_calls: int, n_unsure: int = 0, **inputs) -> list[dict]:
     ("log", "profile", "alerts", "features", "decision"),
     [
         (calls(20, 7), PROFILE, [], [], "no_action"),
-        (calls(20, 8, budget_total=3250.0), PROFILE, ["confidence:warning", "drift:warning"], ["budget_total"], REVIEW),
+        (
+            calls(20, 8, budget_total=3250.0),
+            PROFILE,
+            ["confidence:warning", "drift:warning"],
+            ["budget_total"],
+            REVIEW,
+        ),
         (calls(20, 12), PROFILE, ["confidence:critical"], [], RETRAIN),
-        (calls(20, destination="ailleurs", budget_total=3250.0), PROFILE, ["drift:critical"], ["destination"], RETRAIN),
-        (calls(19, 19, destination="ailleurs"), PROFILE, ["sample_size:warning", "confidence:critical"], [], REVIEW),
+        (
+            calls(20, destination="ailleurs", budget_total=3250.0),
+            PROFILE,
+            ["drift:critical"],
+            ["destination"],
+            RETRAIN,
+        ),
+        (
+            calls(19, 19, destination="ailleurs"),
+            PROFILE,
+            ["sample_size:warning", "confidence:critical"],
+            [],
+            REVIEW,
+        ),
         (calls(1), [], ["sample_size:warning", "drift:warning"], [], REVIEW),
         ([], [], [], [], "collect_predictions"),
     ],
@@ -40,33 +62,49 @@ def test_alerts_and_decision(spark, tmp_path, log, profile, alerts, features, de
     found = alert_report(spark, data_dir, str(tmp_path)).first()
     assert (found.alerts, found.drift_features, found.decision) == (alerts, features, decision)
     assert (found.status, found.nb_predictions) == ("ok" if log else "no_data", len(log))
-    assert (found.retraining_recommended, found.requires_human_review) == (decision == RETRAIN, bool(alerts))
+    assert (
+        found.retraining_recommended, found.requires_human_review
+    ) == (decision == RETRAIN, bool(alerts))
     assert len(set(found.recommendations) - {None}) == len(found.recommendations) > 0
     document = json.loads(only(tmp_path.glob("*/alerts.json")).read_text())
-    assert document["summary"]["nb_predictions"] == document["drift"]["nb_predictions_analyzed"] == len(log)
+    assert document["summary"]["nb_predictions"] == len(log)
+    assert document["drift"]["nb_predictions_analyzed"] == len(log)
     assert document["thresholds"]["minimum_sample_size"] == 20
 
 
 def test_a_small_sample_still_shows_its_drift(spark, tmp_path):
     log = calls(1, budget_total=20_000.0, destination="ailleurs")
     data_dir = add_files(tmp_path, prediction_log=log, served_profile=PROFILE)
-    assert drift_report(spark, data_dir, str(tmp_path)).first() == ("ok", 1, True, 2, [], ["budget_total", "destination"])
+    assert drift_report(spark, data_dir, str(tmp_path)).first() == (
+        "ok", 1, True, 2, [], ["budget_total", "destination"]
+    )
     document = json.loads(only(tmp_path.glob("*/drift.json")).read_text())
     assert document["numeric_drift"][0]["normalized_mean_shift"] == 68
-    assert document["unknown_categories"] == [{"feature": "destination", "category": "ailleurs", "n_rows": 1}]
+    assert document["unknown_categories"] == [
+        {"feature": "destination", "category": "ailleurs", "n_rows": 1}
+    ]
 
 
 def test_missing_inputs_give_a_status_and_no_failure(spark, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     assert monitoring_summary(spark, nowhere).first() == (0, None, None, 0, *[None] * 5)
     assert drift_report(spark, nowhere).first() == ("no_predictions", 0, *[None] * 4)
-    unprofiled = drift_report(spark, add_files(tmp_path, prediction_log=calls(2)), metadata_path=nowhere)
+    unprofiled = drift_report(
+        spark, add_files(tmp_path, prediction_log=calls(2)), metadata_path=nowhere
+    )
     assert unprofiled.first() == ("no_reference_profile", 2, *[None] * 4)
 
 
 def test_dashboard_figures_and_texts(spark, tmp_path):
-    unhappy = call(9, libelle_prediction="insatisfait_1_2", confidence=None, model_metrics={"accuracy": 0.45678})
-    data_dir = add_files(tmp_path, prediction_log=[*calls(2, 1), unhappy] * 400, served_profile=PROFILE)
+    unhappy = call(
+        9,
+        libelle_prediction="insatisfait_1_2",
+        confidence=None,
+        model_metrics={"accuracy": 0.45678},
+    )
+    data_dir = add_files(
+        tmp_path, prediction_log=[*calls(2, 1), unhappy] * 400, served_profile=PROFILE
+    )
     kpis = keyed(kpi_dashboard(spark, data_dir, str(tmp_path)), "kpi")
     assert kpis["taux_insatisfait"]["valeur"] == pytest.approx(100 / 3)
     assert {name: kpi["affichage"] for name, kpi in kpis.items()} == {

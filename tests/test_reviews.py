@@ -36,12 +36,17 @@ def test_capitalised_names_are_typed_by_their_context(spark, tmp_path):
     data_dir = reviewed(
         tmp_path,
         "Retour de L'Île Brennarande. Dîner chez Norlonfli avec Anne-Lise Vuk, on aime Valmirande.",
-        "TRÈS BON SÉJOUR À REFAIRE. Merci à M. Zel, et vive Flipré" + " bla" * 20_000 + " près d’Orvé",
+        f"TRÈS BON SÉJOUR À REFAIRE. Merci à M. Zel, et vive Flipré{' bla' * 20_000} près d’Orvé",
         "N/A",
     )
     found = [row.entites for row in sorted(review_named_entities(spark, data_dir).collect())]
     assert found == [
-        [("L'Île Brennarande", "LOC"), ("Norlonfli", "ORG"), ("Anne-Lise Vuk", "PER"), ("Valmirande", "LOC")],
+        [
+            ("L'Île Brennarande", "LOC"),
+            ("Norlonfli", "ORG"),
+            ("Anne-Lise Vuk", "PER"),
+            ("Valmirande", "LOC"),
+        ],
         [("Zel", "PER"), ("Flipré", "MISC"), ("Orvé", "LOC")],
         [],
     ]
@@ -49,9 +54,13 @@ def test_capitalised_names_are_typed_by_their_context(spark, tmp_path):
 
 def test_a_language_model_can_recognise_the_names(spark):
     def load():
-        return lambda texts: ([{"texte": w, "type": "LOC"} for w in t.split() if w.istitle()] for t in texts)
+        return lambda texts: (
+            [{"texte": w, "type": "LOC"} for w in t.split() if w.istitle()] for t in texts
+        )
 
-    texts = literal_table(spark, ({"text": text} for text in ("vu Orvé", "", "vu Orvé")), "text string")
+    texts = literal_table(
+        spark, ({"text": text} for text in ("vu Orvé", "", "vu Orvé")), "text string"
+    )
     found = texts.coalesce(1).select(recognised_names("text", load)).collect()
     assert [names for [names] in found] == [[("Orvé", "LOC")], [], [("Orvé", "LOC")]]
 
@@ -62,7 +71,9 @@ def test_empty_texts_and_failures_of_a_model_are_neutral(spark, tmp_path):
 
     clean = clean_trips(spark, reviewed(tmp_path, "Super", "nul", None, "inconnu", "super"))
     scored = sorted(with_model_sentiment(clean, load).collect(), key=lambda row: row.trip_id)
-    assert [(row.score_avis, row.sentiment_avis) for row in scored] == [(0.88, 2), (-0.5, 0), (0, 1), (0, 1), (0.88, 2)]
+    assert [(row.score_avis, row.sentiment_avis) for row in scored] == [
+        (0.88, 2), (-0.5, 0), (0, 1), (0, 1), (0.88, 2)
+    ]
     assert [row.trip_id for row in scored if row.analysis_error] == [3]
 
 
@@ -70,7 +81,9 @@ def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
     """Encode numbered fields as a Protocol Buffers message."""
 
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(
+            number // 128
+        )
 
     def encode(number: int, value: int | str | bytes) -> bytes:
         if isinstance(value, int):
@@ -86,7 +99,9 @@ def summing_network(logits_by_token: np.ndarray) -> bytes:
     float32, int64 = 1, 7
 
     def constant(name: str, kind: int, values: np.ndarray) -> bytes:
-        return protobuf(*((1, size) for size in values.shape), (2, kind), (8, name), (9, values.tobytes()))
+        return protobuf(
+            *((1, size) for size in values.shape), (2, kind), (8, name), (9, values.tobytes())
+        )
 
     def port(name: str, kind: int) -> bytes:
         return protobuf((1, name), (2, protobuf((1, protobuf((1, kind))))))
@@ -109,10 +124,14 @@ def test_an_onnx_model_reads_a_long_review_to_its_end(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     model = tmp_path / "tiny_sentiment"
     model.mkdir()
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "nul": 1, "super": 2}, "?"))
+    tokenizer = tokenizers.Tokenizer(
+        tokenizers.models.WordLevel({"?": 0, "nul": 1, "super": 2}, "?")
+    )
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(model / "tokenizer.json"))
-    (model / "config.json").write_text(json.dumps({"id2label": {0: "1 star", 1: "3 stars", 2: "5 stars"}}))
+    (model / "config.json").write_text(
+        json.dumps({"id2label": {0: "1 star", 1: "3 stars", 2: "5 stars"}})
+    )
     (model / "model.onnx").write_bytes(summing_network(np.array([[0, 0, 0], [9, 0, 0], [0, 0, 9]])))
 
     data_dir = reviewed(tmp_path, "Séjour nul", "bla " * 1500 + "super", "")

@@ -19,7 +19,9 @@ def class_counts(data_dir: str) -> Counter:
 def test_spare_test_places_go_to_the_largest_remainders():
     assert held_out_quotas({0: 655, 1: 337, 2: 407}, 0.2) == {0: 131, 1: 67, 2: 82}
     assert held_out_quotas({0: 2, 1: 2, 2: 2}, 0.2) == {0: 1, 1: 1, 2: 0}
-    assert held_out_quotas({0: 3 * 10**12, 1: 10**12 + 1}, 0.2) == {0: 6 * 10**11 + 1, 1: 2 * 10**11}
+    assert held_out_quotas({0: 3 * 10**12, 1: 10**12 + 1}, 0.2) == {
+        0: 6 * 10**11 + 1, 1: 2 * 10**11
+    }
     assert held_out_quotas({0: 100}, 0.07) == {0: 7}
 
 

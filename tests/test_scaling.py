@@ -25,7 +25,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @pytest.fixture
 def skew_matters(configure):
-    """Make Spark treat tiny tables like large ones: no broadcasts, and skew from a few kilobytes."""
+    """Make Spark treat tiny tables like large ones: no broadcasts, skew from a kilobyte on."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,7 +38,13 @@ def skew_matters(configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["trip_features", "business_rule_cases", "score_trip_history", "annotate_reviews", "model_quality_gate"],
+    [
+        "trip_features",
+        "business_rule_cases",
+        "score_trip_history",
+        "annotate_reviews",
+        "model_quality_gate",
+    ],
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir, name):
     assert not re.search("Exchange|Python|InArrow", final_plan(jobs()[name](spark, small_dir)))
@@ -62,7 +68,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, skew_matters):
-    rows = spark.range(0, 9000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS cell")
+    rows = spark.range(0, 9000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS cell"
+    )
     joined = join_per_key(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in final_plan(joined)
 
@@ -70,9 +78,13 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, skew_matters):
 def test_a_hot_trip_is_split_when_deliveries_are_merged(spark, small_dir, tmp_path, skew_matters):
     history = stored(small_dir, "trips")
     for part in range(3):
-        add_files(tmp_path, trips=history[part::3] + [row | {"trip_id": 7} for row in history[part::4]])
+        add_files(
+            tmp_path, trips=history[part::3] + [row | {"trip_id": 7} for row in history[part::4]]
+        )
     delivered = deliveries.current_deliveries(read_table(spark, small_dir, "trip_deliveries"))
-    merged = deliveries.merge(deliveries.first_version(normalize_trips(spark, str(tmp_path))), delivered)
+    merged = deliveries.merge(
+        deliveries.first_version(normalize_trips(spark, str(tmp_path))), delivered
+    )
     assert "skew=true" in final_plan(merged)
 
 

@@ -47,7 +47,9 @@ def test_segments_are_settled_and_have_the_reported_silhouette(spark, copied_dir
     delivered = json.loads(only(tmp_path.glob("*/segments.json")).read_text())
     assert [tried["k"] for tried in delivered["silhouettes"]] == [2, 3, 4, 5, 6]
     assert max(tried["silhouette"] for tried in delivered["silhouettes"]) == silhouette
-    assert {p["segment_client"]: p["nb_sejours"] for p in delivered["profiles"]} == Counter(segments)
+    assert {
+        p["segment_client"]: p["nb_sejours"] for p in delivered["profiles"]
+    } == Counter(segments)
     assert len(delivered["examples"]) == np.minimum(np.bincount(segments), 3).sum()
 
 
@@ -76,4 +78,6 @@ def test_principal_components_equal_those_of_a_dense_decomposition(spark, copied
     axes = np.linalg.svd(centred, full_matrices=False).Vh[:2]
     signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes]
     found = sorted(trip_principal_components(spark, copied_dir).collect())
-    np.testing.assert_allclose([row[1:] for row in found], centred @ np.transpose(signed), atol=1e-8)
+    np.testing.assert_allclose(
+        [row[1:] for row in found], centred @ np.transpose(signed), atol=1e-8
+    )

@@ -26,7 +26,9 @@ def test_a_rerun_logs_only_new_requests(spark, served_dir, tmp_path):
     add_files(served_dir, scoring_requests=[request(1), request(1), request(2, prix_vol="3001")])
     score_requests(spark, str(served_dir), str(output))
     add_files(served_dir, scoring_requests=[request(1), request(3, saison=" ÉTÉ ")])
-    assert sorted(keyed(score_requests(spark, str(served_dir), str(output)), "request_id")) == [1, 3]
+    assert sorted(
+        keyed(score_requests(spark, str(served_dir), str(output)), "request_id")
+    ) == [1, 3]
 
     text = "".join(file.read_text("utf-8") for file in output.glob("prediction_log.jsonl/part-*"))
     assert text.count('"saison":"été"') == len(text.splitlines()) == 2
@@ -48,21 +50,34 @@ def test_nothing_is_scored_without_a_model(spark, tmp_path):
 def test_uploads_are_written_as_scored_and_failed_records(spark, served_dir, tmp_path):
     header, good = ",".join(INPUTS), ",".join(INPUTS.values())
     texts = [f"{header}\n{good.replace('10', '0')}\n{good}\n", header.replace("saison", "season")]
-    add_files(served_dir, csv_uploads=[{"upload_id": n, "csv_text": text} for n, text in enumerate(texts)])
+    add_files(
+        served_dir, csv_uploads=[{"upload_id": n, "csv_text": text} for n, text in enumerate(texts)]
+    )
     score_csv_uploads(spark, str(served_dir), str(tmp_path))
 
-    parts = (csv.DictReader(file.read_text("utf-8").splitlines()) for file in tmp_path.glob("*/scored.csv/part-*"))
+    parts = (
+        csv.DictReader(file.read_text("utf-8").splitlines())
+        for file in tmp_path.glob("*/scored.csv/part-*")
+    )
     [scored] = (row for part in parts for row in part)
     assert (scored["ligne"], scored["saison"]) == ("1", "été") and scored["libelle_prediction"]
     assert pq.read_table(only(tmp_path.glob("*/failed"))).sort_by("upload_id").to_pylist() == [
         {"upload_id": 0, "ligne": 0, "errors": ["duree_jours"], "missing_columns": None},
-        {"upload_id": 1, "ligne": -1, "errors": ["colonnes_manquantes"], "missing_columns": ["saison"]},
+        {
+            "upload_id": 1,
+            "ligne": -1,
+            "errors": ["colonnes_manquantes"],
+            "missing_columns": ["saison"],
+        },
     ]
 
 
 def test_malformed_log_lines_are_set_aside_or_refused(spark, tmp_path):
     # The second line is cut on purpose.
-    lines = [{"line_id": n, "line_text": text} for n, text in enumerate(['{"confidence": 0.5}', '{"conf', " "])]
+    lines = [
+        {"line_id": n, "line_text": text}
+        for n, text in enumerate(['{"confidence": 0.5}', '{"conf', " "])
+    ]
     data_dir = add_files(tmp_path, prediction_log_lines=lines)
     with pytest.raises(MalformedLogError, match="line 1"):
         load_prediction_log(spark, data_dir, str(tmp_path), strict=True)
@@ -79,7 +94,9 @@ def test_runs_are_recorded_once_and_never_changed(spark, tmp_path):
         return {"run_id": run_id, "metadata_json": json.dumps({"metrics": {"accuracy": accuracy}})}
 
     cut, output = {"run_id": 9, "metadata_json": "{"}, tmp_path / "output"
-    record_training_runs(spark, add_files(tmp_path / "a", training_runs=[run(1, 0.5), cut]), str(output))
+    record_training_runs(
+        spark, add_files(tmp_path / "a", training_runs=[run(1, 0.5), cut]), str(output)
+    )
     later = add_files(tmp_path / "b", training_runs=[run(1, 0.9), run(2, 0.6), cut])
     recorded = record_training_runs(spark, later, str(output)).select("run_id", "number_value")
     assert sorted(recorded.collect()) == [(1, 0.5), (2, 0.6)]

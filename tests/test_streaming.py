@@ -34,7 +34,10 @@ def forget_last_commit(output: Path) -> None:
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_lots_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
     data, output = tmp_path / "data", tmp_path / "output"
-    add_files(data, **{static: stored(awkward_dir, static) for static in ("served_model", "served_profile")})
+    add_files(
+        data,
+        **{static: stored(awkward_dir, static) for static in ("served_model", "served_profile")},
+    )
     arriving = {table: stored(awkward_dir, table) for table in STREAMED_TABLES[name]}
     for rows in arriving.values():
         random.Random(0).shuffle(rows)
@@ -53,7 +56,9 @@ def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, tmp_pa
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], snapshot_every=2)
     assert table.read().collect() == []
     for batch_id, version in enumerate([1, 5, 2, 3]):
-        changes = literal_table(spark, [{"id": 9, "version": version}, {"id": batch_id, "version": 0}], schema)
+        changes = literal_table(
+            spark, [{"id": 9, "version": version}, {"id": batch_id, "version": 0}], schema
+        )
         table.upsert(changes, batch_id)
         table.upsert(changes, batch_id)
     assert sorted(table.read().collect()) == [(0, 0), (1, 0), (2, 0), (3, 0), (9, 5)]
@@ -68,5 +73,10 @@ def test_a_failing_delivery_removes_its_trip_and_is_quarantined(spark, tmp_path,
         add_files(tmp_path, trip_deliveries=lot)
     current = stream_upsert_clean_trips(spark, str(tmp_path), str(tmp_path / "output"))
     assert [row.trip_id for row in current.collect()] == [8]
-    quarantine = KeyedTable(spark, f"{tmp_path}/output/quarantine", "delivery_id bigint, broken_rule string", ["delivery_id"])
+    quarantine = KeyedTable(
+        spark,
+        f"{tmp_path}/output/quarantine",
+        "delivery_id bigint, broken_rule string",
+        ["delivery_id"],
+    )
     assert quarantine.read().collect() == [(2, "cible_satisfaction_client_valide")]

@@ -40,12 +40,18 @@ from tests.support import add_files, keyed, only, records, request, stated, stor
 def assert_scores_follow_from_confusion(rows) -> None:
     for row in rows:
         assert sum(row["confusion"]) == row["test_rows"]
-        assert {name: row[name] for name in METRICS} == pytest.approx(brute_force.metrics(row["confusion"]))
+        assert {name: row[name] for name in METRICS} == pytest.approx(
+            brute_force.metrics(row["confusion"])
+        )
 
 
-def test_the_best_pre_trip_model_is_saved_and_predicts_the_same_when_reloaded(spark, medium_dir, tmp_path):
+def test_the_best_pre_trip_model_is_saved_and_predicts_the_same_when_reloaded(
+    spark, medium_dir, tmp_path
+):
     metadata_path = tmp_path / "metadata.json"
-    models = keyed(train_pre_trip_model(spark, medium_dir, str(tmp_path), str(metadata_path), 0.25), "modele")
+    models = keyed(
+        train_pre_trip_model(spark, medium_dir, str(tmp_path), str(metadata_path), 0.25), "modele"
+    )
     assert_scores_follow_from_confusion(models.values())
     baseline = models.pop("Dummy_majority_pre")
     assert baseline["balanced_accuracy"] == pytest.approx(1 / 3)
@@ -62,16 +68,22 @@ def test_the_best_pre_trip_model_is_saved_and_predicts_the_same_when_reloaded(sp
     split = pre_trip_split(clean_trips(spark, medium_dir), 0.25)
     scored = load_trained_model(spark, str(metadata_path)).score(split).toArrow().to_pandas()
     train, test = scored[scored.jeu == "train"], scored[scored.jeu == "test"]
-    assert pd.crosstab(test.classe, test.classe_predite).to_numpy().tolist() == metadata["confusion_matrix"]
+    assert pd.crosstab(
+        test.classe, test.classe_predite
+    ).to_numpy().tolist() == metadata["confusion_matrix"]
     for profiled in metadata["training_reference_profile"]["numeric_features"]:
         values = train[profiled["feature"]]
-        assert (profiled["n_values"], profiled["median"]) == pytest.approx((values.count(), values.median()))
+        assert (profiled["n_values"], profiled["median"]) == pytest.approx(
+            (values.count(), values.median())
+        )
     assert drift_report(spark, medium_dir, metadata_path=str(metadata_path)).first().status == "ok"
 
 
 def test_held_out_rows_teach_the_preparation_nothing(spark):
     rows = spark.range(10).selectExpr(
-        "if(id < 8, 'train', 'test') AS jeu", "if(id < 8, 1D, 99D) AS size", "if(id < 8, 'a', 'b') AS kind"
+        "if(id < 8, 'train', 'test') AS jeu",
+        "if(id < 8, 1D, 99D) AS size",
+        "if(id < 8, 'a', 'b') AS kind",
     )
     preparation = Holdout(rows, FeatureSet(("size",), (), ("kind",))).preparation
     assert (preparation.scalers["size"]["n_replaced"], preparation.n_categories) == (0, {"kind": 1})
@@ -90,7 +102,10 @@ def test_a_release_scores_the_waiting_requests(spark, small_dir, tmp_path):
 
 
 def test_a_failed_gate_blocks_the_release(spark, tmp_path):
-    few = [trip(n, satisfaction_client=str(1 + n % 2 * 4), prix_vol=str(100 + n % 2)) for n in range(20)]
+    few = [
+        trip(n, satisfaction_client=str(1 + n % 2 * 4), prix_vol=str(100 + n % 2))
+        for n in range(20)
+    ]
     data_dir = add_files(tmp_path, trips=few, scoring_requests=[request(1)])
     assert train_gate_and_serve(spark, data_dir, str(tmp_path)).isEmpty()
     failures = json.loads(only(tmp_path.glob("*/release.json")).read_text())["failures"]
@@ -114,7 +129,9 @@ def test_post_trip_facts_explain_satisfaction(spark, small_dir, tmp_path):
     assert_scores_follow_from_confusion(models)
     assert not baseline["retenu"] and all(model["balanced_accuracy"] > 0.42 for model in learners)
     delivered = json.loads(only(tmp_path.glob("*/class_report.json")).read_text())
-    [macro] = (line for line in delivered["classification_report"] if line["libelle"] == "macro avg")
+    [macro] = (
+        line for line in delivered["classification_report"] if line["libelle"] == "macro avg"
+    )
     assert macro["f1_value"] == pytest.approx(max(model["macro_f1"] for model in models))
 
 
@@ -137,27 +154,37 @@ def test_a_new_model_is_judged_on_the_test_rows_alone(spark, small_dir):
     n_test = math.ceil(stated(small_dir, "clean_trips").num_rows / 5)
     macro = keyed(held_out_roc_auc(spark, small_dir), "metrique")["roc_auc_ovr_macro"]
     assert macro["support"] == n_test and macro["valeur"] > 0.6
-    seasons = held_out_subgroup_performance(spark, small_dir).where("sous_groupe = 'saison'").collect()
+    seasons = held_out_subgroup_performance(spark, small_dir).where(
+        "sous_groupe = 'saison'"
+    ).collect()
     assert sorted(season.rang for season in seasons) == [1, 2, 3, 4]
     assert 0.9 * n_test < sum(season.support for season in seasons) <= n_test
 
 
-@pytest.mark.parametrize(("job", "floor"), [(tuned_forest_predictions, 0.45), (extra_trees_predictions, 0.5)])
+@pytest.mark.parametrize(
+    ("job", "floor"), [(tuned_forest_predictions, 0.45), (extra_trees_predictions, 0.5)]
+)
 def test_forests_predict_trips_that_they_have_never_seen(spark, medium_dir, job, floor):
     predicted = job(spark, medium_dir).toArrow().to_pandas()
     known = {row["trip_id"] for row in stored(medium_dir, "trips")}
     clean = stated(medium_dir, "clean_records").to_pylist()
-    assert sorted(predicted.delivery_id) == sorted({r["delivery_id"] for r in clean if r["trip_id"] not in known})
+    assert sorted(predicted.delivery_id) == sorted(
+        {r["delivery_id"] for r in clean if r["trip_id"] not in known}
+    )
     probabilities = predicted[list(PROBABILITIES)].to_numpy()
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     assert (probabilities.argmax(axis=1) == predicted.classe_predite).all()
-    assert (predicted.classe == predicted.classe_predite).groupby(predicted.classe).mean().mean() > floor
+    assert (
+        predicted.classe == predicted.classe_predite
+    ).groupby(predicted.classe).mean().mean() > floor
 
 
 def test_three_classes_are_easier_than_five_ratings(spark, small_dir):
     three, five = both = records(five_versus_three_classes(spark, small_dir))
     assert_scores_follow_from_confusion(both)
-    by_class, by_rating = (np.reshape(row["confusion"], (row["nb_classes"], -1)).sum(axis=1) for row in both)
+    by_class, by_rating = (
+        np.reshape(row["confusion"], (row["nb_classes"], -1)).sum(axis=1) for row in both
+    )
     assert by_class.tolist() == np.add.reduceat(by_rating, [0, 2, 3]).tolist()
     assert three["ecart_macro_f1_vs_5_classes"] == three["macro_f1"] - five["macro_f1"] > 0
     assert five["meilleur_modele"].endswith("_5_classes")
@@ -167,7 +194,9 @@ def test_cross_validation_predicts_every_row_once(spark, small_dir):
     n_trips = stated(small_dir, "clean_trips").num_rows
     for row in cross_validate_model(spark, small_dir).collect():
         assert (row.n_rows, len(row.fold_scores)) == (n_trips, 3)
-        assert (row.moyenne, row.ecart_type) == pytest.approx((np.mean(row.fold_scores), np.std(row.fold_scores)))
+        assert (row.moyenne, row.ecart_type) == pytest.approx(
+            (np.mean(row.fold_scores), np.std(row.fold_scores))
+        )
         assert row.moyenne > 0.42
 
 
@@ -181,7 +210,9 @@ def test_the_chosen_models_do_not_underfit(spark, small_dir):
 
 
 def test_the_grid_is_ranked_by_its_penalised_score(spark, small_dir, tmp_path):
-    rows = sorted(forest_grid_search(spark, small_dir, str(tmp_path)).collect(), key=lambda row: row.rang)
+    rows = sorted(
+        forest_grid_search(spark, small_dir, str(tmp_path)).collect(), key=lambda row: row.rang
+    )
     assert len({row[:5] for row in rows}) == 48
     assert rows == sorted(rows, key=lambda row: (-row.objective_score, row[:5]))
     assert max(row.cv_macro_f1 for row in rows) > 0.4
@@ -191,23 +222,35 @@ def test_the_grid_is_ranked_by_its_penalised_score(spark, small_dir, tmp_path):
         assert row.objective_score == pytest.approx(row.cv_macro_f1 - overfitting - size)
     refitted = json.loads(only(tmp_path.glob("*/best_forest.json")).read_text())
     assert tuple(refitted["settings"].values())[:5] == rows[0][:5]
-    assert refitted["train"]["n_rows"] + refitted["test"]["n_rows"] == stated(small_dir, "clean_trips").num_rows
+    assert refitted["train"]["n_rows"] + refitted["test"]["n_rows"] == stated(
+        small_dir, "clean_trips"
+    ).num_rows
 
 
-def test_the_family_search_sets_its_winner_beside_the_standard_candidates(spark, small_dir, tmp_path):
+def test_the_family_search_sets_its_winner_beside_the_standard_candidates(
+    spark, small_dir, tmp_path
+):
     rows = model_family_search(spark, small_dir, str(tmp_path)).collect()
     assert sorted(row.trial for row in rows) == list(range(25))
-    assert [row.rang for row in sorted(rows, key=lambda row: -row.objective_score)] == list(range(1, 26))
+    assert [
+        row.rang for row in sorted(rows, key=lambda row: -row.objective_score)
+    ] == list(range(1, 26))
     assert {(row.model_type, row.c is None, row.n_estimators is None) for row in rows} == {
         ("logistic", False, True),
         ("forest", True, False),
     }
     assert max(row.cv_macro_f1 for row in rows) > 0.4
     compared = pq.read_table(only(tmp_path.glob("*/comparison"))).to_pylist()
-    assert Counter(row["experience"] for row in compared) == {"standard": 3, "hand_tuned": 1, "search": 1}
+    assert Counter(row["experience"] for row in compared) == {
+        "standard": 3, "hand_tuned": 1, "search": 1
+    }
 
 
 def test_search_settings_follow_the_seed_and_the_allowed_effort():
-    assert search.random_learners(25) == search.random_learners(25) != search.random_learners(25, seed=1)
+    assert search.random_learners(25) == search.random_learners(25) != search.random_learners(
+        25, seed=1
+    )
     unlimited = search.random_learners(60, max_effort=math.inf)
-    assert any(isinstance(learner, RandomForest) and learner.max_depth is None for learner in unlimited)
+    assert any(
+        isinstance(learner, RandomForest) and learner.max_depth is None for learner in unlimited
+    )
