@@ -8,7 +8,8 @@ WITH pieces AS (
     FROM (
         SELECT upload_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
         FROM (
-            SELECT upload_id, regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', '') || chr(10),
+            SELECT upload_id, regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', '')
+                || chr(10),
                                                  '\r?\n|[",\r]|[^",\r\n]+') AS parts
             FROM csv_uploads))
 ), numbered AS (
@@ -20,7 +21,8 @@ WITH pieces AS (
     FROM numbered GROUP BY ALL
 ), lines AS (
     SELECT upload_id, row_number() OVER (PARTITION BY upload_id ORDER BY line) - 2 AS ligne,
-        list(nullif(if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw), '') ORDER BY cell) AS cells
+        list(nullif(if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw), '') ORDER BY cell)
+            AS cells
     FROM cells GROUP BY upload_id, line HAVING count(*) > 1 OR max(raw) <> ''
 ), raw_inputs AS (
     SELECT DISTINCT * FROM scoring_requests

@@ -7,6 +7,7 @@ FROM (
     SELECT (SELECT count(*) FROM prediction_log) < 20 AS sample_size_warning,
         (count(*) FILTER (level <> 'ok'))::INTEGER AS alerts_count,
         coalesce(list(feature ORDER BY feature) FILTER (level = 'warning'), []) AS warning_features,
-        coalesce(list(feature ORDER BY feature) FILTER (level = 'critical'), []) AS critical_features
+        coalesce(list(feature ORDER BY feature) FILTER (level = 'critical'), [])
+            AS critical_features
     FROM drift_scores
     WHERE grain = 'all')

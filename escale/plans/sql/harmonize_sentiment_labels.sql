@@ -7,6 +7,7 @@ WITH classed AS (
     FROM sentiment_outputs
 )
 SELECT trip_id, analyser, raw_label,
-    coalesce(round_even((sentiment_avis - 1) * score::DECIMAL(18, 12) * 100, 0) / 100, 0) AS score_avis,
+    coalesce(round_even((sentiment_avis - 1) * score::DECIMAL(18, 12) * 100, 0) / 100, 0)
+        AS score_avis,
     ['negatif', 'neutre', 'positif'][sentiment_avis + 1] AS sentiment_avis_label, sentiment_avis
 FROM classed

@@ -14,7 +14,8 @@ WITH inputs AS (
 ), numbers AS (
     FROM (
         SELECT input_id, 1::DOUBLE AS intercept, budget_total, duree_jours, prix_vol,
-            budget_total / duree_jours AS budget_par_jour, prix_vol / budget_total AS part_vol_budget,
+            budget_total / duree_jours AS budget_par_jour, prix_vol / budget_total
+                AS part_vol_budget,
             (duree_jours >= 14)::DOUBLE AS sejour_long,
             (meteo_prevue IN ('pluie', 'variable'))::DOUBLE AS meteo_risque,
             (client_type = 'business')::DOUBLE AS client_business,

@@ -12,7 +12,8 @@ WITH members AS (
 SELECT sous_groupe, valeur, sum(actual)::BIGINT AS support, sum(correct) / sum(actual) AS accuracy,
     avg(correct / nullif(actual, 0)) AS balanced_accuracy,
     avg(if(correct = 0, 0, 2 * correct / (actual + predicted))) AS macro_f1,
-    (row_number() OVER (PARTITION BY sous_groupe ORDER BY round(macro_f1, 12) DESC, valeur))::INTEGER
+    (row_number() OVER (PARTITION BY sous_groupe ORDER BY round(macro_f1, 12) DESC,
+        valeur))::INTEGER
         AS rang
 FROM classes
 GROUP BY sous_groupe, valeur
