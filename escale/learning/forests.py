@@ -290,9 +290,8 @@ class _Growth:
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A side's weight less its weighted Gini impurity: the best split maximises their sum."""
-        return np.square(counts * self._weights).sum(axis=1) / np.maximum(
-            counts @ self._weights, 1e-300
-        )
+        weighted = counts * self._weights
+        return np.square(weighted).sum(axis=1) / np.maximum(weighted.sum(axis=1), 1e-300)
 
     def _one_per_coordinate(self, level: _Level, among: np.ndarray) -> np.ndarray:
         """Mark, for each node and coordinate, one random threshold inside the node's own range.

@@ -156,7 +156,11 @@ def flights_over_budget(normalized: DataFrame) -> DataFrame:
         evaluated_once(normalized, "budget_total", "prix_vol")
         .where(FLIGHT_OVER_BUDGET)
         .selectExpr(
-            *("trip_id", "client_type", "destination", "budget_total", "prix_vol"),
+            "trip_id",
+            "client_type",
+            "destination",
+            "budget_total",
+            "prix_vol",
             "bround(prix_vol - budget_total, 2) AS ecart_vol_budget",
             "respect_budget <=> 1 AS contradiction",
         )

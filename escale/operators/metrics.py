@@ -72,12 +72,6 @@ class Confusion:
         """Mean F1 over fixed classes, which makes groups with different classes comparable."""
         return ratio_or_zero(_total(map(self.f1, classes)), str(len(classes)))
 
-    def majority_macro_f1(self) -> str:
-        """The macro F1 of always predicting the commonest actual class."""
-        commonest = f"greatest({', '.join(map(self.support, self.classes))})"
-        n_actual = _total(f"int({self.support(k)} > 0)" for k in self.classes)
-        return f"2 * {commonest} / ({commonest} + {self.size()}) / {n_actual}"
-
 
 THREE_WAY = Confusion()
 

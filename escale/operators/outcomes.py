@@ -8,7 +8,7 @@ from escale.operators.cleaning import VALID_RATING
 from escale.operators.fairness import MIN_SUPPORT
 from escale.operators.features import with_class
 from escale.operators.frames import aggregate, latest_per_key, with_columns
-from escale.operators.metrics import THREE_WAY, one_against_rest
+from escale.operators.metrics import one_against_rest
 from escale.operators.ordering import Ordered
 from escale.schema import CLASSES
 
@@ -44,19 +44,29 @@ def match_reports(calls: DataFrame, reports: DataFrame) -> DataFrame:
 
 def rank_models(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The real metrics of each model with enough labelled calls, best macro F1 first."""
-    metrics = THREE_WAY.metrics()
-    models = with_columns(
-        aggregate(labelled, ["model_name"], confusion=THREE_WAY.counted()),
-        support=THREE_WAY.size(),
-        **metrics,
-        baseline_macro_f1=THREE_WAY.majority_macro_f1(),
-    ).where(f"support >= {min_support}")
-    ranked = Ordered(models, [F.desc("macro_f1"), "model_name"]).with_position()
-    return ranked.selectExpr(
-        *("model_name", "support", *metrics, "baseline_macro_f1"),
-        "macro_f1 - baseline_macro_f1 AS gain_vs_baseline",
-        "int(rang) AS rang",
+    # A log may hold any class, so classes are rows here and not places in a fixed confusion.
+    involved = labelled.selectExpr(
+        "*", "explode(array_distinct(array(classe, classe_predite))) AS k"
+    )
+    classes = aggregate(
+        involved,
+        ["model_name", "k"],
+        actual="count_if(classe = k)",
+        predicted="count_if(classe_predite = k)",
+        hits="count_if(correct)",
     )
+    models = aggregate(
+        classes,
+        ["model_name"],
+        support="sum(actual)",
+        accuracy="sum(hits) / sum(actual)",
+        balanced_accuracy="avg(try_divide(hits, actual))",
+        macro_f1="avg(2 * hits / (actual + predicted))",
+        baseline_macro_f1="2 * max(actual) / (max(actual) + sum(actual)) / count_if(actual > 0)",
+    ).where(f"support >= {min_support}")
+    compared = with_columns(models, gain_vs_baseline="macro_f1 - baseline_macro_f1")
+    ranked = Ordered(compared, [F.desc("macro_f1"), "model_name"]).with_position()
+    return with_columns(ranked, rang="int(rang)")
 
 
 def logged_cases(labelled: DataFrame) -> DataFrame:

@@ -98,6 +98,9 @@ def top_lemmas(labelled: DataFrame, lexicon: DataFrame, n_lemmas: int = 20) -> D
     counts = aggregate(mentions, ["classe", "lemma"], n_reviews="count(*)")
     leading = first_per_group(counts, ["classe"], "n_reviews DESC, lemma NULLS FIRST", n_lemmas + 1)
     return leading.selectExpr(
-        *("classe", "rang - 1 AS rang", "lemma", "n_reviews"),
+        "classe",
+        "rang - 1 AS rang",
+        "lemma",
+        "n_reviews",
         "n_reviews / max(n_reviews) OVER (PARTITION BY classe) AS share",
     ).where("lemma IS NOT NULL")

@@ -142,7 +142,11 @@ def log_records(requests: DataFrame, model: Scorer) -> DataFrame:
         f"{literal(OBJECTIVE)} AS objective",
         f"{literal(model.name)} AS model_name",
         f"struct({', '.join(INPUTS)}) AS input",
-        *("classe_predite", "libelle_prediction", "probabilities", "confidence", "low_confidence"),
+        "classe_predite",
+        "libelle_prediction",
+        "probabilities",
+        "confidence",
+        "low_confidence",
         f"{record(**metrics)} AS model_metrics",
     )
 
@@ -165,7 +169,9 @@ def lodging_scenarios(accepted: DataFrame, model: Scorer) -> DataFrame:
         f"posexplode(array({literals(LODGINGS)})) AS (place, type_hebergement)",
     )
     return model.score(with_pre_trip_features(options)).selectExpr(
-        *("request_id", "type_hebergement", "classe_predite"),
+        "request_id",
+        "type_hebergement",
+        "classe_predite",
         *(f"{rounded_probability(name, 3)} AS {name}" for name in PROBABILITIES),
         "type_hebergement = asked_for AS requested",
         "row_number() OVER (PARTITION BY request_id ORDER BY proba_2 DESC, place) = 1 AS best",

@@ -107,7 +107,10 @@ def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             "classe_predite",
             "confidence",
         ),
-        *("reported_at", "satisfaction_client", "classe", "correct"),
+        "reported_at",
+        "satisfaction_client",
+        "classe",
+        "correct",
     )
 
 

@@ -88,9 +88,15 @@ def low_confidence_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
         read_log(spark, data_dir)
         .where("low_confidence")
         .selectExpr(
-            *("request_id", f"{utc_week('timestamp_utc')} AS week_start", "timestamp_utc"),
-            *("model_name", "classe_predite", "confidence"),
-            *("input.client_type", "input.destination", "input.budget_total"),
+            "request_id",
+            f"{utc_week('timestamp_utc')} AS week_start",
+            "timestamp_utc",
+            "model_name",
+            "classe_predite",
+            "confidence",
+            "input.client_type",
+            "input.destination",
+            "input.budget_total",
         )
         .distinct()
     )
@@ -126,7 +132,9 @@ def categorical_drift(
         drift.categorical_drift(tallies, profile)
         .join(unknown, "feature", "left")
         .selectExpr(
-            *("feature", "total_variation_distance", "level"),
+            "feature",
+            "total_variation_distance",
+            "level",
             "coalesce(names, array()) AS unknown_categories",
             "current_top_values",
         )

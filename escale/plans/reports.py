@@ -20,7 +20,10 @@ __all__ = ["monitoring_summary", "drift_report", "alert_report", "kpi_dashboard"
 
 # Each report is a projection of one row of facts about the log.
 _SUMMARY = (
-    *("nb_predictions", "first_prediction_utc", "last_prediction_utc", "low_confidence_count"),
+    "nb_predictions",
+    "first_prediction_utc",
+    "last_prediction_utc",
+    "low_confidence_count",
     "bround(low_confidence_rate, 2) AS low_confidence_rate",
     "bround(average_confidence, 4) AS average_confidence",
     *(f"latest_model_metrics.{metric} AS latest_{metric}" for metric in METRICS),
@@ -40,8 +43,14 @@ _DRIFT = (
     ),
 )
 _DECISION = (
-    *("status", "decision", "nb_predictions", "retraining_recommended", "requires_human_review"),
-    *("alerts", "drift_features", "recommendations"),
+    "status",
+    "decision",
+    "nb_predictions",
+    "retraining_recommended",
+    "requires_human_review",
+    "alerts",
+    "drift_features",
+    "recommendations",
 )
 
 # Dashboard figure: its value and its display pattern.

@@ -42,7 +42,8 @@ WITH pieces AS (
 ), parsed AS (
     SELECT * EXCLUDE (budget_total, duree_jours, prix_vol),
         nullif(try_cast(regexp_extract(COLUMNS(['budget_total', 'duree_jours', 'prix_vol']),
-            '^[\t-\r\x85\p{Z}]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\t-\r\x85\p{Z}]*$',
+            '^[\t-\r\x85\p{Z}]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)'
+                || '[\t-\r\x85\p{Z}]*$',
             1) AS DOUBLE), 'inf')
     FROM raw_inputs
 ), checked AS (

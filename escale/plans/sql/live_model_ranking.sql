@@ -3,7 +3,10 @@ WITH classes AS (
     SELECT model_name, k, count(*) FILTER (classe = k) AS actual,
         count(*) FILTER (classe_predite = k) AS predicted,
         count(*) FILTER (classe = k AND correct) AS hits
-    FROM (SELECT *, unnest([0, 1, 2]) AS k FROM labelled_predictions)
+    FROM (
+        SELECT *, unnest(seen) AS k
+        FROM (SELECT *, list_distinct([0, 1, 2] || list(DISTINCT classe_predite) OVER ()) AS seen
+              FROM labelled_predictions))
     GROUP BY ALL
 )
 SELECT model_name, sum(actual)::BIGINT AS support, sum(hits) / sum(actual) AS accuracy,

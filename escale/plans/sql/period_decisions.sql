@@ -12,7 +12,8 @@ WITH volumes AS (
 SELECT grain, period, n AS nb_predictions, low AS low_confidence_count,
     list_filter([
         CASE WHEN n < 20 THEN 'sample_size:warning' END,
-        CASE WHEN rate >= 60 THEN 'confidence:critical' WHEN rate >= 40 THEN 'confidence:warning' END,
+        CASE WHEN rate >= 60 THEN 'confidence:critical'
+            WHEN rate >= 40 THEN 'confidence:warning' END,
         CASE WHEN critical IS NOT NULL THEN 'drift:critical'
             WHEN warning IS NOT NULL OR NOT has_profile THEN 'drift:warning' END
     ], lambda alert: alert IS NOT NULL) AS alerts,

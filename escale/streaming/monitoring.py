@@ -54,7 +54,9 @@ def stream_low_confidence_windows(
     weeks = aggregate(log, ["window(timestamp_utc, '7 days', '1 day') AS week"], **activity.VOLUME)
     grade = level(activity.LOW_CONFIDENCE_RATE, **alerts.LOW_CONFIDENCE_THRESHOLDS)
     graded = weeks.selectExpr(
-        *("week.start AS window_start", "week.end AS window_end", *activity.VOLUME),
+        "week.start AS window_start",
+        "week.end AS window_end",
+        *activity.VOLUME,
         f"{activity.LOW_CONFIDENCE_RATE} AS low_confidence_rate",
         f"if(nb_predictions < {alerts.MIN_SAMPLE_SIZE}, 'insufficient', {grade}) AS level",
     )

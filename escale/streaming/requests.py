@@ -56,6 +56,11 @@ def stream_score_requests(
 
     run(spark, requests.writeStream.foreachBatch(answer), folder)
     return union_all([log.read().drop("input"), quarantine.read().drop("input")]).selectExpr(
-        *("request_id", "timestamp_utc", "coalesce(errors, array()) AS errors"),
-        *("classe_predite", "libelle_prediction", "confidence", "low_confidence"),
+        "request_id",
+        "timestamp_utc",
+        "coalesce(errors, array()) AS errors",
+        "classe_predite",
+        "libelle_prediction",
+        "confidence",
+        "low_confidence",
     )

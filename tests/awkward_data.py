@@ -44,6 +44,7 @@ def _log(sample: list[dict]) -> list[dict]:
         call(10, input=None, confidence=None, low_confidence=True, model_name=None),
         call(11, inputs={"duree_jours": 0, "budget_total": 0.0, "destination": ""}),
         call(12, day=-1e-9, probabilities=twice, libelle_prediction=None),
+        *(row | {"request_id": -n, "classe_predite": 9} for n, row in enumerate(sample[::50])),
         call(13, day=400, model_metrics={"test_rows": 5.0}),
         call(14, day=401, model_metrics={}),
         call(15, day=-25_000.5),
@@ -148,6 +149,7 @@ def write_awkward_tables(sample_dir: Path, folder: Path) -> None:
         trip_outcomes=[
             *sample("trip_outcomes"),
             *(report(HOT_ID, day=n / 2, rating=n % 7) for n in range(-10, 140)),
+            *(report(-n, day=0, rating=3) for n in range(20)),
             report(12, day=3, rating=1),
             report(12, day=4, rating=None),
         ],

@@ -39,8 +39,11 @@ def test_new_trips_are_encoded_with_what_the_history_taught(spark, awkward_dir,
 def test_ties_constants_and_features_without_values(spark, tmp_path):
     features = FeatureSet(("constant", "never"), ("flag",), ("colour", "blank"))
     train = spark.range(2).selectExpr(
-        *("0.1D AS constant", "double(NULL) AS never", "double(id) AS flag"),
-        *("if(id = 0, 'é', 'z') AS colour", "string(NULL) AS blank"),
+        "0.1D AS constant",
+        "double(NULL) AS never",
+        "double(id) AS flag",
+        "if(id = 0, 'é', 'z') AS colour",
+        "string(NULL) AS blank",
     )
     Preparation.fit(train, features).save(str(tmp_path))
     prepared = Preparation.load(spark, str(tmp_path)).apply(spark.range(1)).first()
