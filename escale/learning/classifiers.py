@@ -52,8 +52,7 @@ class LinearClassifier:
 
     def with_probabilities(self, prepared: DataFrame, name: str) -> DataFrame:
         scored = self.model.transform(self.layout.with_vector(prepared))
-        as_array = scored.withColumn(name, vector_to_array("probability")).drop("probability")
-        return evaluated_once(as_array, name)
+        return scored.withColumn(name, vector_to_array("probability")).drop("probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.model.write().session(spark).save(f"{folder}/logistic")
@@ -141,6 +140,7 @@ def with_predictions(prepared: DataFrame, classifiers: Sequence[Classifier]) ->
         if classifier in forests:
             predictions.append(f"_by_forest[{forests.index(classifier)}]")
         else:
-            scored = classifier.with_probabilities(scored, f"_probabilities_{place}")
-            predictions.append(most_probable(f"_probabilities_{place}"))
+            predictions.append(name := f"_class_{place}")
+            scored = classifier.with_probabilities(scored, name)
+            scored = evaluated_once(with_columns(scored, **{name: most_probable(name)}), name)
     return scored.selectExpr(*prepared.columns, f"{array(predictions)} AS predictions")

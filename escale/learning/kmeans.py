@@ -40,9 +40,8 @@ def fit_centres(
     importance = f"(1 + {squared_radius(layout)} / {max(len(layout.numeric), 1)}) / 2"
     chance = f"{_SAMPLE_SIZE} * weight * {importance} / {space.n_trips}"
     sample = sample_points(space.points, chance, str(seed), expected_size=_SAMPLE_SIZE)
-    sampled, weights = layout.read(
-        sample
-    ), sample["weight"].to_numpy() / sample["chance"].to_numpy()
+    sampled = layout.read(sample)
+    weights = sample["weight"].to_numpy() / sample["chance"].to_numpy()
 
     def over_all_points(centres: Sequence[np.ndarray]) -> np.ndarray:
         return sum_over_batches(

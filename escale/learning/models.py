@@ -44,9 +44,8 @@ class TrainedModel:
         with cached(trips.selectExpr("classe AS label", draw, *features.names)) as rows:
             preparation = Preparation.fit(rows, features)
             layout = preparation.layout
-            with cached(
-                preparation.apply(rows).select("label", "draw", *layout.columns)
-            ) as prepared:
+            points = preparation.apply(rows).select("label", "draw", *layout.columns)
+            with cached(points) as prepared:
                 examples = Examples.of(prepared, layout, len(CLASS_NAMES))
                 [classifier] = fit_classifiers(examples, [learner])
         return cls(type(learner).__name__, preparation, classifier)

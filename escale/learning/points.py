@@ -92,13 +92,11 @@ class Layout:
 
         def apply(rows: pa.Array) -> pa.Array:
             values = compute(self.read(pa.RecordBatch.from_struct_array(rows)))
-            return pa.ListArray.from_arrays(
-                range(0, values.size + 1, values.shape[1]), values.ravel()
-            )
+            offsets = range(0, values.size + 1, values.shape[1])
+            return pa.ListArray.from_arrays(offsets, values.ravel())
 
-        return F.arrow_udf(apply, f"array<{element_type}>")(
-            F.expr(f"struct({', '.join(self.columns)})")
-        )
+        point = F.expr(f"struct({', '.join(self.columns)})")
+        return F.arrow_udf(apply, f"array<{element_type}>")(point)
 
     def projection(self, direction: np.ndarray) -> str:
         """The SQL expression for the dot product of a point with a fixed vector."""

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,9 +29,8 @@ def _outlier_bounds(
     rows: DataFrame, features: Sequence[str], fence: float | None
 ) -> dict[str, dict]:
     """The median of each feature, and the quartiles and bounds of the column that it has filled."""
-    columns, n_rows = concurrently(
-        rows.sparkSession, lambda: SortedColumns(rows, features), rows.count
-    )
+    columns = SortedColumns(rows, features)
+    n_rows = columns.n_rows
 
     def before_filling(size: int, position: int) -> int | None:
         # Once filled, the nulls sit together in the middle of the sorted column.
@@ -114,6 +113,13 @@ class Preparation:
         commonest = flags | {text.feature: text.commonest for text in texts}
         return cls(features, scalers, commonest, {text.feature: text.size for text in texts}, slots)
 
+    def restricted_to(self, features: FeatureSet) -> "Preparation":
+        """The same preparation for fewer features; slots stay valid only for leading text ones."""
+        leading_text = self.features.text[: len(features.text)]
+        if features.text != leading_text or not set(features.names) <= set(self.features.names):
+            raise ValueError("these features were not prepared in this order")
+        return replace(self, features=features)
+
     @property
     def layout(self) -> Layout:
         return Layout(

@@ -50,7 +50,9 @@ class Trees:
         roots = np.arange(np.searchsorted(self.depth, 1))
         nodes = self.child[roots, None] + table[self.question[roots]]
         for _ in range(self.depth[-1] - 1):
-            nodes = self.child.take(nodes) + by_point.take(self.question.take(nodes) + first_answer)
+            # No index is ever out of range; "wrap" is just NumPy's fastest mode.
+            answer = self.question.take(nodes, mode="wrap") + first_answer
+            nodes = self.child.take(nodes, mode="wrap") + by_point.take(answer, mode="wrap")
         return nodes
 
 

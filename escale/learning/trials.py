@@ -72,12 +72,24 @@ class Trial:
         return {"train_rows": self.train_rows, "test_rows": self.test.n_rows, **self.test._asdict()}
 
 
+@dataclass(frozen=True)
 class Holdout:
-    """Rows of which some are held out, and the preparation that the others alone have taught."""
+    """Rows of which some are `held_out`, and the preparation that the others alone have taught."""
+
+    rows: DataFrame
+    preparation: Preparation
+
+    @classmethod
+    def of(
+        cls, drawn: DataFrame, features: FeatureSet, held_out: str = "jeu = 'test'"
+    ) -> "Holdout":
+        """Hold out the rows that meet a condition, by default the test side of a split."""
+        rows = with_columns(drawn, held_out=held_out)
+        return cls(rows, Preparation.fit(rows.where("NOT held_out"), features))
 
-    def __init__(self, drawn: DataFrame, features: FeatureSet, held_out: str = "jeu = 'test'"):
-        self._rows = with_columns(drawn, held_out=held_out)
-        self.preparation = Preparation.fit(self._rows.where("NOT held_out"), features)
+    def restricted_to(self, features: FeatureSet) -> "Holdout":
+        """The same rows with fewer features, without learning their preparation again."""
+        return Holdout(self.rows, self.preparation.restricted_to(features))
 
     def run(
         self,
@@ -87,7 +99,7 @@ class Holdout:
     ) -> dict[Hashable, Trial]:
         """Fit all learners on the rows that are not held out, then score them in one pass."""
         layout = self.preparation.layout
-        labelled = self.preparation.apply(self._rows).selectExpr(
+        labelled = self.preparation.apply(self.rows).selectExpr(
             f"{target.label} AS label", "held_out", "draw", *layout.columns
         )
         with cached(labelled) as prepared:
@@ -141,18 +153,17 @@ def comparison(spark: SparkSession, trials: Mapping[str, Trial]) -> DataFrame:
     )
 
 
-def cross_validate(
-    drawn: DataFrame,
-    features: FeatureSet,
-    learners: Mapping[Hashable, Learner],
-    n_folds: int = 3,
-    score_train: bool = False,
-) -> dict[Hashable, list[Trial]]:
-    """Each learner's trials in fold order; the preparation is learned anew within every fold."""
+def fold_holdouts(drawn: DataFrame, features: FeatureSet, n_folds: int = 3) -> list[Holdout]:
+    """Hold out each stratified fold in turn; the preparation is learned anew for every one."""
     folded = with_folds(drawn, n_folds)
+    steps = (partial(Holdout.of, folded, features, f"fold = {fold}") for fold in range(n_folds))
+    return concurrently(drawn.sparkSession, *steps)
 
-    def hold_out(fold: int) -> dict[Hashable, Trial]:
-        return Holdout(folded, features, f"fold = {fold}").run(learners, score_train=score_train)
 
-    folds = concurrently(drawn.sparkSession, *(partial(hold_out, fold) for fold in range(n_folds)))
-    return {name: [trials[name] for trials in folds] for name in learners}
+def cross_validate(
+    folds: Sequence[Holdout], learners: Mapping[Hashable, Learner], score_train: bool = False
+) -> dict[Hashable, list[Trial]]:
+    """Each learner's trials in fold order."""
+    steps = (partial(fold.run, learners, score_train=score_train) for fold in folds)
+    by_fold = concurrently(folds[0].rows.sparkSession, *steps)
+    return {name: [trials[name] for trials in by_fold] for name in learners}

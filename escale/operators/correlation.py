@@ -4,15 +4,17 @@ Ranks are computed on value counts, never on rows, and are centred on zero: a co
 plain sum of products, and a constant side sums to exactly zero.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import array, literal, record
-from escale.operators.frames import aggregate, union_all, unpivot, with_columns
+from escale.functions.literals import array
+from escale.operators.frames import aggregate, unpivot, with_columns
 from escale.operators.ordering import Ordered
 from escale.schema import CLASSES
+from escale.session import concurrently
 from escale.sources import storage
 from escale.sources.tables import literal_table
 from escale.sources.workspace import checkpoint, run_folder
@@ -23,10 +25,6 @@ def _centred_rank(before: str, tied: str, total: str) -> str:
     return f"({before} + ({tied} - ({total})) / 2)"
 
 
-def _rho(products: str, squares_a: str, squares_b: str) -> str:
-    return f"try_divide({products}, sqrt({squares_a} * {squares_b}))"
-
-
 def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Correlate each feature with `classe`, strongest link first.
 
@@ -53,15 +51,12 @@ def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     }
     class_sum = " + ".join(f"{n} * {rank}" for n, rank in class_ranks.items())
     class_squares = " + ".join(f"{n} * pow({rank}, 2)" for n, rank in class_ranks.items())
+    products, value_squares = f"sum({value_rank} * ({class_sum}))", f"sum(n * pow({value_rank}, 2))"
     correlations = aggregate(
         totals,
         ["feature"],
         n_pairs="sum(n)",
-        rho=_rho(
-            f"sum({value_rank} * ({class_sum}))",
-            f"sum(n * pow({value_rank}, 2))",
-            f"sum({class_squares})",
-        ),
+        rho=f"try_divide({products}, sqrt({value_squares} * sum({class_squares})))",
     )
     named = literal_table(
         rows.sparkSession, ({"feature": name} for name in features), "feature string"
@@ -77,67 +72,56 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Correlate every ordered pair of the named columns."""
     places = range(len(variables))
     values = checkpoint(rows.selectExpr(*(f"double({variables[i]}) AS value_{i}" for i in places)))
-    ranks = _stored_by_variable(_ranks_by_partner(values, places), places)
-
-    ranked = values
-    for i, own in enumerate(ranks):
-        named = own.selectExpr(f"value AS value_{i}", f"ranks AS ranks_{i}")
-        ranked = ranked.join(named, f"value_{i}", "left")
-
-    # A missing value finds no ranks, so its products are null and drop out of the sums.
-    products = aggregate(
-        ranked,
-        **{
-            f"sum_{i}_{j}": f"sum(ranks_{i}[{j}] * ranks_{j}[{i}])"
-            for i, j in combinations(places, 2)
-        },
+    # For each variable and value, `n_<partner>` counts its rows in which that partner is known.
+    cells = values.selectExpr("*", f"posexplode({array(values.columns)}) AS (variable, value)")
+    counts = {f"n_{partner}": f"count(value_{partner})" for partner in places}
+    tied = aggregate(cells.where("value IS NOT NULL"), ["variable", "value"], **counts)
+    ordered = Ordered(tied, ["value"], within=["variable"])
+
+    # The sum of squared ranks follows from the sizes of the ties alone.
+    per_variable = aggregate(
+        ordered.rows,
+        ["variable"],
+        n_pairs=array(f"sum({n})" for n in counts),
+        squares=array(f"(pow(sum({n}), 3) - sum(pow({n}, 3))) / 12" for n in counts),
     )
-    cells = array(
-        record(a=str(i), b=str(j), products="0D" if i == j else f"sum_{min(i, j)}_{max(i, j)}")
-        for i, j in product(places, places)
+    ranks = ordered.with_running_totals(*counts).selectExpr(
+        "variable",
+        "value",
+        f"{array(_centred_rank(f'{n}_before', n, f'{n}_total') for n in counts)} AS ranks",
     )
-    all_ranks = union_all(own.selectExpr(f"{i} AS a", "*") for i, own in enumerate(ranks))
-    squares = aggregate(
-        all_ranks.selectExpr("a", "counts", "posexplode(ranks) AS (b, centred)"),
-        ["a", "b"],
-        n_pairs="sum(counts[b])",
-        squares_a="sum(counts[b] * centred * centred)",
+    found, products = concurrently(
+        rows.sparkSession, per_variable.collect, lambda: _summed_rank_products(values, ranks)
     )
-    mirrored = squares.selectExpr("b AS a", "a AS b", "n_pairs", "squares_a AS squares_b")
-    names = array(map(literal, variables))
-    return aggregate(
-        union_all([products.selectExpr(f"inline({cells})"), squares, mirrored]),
-        ["a", "b"],
-        n_pairs="coalesce(max(n_pairs), 0)",
-        rho=_rho("max(if(a = b, squares_a, products))", "max(squares_a)", "max(squares_b)"),
-    ).selectExpr(
-        f"{names}[a] AS feature_a",
-        f"{names}[b] AS feature_b",
-        "n_pairs",
-        "if(a = b OR abs(rho) > 1, sign(rho), rho) AS rho",
+    sides = {side.variable: side for side in found}
+
+    def cell(a: int, b: int) -> dict:
+        if a not in sides or b not in sides:
+            return {"n_pairs": 0}
+        scale = math.sqrt(sides[a].squares[b] * sides[b].squares[a])
+        summed = scale if a == b else products[min(a, b), max(a, b)]
+        return {"n_pairs": sides[a].n_pairs[b], "rho": summed / scale if scale else None}
+
+    matrix = (
+        {"feature_a": variables[a], "feature_b": variables[b], **cell(a, b)}
+        for a, b in product(places, places)
     )
+    schema = "feature_a string, feature_b string, n_pairs bigint, rho double"
+    return literal_table(rows.sparkSession, matrix, schema)
 
 
-def _stored_by_variable(ranks: DataFrame, places: range) -> list[DataFrame]:
-    """One table per variable, so that those with few distinct values join without a shuffle."""
-    spark = ranks.sparkSession
+def _summed_rank_products(values: DataFrame, ranks: DataFrame) -> dict[tuple[int, int], float]:
+    """Join each variable's ranks back to the rows, and sum their products for every pair."""
+    spark, places = values.sparkSession, range(len(values.columns))
+    # With a table per variable, those that have few distinct values are joined without a shuffle.
     folder = run_folder(spark, "ranks", None)
     ranks.write.partitionBy("variable").parquet(folder)
-    written, schema = storage.list_names(spark, folder), ranks.drop("variable").schema
-    paths = ([f"{folder}/{name}" for name in written if name == f"variable={i}"] for i in places)
-    return [spark.read.load(own, "parquet", schema) for own in paths]
-
-
-def _ranks_by_partner(values: DataFrame, places: range) -> DataFrame:
-    """For each variable and value, its count and centred rank where each partner is known."""
-    cells = values.selectExpr(
-        "*", f"posexplode({array(f'value_{i}' for i in places)}) AS (variable, value)"
-    ).where("value IS NOT NULL")
-    counts = {f"n_{partner}": f"count(value_{partner})" for partner in places}
-    ordered = Ordered(aggregate(cells, ["variable", "value"], **counts), ["value"], ["variable"])
-    return ordered.with_running_totals(*counts).selectExpr(
-        "variable",
-        "value",
-        f"{array(counts)} AS counts",
-        f"{array(_centred_rank(f'{n}_before', n, f'{n}_total') for n in counts)} AS ranks",
-    )
+    written = storage.list_names(spark, folder)
+    for i in places:
+        paths = [f"{folder}/{name}" for name in written if name == f"variable={i}"]
+        own = spark.read.load(paths, "parquet", "value double, ranks array<double>")
+        values = values.join(own.toDF(f"value_{i}", f"ranks_{i}"), f"value_{i}", "left")
+    # A missing value finds no ranks, so its products are null and drop out of the sums.
+    pairs = list(combinations(places, 2))
+    sums = aggregate(values, sums=array(f"sum(ranks_{i}[{j}] * ranks_{j}[{i}])" for i, j in pairs))
+    return dict(zip(pairs, sums.first().sums))

@@ -85,9 +85,8 @@ def numeric_tallies(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         record(feature=literal(name), n_rows=f"count({name})", total=f"sum(double({name}))")
         for name in PRE_TRIP.numeric
     )
-    return aggregate(
-        features, by, tallies=tallies
-    ).selectExpr(*by, "inline(tallies)").where("n_rows > 0")
+    per_period = aggregate(features, by, tallies=tallies)
+    return per_period.selectExpr(*by, "inline(tallies)").where("n_rows > 0")
 
 
 def category_tallies(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:

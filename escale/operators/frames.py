@@ -90,16 +90,13 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
 
     A row with very many copies is cut into chunks that different tasks expand.
     """
-    counted = checkpoint(rows)
-    chunks = counted.where(
-        f"{times} BETWEEN 1 AND {COPIES_PER_CHUNK}"
-    ).selectExpr("*", "0L AS _from")
+    counted = checkpoint(rows).where(f"{times} > 0")
+    chunks = with_columns(counted.where(f"{times} <= {COPIES_PER_CHUNK}"), _from="0L")
     large = counted.where(f"{times} > {COPIES_PER_CHUNK}")
     if large.count():
-        cut = large.selectExpr(
-            "*", f"explode(sequence(0L, {times} - 1, {COPIES_PER_CHUNK})) AS _from"
-        )
-        chunks = chunks.unionByName(checkpoint(cut.repartition(shuffle_partitions(rows))))
+        starts = f"explode(sequence(0L, {times} - 1, {COPIES_PER_CHUNK})) AS _from"
+        dealt = large.selectExpr("*", starts).repartition(shuffle_partitions(rows))
+        chunks = chunks.unionByName(checkpoint(dealt))
     copies = f"explode(sequence(_from, least(_from + {COPIES_PER_CHUNK}, {times}) - 1))"
     return chunks.selectExpr("* EXCEPT (_from)", f"{copies} AS {number}")
 

@@ -4,8 +4,7 @@ The rows are range-partitioned into consecutive slices of the wanted order. Each
 or summed on its own, then shifted by what the earlier slices hold. Only those per-slice totals meet
 in a window, so the size of a group does not matter.
 
-Rows that tie in the order land in the same slice: aggregate ties first, or end the order with a
-key.
+Rows that tie are sorted by the same task: aggregate ties first, or end the order with a key.
 """
 
 from collections.abc import Sequence
@@ -20,7 +19,7 @@ ROWS_PER_SLICE = 2**17
 
 
 class Ordered:
-    """Rows sorted by `order` within the groups that the columns `within` define."""
+    """Rows sorted by `order` within the groups that the non-null columns `within` define."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()):
         keys = [*within, *order]
@@ -29,16 +28,16 @@ class Ordered:
         placed = checkpoint(with_columns(in_order, _place="monotonically_increasing_id()"))
         # A place is the partition's number in the high bits and a row counter in the low ones.
         self._sliced = with_columns(placed, _slice=f"_place DIV {ROWS_PER_SLICE}")
-        self._columns = rows.columns
+        self.rows = placed.drop("_place")
         self._within = list(within)
         self._group = f"PARTITION BY {', '.join(within)}" if within else ""
 
     def with_position(self, name: str = "rang") -> DataFrame:
-        """Number the rows of each group from 1. Group columns must not be null."""
+        """Number the rows of each group from 1."""
         slices = aggregate(self._sliced, self._slice_key, _size="count(*)", _start="min(_place)")
         shifts = slices.selectExpr(*self._slice_key, f"{self._earlier('_size')} - _start AS _shift")
         shifted = join_per_key(self._sliced, shifts, self._slice_key)
-        return shifted.selectExpr(*self._columns, f"_place + _shift + 1 AS {name}")
+        return shifted.selectExpr(*self.rows.columns, f"_place + _shift + 1 AS {name}")
 
     def with_running_totals(self, *counts: str) -> DataFrame:
         """Add `<count>_before`, the sum over the group's earlier rows, and `<count>_total`."""

@@ -60,9 +60,15 @@ class SortedColumns:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._rows = rows
         # Bins on a logarithmic scale cover all doubles, so the range need not be known first.
-        scale = "if({0} = 0, 0, sign({0}) * floor({1} * (log2(abs({0})) + 1100)))"
-        self._coarse = self._histograms({n: scale.format(n, _BINS_PER_DOUBLING) for n in columns})
-        self.sizes = {name: int(bins.n.sum()) for name, bins in self._coarse.items() if len(bins)}
+        scale = "sign({0}) * floor({1} * (log2(abs({0})) + 1100))"
+        # Nulls join the bin of the zeros, where they only count as rows.
+        self._coarse = self._histograms(
+            {name: f"coalesce({scale.format(name, _BINS_PER_DOUBLING)}, 0)" for name in columns}
+        )
+        self.n_rows = int(self._coarse[columns[0]].n_rows.sum())
+        self.sizes = {
+            name: int(bins.n.sum()) for name, bins in self._coarse.items() if bins.n.any()
+        }
 
     def values_at(self, wanted: Iterable[tuple[str, int]]) -> dict[str, dict[int, float]]:
         """The value at each wanted column and position, by column and then by position."""
@@ -95,9 +101,8 @@ class SortedColumns:
         """For each column and its bin expression, the count and extremes of every bin, in order."""
         cells = {name: f"double({name}), double({binning})" for name, binning in binnings.items()}
         binned = unpivot(self._rows, cells, ("name", "value", "bin")).where("bin IS NOT NULL")
-        bins = aggregate(
-            binned, ["name", "bin"], n="count(*)", least="min(value)", greatest="max(value)"
-        )
+        measures = {"n": "count(value)", "least": "min(value)", "greatest": "max(value)"}
+        bins = aggregate(binned, ["name", "bin"], n_rows="count(*)", **measures)
         found = bins.toArrow().to_pandas().sort_values("least")
         return {name: found[found["name"] == name] for name in binnings}
 

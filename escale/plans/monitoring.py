@@ -63,9 +63,8 @@ def load_prediction_log(
     lines = read_table_or_empty(spark, data_dir, "prediction_log_lines", read_for_parsing)
     parsed = checkpoint(parse_lines(lines))
     malformed = parsed.where("malformed").select("line_id", "line_text")
-    if strict and (
-        first_bad := aggregate(malformed, line_id="min(line_id)").first().line_id
-    ) is not None:
+    if strict and not malformed.isEmpty():
+        [first_bad] = malformed.selectExpr("min(line_id)").first()
         raise MalformedLogError(f"line {first_bad} of the log is not one JSON object")
     folder = run_folder(spark, "prediction_log", output_dir)
     records = parsed.where("NOT malformed").select("line_id", *LOG_RECORD)
@@ -109,9 +108,8 @@ def numeric_drift(
     spark: SparkSession, data_dir: str, metadata_path: str | None = None
 ) -> DataFrame:
     """How far the mean of each numeric feature in live calls has moved from training."""
-    return drift.numeric_drift(
-        read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
-    )
+    profile = read_profile(spark, data_dir, metadata_path)
+    return drift.numeric_drift(read_log(spark, data_dir), profile)
 
 
 def categorical_drift(
@@ -145,9 +143,8 @@ def category_shift_details(
     spark: SparkSession, data_dir: str, metadata_path: str | None = None
 ) -> DataFrame:
     """Which categories are new, gone, or over- or under-represented, and since when."""
-    return drift.category_shifts(
-        read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
-    )
+    profile = read_profile(spark, data_dir, metadata_path)
+    return drift.category_shifts(read_log(spark, data_dir), profile)
 
 
 def monthly_drift_against_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from escale.operators import distributions, sampling
-from escale.operators.features import PRE_TRIP_COLUMNS, with_class, with_pre_trip_features
+from escale.operators.features import (
+    PRE_TRIP_COLUMNS,
+    with_class,
+    with_features,
+    with_pre_trip_features,
+)
 from escale.plans.history import clean_trips
 from escale.schema import INPUTS, SEED
 from escale.sources.workspace import run_folder
@@ -32,6 +37,12 @@ def pre_trip_split(clean: DataFrame, test_share: float = 0.2) -> DataFrame:
     return with_pre_trip_features(sampling.with_split(drawn, test_share))
 
 
+def post_trip_split(clean: DataFrame) -> DataFrame:
+    """All features of clean trips, marked 'train' or 'test' in `jeu`."""
+    columns = [name for name in clean.columns if name not in ("trip_id", "retour_client")]
+    return with_features(sampling.with_split(draw_trips(clean, columns)))
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:

@@ -118,6 +118,5 @@ def _daily_scores(tallies: DataFrame, profile: drift.Profile) -> DataFrame:
     volumes = tallies.where("feature = '*'").selectExpr(
         "jour", f"n_rows < {alerts.MIN_SAMPLE_SIZE} AS sample_size_warning"
     )
-    return drift.scores_from_tallies(
-        numeric, categorical, profile, by=["jour"]
-    ).join(volumes, "jour")
+    scores = drift.scores_from_tallies(numeric, categorical, profile, by=["jour"])
+    return scores.join(volumes, "jour")

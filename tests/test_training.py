@@ -85,7 +85,7 @@ def test_held_out_rows_teach_the_preparation_nothing(spark):
         "if(id < 8, 1D, 99D) AS size",
         "if(id < 8, 'a', 'b') AS kind",
     )
-    preparation = Holdout(rows, FeatureSet(("size",), (), ("kind",))).preparation
+    preparation = Holdout.of(rows, FeatureSet(("size",), (), ("kind",))).preparation
     assert (preparation.scalers["size"]["n_replaced"], preparation.n_categories) == (0, {"kind": 1})
 
 
