@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from escale import plans, streaming
@@ -58,11 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, save_path = jobs()[options.pop("job")], options.pop("save")
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, ValueError) as error:
+        if save_path:
+            result.write.parquet(save_path)
+        else:
+            result.show(50, truncate=80)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"escale: {error}", file=sys.stderr)
         return 1
-    if save_path:
-        result.write.parquet(save_path)
-    else:
-        result.show(50, truncate=80)
     return int(job is model_quality_gate and not result.where("NOT passed").isEmpty())

@@ -114,7 +114,7 @@ def _summed_rank_products(values: DataFrame, ranks: DataFrame) -> dict[tuple[int
     """Join each variable's ranks back to the rows, and sum their products for every pair."""
     spark, places = values.sparkSession, range(len(values.columns))
     # With a table per variable, those that have few distinct values are joined without a shuffle.
-    folder = run_folder(spark, "ranks", None)
+    folder = run_folder(spark, "ranks")
     ranks.write.partitionBy("variable").parquet(folder)
     written = storage.list_names(spark, folder)
     for i in places:

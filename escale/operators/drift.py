@@ -121,7 +121,7 @@ def mix_distances(tallies: DataFrame, profile: Profile, by: Sequence[str] = ())
     )
     # One row per profiled feature, whether or not it lists any category.
     listed = aggregate(
-        union_all([profile.features.select("feature"), profile.shares]),
+        union_all([profile.moments.select("feature"), profile.shares]),
         ["feature"],
         n_listed="count(reference_share)",
         share_listed="sum(reference_share)",

@@ -84,9 +84,9 @@ def with_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The totals are joined back, as a window would put all categories of a feature in one task.
     """
     totals = aggregate(counts, [*by, "feature"], n_values="sum(n_rows)")
-    return counts.join(totals, [*by, "feature"], "left").selectExpr(
-        "*", "n_rows / n_values AS share"
-    )
+    # Without groups there is one total per feature. With them, Spark decides by their size.
+    joined = counts.join(totals if by else totals.hint("broadcast"), [*by, "feature"], "left")
+    return with_columns(joined, share="n_rows / n_values")
 
 
 def categorical_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,8 +8,9 @@ from escale.schema import ddl
 
 # Spark's default format would cut timestamps to milliseconds.
 WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST"}
 
 
 def read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a log with a declared schema; blank lines are skipped and a malformed one fails."""
-    return spark.read.options(timeZone="UTC", mode="FAILFAST").schema(ddl(columns)).json(path)
+    return spark.read.options(**READ_OPTIONS).schema(ddl(columns)).json(path)

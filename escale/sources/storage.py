@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working directory."""
+    file_system, location = _locate(spark, path)
+    return path if location.isAbsolute() else file_system.makeQualified(location).toUri().getPath()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
@@ -35,7 +41,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no file {path}")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escale.sources import storage
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -38,12 +40,13 @@ def run_name() -> str:
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one for the job in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}/{run_name()}"
+    return storage.absolute(spark, chosen) if chosen else run_folder(spark, job)
 
 
-def run_folder(spark: SparkSession, job: str, parent: str | None) -> str:
+def run_folder(spark: SparkSession, job: str, parent: str | None = None) -> str:
     """A new folder for one run of a job, so that a rerun never overwrites an earlier one."""
-    return f"{parent or f'{shared_folder(spark)}/{job}'}/{run_name()}"
+    folder = storage.absolute(spark, parent) if parent else f"{shared_folder(spark)}/{job}"
+    return f"{folder}/{run_name()}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     Use this for one side of a join. A checkpoint only inherits Spark's guess of its size, whereas a
     table's size is measured, so it is broadcast if it really is small and shuffled if it is not.
     """
-    path = path or run_folder(rows.sparkSession, "tables", None)
+    path = path or run_folder(rows.sparkSession, "tables")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

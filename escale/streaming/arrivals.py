@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from escale.schema import TABLES, ddl
-from escale.sources.tables import read_parquet
+from escale.sources.json_lines import READ_OPTIONS
+from escale.sources.tables import read_table, table_path
 
 # Session settings: the input of one micro-batch, and the pause between two of them. Without an
 # interval, a stream takes what has arrived and stops.
@@ -17,14 +18,23 @@ _DEFAULT_MAX_BYTES = 64 << 30
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream the files of the table `<name>.parquet`, with its declared schema."""
-    read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
-    max_bytes = spark.conf.get(MAX_BYTES_SETTING, str(_DEFAULT_MAX_BYTES))
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", max_bytes)
-    # Spark would skip a file whose time stamp is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    """Stream the Parquet or JSON-lines files of a table, with its declared schema."""
+    file_name = table_path(spark, data_dir, name).rpartition("/")[2]
+    if file_name.endswith(".csv"):
+        raise ValueError(f"{file_name} cannot be streamed; use Parquet or JSON lines")
+    # Opening the table as a batch fails early if it lacks a column.
+    read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(
+        maxBytesPerTrigger=spark.conf.get(MAX_BYTES_SETTING, str(_DEFAULT_MAX_BYTES)),
+        recursiveFileLookup=True,
+        # Spark would skip a file whose time stamp is a week older than the newest one seen.
+        maxFileAge="36500d",
+    )
     # As a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{file_name}}}"
+    if file_name.endswith(".jsonl"):
+        return reader.options(**READ_OPTIONS).json(pattern)
+    return reader.parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -41,9 +41,19 @@ def test_a_result_can_be_saved(spark, small_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "folds")["fold"].to_pylist()) == {0, 1, 2, 3}
 
 
-def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
-    assert main(["clean_trips", str(tmp_path)]) == 1
-    assert "no table trips" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["clean_trips"], "no table trips"),
+        (["stream_dedupe_requests"], "no table scoring_requests"),
+        (["model_quality_gate", "--metadata-path", "absent.json"], "absent.json"),
+    ],
+)
+def test_a_missing_input_is_reported_without_a_traceback(
+    spark, tmp_path, capsys, arguments, message
+):
+    assert main([*arguments, str(tmp_path)]) == 1
+    assert message in capsys.readouterr().err
 
 
 def test_help_lists_the_jobs(capsys):

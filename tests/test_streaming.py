@@ -1,16 +1,29 @@
 """Streams that receive their rows in shuffled lots, are stopped, and repeat a batch."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 
 from escale.cli import jobs
+from escale.plans.reports import monitoring_summary
 from escale.sources.tables import literal_table
 from escale.streaming.arrivals import MAX_BYTES_SETTING
 from escale.streaming.feedback import stream_upsert_clean_trips
+from escale.streaming.monitoring import stream_running_summary
+from escale.streaming.requests import stream_dedupe_requests, stream_score_requests
 from escale.streaming.tables import KeyedTable
-from tests.support import add_files, assert_same_rows, delivery, stated, stored
+from tests.support import (
+    MONDAY,
+    add_files,
+    assert_same_rows,
+    delivery,
+    records,
+    request,
+    stated,
+    stored,
+)
 
 STREAMED_TABLES = {
     "stream_dedupe_requests": ["scoring_requests"],
@@ -51,6 +64,24 @@ def test_lots_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path
     assert_same_rows(result, stated(awkward_dir, name))
 
 
+def test_monitoring_can_follow_the_log_that_live_scoring_writes(spark, small_dir, tmp_path):
+    live, summary = str(tmp_path / "live"), str(tmp_path / "summary")
+    add_files(tmp_path, served_model=stored(small_dir, "served_model"))
+    for lot in ([request(1), request(2, saison="")], [request(1), request(3)]):
+        stream_score_requests(spark, add_files(tmp_path, scoring_requests=lot), live)
+        [counted] = records(stream_running_summary(spark, live, summary))
+    assert (counted["nb_predictions"], counted["last_prediction_utc"]) == (2, MONDAY)
+    assert monitoring_summary(spark, live).first().nb_predictions == 2
+
+
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, tmp_path):
+    output = str(tmp_path / "output")
+    stream_dedupe_requests(spark, add_files(tmp_path, scoring_requests=[request(1)]), output)
+    add_files(tmp_path, scoring_requests=[request(2)])
+    os.utime(tmp_path / "scoring_requests.parquet" / "1.parquet", (1000, 1000))
+    assert stream_dedupe_requests(spark, str(tmp_path), output).count() == 2
+
+
 def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, tmp_path):
     schema = "id int, version int"
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], snapshot_every=2)
