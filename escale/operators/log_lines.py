@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType, TimestampType
 
+from escale.functions.json_text import parsed_object
 from escale.functions.literals import record
 from escale.functions.numbers import parsed_number
 from escale.functions.text import stripped
 from escale.functions.times import parsed_instant
-from escale.functions.variants import parsed_object
 from escale.operators.frames import evaluated_once, with_columns
 from escale.schema import LOG_RECORD, ddl
 

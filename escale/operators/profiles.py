@@ -83,9 +83,12 @@ def with_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The totals are joined back, as a window would put all categories of a feature in one task.
     """
-    totals = aggregate(counts, [*by, "feature"], n_values="sum(n_rows)")
+    keys = [*by, "feature"]
+    # The join implies this filter on one side only; with it on both, they share one scan.
+    keyed = counts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    totals = aggregate(keyed, keys, n_values="sum(n_rows)")
     # Without groups there is one total per feature. With them, Spark decides by their size.
-    joined = counts.join(totals if by else totals.hint("broadcast"), [*by, "feature"], "left")
+    joined = keyed.join(totals if by else totals.hint("broadcast"), keys, "left")
     return with_columns(joined, share="n_rows / n_values")
 
 

@@ -4,11 +4,11 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from escale.functions.json_text import json_number, parsed_object
 from escale.functions.literals import looked_up, name_of, one_of
 from escale.functions.numbers import finite_ratio, level, parsed_number, percent
 from escale.functions.text import normalized_text
 from escale.functions.times import parsed_instant, utc_week
-from escale.functions.variants import json_number, parsed_object
 from escale.schema import CLASS_NAMES
 from escale.sources.tables import literal_table
 from tests.support import records
@@ -77,7 +77,8 @@ def test_only_one_complete_object_is_parsed(check):
     broken = dict.fromkeys(
         ['{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1}, 2] x', "[]", "null", "{'a': 1}"]
     )
-    check(f"map_keys({parsed_object('cell')})", {' {"a": 1} ': ["a"], "{}": []} | broken)
+    whole = {' {"a": 1} ': {"a": 1}, "{}": {"a": None}, '{"a": 1, "a": 2}': {"a": 2}}
+    check(parsed_object("cell", "struct<a int>"), whole | broken)
 
 
 def test_numeric_text_is_no_json_number(check):

@@ -62,6 +62,11 @@ def test_scans_read_only_the_columns_that_a_job_needs(spark, small_dir, configur
     assert "budget_total" in log and not re.search("destination|probabilities", log)
 
 
+@pytest.mark.parametrize("name", ["categorical_reference_profile", "prediction_distribution"])
+def test_counts_and_their_totals_come_from_one_scan(spark, small_dir, name):
+    assert final_plan(jobs()[name](spark, small_dir)).count("FileScan") == 1
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
     before_shuffle = final_plan(segment_examples(spark, small_dir)).rpartition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
