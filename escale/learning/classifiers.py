@@ -33,13 +33,16 @@ class ConstantClassifier:
     probabilities: list[float]
 
     def with_probabilities(self, prepared: DataFrame, name: str) -> DataFrame:
+        """Add the class probabilities as an array column."""
         return with_columns(prepared, **{name: f"array({literals(self.probabilities)})"})
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a model's folder."""
         write_document(spark, f"{folder}/constant.json", vars(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> "ConstantClassifier":
+        """Read the classifier from a model's folder."""
         return cls(**read_document(spark, f"{folder}/constant.json"))
 
 
@@ -51,14 +54,17 @@ class LinearClassifier:
     model: LogisticRegressionModel
 
     def with_probabilities(self, prepared: DataFrame, name: str) -> DataFrame:
+        """Add the class probabilities as an array column."""
         scored = self.model.transform(self.layout.with_vector(prepared))
         return scored.withColumn(name, vector_to_array("probability")).drop("probability")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a model's folder."""
         self.model.write().session(spark).save(f"{folder}/logistic")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> "LinearClassifier":
+        """Read the classifier from a model's folder."""
         return cls(layout, LogisticRegressionModel.read().session(spark).load(f"{folder}/logistic"))
 
 
@@ -67,6 +73,7 @@ class Majority:
     """The baseline: always the commonest class, the lowest on ties."""
 
     def fit(self, examples: Examples) -> ConstantClassifier:
+        """Learn a classifier from the examples."""
         sizes = examples.class_sizes
         return ConstantClassifier(np.eye(len(sizes))[np.argmax(sizes)].tolist())
 
@@ -80,6 +87,7 @@ class Logistic:
     max_iterations: int = 500
 
     def fit(self, examples: Examples) -> LinearClassifier:
+        """Learn a classifier from the examples."""
         n_rows = sum(examples.class_sizes)
         weights = literals(examples.class_weights(self.balanced))
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(examples.class_sizes)}}

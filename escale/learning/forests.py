@@ -130,6 +130,7 @@ class _Level:
 
     @property
     def n_counts(self) -> int:
+        """The length of what `count` returns."""
         return self.n_nodes + len(self.node)
 
     def count(self, says_yes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -264,6 +265,7 @@ class _Growth:
         self.open_nodes = children[going_on]
 
     def trees(self) -> Trees:
+        """The nodes grown so far."""
         return Trees(*self._grid, self._question, self._child, self._depth)
 
     def votes(self, settings: RandomForest) -> np.ndarray:
@@ -282,6 +284,8 @@ class _Growth:
 
     def _draw_coordinates(self, n_nodes: int, n_tried: int) -> np.ndarray:
         """A random subset of the coordinates for each node, by Floyd's algorithm."""
+        if n_tried == self._width:
+            return np.tile(np.arange(n_tried), (n_nodes, 1))
         drawn = np.empty((n_nodes, n_tried), dtype=np.intp)
         for step, last in enumerate(range(self._width - n_tried, self._width)):
             pick = self._random.integers(last + 1, size=(n_nodes, 1))

@@ -71,10 +71,10 @@ def _spread_out(
     points: Points, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """Choose first centres far apart (greedy k-means++; Arthur and Vassilvitskii, 2007)."""
-    norms, gaps, odds, chosen = points.squared_norms(), np.full(len(points), np.inf), weights, []
+    gaps, odds, chosen = np.full(len(points), np.inf), weights, []
     for _ in range(k):
         options = random.choice(len(points), size=3 if chosen else 1, p=odds / odds.sum())
-        to_options = norms[:, None] + norms[options] - 2 * points.dot(points[options].dense().T)
+        to_options = points.squared_distances(points[options])
         remaining = np.minimum(gaps[:, None], np.maximum(to_options, 1e-12))
         best = np.argmin(weights @ remaining)
         chosen.append(options[best])

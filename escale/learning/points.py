@@ -46,8 +46,18 @@ class Points:
         np.put_along_axis(rows, self.active, 1.0, axis=1)
         return rows[:, :-1]
 
-    def squared_norms(self) -> np.ndarray:
-        return np.square(self.numeric).sum(axis=1) + (self.active < self.width).sum(axis=1)
+    def squared_distances(self, others: "Points") -> np.ndarray:
+        """From each point (rows) to each other one, if all their categories are known."""
+        own, other = self.numeric.astype(np.float32), others.numeric.astype(np.float32)
+        squared = own @ (-2 * other.T)
+        squared += np.square(own).sum(axis=1)[:, None]
+        squared += np.square(other).sum(axis=1)
+        n_differing = np.zeros(squared.shape, dtype=np.uint8)
+        for mine, theirs in zip(self.active.T, others.active.T):
+            n_differing += mine.astype(np.int32)[:, None] != theirs.astype(np.int32)
+        # Two different categories differ in two slots.
+        squared += 2 * n_differing
+        return np.abs(squared, out=squared)
 
     def dot(self, matrix: np.ndarray) -> np.ndarray:
         """Multiply points whose categories are all known by a matrix of `width` rows."""
@@ -56,6 +66,14 @@ class Points:
             product += matrix[coordinates]
         return product
 
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each column of `weights`, the weighted sum of the points, as a column."""
+        sums = np.zeros((self.width + 1, weights.shape[1]))
+        sums[: self.numeric.shape[1]] = self.numeric.T @ weights
+        for coordinates in self.active.T:
+            np.add.at(sums, coordinates, weights)
+        return sums[:-1]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,6 +93,7 @@ class Layout:
 
     @property
     def width(self) -> int:
+        """The number of coordinates of a point."""
         return len(self.numeric) + sum(self.slots.values())
 
     def read(self, batch: pa.RecordBatch | pa.Table) -> Points:

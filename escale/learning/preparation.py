@@ -122,6 +122,7 @@ class Preparation:
 
     @property
     def layout(self) -> Layout:
+        """The coordinates of the points that `apply` makes."""
         return Layout(
             tuple(name for name in self.features.continuous if name in self.scalers),
             tuple(name for name in self.features.flags if name in self.commonest),

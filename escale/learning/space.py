@@ -2,18 +2,13 @@
 
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from escale.functions.literals import literal
 from escale.learning.points import Layout
 from escale.learning.preparation import Preparation
 from escale.operators.features import PRE_TRIP, FeatureSet
 from escale.operators.frames import aggregate, collect_bounded, with_columns
-from escale.session import concurrently
 from escale.sources.workspace import checkpoint
 
 # Unlike in a classifier, the flags are standardised like any other number.
@@ -49,24 +44,6 @@ class Space:
             )
         )
 
-    def principal_axes(self, n_axes: int = 2) -> list[str]:
-        """Expressions for a point's centred position along each direction of greatest variance.
-
-        Each direction is signed so that its largest loading is positive.
-        """
-        if self.layout.width < n_axes:
-            raise ValueError(f"the trips have fewer than {n_axes} coordinates")
-        vectors = checkpoint(self.layout.with_vector(self.prepared).select("vector"))
-        fitted, [mean] = concurrently(
-            vectors.sparkSession,
-            lambda: PCA(k=n_axes, inputCol="vector").fit(vectors),
-            vectors.select(Summarizer.mean(vectors.vector)).first,
-        )
-        directions = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in fitted.pc.toArray().T]
-        return [
-            f"{self.layout.projection(axis)} - {literal(mean.dot(axis))}" for axis in directions
-        ]
-
 
 def squared_radius(layout: Layout) -> str:
     """The expression for a point's squared distance from the origin, on its numeric coordinates."""

@@ -79,12 +79,14 @@ class Forest:
         return prepared.withColumn(name, self.layout.per_point(compute, "double"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a model's folder."""
         buffer = io.BytesIO()
         np.savez(buffer, n_trees=self.n_trees, votes=self.votes, **vars(self.trees))
         storage.write_bytes(spark, f"{folder}/forest.npz", buffer.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> "Forest":
+        """Read the classifier from a model's folder."""
         saved = dict(np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/forest.npz"))))
         n_trees, votes = int(saved.pop("n_trees")), saved.pop("votes")
         return cls(layout, Trees(**saved), n_trees, votes)

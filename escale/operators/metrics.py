@@ -38,24 +38,31 @@ class Confusion:
         return array(f"count_if({actual} = {a} AND {predicted} = {p})" for a, p in pairs)
 
     def cell(self, actual: int, predicted: int) -> str:
+        """The rows of one class that were given another, or the same."""
         return f"confusion[{actual * self.n_classes + predicted}]"
 
     def support(self, k: int) -> str:
+        """The rows that really are of class k."""
         return _total(self.cell(k, other) for other in self.classes)
 
     def predicted(self, k: int) -> str:
+        """The rows that were given class k."""
         return _total(self.cell(other, k) for other in self.classes)
 
     def size(self) -> str:
+        """All rows."""
         return _total(map(self.support, self.classes))
 
     def precision(self, k: int) -> str:
+        """The share of the predictions of class k that are right."""
         return ratio_or_zero(self.cell(k, k), self.predicted(k))
 
     def recall(self, k: int) -> str:
+        """The share of the rows of class k that are found."""
         return ratio_or_zero(self.cell(k, k), self.support(k))
 
     def f1(self, k: int) -> str:
+        """The harmonic mean of the precision and recall of class k."""
         return ratio_or_zero(f"2 * {self.cell(k, k)}", f"{self.support(k)} + {self.predicted(k)}")
 
     def metrics(self) -> dict[str, str]:

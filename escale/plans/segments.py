@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escale.functions.literals import literal
 from escale.functions.text import group_name
+from escale.learning.components import principal_axes
 from escale.learning.kmeans import fit_centres, nearest_centres
 from escale.learning.silhouette import mean_silhouette, segment_silhouettes
 from escale.learning.space import Space
@@ -107,5 +108,5 @@ def segment_silhouette_approx(
 def trip_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every trip on the two main axes of the segmentation space."""
     space = _space(spark, data_dir, "trip_id")
-    first, second = space.principal_axes(2)
+    first, second = principal_axes(space, 2)
     return space.prepared.selectExpr("trip.trip_id", f"{first} AS axe_1", f"{second} AS axe_2")

@@ -32,6 +32,7 @@ class AppendTable:
         self._spark, self._path, self._schema, self._format = spark, path, schema, file_format
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch, unless it has been added before."""
         if storage.exists(self._spark, f"{self._path}/batch_id={batch_id}"):
             _skip(rows)
         else:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from escale.learning import components
 from escale.plans.segments import (
     segment_silhouette_approx,
     segment_trips,
@@ -73,7 +74,11 @@ def test_three_kinds_of_trips_make_three_segments(spark, tmp_path):
     assert segment_silhouette_approx(spark, data_dir).collect() == [("famille", 15, None)]
 
 
-def test_principal_components_equal_those_of_a_dense_decomposition(spark, copied_dir, points):
+@pytest.mark.parametrize("max_dense_width", [1000, 10], ids=["covariance", "iteration"])
+def test_principal_components_equal_those_of_a_dense_decomposition(
+    spark, copied_dir, points, monkeypatch, max_dense_width
+):
+    monkeypatch.setattr(components, "MAX_DENSE_WIDTH", max_dense_width)
     centred = points - points.mean(axis=0)
     axes = np.linalg.svd(centred, full_matrices=False).Vh[:2]
     signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes]
