@@ -3,7 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from escale.schema import ddl
 from escale.sources.columns import require_columns
 
 # Spark's defaults escape with backslashes and trim cells on writing.
@@ -29,13 +31,12 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     Header names match in any order, after stripping and lower-casing. A byte-order mark is skipped
     and empty cells are null. A file with another header fails the job instead of shifting cells.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    names = [name.lstrip("\ufeff").strip().lower() for name in cells.columns]
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, timeZone="UTC")
+    header = reader.csv(path).columns
+    names = [name.lstrip("\N{BYTE ORDER MARK}").strip().lower() for name in header]
     require_columns(names, columns, path)
-    numbered = cells.toDF(*(f"cell_{position}" for position in range(len(names))))
-    return numbered.selectExpr(
-        *(
-            f"try_cast(cell_{names.index(name)} AS {kind}) AS {name}"
-            for name, kind in columns.items()
-        )
+    declared = {field.name: field.dataType for field in StructType.fromDDL(ddl(columns))}
+    in_file_order = StructType(
+        [StructField(raw, declared.get(name, StringType())) for raw, name in zip(header, names)]
     )
+    return reader.schema(in_file_order).csv(path).toDF(*names).select(*columns)

@@ -10,11 +10,10 @@ from tests.awkward_data import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -20,11 +20,13 @@ from escale.sources.columns import MissingColumnsError
 from escale.sources.csv_files import read_csv
 from escale.sources.tables import literal_table, read_table
 from tests.support import (
+    MONDAY,
     add_files,
     arrow_table,
     assert_same_rows,
     keyed,
     only,
+    records,
     stated,
     stored,
     trip,
@@ -112,6 +114,17 @@ def test_csv_headers_match_whatever_their_order_case_and_padding(spark, tmp_path
         read_table(spark, str(tmp_path), "trips")
 
 
+def test_a_csv_file_with_another_header_fails_instead_of_shifting_cells(spark, tmp_path):
+    wanted = {"saison": "string", "received_at": "timestamp"}
+    (tmp_path / "a.csv").write_text("saison,received_at\nhiver,2026-03-02T00:00:00\n")
+    assert records(read_csv(spark, str(tmp_path), wanted)) == [
+        {"saison": "hiver", "received_at": MONDAY}
+    ]
+    (tmp_path / "b.csv").write_text("received_at,saison\n2026-03-02T00:00:00,hiver\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), wanted).collect()
+
+
 def test_fingerprints_follow_the_rows_and_how_often_they_occur(spark):
     def table(*pairs):
         return literal_table(spark, ({"a": a, "b": b} for a, b in pairs), "a string, b string")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from escale.operators import frames, quantiles
+from escale.operators import frames, ordering, quantiles
 from escale.operators.frames import collect_bounded, repeat_rows
 from escale.operators.ordering import Ordered
 from escale.operators.quantiles import SortedColumns
@@ -23,7 +23,11 @@ def skewed(spark):
     )
 
 
-def test_positions_and_totals_equal_those_of_a_window(skewed, many_partitions):
+@pytest.mark.parametrize("rows_per_slice", [2**4, 2**17])
+def test_positions_and_totals_equal_those_of_a_window(
+    skewed, many_partitions, monkeypatch, rows_per_slice
+):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", rows_per_slice)
     ordered = Ordered(skewed, [F.desc("score")], within=["team"])
     by_score = "OVER (PARTITION BY team ORDER BY score DESC)"
     positions = skewed.selectExpr("*", f"bigint(row_number() {by_score}) AS rang")

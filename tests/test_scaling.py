@@ -14,7 +14,7 @@ from escale.operators.frames import join_per_key
 from escale.plans.history import cleaning_report, normalize_trips
 from escale.plans.segments import segment_examples
 from escale.sources.tables import read_table
-from escale.sources.workspace import checkpoint, run_folder, shared_folder
+from escale.sources.workspace import checkpoint, shared_folder, store
 from tests.support import add_files, stored
 
 
@@ -93,15 +93,21 @@ def test_a_hot_trip_is_split_when_deliveries_are_merged(spark, small_dir, tmp_pa
     assert "skew=true" in final_plan(merged)
 
 
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(folder.glob("*/rdd-*"))
-    kept = checkpoint(spark.range(3))
-    assert set(folder.glob("*/rdd-*")) - before and kept.count() == 3
-    assert run_folder(spark, "job", None).startswith(str(folder))
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    kept, [table] = checkpoint(spark.range(3)), store(spark.range(3).coalesce(1)).inputFiles()
+    assert set(checkpoints.glob("rdd-*")) - before and kept.count() == 3
+    assert checkpoints.is_relative_to(folder) and str(folder) in table
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_uses_the_folder_that_it_names_and_no_local_one():
+    chosen = []
+    cluster = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+    named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
