@@ -141,7 +141,7 @@ def most_probable(probabilities: str) -> str:
 
 def with_predictions(prepared: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Add `predictions`, an array with the class that each classifier predicts."""
-    forests = [classifier for classifier in classifiers if isinstance(classifier, Forest)]
+    forests = list(dict.fromkeys(model for model in classifiers if isinstance(model, Forest)))
     scored = prepared.withColumn("_by_forest", predicted_classes(forests)) if forests else prepared
     predictions = []
     for place, classifier in enumerate(classifiers):

@@ -11,7 +11,8 @@ gives the same forest.
 """
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -61,6 +62,7 @@ def fit_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[For
     """Fit several forests in the same passes over the rows.
 
     Forests that differ only in tree count, depth and split size are cut from the same trees.
+    With many rows, other settings often make no difference either; equal work is then done once.
     """
     coordinates, thresholds = _threshold_grid(examples)
     families = [_largest_relative(settings, forests) for settings in forests]
@@ -73,19 +75,24 @@ def fit_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[For
     )
 
     while unfinished := [growth for growth in growing.values() if growth.open_nodes.size]:
-        levels = [growth.next_level() for growth in unfinished]
-        counts = sum_over_batches(rows, partial(count, levels))
-        ends = np.cumsum([level.n_counts for level in levels])
-        for growth, level, own_counts in zip(unfinished, levels, np.split(counts, ends)):
-            growth.split(level, own_counts)
-
-    trees = {family: growth.trees() for family, growth in growing.items()}
-    return [
-        Forest(
-            examples.layout, trees[family], settings.n_estimators, growing[family].votes(settings)
-        )
-        for settings, family in zip(forests, families)
-    ]
+        levels = _shared(growth.next_level() for growth in unfinished)
+        distinct = list(dict.fromkeys(levels))
+        ends = np.cumsum([level.n_counts for level in distinct])
+        counts = np.split(sum_over_batches(rows, partial(count, distinct)), ends)
+        for growth, level in zip(unfinished, levels):
+            growth.split(level, counts[distinct.index(level)])
+
+    trees = dict(zip(growing, _shared(growth.trees() for growth in growing.values())))
+    return _shared(
+        Forest(examples.layout, trees[family], own.n_estimators, growing[family].votes(own))
+        for own, family in zip(forests, families)
+    )
+
+
+def _shared(items: Iterable) -> list:
+    """The items, with those of equal content replaced by one and the same object."""
+    first_by_content: dict[bytes, object] = {}
+    return [first_by_content.setdefault(pickle.dumps(item), item) for item in items]
 
 
 def _largest_relative(settings: RandomForest, forests: Sequence[RandomForest]) -> RandomForest:
@@ -114,7 +121,7 @@ def _threshold_grid(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     return np.array(coordinates, dtype=np.intp), np.array(thresholds)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Level:
     """What executors count for one level of one forest.
 
@@ -122,7 +129,7 @@ class _Level:
     its question and the answer taken. Candidate i asks `question[i]` at open node `node[i]`.
     """
 
-    settings: RandomForest
+    bagging: RandomForest
     route: tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
     n_nodes: int
     node: np.ndarray
@@ -135,7 +142,7 @@ class _Level:
 
     def count(self, says_yes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The rows in each open node, followed by the rows that answer yes to each candidate."""
-        members = _bit_sets(bags(draws, self.settings))
+        members = _bit_sets(bags(draws, self.bagging))
         for parent, question, answer in self.route:
             asked = says_yes[question]
             members = members[parent] & np.where(answer[:, None], asked, ~asked)
@@ -230,7 +237,9 @@ class _Growth:
         self._choice = np.repeat(np.arange(tried.size, dtype=np.int32), lengths)
         question = np.arange(lengths.sum()) + (first + lengths - np.cumsum(lengths))[self._choice]
         node = self._choice // tried.shape[1]
-        return _Level(self._settings, tuple(self._route), n_nodes, node, question.astype(np.int32))
+        # Counting does not depend on the leaf size, which only decides among the counts.
+        bagging = replace(self._settings, min_samples_leaf=1)
+        return _Level(bagging, tuple(self._route), n_nodes, node, question.astype(np.int32))
 
     def split(self, level: _Level, counts: np.ndarray) -> None:
         """Split each open node by its best question, and open the children that may go on."""

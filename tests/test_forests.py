@@ -115,6 +115,14 @@ def test_the_forest_does_not_depend_on_the_partitioning(examples, monkeypatch):
     np.testing.assert_array_equal(forest.votes, again.votes)
 
 
+def test_settings_that_make_no_difference_give_one_forest(examples):
+    stumps = [
+        RandomForest(5, max_depth=1, min_samples_leaf=n, max_features="all") for n in (1, 2, 240)
+    ]
+    loose, also_loose, strict = fit_forests(examples, stumps)
+    assert loose is also_loose is not strict
+
+
 def test_too_few_rows_to_split_give_a_forest_of_leaves(examples, table):
     [forest] = fit_forests(examples, [RandomForest(5, max_depth=3, min_samples_leaf=900)])
     probabilities = forest.probabilities(forest.trees.leaves(LAYOUT.read(table)))
