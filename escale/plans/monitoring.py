@@ -18,6 +18,7 @@ from escale.schema import LOG_RECORD
 from escale.session import concurrently
 from escale.sources import storage
 from escale.sources.documents import read_document, read_section
+from escale.sources.loose_files import read_log_lines
 from escale.sources.tables import read_for_parsing, read_table_or_empty
 from escale.sources.workspace import checkpoint, run_folder
 
@@ -54,13 +55,21 @@ def read_profile(spark: SparkSession, data_dir: str, metadata_path: str | None =
 
 
 def load_prediction_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Parse raw JSON log lines into the table `predictions`; malformed ones go to `quarantine`.
 
-    If `strict`, a malformed line fails the job before anything is written.
+    The lines are those of the data folder, or of the text files at `log_path`. If `strict`, a
+    malformed line fails the job before anything is written.
     """
-    lines = read_table_or_empty(spark, data_dir, "prediction_log_lines", read_for_parsing)
+    if log_path:
+        lines = read_log_lines(spark, log_path)
+    else:
+        lines = read_table_or_empty(spark, data_dir, "prediction_log_lines", read_for_parsing)
     parsed = checkpoint(parse_lines(lines))
     malformed = parsed.where("malformed").select("line_id", "line_text")
     if strict and not malformed.isEmpty():

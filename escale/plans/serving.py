@@ -13,6 +13,7 @@ from escale.session import concurrently
 from escale.sources.csv_files import write_csv
 from escale.sources.documents import read_document
 from escale.sources.ledgers import append_new
+from escale.sources.loose_files import read_uploaded_files
 from escale.sources.tables import read_table
 from escale.sources.workspace import checkpoint, output_folder, run_folder
 
@@ -89,15 +90,22 @@ def score_csv_uploads(
     data_dir: str,
     output_dir: str | None = None,
     metadata_path: str | None = None,
+    uploads_path: str | None = None,
 ) -> DataFrame:
     """Score uploaded CSV files record by record; a bad record or file never stops the others.
 
     Scored records go to `scored.csv`. Failed records, and files with their missing columns (as line
-    -1), go to `failed`.
+    -1), go to `failed`. With an `uploads_path`, the files there are scored instead of the data
+    folder's table, and `files` gives the `upload_id` of each.
     """
     model = load_scorer(spark, data_dir, metadata_path)
     folder = run_folder(spark, "uploads", output_dir)
-    results = checkpoint(uploads.score_files(read_table(spark, data_dir, "csv_uploads"), model))
+    if uploads_path:
+        files = read_uploaded_files(spark, uploads_path)
+        files.drop("csv_text").write.parquet(f"{folder}/files")
+    else:
+        files = read_table(spark, data_dir, "csv_uploads")
+    results = checkpoint(uploads.score_files(files, model))
     scored = results.where("size(errors) = 0").select(
         "upload_id", "ligne", *INPUTS, *uploads.ANSWER
     )

@@ -89,6 +89,20 @@ def test_malformed_log_lines_are_set_aside_or_refused(spark, tmp_path):
     assert missing.isEmpty() and missing.dtypes == loaded.dtypes
 
 
+def test_loose_csv_and_log_files_are_read(spark, served_dir, tmp_path):
+    upload, log = tmp_path / "few.csv", tmp_path / "calls.log"
+    upload.write_text(f"{','.join(INPUTS)}\n{','.join(INPUTS.values())}\n", encoding="utf-8-sig")
+    [scored] = score_csv_uploads(spark, str(served_dir), str(tmp_path), None, str(upload)).collect()
+    [file] = pq.read_table(only(tmp_path.glob("*/files"))).to_pylist()
+    assert scored[:3] == (file["upload_id"], 0, []) and file["file_name"].endswith("few.csv")
+
+    assert load_prediction_log(spark, str(tmp_path), log_path=str(log)).isEmpty()
+    # The last line is cut on purpose.
+    log.write_text('{"confidence": 0.5}\n\n{"conf')
+    loaded = load_prediction_log(spark, str(tmp_path), log_path=str(log))
+    assert loaded.select("line_id", "malformed").collect() == [(1, False), (3, True)]
+
+
 def test_runs_are_recorded_once_and_never_changed(spark, tmp_path):
     def run(run_id: int, accuracy: float) -> dict:
         return {"run_id": run_id, "metadata_json": json.dumps({"metrics": {"accuracy": accuracy}})}

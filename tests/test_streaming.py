@@ -2,14 +2,16 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from escale.cli import jobs
 from escale.plans.reports import monitoring_summary
+from escale.session import concurrently
 from escale.sources.tables import literal_table
-from escale.streaming.arrivals import MAX_BYTES_SETTING
+from escale.streaming.arrivals import INTERVAL_SETTING, MAX_BYTES_SETTING
 from escale.streaming.feedback import stream_upsert_clean_trips
 from escale.streaming.monitoring import stream_running_summary
 from escale.streaming.requests import stream_dedupe_requests, stream_score_requests
@@ -18,7 +20,9 @@ from tests.support import (
     MONDAY,
     add_files,
     assert_same_rows,
+    call,
     delivery,
+    only,
     records,
     request,
     stated,
@@ -82,6 +86,31 @@ def test_a_file_with_an_old_time_stamp_is_still_read(spark, tmp_path):
     assert stream_dedupe_requests(spark, str(tmp_path), output).count() == 2
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, configure):
+    configure({INTERVAL_SETTING: "100 milliseconds"})
+    data_dir = add_files(tmp_path, prediction_log=[call(1)])
+    later = Path(add_files(tmp_path / "later", prediction_log=[call(2)]))
+
+    def feed_then_stop() -> None:
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            only(later.glob("*/*")).rename(tmp_path / "prediction_log.parquet" / "later.parquet")
+            # The first wait may end on a listing that was made just before the file arrived.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+
+    summary, _ = concurrently(
+        spark, lambda: stream_running_summary(spark, data_dir), feed_then_stop
+    )
+    assert summary.first().nb_predictions == 2
+
+
 def test_a_keyed_table_keeps_the_greatest_version_across_snapshots(spark, tmp_path):
     schema = "id int, version int"
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], snapshot_every=2)
