@@ -21,9 +21,8 @@ def answers(points: Points, coordinates: np.ndarray, thresholds: np.ndarray) ->
     """
     shift = len(thresholds) - points.numeric.shape[1]
     table = np.zeros((points.width + shift + 1, len(points)), dtype=bool)
-    table[: len(thresholds)] = np.ascontiguousarray(
-        points.numeric.T
-    )[coordinates] > thresholds[:, None]
+    by_coordinate = np.ascontiguousarray(points.numeric.T)
+    table[: len(thresholds)] = by_coordinate[coordinates] > thresholds[:, None]
     np.put_along_axis(table, points.active.T + shift, True, axis=0)
     table[-1] = False
     return table
@@ -100,8 +99,7 @@ def predicted_classes(forests: Sequence[Forest]) -> Column:
         return np.column_stack([f.probabilities(leaves[f.trees]).argmax(axis=1) for f in forests])
 
     def compute(points: Points) -> np.ndarray:
-        return np.vstack(
-            [predict(block) for block in points.blocks(_POINTS_PER_BLOCK)]
-        ).astype(np.int32)
+        blocks = points.blocks(_POINTS_PER_BLOCK)
+        return np.vstack([predict(block) for block in blocks]).astype(np.int32)
 
     return forests[0].layout.per_point(compute, "int")

@@ -52,7 +52,10 @@ def recognised_names(text: str, load: Callable[[], Recogniser]) -> Column:
 
 def spacy_recogniser(model: str) -> Recogniser:
     """The recogniser of a spaCy model that is installed on the executors."""
-    import spacy
+    try:
+        import spacy
+    except ImportError as error:
+        raise ImportError("install the extra `escale[entities]` on the executors") from error
 
     language = spacy.load(model)
     return lambda texts: (

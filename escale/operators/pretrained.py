@@ -46,9 +46,8 @@ def with_model_sentiment(rows: DataFrame, load: Callable[[], Analyser]) -> DataF
     verdicts = texts.mapInPandas(
         analyse, "_text binary, raw_label string, score double, analysis_error string"
     )
-    return harmonize(
-        join_per_key(keyed, verdicts, "_text", "left")
-    ).drop("_text", "raw_label", "score")
+    analysed = join_per_key(keyed, verdicts, "_text")
+    return harmonize(analysed).drop("_text", "raw_label", "score")
 
 
 def ship_onnx_model(spark: SparkSession, model_dir: str) -> Callable[[], Analyser]:

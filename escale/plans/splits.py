@@ -74,7 +74,6 @@ def oversample_minority_classes(
     rebalanced = sampling.with_rebalancing(drawn)
     oversampled = with_pre_trip_features(sampling.oversample(rebalanced))
     folder = run_folder(spark, "oversampling", output_dir)
-    oversampled.select(
-        "trip_id", *PRE_TRIP_COLUMNS, "classe"
-    ).write.parquet(f"{folder}/oversampled")
+    training_set = oversampled.select("trip_id", *PRE_TRIP_COLUMNS, "classe")
+    training_set.write.parquet(f"{folder}/oversampled")
     return rebalanced.select("trip_id", "classe", "class_weight", "copies")

@@ -55,6 +55,4 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run a stream on from the progress recorded in the folder's `checkpoint`."""
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    ).trigger(**trigger).start().awaitTermination()
+    writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()

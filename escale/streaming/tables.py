@@ -85,9 +85,8 @@ class KeyedTable:
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote."""
-        return self._load(
-            self._live_folders()[-1:]
-        ).where(f"batch_id = {batch_id}").drop("batch_id")
+        latest = self._load(self._live_folders()[-1:])
+        return latest.where(f"batch_id = {batch_id}").drop("batch_id")
 
     def _live_folders(self) -> list[str]:
         """The last snapshot and the changes after it."""

@@ -21,9 +21,8 @@ def encoded(train: pd.DataFrame, rows: pd.DataFrame, replace_outliers: bool = Tr
         columns[name] = (given - learned.mean()) / (learned.std(ddof=0) or 1)
     for name in PRE_TRIP.flags:
         learned, given = (side[name].fillna(train[name].mode()[0]) for side in (train, rows))
-        columns[name] = given if replace_outliers else (
-            given - learned.mean()
-        ) / learned.std(ddof=0)
+        standardised = (given - learned.mean()) / learned.std(ddof=0)
+        columns[name] = given if replace_outliers else standardised
     for name in PRE_TRIP.text:
         given = rows[name].fillna(train[name].mode()[0])
         columns |= {

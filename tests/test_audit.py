@@ -7,9 +7,22 @@ import pytest
 
 from escale.operators import features
 from escale.operators.features import LeakageError
-from escale.plans.audit import audit_raw_trips, column_cardinality_approx
-from escale.plans.exploration import numeric_profile_approx
+from escale.plans.audit import (
+    audit_case_examples,
+    audit_raw_trips,
+    column_cardinality_approx,
+    column_profile,
+)
+from escale.plans.exploration import (
+    categorical_reference_profile,
+    class_imbalance,
+    numeric_profile_approx,
+    numeric_reference_profile,
+    spearman_matrix,
+    spearman_with_satisfaction,
+)
 from escale.plans.history import incoherence_report, trip_features
+from escale.plans.splits import stratified_split
 from escale.sources.columns import MissingColumnsError
 from tests.support import add_files, arrow_table, keyed, stated, stored, trip
 
@@ -76,14 +89,29 @@ def test_estimated_quartiles_are_close_in_rank(spark, medium_dir):
     for estimate in estimates:
         values = sorted(groups[estimate.groupe][estimate.feature].dropna())
         last = len(values) - 1
-        assert (
-            estimate.n_values, estimate.min_value, estimate.max_value
-        ) == (last + 1, values[0], values[-1])
+        assert estimate.n_values == len(values)
+        assert (estimate.min_value, estimate.max_value) == (values[0], values[-1])
         for share, found in ((0.25, estimate.p25), (0.5, estimate.median), (0.75, estimate.p75)):
             assert values[math.floor((share - 0.005) * last)] <= found
             assert found <= values[math.ceil((share + 0.005) * last)]
 
 
+def test_profiles_and_correlations_can_be_kept_to_the_train_rows(spark, tmp_path):
+    rated = [trip(n, prix_vol=str(n % 5), satisfaction_client=str(1 + n % 5)) for n in range(50)]
+    data_dir = add_files(tmp_path, trips=rated)
+    for job in (numeric_reference_profile, categorical_reference_profile):
+        assert {row.n_values for row in job(spark, data_dir, train_only=True).collect()} == {40}
+    for job in (spearman_with_satisfaction, spearman_matrix):
+        assert {row.n_pairs for row in job(spark, data_dir, train_only=True).collect()} == {40}
+
+
+def test_an_empty_history_still_lists_every_column_and_rule(spark, tmp_path):
+    empty = add_files(tmp_path, trips=[])
+    assert [row.nb_valeurs_uniques for row in column_profile(spark, empty).collect()] == [0] * 15
+    assert [row[1:] for row in audit_case_examples(spark, empty).collect()] == [(0, 0, [])] * 10
+    assert class_imbalance(spark, empty).isEmpty() and stratified_split(spark, empty).isEmpty()
+
+
 def test_nested_columns_are_no_features(spark):
     rows = spark.range(3).selectExpr(
         "id AS stray",

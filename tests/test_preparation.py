@@ -4,14 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from escale.learning.classifiers import Logistic, Majority
+from escale.learning.forests import RandomForest
+from escale.learning.models import TrainedModel
 from escale.learning.preparation import Preparation
 from escale.operators import cleaning, lookups
-from escale.operators.features import PRE_TRIP, FeatureSet, with_pre_trip_features
+from escale.operators.features import POST_TRIP, PRE_TRIP, FeatureSet, with_pre_trip_features
 from escale.operators.scoring import ServedModel
 from escale.plans.evaluation import score_trip_history
-from escale.plans.history import pre_trip_training_set
+from escale.plans.history import pre_trip_training_set, trip_features
 from escale.plans.training import encode_new_trips, fit_logistic_weights
 from escale.sources.tables import read_table
+from escale.sources.workspace import checkpoint
 from tests import brute_force
 from tests.support import assert_same_rows, only, stated
 
@@ -53,6 +57,28 @@ def test_ties_constants_and_features_without_values(spark, tmp_path):
     }
 
 
+def test_a_restricted_preparation_equals_one_learned_for_those_features(spark, small_dir):
+    trips = checkpoint(trip_features(spark, small_dir).drop("retour_client"))
+    wide, narrow = Preparation.fit(trips, POST_TRIP), Preparation.fit(trips, PRE_TRIP)
+    assert_same_rows(wide.restricted_to(PRE_TRIP).apply(trips), narrow.apply(trips).toArrow())
+    with pytest.raises(ValueError, match="not prepared"):
+        narrow.restricted_to(POST_TRIP)
+
+
+@pytest.mark.parametrize("learner", [Majority(), Logistic(), RandomForest(5, max_depth=2)])
+def test_every_kind_of_model_scores_the_same_when_reloaded(spark, tmp_path, learner):
+    rows = spark.range(60).selectExpr(
+        "id AS trip_id",
+        "int(id % 3) AS classe",
+        "id % 3 + id / 99 AS size",
+        "string(id % 2) AS kind",
+    )
+    model = TrainedModel.fit(rows, FeatureSet(("size",), (), ("kind",)), learner)
+    model.save(spark, str(tmp_path))
+    new = rows.selectExpr("size", "if(trip_id < 5, 'unseen', kind) AS kind")
+    assert_same_rows(TrainedModel.load(spark, str(tmp_path)).score(new), model.score(new).toArrow())
+
+
 def test_logistic_weights_reach_the_optimum_and_can_be_served(spark, small_dir, tmp_path):
     rows = stated(small_dir, "pre_trip_training_set").to_pandas()
     design = pd.concat(
@@ -63,9 +89,8 @@ def test_logistic_weights_reach_the_optimum_and_can_be_served(spark, small_dir,
     }
     assert set(terms) == set(design.columns)
 
-    weights, points, labels = np.array(
-        [terms[name] for name in design]
-    ), design.to_numpy(), rows.classe.to_numpy()
+    weights = np.array([terms[name] for name in design])
+    points, labels = design.to_numpy(), rows.classe.to_numpy()
     lowest = brute_force.logistic_objective(
         points, labels, brute_force.best_logistic_weights(points, labels)
     )

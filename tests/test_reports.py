@@ -62,9 +62,8 @@ def test_alerts_and_decision(spark, tmp_path, log, profile, alerts, features, de
     found = alert_report(spark, data_dir, str(tmp_path)).first()
     assert (found.alerts, found.drift_features, found.decision) == (alerts, features, decision)
     assert (found.status, found.nb_predictions) == ("ok" if log else "no_data", len(log))
-    assert (
-        found.retraining_recommended, found.requires_human_review
-    ) == (decision == RETRAIN, bool(alerts))
+    assert found.retraining_recommended == (decision == RETRAIN)
+    assert found.requires_human_review == bool(alerts)
     assert len(set(found.recommendations) - {None}) == len(found.recommendations) > 0
     document = json.loads(only(tmp_path.glob("*/alerts.json")).read_text())
     assert document["summary"]["nb_predictions"] == len(log)

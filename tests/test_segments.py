@@ -48,9 +48,8 @@ def test_segments_are_settled_and_have_the_reported_silhouette(spark, copied_dir
     delivered = json.loads(only(tmp_path.glob("*/segments.json")).read_text())
     assert [tried["k"] for tried in delivered["silhouettes"]] == [2, 3, 4, 5, 6]
     assert max(tried["silhouette"] for tried in delivered["silhouettes"]) == silhouette
-    assert {
-        p["segment_client"]: p["nb_sejours"] for p in delivered["profiles"]
-    } == Counter(segments)
+    sizes = {profile["segment_client"]: profile["nb_sejours"] for profile in delivered["profiles"]}
+    assert sizes == Counter(segments)
     assert len(delivered["examples"]) == np.minimum(np.bincount(segments), 3).sum()
 
 

@@ -68,9 +68,8 @@ def test_the_best_pre_trip_model_is_saved_and_predicts_the_same_when_reloaded(
     split = pre_trip_split(clean_trips(spark, medium_dir), 0.25)
     scored = load_trained_model(spark, str(metadata_path)).score(split).toArrow().to_pandas()
     train, test = scored[scored.jeu == "train"], scored[scored.jeu == "test"]
-    assert pd.crosstab(
-        test.classe, test.classe_predite
-    ).to_numpy().tolist() == metadata["confusion_matrix"]
+    confusion = pd.crosstab(test.classe, test.classe_predite)
+    assert confusion.to_numpy().tolist() == metadata["confusion_matrix"]
     for profiled in metadata["training_reference_profile"]["numeric_features"]:
         values = train[profiled["feature"]]
         assert (profiled["n_values"], profiled["median"]) == pytest.approx(
@@ -174,9 +173,8 @@ def test_forests_predict_trips_that_they_have_never_seen(spark, medium_dir, job,
     probabilities = predicted[list(PROBABILITIES)].to_numpy()
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     assert (probabilities.argmax(axis=1) == predicted.classe_predite).all()
-    assert (
-        predicted.classe == predicted.classe_predite
-    ).groupby(predicted.classe).mean().mean() > floor
+    recalls = (predicted.classe == predicted.classe_predite).groupby(predicted.classe).mean()
+    assert recalls.mean() > floor
 
 
 def test_three_classes_are_easier_than_five_ratings(spark, small_dir):
@@ -232,9 +230,8 @@ def test_the_family_search_sets_its_winner_beside_the_standard_candidates(
 ):
     rows = model_family_search(spark, small_dir, str(tmp_path)).collect()
     assert sorted(row.trial for row in rows) == list(range(25))
-    assert [
-        row.rang for row in sorted(rows, key=lambda row: -row.objective_score)
-    ] == list(range(1, 26))
+    best_first = sorted(rows, key=lambda row: -row.objective_score)
+    assert [row.rang for row in best_first] == list(range(1, 26))
     assert {(row.model_type, row.c is None, row.n_estimators is None) for row in rows} == {
         ("logistic", False, True),
         ("forest", True, False),
