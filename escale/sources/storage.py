@@ -20,6 +20,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return path if location.isAbsolute() else file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that other libraries find the same place."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
