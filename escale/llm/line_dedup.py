@@ -7,7 +7,7 @@ A line is the set of its lower-cased words, each held as a hash. Only built-in f
    positional and parity filters finds the lines that may have a partner.
 3. Only these lines get their whole sets, for the exact Jaccard similarity.
 
-Both joins are semi-joins: they stop at a line's first partner and never produce pairs.
+All comparisons are semi-joins: they stop at a line's first partner and never produce pairs.
 """
 
 from dataclasses import dataclass
@@ -124,7 +124,7 @@ def _in_hot_slot(entries: DataFrame) -> str:
 
 
 def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
-    """The prefix words, as `bucket` and `line_id`, at which a line passes all filters with another.
+    """The prefix words, as `bucket` and `line_id`, at which a line first meets a likely partner.
 
     A bucket holds one word and one band of sizes. Two lines meet in the band of the smaller one.
     """
@@ -132,18 +132,32 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
     entries = (
         distinct.selectExpr("*", f"explode({bands}) AS band")
         .selectExpr("*", "posexplode(prefix) AS (position, word)")
-        .selectExpr("hash(word, band) AS bucket", "line_id", "size - position AS n_left", *_OUTLINE)
+        .selectExpr(
+            "hash(word, band) AS bucket",
+            "line_id",
+            "size - position AS n_left",
+            "size",
+            # Below 64 words, half the parity bits tell lines apart just as well.
+            "if(band < 3, parity_low ^ parity_high, parity_low) AS parity_low",
+            "if(band < 3, 0L, parity_high) AS parity_high",
+        )
     )
+    conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
+
+    def with_partner(rows: DataFrame, *more: str) -> DataFrame:
+        meet = F.expr(" AND ".join([*conditions, "a.line_id != b.line_id", *more]))
+        return rows.alias("a").join(rows.alias("b").hint("merge"), meet, "left_semi")
+
     # A hot bucket passes as a whole: verification can split it, which this join cannot.
     hot = _in_hot_slot(entries)
-    ordinary = entries.where(f"NOT {hot}")
-    conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
-    passing = ordinary.alias("a").join(
-        ordinary.alias("b").hint("merge"),
-        F.expr(" AND ".join([*conditions, "a.line_id != b.line_id"])),
-        "left_semi",
+    passing = materialize(with_partner(entries.where(f"NOT {hot}")))
+    # Two lines need not meet again in a bucket if they both come from the same one.
+    previous = "lag(bucket) OVER (PARTITION BY line_id ORDER BY n_left DESC, bucket)"
+    first_meetings = with_partner(
+        with_columns(passing, previous=previous), "(a.previous = b.previous) IS NOT TRUE"
     )
-    return materialize(passing.unionByName(entries.where(hot)).select("bucket", "line_id"))
+    place = ["bucket", "line_id"]
+    return materialize(first_meetings.select(place).union(entries.where(hot).select(place)))
 
 
 def _candidate_groups(lines: DataFrame, entries: DataFrame) -> DataFrame:
