@@ -6,9 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from escale.sources import storage
-from escale.sources.tables import literal_table
+from escale.sources.workspace import store
 
-MAX_EMBEDDED_ROWS = 10_000
+PREVIEW_ROWS = 200
 
 
 def now_utc() -> str:
@@ -27,17 +27,11 @@ def read_document(spark: SparkSession, path: str) -> dict:
     return json.loads(storage.read_bytes(spark, path))
 
 
-def table_section(rows: DataFrame, overflow_path: str) -> list[dict] | dict:
-    """A table as part of a document: its rows if they are few, else a link to a Parquet copy."""
-    first_rows = rows.limit(MAX_EMBEDDED_ROWS + 1).toArrow()
-    if first_rows.num_rows <= MAX_EMBEDDED_ROWS:
-        return first_rows.to_pylist()
-    rows.write.parquet(overflow_path)
-    return {"path": overflow_path}
+def table_section(rows: DataFrame, path: str) -> dict:
+    """A table of any size as part of a document: the `path` of its Parquet copy, and a preview."""
+    return {"path": path, "first_rows": store(rows, path).limit(PREVIEW_ROWS).toArrow().to_pylist()}
 
 
-def read_section(spark: SparkSession, section: list[dict] | dict, schema: str) -> DataFrame:
-    """The table that `table_section` embedded or linked."""
-    if isinstance(section, dict):
-        return spark.read.schema(schema).parquet(section["path"])
-    return literal_table(spark, section, schema)
+def read_section(spark: SparkSession, section: dict | None, schema: str) -> DataFrame:
+    """The table that `table_section` wrote; empty if the document has no such section."""
+    return spark.read.load([section["path"]] if section else [], "parquet", schema)

@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,10 +59,25 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file, making its parent folders."""
+    """Write one small file, making its parent folders.
+
+    It is written under a hidden name and then renamed, so a stop leaves the old content readable.
+    """
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    _, unfinished = _locate(spark, posixpath.join(posixpath.dirname(path), f".{uuid.uuid4()}.open"))
+    stream = file_system.create(unfinished)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(path)
+    if not file_system.rename(unfinished, location):
+        # Distributed file systems replace a file only when told to.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            file_system.getUri(), spark._jsc.hadoopConfiguration()
+        )
+        context.rename(unfinished, location, options)

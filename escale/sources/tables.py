@@ -13,10 +13,6 @@ from escale.sources.columns import require_columns
 from escale.sources.csv_files import read_csv
 from escale.sources.json_lines import read_json_lines
 
-# Spark cuts files no finer than this, however many cores wait for work.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_DEALING_BYTES = 512 << 10
-
 
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read Parquet with a declared schema; an absent column is an error rather than nulls."""
@@ -55,12 +51,11 @@ def read_table_or_empty(
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose cells cost far more to parse than to move.
 
-    A table too small to be split over the cores is dealt to them; a larger one is never shuffled.
+    A table whose files give fewer partitions than there are cores is dealt to them.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if not _WORTH_DEALING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+    if table.rdd.getNumPartitions() >= cores:
         return table
     if table_path(spark, data_dir, name).endswith(".parquet"):
         # Dealing by row number spares the sort that Spark puts before a keyless repartition.

@@ -3,9 +3,17 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JError
 
 from escale.plans.reports import alert_report, drift_report, kpi_dashboard, monitoring_summary
-from escale.sources.documents import MAX_EMBEDDED_ROWS, read_section, table_section
+from escale.sources import storage
+from escale.sources.documents import (
+    PREVIEW_ROWS,
+    read_document,
+    read_section,
+    table_section,
+    write_document,
+)
 from tests.support import add_files, call, keyed, only
 
 PROFILE = [
@@ -79,7 +87,7 @@ def test_a_small_sample_still_shows_its_drift(spark, tmp_path):
     )
     document = json.loads(only(tmp_path.glob("*/drift.json")).read_text())
     assert document["numeric_drift"][0]["normalized_mean_shift"] == 68
-    assert document["unknown_categories"] == [
+    assert document["unknown_categories"]["first_rows"] == [
         {"feature": "destination", "category": "ailleurs", "n_rows": 1}
     ]
 
@@ -117,11 +125,23 @@ def test_dashboard_figures_and_texts(spark, tmp_path):
         "decision": "no_action",
     }
     document = json.loads(only(tmp_path.glob("*/dashboard.json")).read_text())
-    counts = {line["valeur"]: line["nombre"] for line in document["summary"]["distribution"]}
+    distribution = document["summary"]["distribution"]["first_rows"]
+    counts = {line["valeur"]: line["nombre"] for line in distribution}
     assert counts == {"insatisfait_1_2": 400, "satisfait_4_5": 800, "linear": 1200}
 
 
-def test_a_long_table_is_linked_from_a_document_instead_of_embedded(spark, tmp_path):
-    section = table_section(spark.range(MAX_EMBEDDED_ROWS + 1), str(tmp_path / "overflow"))
-    assert section == {"path": str(tmp_path / "overflow")}
-    assert read_section(spark, section, "id bigint").count() == MAX_EMBEDDED_ROWS + 1
+@pytest.mark.parametrize("n_rows", [0, 3, 10_001])
+def test_a_table_in_a_document_has_one_shape_at_every_size(spark, tmp_path, n_rows):
+    section = table_section(spark.range(n_rows), str(tmp_path / "table"))
+    assert list(section) == ["path", "first_rows"]
+    assert len(section["first_rows"]) == min(n_rows, PREVIEW_ROWS)
+    assert read_section(spark, section, "id bigint").count() == n_rows
+
+
+def test_an_interrupted_write_leaves_the_old_document(spark, tmp_path):
+    path = str(tmp_path / "manifest.json")
+    write_document(spark, path, {"version": 1})
+    write_document(spark, path, {"version": 2})
+    with pytest.raises(Py4JError):
+        storage.write_bytes(spark, path, "no bytes, so the write fails after it has begun")
+    assert read_document(spark, path) == {"version": 2}

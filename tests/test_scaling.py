@@ -23,6 +23,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def many_splits(spark, configure):
+    """Cut tiny files into more partitions than there are cores, as large ones are."""
+    partitions = str(2 * spark.sparkContext.defaultParallelism)
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": partitions})
+
+
 @pytest.fixture
 def skew_matters(configure):
     """Make Spark treat tiny tables like large ones: no broadcasts, skew from a kilobyte on."""
@@ -46,11 +53,11 @@ def skew_matters(configure):
         "model_quality_gate",
     ],
 )
-def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir, name):
+def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir, many_splits, name):
     assert not re.search("Exchange|Python|InArrow", final_plan(jobs()[name](spark, small_dir)))
 
 
-def test_scans_read_only_the_columns_that_a_job_needs(spark, small_dir, configure):
+def test_scans_read_only_the_columns_that_a_job_needs(spark, small_dir, configure, many_splits):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
     def read_schemas(job) -> list[str]:
@@ -67,7 +74,7 @@ def test_counts_and_their_totals_come_from_one_scan(spark, small_dir, name):
     assert final_plan(jobs()[name](spark, small_dir)).count("FileScan") == 1
 
 
-def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
+def test_top_rows_are_limited_before_the_shuffle(spark, small_dir, many_splits):
     before_shuffle = final_plan(segment_examples(spark, small_dir)).rpartition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
