@@ -15,9 +15,11 @@ from escale.operators.frames import aggregate, unpivot, with_columns
 from escale.operators.ordering import Ordered
 from escale.schema import CLASSES
 from escale.session import concurrently
-from escale.sources import storage
 from escale.sources.tables import literal_table
-from escale.sources.workspace import checkpoint, run_folder
+from escale.sources.workspace import checkpoint, store
+
+# At most so many values of a variable count as frequent.
+_MAX_FREQUENT_VALUES = 2_000
 
 
 def _centred_rank(before: str, tied: str, total: str) -> str:
@@ -71,9 +73,10 @@ def spearman_with_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Correlate every ordered pair of the named columns."""
     places = range(len(variables))
-    values = checkpoint(rows.selectExpr(*(f"double({variables[i]}) AS value_{i}" for i in places)))
+    numbers = rows.selectExpr(*(f"double({variables[i]}) AS value_{i}" for i in places))
+    values = checkpoint(with_columns(numbers, row_id="monotonically_increasing_id()"))
     # For each variable and value, `n_<partner>` counts its rows in which that partner is known.
-    cells = values.selectExpr("*", f"posexplode({array(values.columns)}) AS (variable, value)")
+    cells = values.selectExpr("*", f"posexplode({array(numbers.columns)}) AS (variable, value)")
     counts = {f"n_{partner}": f"count(value_{partner})" for partner in places}
     tied = aggregate(cells.where("value IS NOT NULL"), ["variable", "value"], **counts)
     ordered = Ordered(tied, ["value"], within=["variable"])
@@ -88,6 +91,7 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     ranks = ordered.with_running_totals(*counts).selectExpr(
         "variable",
         "value",
+        f"{array(f'{n} * {_MAX_FREQUENT_VALUES} >= {n}_total' for n in counts)}[variable] AS frequent",
         f"{array(_centred_rank(f'{n}_before', n, f'{n}_total') for n in counts)} AS ranks",
     )
     found, products = concurrently(
@@ -111,17 +115,22 @@ def spearman_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def _summed_rank_products(values: DataFrame, ranks: DataFrame) -> dict[tuple[int, int], float]:
-    """Join each variable's ranks back to the rows, and sum their products for every pair."""
-    spark, places = values.sparkSession, range(len(values.columns))
-    # With a table per variable, those that have few distinct values are joined without a shuffle.
-    folder = run_folder(spark, "ranks")
-    ranks.write.partitionBy("variable").parquet(folder)
-    written = storage.list_names(spark, folder)
-    for i in places:
-        paths = [f"{folder}/{name}" for name in written if name == f"variable={i}"]
-        own = spark.read.load(paths, "parquet", "value double, ranks array<double>")
-        values = values.join(own.toDF(f"value_{i}", f"ranks_{i}"), f"value_{i}", "left")
+    """Look up the ranks of every known cell, regroup by row, and sum the products of each pair."""
+    places, key = range(len(values.columns) - 1), ["variable", "value"]
+    cells = values.selectExpr(
+        "row_id", f"posexplode({array(f'value_{i}' for i in places)}) AS (variable, value)"
+    ).where("value IS NOT NULL")
+    # A variable has few frequent values, so they are broadcast and no join key is hot.
+    ranks = store(ranks)
+    frequent, rare = (ranks.where(f"frequent = {is_so}").drop("frequent") for is_so in (True, False))
+    tried = cells.join(frequent.hint("broadcast"), key, "left")
+    looked_up = tried.where("ranks IS NULL").drop("ranks").join(rare, key)
+    by_row = aggregate(
+        tried.where("ranks IS NOT NULL").unionByName(looked_up),
+        ["row_id"],
+        **{f"ranks_{i}": f"first(ranks) FILTER (WHERE variable = {i})" for i in places},
+    )
     # A missing value finds no ranks, so its products are null and drop out of the sums.
     pairs = list(combinations(places, 2))
-    sums = aggregate(values, sums=array(f"sum(ranks_{i}[{j}] * ranks_{j}[{i}])" for i, j in pairs))
+    sums = aggregate(by_row, sums=array(f"sum(ranks_{i}[{j}] * ranks_{j}[{i}])" for i, j in pairs))
     return dict(zip(pairs, sums.first().sums))
