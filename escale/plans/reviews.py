@@ -19,6 +19,7 @@ __all__ = [
     "top_review_words_by_class",
     "harmonize_sentiment_labels",
     "sentiment_versus_satisfaction",
+    "review_capitalised_names",
     "review_named_entities",
     "pretrained_review_sentiment",
 ]
@@ -61,43 +62,40 @@ def sentiment_versus_satisfaction(spark: SparkSession, data_dir: str) -> DataFra
     return sentiment.agreement(labelled, harmonize_sentiment_labels(spark, data_dir))
 
 
+def _reviews_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips, with the review in its original case as `review`."""
+    raw = with_columns(read_for_parsing(spark, data_dir, "trips"), review="retour_client")
+    clean = cleaning.clean(cleaning.normalize(raw))
+    return with_columns(clean, review="if(retour_client = '', '', review)")
+
+
+def review_capitalised_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capitalised names inside the sentences of every clean trip's review; needs no model."""
+    names = entities.capitalised_names("review", "destination")
+    return _reviews_as_written(spark, data_dir).select("trip_id", names.alias("entites"))
+
+
 def review_named_entities(
-    spark: SparkSession, data_dir: str, spacy_model: str | None = None
+    spark: SparkSession, data_dir: str, spacy_model: str = "fr_core_news_sm"
 ) -> DataFrame:
-    """The places, organisations and people in every clean trip's review.
-
-    They are found by the pretrained `spacy_model`, or by capitalisation if none is named; the
-    column `recogniser` says which.
-    """
-    raw = with_columns(read_for_parsing(spark, data_dir, "trips"), as_written="retour_client")
-    text = "if(retour_client = '', '', as_written)"
-    if spacy_model:
-        found = entities.recognised_names(text, partial(entities.spacy_recogniser, spacy_model))
-    else:
-        found = entities.capitalised_names(text, "destination")
-    tagged = cleaning.clean(cleaning.normalize(raw)).withColumn("entites", found)
-    return tagged.selectExpr(
-        "trip_id", "entites", f"{literal(spacy_model or 'capitalisation')} AS recogniser"
-    )
+    """The places, organisations and people that an installed spaCy model finds in each review."""
+    names = entities.recognised_names("review", partial(entities.spacy_recogniser, spacy_model))
+    return _reviews_as_written(spark, data_dir).select("trip_id", names.alias("entites"))
 
 
 def pretrained_review_sentiment(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The sentiment of every clean trip's review.
+    """The sentiment of every clean trip's review, by the pretrained ONNX classifier in `model_dir`.
 
-    It comes from the pretrained ONNX classifier in `model_dir`, or from the lexicon if none is
-    given; the column `analyser` says which.
+    Without a model every review is neutral, and `analysis_error` says why.
     """
+    clean = clean_trips(spark, data_dir)
     if model_dir:
-        load = pretrained.ship_onnx_model(spark, model_dir)
-        scored = pretrained.with_model_sentiment(clean_trips(spark, data_dir), load)
+        scored = pretrained.with_model_sentiment(clean, pretrained.ship_onnx_model(spark, model_dir))
     else:
-        annotated = reviews.annotate(*_reviews_and_lexicon(spark, data_dir))
-        scored = with_columns(annotated, analysis_error="string(NULL)")
+        unscored = {"raw_label": "string(NULL)", "score": "double(NULL)"}
+        scored = sentiment.harmonize(with_columns(clean, **unscored, analysis_error="'no model given'"))
     return scored.selectExpr(
-        "trip_id",
-        *SENTIMENT_COLUMNS,
-        f"{literal(model_dir or 'lexicon')} AS analyser",
-        "analysis_error",
+        "trip_id", *SENTIMENT_COLUMNS, f"string({literal(model_dir)}) AS analyser", "analysis_error"
     )

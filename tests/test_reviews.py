@@ -12,12 +12,11 @@ import pytest
 from escale.operators import lookups
 from escale.operators.entities import recognised_names
 from escale.operators.pretrained import with_model_sentiment
-from escale.operators.sentiment import SENTIMENT_COLUMNS
 from escale.plans.history import clean_trips
 from escale.plans.reviews import (
     annotate_reviews,
     pretrained_review_sentiment,
-    review_named_entities,
+    review_capitalised_names,
 )
 from escale.sources.tables import literal_table
 from tests.support import add_files, assert_same_rows, stated, trip
@@ -39,7 +38,7 @@ def test_capitalised_names_are_typed_by_their_context(spark, tmp_path):
         f"TRÈS BON SÉJOUR À REFAIRE. Merci à M. Zel, et vive Flipré{' bla' * 20_000} près d’Orvé",
         "N/A",
     )
-    found = [row.entites for row in sorted(review_named_entities(spark, data_dir).collect())]
+    found = [row.entites for row in sorted(review_capitalised_names(spark, data_dir).collect())]
     assert found == [
         [
             ("L'Île Brennarande", "LOC"),
@@ -140,8 +139,6 @@ def test_an_onnx_model_reads_a_long_review_to_its_end(spark, tmp_path):
     assert not any(row.analysis_error for row in scored)
 
 
-def test_without_a_model_the_lexicon_gives_the_sentiment(spark, small_dir):
-    scored = pretrained_review_sentiment(spark, small_dir)
-    assert scored.select("analyser").distinct().collect() == [("lexicon",)]
-    columns = ["trip_id", *SENTIMENT_COLUMNS]
-    assert_same_rows(scored.select(columns), stated(small_dir, "annotate_reviews").select(columns))
+def test_without_a_model_every_review_is_neutral_and_says_why(spark, tmp_path):
+    scored = pretrained_review_sentiment(spark, reviewed(tmp_path, "Splendide !", None))
+    assert sorted(scored.collect()) == [(n, 0, "neutre", 1, None, "no model given") for n in (0, 1)]
