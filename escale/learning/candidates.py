@@ -1,11 +1,12 @@
 """The standard candidates of each experiment."""
 
 from escale.learning.classifiers import Logistic, Majority
+from escale.learning.extra_trees import ExtraTrees
 from escale.learning.forests import RandomForest
 
 REGULARISED_FOREST = RandomForest(120, max_depth=2, min_samples_leaf=30, min_samples_split=60)
 TUNED_FOREST = RandomForest(300, max_depth=4, min_samples_leaf=10, min_samples_split=30)
-EXTRA_TREES = RandomForest(120, max_depth=4, min_samples_leaf=10, extremely_randomized=True)
+EXTRA_TREES = ExtraTrees(120, max_depth=4, min_samples_leaf=10)
 
 PRE_TRIP_CANDIDATES = {
     "Dummy_majority_pre": Majority(),

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from escale.functions.literals import array, literals
 from escale.learning.examples import Examples
+from escale.learning.extra_trees import ExtraTrees
 from escale.learning.forests import RandomForest, fit_forests
 from escale.learning.points import Layout
-from escale.learning.trees import Forest, predicted_classes
-from escale.operators.frames import evaluated_once, with_columns
+from escale.learning.trees import Forest
+from escale.operators.frames import with_columns
 from escale.session import concurrently
 from escale.sources.documents import read_document, write_document
 from escale.sources.workspace import cached
@@ -89,13 +90,7 @@ class Logistic:
     def fit(self, examples: Examples) -> LinearClassifier:
         """Learn a classifier from the examples."""
         n_rows = sum(examples.class_sizes)
-        weights = literals(examples.class_weights(self.balanced))
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(examples.class_sizes)}}
-        weighted = examples.layout.with_vector(examples.rows).select(
-            "vector",
-            F.col("label").alias("label", metadata=classes),
-            F.expr(f"array({weights})[label] AS weight"),
-        )
+        weighted = examples.weighted_vectors(self.balanced)
         # MLlib divides the loss by the total weight, which is the row count, so the penalty is too.
         learner = LogisticRegression(
             family="multinomial",
@@ -112,12 +107,12 @@ class Logistic:
         return LinearClassifier(examples.layout, learner.fit(weighted.coalesce(n_tasks)))
 
 
-Learner = Majority | Logistic | RandomForest
+Learner = Majority | Logistic | RandomForest | ExtraTrees
 Classifier = ConstantClassifier | LinearClassifier | Forest
 
 
 def fit_classifiers(examples: Examples, learners: Sequence[Learner]) -> list[Classifier]:
-    """Fit the learners side by side; the forests among them share their passes."""
+    """Fit the learners side by side."""
     forests = [learner for learner in learners if isinstance(learner, RandomForest)]
     others = [learner for learner in learners if learner not in forests]
     with ExitStack() as stack:
@@ -139,16 +134,15 @@ def most_probable(probabilities: str) -> str:
     return f"int(array_position({probabilities}, array_max({probabilities}))) - 1"
 
 
-def with_predictions(prepared: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
+def with_predictions(
+    prepared: DataFrame, layout: Layout, classifiers: Sequence[Classifier]
+) -> DataFrame:
     """Add `predictions`, an array with the class that each classifier predicts."""
-    forests = list(dict.fromkeys(model for model in classifiers if isinstance(model, Forest)))
-    scored = prepared.withColumn("_by_forest", predicted_classes(forests)) if forests else prepared
-    predictions = []
-    for place, classifier in enumerate(classifiers):
-        if classifier in forests:
-            predictions.append(f"_by_forest[{forests.index(classifier)}]")
-        else:
-            predictions.append(name := f"_class_{place}")
+    scored, names = layout.with_vector(prepared), {}
+    for classifier in classifiers:
+        if id(classifier) not in names:
+            name = names[id(classifier)] = f"_probabilities_{len(names)}"
             scored = classifier.with_probabilities(scored, name)
-            scored = evaluated_once(with_columns(scored, **{name: most_probable(name)}), name)
-    return scored.selectExpr(*prepared.columns, f"{array(predictions)} AS predictions")
+    answers = array(names[id(classifier)] for classifier in classifiers)
+    predictions = f"transform({answers}, p -> {most_probable('p')}) AS predictions"
+    return scored.selectExpr(*prepared.columns, predictions)

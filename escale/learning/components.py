@@ -17,7 +17,7 @@ from escale.sources.workspace import checkpoint
 # MLlib builds the whole covariance matrix, which grows with the square of the width.
 MAX_DENSE_WIDTH = 1000
 _SUBSPACE_SIZE = 32
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 
 
 def principal_axes(space: Space, n_axes: int = 2) -> list[str]:
@@ -55,8 +55,8 @@ def _by_subspace_iteration(space: Space, n_axes: int) -> tuple[np.ndarray, np.nd
         variances, rotation = np.linalg.eigh(basis.T @ image)
         leading = rotation[:, ::-1][:, :n_axes]
         if np.abs(image @ leading - basis @ leading * variances[::-1][:n_axes]).max() < 1e-11:
-            break
-    return mean, basis @ leading
+            return mean, basis @ leading
+    raise ValueError(f"the principal axes have not settled after {_MAX_PASSES} passes")
 
 
 def _projected_sums(layout: Layout, basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from escale.functions.literals import array
+from escale.functions.literals import array, literals
 from escale.learning.points import Layout
 from escale.operators.frames import aggregate
 from escale.operators.sampling import balanced_weights
@@ -18,19 +19,26 @@ class Examples:
     rows: DataFrame
     layout: Layout
     class_sizes: list[int]
-    ranges: list[tuple[float, float]]
 
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout, n_classes: int) -> "Examples":
-        """Measure the size of each class and the range of each numeric coordinate."""
-        class_sizes, ranges = aggregate(
-            rows,
-            class_sizes=array(f"count_if(label = {k})" for k in range(n_classes)),
-            ranges=array(f"array(min({name}), max({name}))" for name in layout.numeric),
-        ).first()
+        """Measure the size of each class."""
+        sizes = array(f"count_if(label = {k})" for k in range(n_classes))
+        [class_sizes] = aggregate(rows, class_sizes=sizes).first()
         if not any(class_sizes):
             raise ValueError("there are no rows to learn from")
-        return cls(rows, layout, class_sizes, ranges)
+        return cls(rows, layout, class_sizes)
+
+    def weighted_vectors(self, balanced: bool) -> DataFrame:
+        """The `vector`, `label` and `weight` that MLlib learns from."""
+        # Weights with few binary digits add up exactly, in whatever order tasks finish.
+        weights = np.round(self.class_weights(balanced) * 2**24) / 2**24
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.class_sizes)}}
+        return self.layout.with_vector(self.rows).select(
+            "vector",
+            F.col("label").alias("label", metadata=classes),
+            F.expr(f"array({literals(weights)})[label] AS weight"),
+        )
 
     def class_weights(self, balanced: bool) -> np.ndarray:
         """The weight of a row of each class: 1, or such that all classes weigh the same."""

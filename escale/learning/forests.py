@@ -1,42 +1,35 @@
-"""Random forests and extremely randomised trees, grown by one Spark aggregation per level.
-
-MLlib's forest has neither random thresholds nor a minimum size for splitting a node, and it reads
-the data anew for each forest of a search. Here a level of all trees of all forests is one pass: for
-every open node and candidate question, executors count the rows of each class that answer yes. The
-best questions are then chosen from those counts, whose number depends on the forest alone.
-
-A task holds its rows as bit sets, one per question and one per node, and so counts 64 rows at a
-time. Counts are whole numbers and bagging follows each row's draw, so any layout of the same rows
-gives the same forest.
-"""
+"""Random forests, fitted by MLlib."""
 
 import math
-import pickle
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import functions as F
 
 from escale.learning.examples import Examples
-from escale.learning.points import Layout, sum_over_batches
-from escale.learning.trees import Forest, Trees, answers
+from escale.learning.points import in_fixed_order
+from escale.learning.trees import NO_OTHER_OUTPUTS, Cut, Forest, nodes_of
 from escale.schema import SEED
+from escale.session import concurrently
+from escale.sources.workspace import cached
 
-THRESHOLDS_PER_FEATURE = 31
-MAX_CANDIDATES_PER_LEVEL = 5_000_000
-_CANDIDATES_PER_BLOCK = 1024
+# MLlib grows no tree deeper, so this is what an unlimited depth comes to.
+GREATEST_DEPTH = 30
+# What a task may spend on split statistics; MLlib takes as many passes as a level needs with it.
+_STATISTICS_MB = 32
+_FITS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """The settings of a forest. `max_features` is 'sqrt', 'log2' or 'all' of the coordinates.
-
-    Each tree sees a random half of the rows, which varies as much as a bootstrap sample does (the
-    "double or nothing" bootstrap of Owen and Eckles, 2012). Extremely randomised trees see all rows
-    instead, and try one random threshold per coordinate (Geurts et al., 2006).
-    """
+    """The settings of a forest. `max_features` is 'sqrt', 'log2' or 'all' of the coordinates."""
 
     n_estimators: int
     max_depth: int | None
@@ -44,276 +37,79 @@ class RandomForest:
     min_samples_split: int = 2
     max_features: str = "sqrt"
     balanced: bool = True
-    extremely_randomized: bool = False
     seed: int = SEED
 
+    @property
+    def limits(self) -> tuple[int, int, int]:
+        """The tree count, the greatest depth, and the rows that a node needs to be split."""
+        least_rows = max(self.min_samples_split, 2 * self.min_samples_leaf)
+        return self.n_estimators, self.max_depth or GREATEST_DEPTH, least_rows
+
     def n_tried(self, width: int) -> int:
         """How many of `width` coordinates a node tries."""
         rule = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[self.max_features]
         return max(1, int(rule(width)))
 
-    def may_split(self, depth: np.ndarray | int, n_rows: np.ndarray) -> np.ndarray:
-        """Whether nodes are shallow and large enough to be split."""
-        least_rows = max(self.min_samples_split, 2 * self.min_samples_leaf)
-        return (depth < (self.max_depth or math.inf)) & (n_rows >= least_rows)
-
 
 def fit_forests(examples: Examples, forests: Sequence[RandomForest]) -> list[Forest]:
-    """Fit several forests in the same passes over the rows.
+    """Fit several forests; those that differ only in their `limits` share one fit.
 
-    Forests that differ only in tree count, depth and split size are cut from the same trees.
-    With many rows, other settings often make no difference either; equal work is then done once.
+    The bootstrap follows each row's draw, so any layout of the same rows gives the same forest.
     """
-    coordinates, thresholds = _threshold_grid(examples)
-    families = [_largest_relative(settings, forests) for settings in forests]
-    growing = {
-        family: _Growth(family, examples, coordinates, thresholds) for family in set(families)
-    }
-    rows = examples.rows.selectExpr("label", "draw", *examples.layout.columns)
-    count = partial(
-        _count_batch, examples.layout, coordinates, thresholds, len(examples.class_sizes)
-    )
-
-    while unfinished := [growth for growth in growing.values() if growth.open_nodes.size]:
-        levels = _shared(growth.next_level() for growth in unfinished)
-        distinct = list(dict.fromkeys(levels))
-        ends = np.cumsum([level.n_counts for level in distinct])
-        counts = np.split(sum_over_batches(rows, partial(count, distinct)), ends)
-        for growth, level in zip(unfinished, levels):
-            growth.split(level, counts[distinct.index(level)])
-
-    trees = dict(zip(growing, _shared(growth.trees() for growth in growing.values())))
-    return _shared(
-        Forest(examples.layout, trees[family], own.n_estimators, growing[family].votes(own))
-        for own, family in zip(forests, families)
-    )
-
-
-def _shared(items: Iterable) -> list:
-    """The items, with those of equal content replaced by one and the same object."""
-    first_by_content: dict[bytes, object] = {}
-    return [first_by_content.setdefault(pickle.dumps(item), item) for item in items]
-
-
-def _largest_relative(settings: RandomForest, forests: Sequence[RandomForest]) -> RandomForest:
-    """The smallest forest from which `settings` and all forests like it can be cut."""
-    sizeless = partial(replace, n_estimators=0, max_depth=None, min_samples_split=0)
-    relatives = [other for other in forests if sizeless(other) == sizeless(settings)]
-    return replace(
-        settings,
-        n_estimators=max(other.n_estimators for other in relatives),
-        max_depth=max(
-            (other.max_depth for other in relatives), key=lambda depth: depth or math.inf
-        ),
-        min_samples_split=min(other.min_samples_split for other in relatives),
-    )
-
-
-def _threshold_grid(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly spaced thresholds, which suit features whose outliers have been replaced."""
-    coordinates, thresholds = [], []
-    for coordinate, (least, greatest) in enumerate(examples.ranges):
-        n_steps = THRESHOLDS_PER_FEATURE if coordinate < len(examples.layout.continuous) else 1
-        # An irrational offset keeps thresholds off whole-numbered values such as durations.
-        steps = (np.arange(n_steps) + 1 / math.e) / n_steps
-        coordinates += [coordinate] * n_steps
-        thresholds += list(least + (greatest - least) * steps)
-    return np.array(coordinates, dtype=np.intp), np.array(thresholds)
-
-
-@dataclass(frozen=True, eq=False)
-class _Level:
-    """What executors count for one level of one forest.
-
-    Each step of `route` leads from a level's open nodes to the next one's, as arrays of the parent,
-    its question and the answer taken. Candidate i asks `question[i]` at open node `node[i]`.
+    if not forests:
+        return []
+    families: dict[RandomForest, list[RandomForest]] = {}
+    for own in forests:
+        sizeless = replace(own, n_estimators=0, max_depth=None, min_samples_split=0)
+        families.setdefault(sizeless, []).append(own)
+    ordered = in_fixed_order(examples.rows, sum(examples.class_sizes), "draw", "label")
+    # MLlib counts 0/1 coordinates much faster as plain numbers than as declared categories.
+    plain = F.col("vector").alias("vector", metadata={"ml_attr": {"num_attrs": examples.layout.width}})
+    with cached(examples.layout.with_vector(ordered).select("label", plain)) as vectors:
+        n_set = vectors.select(Summarizer.numNonZeros(vectors.vector)).first()[0].toArray()
+        fit_family = partial(_fit_family, replace(examples, rows=vectors), n_set)
+        steps = (partial(fit_family, family) for family in families.values())
+        fitted = concurrently(vectors.sparkSession, *steps, at_once=_FITS_AT_ONCE)
+    by_settings = {settings: forest for family in fitted for settings, forest in family.items()}
+    return [by_settings[settings] for settings in forests]
+
+
+def _fit_family(
+    examples: Examples, n_set: np.ndarray, family: Sequence[RandomForest]
+) -> dict[RandomForest, Forest]:
+    """Fit the largest forest of a family and cut the others from it.
+
+    MLlib has no minimum size for splitting a node, so smaller nodes become leaves afterwards.
     """
-
-    bagging: RandomForest
-    route: tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
-    n_nodes: int
-    node: np.ndarray
-    question: np.ndarray
-
-    @property
-    def n_counts(self) -> int:
-        """The length of what `count` returns."""
-        return self.n_nodes + len(self.node)
-
-    def count(self, says_yes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """The rows in each open node, followed by the rows that answer yes to each candidate."""
-        members = _bit_sets(bags(draws, self.bagging))
-        for parent, question, answer in self.route:
-            asked = says_yes[question]
-            members = members[parent] & np.where(answer[:, None], asked, ~asked)
-        counts = [_sizes(members)]
-        for start in range(0, len(self.node), _CANDIDATES_PER_BLOCK):
-            block = slice(start, start + _CANDIDATES_PER_BLOCK)
-            in_node = members.take(self.node[block], axis=0)
-            counts.append(_sizes(in_node & says_yes.take(self.question[block], axis=0)))
-        return np.concatenate(counts)
-
-
-def _count_batch(
-    layout: Layout,
-    coordinates: np.ndarray,
-    thresholds: np.ndarray,
-    n_classes: int,
-    levels: Sequence[_Level],
-    batch: pa.RecordBatch,
-) -> np.ndarray:
-    """The counts of all levels for one batch of rows, with one column per class."""
-    points, labels, draws = layout.read(batch), batch["label"].to_numpy(), batch["draw"].to_numpy()
-    counts = np.zeros((sum(level.n_counts for level in levels), n_classes), dtype=np.int64)
-    for k in np.unique(labels):
-        says_yes = _bit_sets(answers(points[labels == k], coordinates, thresholds))
-        counts[:, k] = np.concatenate(
-            [level.count(says_yes, draws[labels == k]) for level in levels]
-        )
-    return counts
-
-
-def _bit_sets(table: np.ndarray) -> np.ndarray:
-    packed = np.packbits(np.ascontiguousarray(table), axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
-
-
-def _sizes(bit_sets: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bit_sets).sum(axis=1, dtype=np.uint32)
-
-
-def bags(draws: np.ndarray, settings: RandomForest) -> np.ndarray:
-    """Whether each tree (rows) sees each training row (columns), by multiply-shift hashing."""
-    if settings.extremely_randomized:
-        return np.ones((settings.n_estimators, len(draws)), dtype=bool)
-    factors = np.random.default_rng(settings.seed).integers(2**63, size=settings.n_estimators) | 1
-    return factors[:, None] * draws < 0
-
-
-def _first_greatest_per_group(values: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """For consecutive groups numbered from 0, the place of the first greatest value in each."""
-    starts = np.flatnonzero(np.diff(group, prepend=-1))
-    places = np.flatnonzero(values == np.maximum.reduceat(values, starts)[group])
-    return places[np.flatnonzero(np.diff(group[places], prepend=-1))]
-
-
-class _Growth:
-    """The nodes of one forest while it grows; see `Trees` for how they are linked."""
-
-    def __init__(
-        self,
-        settings: RandomForest,
-        examples: Examples,
-        coordinates: np.ndarray,
-        thresholds: np.ndarray,
-    ):
-        self._settings = settings
-        self._grid = (coordinates, thresholds)
-        self._weights = examples.class_weights(settings.balanced)
-        self._random = np.random.default_rng(settings.seed)
-        self._width, self._n_continuous = examples.layout.width, len(examples.layout.continuous)
-        self._asks_about = np.append(coordinates, np.arange(len(examples.ranges), self._width))
-        self._route: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        # For each candidate of the current level, which drawn coordinate it comes from.
-        self._choice = np.empty(0, dtype=np.int32)
-
-        self.open_nodes = np.arange(settings.n_estimators)
-        self._child = self.open_nodes.copy()
-        self._question = np.full_like(self._child, len(self._asks_about))
-        self._depth = np.zeros_like(self._child)
-        self._counts = np.zeros((len(self._child), len(self._weights)), dtype=np.int64)
-
-    def next_level(self) -> _Level:
-        """Draw the coordinates that each open node tries, and list all questions about them."""
-        n_nodes, n_tried = len(self.open_nodes), self._settings.n_tried(self._width)
-        if n_nodes * n_tried * len(self._asks_about) > MAX_CANDIDATES_PER_LEVEL * self._width:
-            raise ValueError(f"too many nodes at depth {len(self._route)} of {self._settings}")
-        tried = self._draw_coordinates(n_nodes, n_tried)
-        if self._settings.extremely_randomized:
-            spare = self._random.integers(max(self._n_continuous, 1), size=n_nodes)
-            tried = np.column_stack([tried, spare])
-        first = np.searchsorted(self._asks_about, tried.ravel())
-        lengths = np.searchsorted(self._asks_about, tried.ravel(), side="right") - first
-        self._choice = np.repeat(np.arange(tried.size, dtype=np.int32), lengths)
-        question = np.arange(lengths.sum()) + (first + lengths - np.cumsum(lengths))[self._choice]
-        node = self._choice // tried.shape[1]
-        # Counting does not depend on the leaf size, which only decides among the counts.
-        bagging = replace(self._settings, min_samples_leaf=1)
-        return _Level(bagging, tuple(self._route), n_nodes, node, question.astype(np.int32))
-
-    def split(self, level: _Level, counts: np.ndarray) -> None:
-        """Split each open node by its best question, and open the children that may go on."""
-        in_node, yes = np.split(counts, [level.n_nodes])
-        no = in_node[level.node] - yes
-        self._counts[self.open_nodes] = in_node
-
-        smaller_side = np.minimum(yes.sum(axis=1), no.sum(axis=1))
-        admissible = smaller_side >= self._settings.min_samples_leaf
-        if self._settings.extremely_randomized:
-            admissible &= self._one_per_coordinate(level, among=smaller_side > 0)
-        purity = np.where(admissible, self._purity(yes) + self._purity(no), -np.inf)
-        best = _first_greatest_per_group(purity, level.node)
-        best = best[admissible[best]]
-
-        parents = self.open_nodes[level.node[best]]
-        children = len(self._child) + np.arange(2 * len(best))
-        child_counts = np.hstack([no[best], yes[best]]).reshape(len(children), len(self._weights))
-        depth = len(self._route) + 1
-        self._question[parents], self._child[parents] = level.question[best], children[::2]
-        self._question = np.append(self._question, np.full_like(children, len(self._asks_about)))
-        self._child = np.append(self._child, children)
-        self._depth = np.append(self._depth, np.full_like(children, depth))
-        self._counts = np.vstack([self._counts, child_counts])
-
-        is_mixed = np.count_nonzero(child_counts, axis=1) > 1
-        going_on = np.flatnonzero(
-            is_mixed & self._settings.may_split(depth, child_counts.sum(axis=1))
-        )
-        taken = best[going_on // 2]
-        self._route.append((level.node[taken], level.question[taken], going_on % 2 == 1))
-        self.open_nodes = children[going_on]
-
-    def trees(self) -> Trees:
-        """The nodes grown so far."""
-        return Trees(*self._grid, self._question, self._child, self._depth)
-
-    def votes(self, settings: RandomForest) -> np.ndarray:
-        """Each node's class probabilities, or those of the ancestor where `settings` stop."""
-        # A root that drew no row at all votes for every class alike.
-        weighted = np.where(
-            self._counts.any(axis=1, keepdims=True), self._counts * self._weights, 1
-        )
-        votes = weighted / weighted.sum(axis=1, keepdims=True)
-        is_split = self._child != np.arange(len(self._child))
-        is_cut = is_split & ~settings.may_split(self._depth, self._counts.sum(axis=1))
-        for depth in range(self._depth[-1]):
-            cut = np.flatnonzero(is_cut & (self._depth == depth))
-            votes[self._child[cut]] = votes[self._child[cut] + 1] = votes[cut]
-        return votes
-
-    def _draw_coordinates(self, n_nodes: int, n_tried: int) -> np.ndarray:
-        """A random subset of the coordinates for each node, by Floyd's algorithm."""
-        if n_tried == self._width:
-            return np.tile(np.arange(n_tried), (n_nodes, 1))
-        drawn = np.empty((n_nodes, n_tried), dtype=np.intp)
-        for step, last in enumerate(range(self._width - n_tried, self._width)):
-            pick = self._random.integers(last + 1, size=(n_nodes, 1))
-            drawn[:, step] = np.where((drawn[:, :step] == pick).any(axis=1), last, pick[:, 0])
-        return drawn
-
-    def _purity(self, counts: np.ndarray) -> np.ndarray:
-        """A side's weight less its weighted Gini impurity: the best split maximises their sum."""
-        weighted = counts * self._weights
-        return np.square(weighted).sum(axis=1) / np.maximum(weighted.sum(axis=1), 1e-300)
-
-    def _one_per_coordinate(self, level: _Level, among: np.ndarray) -> np.ndarray:
-        """Mark, for each node and coordinate, one random threshold inside the node's own range.
-
-        The last coordinate is a spare that only counts where all others are constant.
-        """
-        chosen = _first_greatest_per_group(self._random.random(len(among)) + among, self._choice)
-        regular, spare = np.hsplit(chosen.reshape(level.n_nodes, -1), [-1])
-        drawn = np.zeros_like(among)
-        drawn[regular] = True
-        drawn[spare] = ~among[regular].any(axis=1, keepdims=True)
-        return drawn
+    spark, layout = examples.rows.sparkSession, examples.layout
+    shared, (n_trees, depth, _) = family[0], map(max, zip(*(own.limits for own in family)))
+    # A category with too few rows for a leaf splits nothing, but would widen every row in MLlib.
+    usable = np.flatnonzero(n_set >= shared.min_samples_leaf).tolist() or [0]
+    slicer = VectorSlicer(inputCol="vector", outputCol="usable", indices=usable)
+    leading = [slicer] if len(usable) < layout.width / 2 else []
+    features, width = ("usable", len(usable)) if leading else ("vector", layout.width)
+    whole = RandomForestClassifier(
+        featuresCol=features,
+        weightCol="weight",
+        leafCol="leaves",
+        numTrees=n_trees,
+        maxDepth=depth,
+        minInstancesPerNode=shared.min_samples_leaf,
+        featureSubsetStrategy=str(min(shared.n_tried(layout.width), width)),
+        maxMemoryInMB=_STATISTICS_MB,
+        seed=shared.seed,
+        **NO_OTHER_OUTPUTS,
+    ).fit(PipelineModel(leading).transform(examples.weighted_vectors(shared.balanced)))
+
+    pipeline = PipelineModel([*leading, whole])
+
+    @cache
+    def nodes() -> pa.Table:
+        return nodes_of(spark, whole)
+
+    @cache
+    def forest(*limits: int) -> Forest:
+        is_whole = limits == (n_trees, depth, 2 * shared.min_samples_leaf)
+        return Forest(layout, pipeline, None if is_whole else Cut.of(nodes(), *limits))
+
+    return {own: forest(*own.limits) for own in family}

@@ -1,131 +1,58 @@
-"""K-means for several segment counts and starts at once.
+"""K-means for several segment counts, each the tightest of several MLlib starts on all points."""
 
-MLlib fits one start per job, so five counts with ten starts each would read the data fifty times
-over. Here all starts move in the same passes. They are first settled on a small weighted sample (a
-lightweight coreset; Bachem et al., 2018), which leaves only a few passes over all points.
-"""
-
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
 
-from escale.learning.points import Layout, Points, sum_over_batches
-from escale.learning.space import Space, sample_points, squared_radius
+from escale.functions.literals import array
+from escale.learning.points import Layout, in_fixed_order
+from escale.learning.space import Space
 from escale.schema import SEED
+from escale.session import concurrently
+from escale.sources.workspace import cached
 
-MAX_PASSES = 300
-_SAMPLE_SIZE = 3000
-
-# Mean squared moves of a point's centre, in standardised units, below which a start has settled
-# enough to be compared with the others, and the tightest one enough to be kept.
-_COMPARABLE, _SETTLED = 1e-3, 2.5e-5
-
-
-class _Start(NamedTuple):
-    """Centres, and the squared spread that their segments explain; None if one of them is empty."""
-
-    centres: np.ndarray
-    explained: float | None
-
-
-def fit_centres(
-    space: Space, counts: Iterable[int], n_starts: int = 10, seed: int = SEED
-) -> list[np.ndarray]:
-    """The centres of the tightest start for each segment count that the points can fill."""
-    layout = space.layout
-    # The points are standardised, so their mean squared radius is at most their numeric width.
-    importance = f"(1 + {squared_radius(layout)} / {max(len(layout.numeric), 1)}) / 2"
-    chance = f"{_SAMPLE_SIZE} * weight * {importance} / {space.n_trips}"
-    sample = sample_points(space.points, chance, str(seed), expected_size=_SAMPLE_SIZE)
-    sampled = layout.read(sample)
-    weights = sample["weight"].to_numpy() / sample["chance"].to_numpy()
-
-    def over_all_points(centres: Sequence[np.ndarray]) -> np.ndarray:
-        return sum_over_batches(
-            space.points,
-            lambda batch: _segment_sums(layout.read(batch), batch["weight"].to_numpy(), centres),
-        )
+MAX_ITERATIONS = 300
 
-    random = np.random.default_rng(seed)
-    seeded = [_spread_out(sampled, weights, k, random) for k in counts for _ in range(n_starts)]
-    starts = _settle(seeded, partial(_segment_sums, sampled, weights), _COMPARABLE / 10)
-    starts = _settle([start.centres for start in starts], over_all_points, _COMPARABLE)
-    return _tightest(_settle(_tightest(starts), over_all_points, _SETTLED))
+# A start has settled when no centre moves further, in standardised units.
+_TOLERANCE = 2e-3
+_LOG = logging.getLogger(__name__)
 
 
-def nearest_centres(layout: Layout, centres: Sequence[np.ndarray]) -> Column:
-    """An array with the number of each point's nearest centre in each set of centres."""
-    return layout.per_point(lambda points: _nearest(points, centres).astype(np.int32), "int")
-
-
-def _tightest(starts: Iterable[_Start]) -> list[np.ndarray]:
-    filled = sorted((s for s in starts if s.explained is not None), key=lambda s: s.explained)
-    by_count = {len(start.centres): start.centres for start in filled}
-    return [by_count[k] for k in sorted(by_count)]
-
-
-def _spread_out(
-    points: Points, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Choose first centres far apart (greedy k-means++; Arthur and Vassilvitskii, 2007)."""
-    gaps, odds, chosen = np.full(len(points), np.inf), weights, []
-    for _ in range(k):
-        options = random.choice(len(points), size=3 if chosen else 1, p=odds / odds.sum())
-        to_options = points.squared_distances(points[options])
-        remaining = np.minimum(gaps[:, None], np.maximum(to_options, 1e-12))
-        best = np.argmin(weights @ remaining)
-        chosen.append(options[best])
-        gaps, odds = remaining[:, best], weights * remaining[:, best]
-    return points[chosen].dense()
-
-
-def _settle(
-    centres: Sequence[np.ndarray],
-    segment_sums: Callable[[Sequence[np.ndarray]], np.ndarray],
-    tolerance: float,
-) -> list[_Start]:
-    """Move every set of centres to the means of its segments until it hardly moves any more."""
-    moving, reached = dict(enumerate(centres)), {}
-    for _ in range(MAX_PASSES):
-        if not moving:
-            break
-        for start, sums in zip(list(moving), segment_sums(list(moving.values()))):
-            current = moving.pop(start)
-            totals, sizes = sums[: len(current), :-1], sums[: len(current), -1:]
-            means = np.divide(totals, sizes, out=current.copy(), where=sizes > 0)
-            reached[start] = _Start(current, np.sum(sizes * means**2) if sizes.all() else None)
-            if np.sum(sizes * (means - current) ** 2) > tolerance * sizes.sum():
-                moving[start] = means
-    return list(reached.values())
-
-
-def _nearest(points: Points, centres: Sequence[np.ndarray]) -> np.ndarray:
-    """For each point (rows), the nearest centre of each set (columns)."""
-    largest = max(map(len, centres))
-    padded = np.zeros((points.width, len(centres), largest))
-    half_norms = np.full((len(centres), largest), np.inf)
-    for start, own in enumerate(centres):
-        padded[:, start, : len(own)] = own.T
-        half_norms[start, : len(own)] = np.square(own).sum(axis=1) / 2
-    closeness = (
-        block.dot(padded.reshape(points.width, -1)).reshape(-1, *half_norms.shape) - half_norms
-        for block in points.blocks(256)
+def _one_start(points: DataFrame, k: int, seed: int) -> tuple[float, KMeansModel]:
+    learner = KMeans(
+        k=k, seed=seed, featuresCol="vector", weightCol="weight", maxIter=MAX_ITERATIONS, tol=_TOLERANCE
     )
-    return np.vstack([block.argmax(axis=2) for block in closeness])
+    model = learner.fit(points)
+    summary = model.summary
+    if summary.numIter == MAX_ITERATIONS:
+        _LOG.warning("k-means with k=%d and seed %d has not settled", k, seed)
+    # Nine digits hide the order of summation, so that equally tight starts tie.
+    return float(f"{summary.trainingCost:.9g}"), model
 
 
-def _segment_sums(points: Points, weights: np.ndarray, centres: Sequence[np.ndarray]) -> np.ndarray:
-    """For each set of centres and each segment, the sum of its points followed by their weight."""
-    largest, stride = max(map(len, centres)), points.width + 1
-    slot_weights = np.repeat(weights.astype(float), points.active.shape[1])
-    sums = np.zeros((len(centres), largest, stride))
-    for own, segment in zip(sums, np.ascontiguousarray(_nearest(points, centres).T)):
-        cells = (segment[:, None] * stride + points.active).ravel()
-        own += np.bincount(cells, slot_weights, minlength=own.size).reshape(own.shape)
-        members = (segment == np.arange(largest)[:, None]) * weights.astype(float)
-        own[:, : points.numeric.shape[1]] = members @ points.numeric
-        own[:, -1] = members.sum(axis=1)
-    return sums
+def fit_segmentations(
+    space: Space, counts: Iterable[int], n_starts: int = 10, seed: int = SEED
+) -> dict[int, KMeansModel]:
+    """The tightest start for each segment count that the points can fill; the first on ties."""
+    n_points = space.points.count()
+    # An iteration does little with a point, so a task should have many.
+    ordered = in_fixed_order(space.points, n_points, "draw", min_rows_per_task=40_000)
+    tightest = {}
+    with cached(space.layout.with_vector(ordered).select("vector", "weight")) as points:
+        starts = [(k, seed + n) for k in counts if k <= n_points for n in range(n_starts)]
+        fits = concurrently(points.sparkSession, *(partial(_one_start, points, *s) for s in starts))
+        for (k, _), (_, model) in sorted(zip(starts, fits), key=lambda start: start[1][0]):
+            if k not in tightest and sum(map(bool, model.summary.clusterSizes)) == k:
+                tightest[k] = model
+    return dict(sorted(tightest.items()))
+
+
+def with_segments(rows: DataFrame, layout: Layout, models: Sequence[KMeansModel]) -> DataFrame:
+    """Add `segments`, an array with the number of each point's nearest centre in each model."""
+    assigned, names = layout.with_vector(rows), [f"_segment_{n}" for n in range(len(models))]
+    for name, model in zip(names, models):
+        assigned = model.transform(assigned).withColumnRenamed("prediction", name)
+    return assigned.selectExpr(*rows.columns, f"{array(names)} AS segments")

@@ -15,11 +15,13 @@ from escale.learning.classifiers import (
     most_probable,
 )
 from escale.learning.examples import Examples
+from escale.learning.forests import RandomForest
 from escale.learning.preparation import Preparation
 from escale.operators.features import FeatureSet
 from escale.operators.frames import with_columns
+from escale.operators.sampling import with_draws
 from escale.operators.scoring import PROBABILITIES
-from escale.schema import CLASS_NAMES, SEED, TABLES, ddl
+from escale.schema import CLASS_NAMES, TABLES, ddl
 from escale.session import concurrently
 from escale.sources.documents import read_document, write_document
 from escale.sources.tables import literal_table
@@ -40,11 +42,14 @@ class TrainedModel:
     @classmethod
     def fit(cls, trips: DataFrame, features: FeatureSet, learner: Learner) -> "TrainedModel":
         """Learn from all the given trips, which need their `trip_id`, features and `classe`."""
-        draw = f"xxhash64({SEED}, trip_id, {', '.join(features.names)}) AS draw"
-        with cached(trips.selectExpr("classe AS label", draw, *features.names)) as rows:
+        rows, carried = trips.selectExpr("trip_id", "classe AS label", *features.names), ["label"]
+        if isinstance(learner, RandomForest):
+            # The bootstrap needs a draw for every row, also for each of many copies.
+            rows, carried = with_draws(rows), ["label", "draw"]
+        with cached(rows):
             preparation = Preparation.fit(rows, features)
             layout = preparation.layout
-            points = preparation.apply(rows).select("label", "draw", *layout.columns)
+            points = preparation.apply(rows).select(*carried, *layout.columns)
             with cached(points) as prepared:
                 examples = Examples.of(prepared, layout, len(CLASS_NAMES))
                 [classifier] = fit_classifiers(examples, [learner])

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escale.functions.literals import literal, nested_literal
 
 # How many partial sums one task, or the application, adds up.
 FAN_IN = 8
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,6 @@ class Points:
         """The points in blocks small enough for intermediate arrays to stay in the cache."""
         return (self[start : start + size] for start in range(0, len(self), size))
 
-    def dense(self) -> np.ndarray:
-        """One row of `width` coordinates per point."""
-        rows = np.zeros((len(self), self.width + 1))
-        rows[:, : self.numeric.shape[1]] = self.numeric
-        np.put_along_axis(rows, self.active, 1.0, axis=1)
-        return rows[:, :-1]
-
     def squared_distances(self, others: "Points") -> np.ndarray:
         """From each point (rows) to each other one, if all their categories are known."""
         own, other = self.numeric.astype(np.float32), others.numeric.astype(np.float32)
@@ -106,17 +100,6 @@ class Layout:
             active[:, place] = batch[name].fill_null(sum(self.slots.values())).to_numpy()
         return Points(numeric, active + len(self.numeric), self.width)
 
-    def per_point(self, compute: Callable[[Points], np.ndarray], element_type: str) -> Column:
-        """An array column: the row that the vectorised function `compute` gives for each point."""
-
-        def apply(rows: pa.Array) -> pa.Array:
-            values = compute(self.read(pa.RecordBatch.from_struct_array(rows)))
-            offsets = range(0, values.size + 1, values.shape[1])
-            return pa.ListArray.from_arrays(offsets, values.ravel())
-
-        point = F.expr(f"struct({', '.join(self.columns)})")
-        return F.arrow_udf(apply, f"array<{element_type}>")(point)
-
     def projection(self, direction: np.ndarray) -> str:
         """The SQL expression for the dot product of a point with a fixed vector."""
         on_numbers, on_slots = np.split(direction, [len(self.numeric)])
@@ -144,6 +127,17 @@ class Layout:
         return assembler.transform(encoded).drop(*codes, *one_hot)
 
 
+def in_fixed_order(
+    rows: DataFrame, n_rows: int, *keys: str, min_rows_per_task: int = 4_000
+) -> DataFrame:
+    """The rows in partitions and an order that follow from their keys and their number alone.
+
+    MLlib draws by partition and position, so its seeds only repeat on rows laid out like this.
+    """
+    n_tasks = max(min(math.ceil(n_rows / min_rows_per_task), 8), math.ceil(n_rows / _ROWS_PER_TASK))
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+
 def sum_over_batches(
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:

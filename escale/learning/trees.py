@@ -1,105 +1,140 @@
-"""Fitted forests: how they are stored, cut back and applied."""
+"""Fitted forests. All are MLlib models, also those that were cut back or grown outside MLlib."""
 
-import io
-from collections.abc import Sequence
+import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from escale.learning.points import Layout, Points
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from escale.learning.points import Layout
 from escale.sources import storage
+from escale.sources.documents import read_document, write_document
+from escale.sources.tables import literal_table
+from escale.sources.workspace import run_folder
 
-_POINTS_PER_BLOCK = 256
-
+# A node as MLlib saves it. Children come after their parent, and a leaf has the children -1.
+NODES = """treeID int, nodeData struct<
+    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
+    gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
-def answers(points: Points, coordinates: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """The answers of the points (columns) to all yes/no questions that a node may ask (rows).
-
-    First come "is this numeric coordinate above this threshold?", then "is this slot set?" for each
-    slot, and last a question that is always answered no, which is what leaves ask.
-    """
-    shift = len(thresholds) - points.numeric.shape[1]
-    table = np.zeros((points.width + shift + 1, len(points)), dtype=bool)
-    by_coordinate = np.ascontiguousarray(points.numeric.T)
-    table[: len(thresholds)] = by_coordinate[coordinates] > thresholds[:, None]
-    np.put_along_axis(table, points.active.T + shift, True, axis=0)
-    table[-1] = False
-    return table
+# Only the probabilities are wanted.
+NO_OTHER_OUTPUTS = {"rawPredictionCol": "", "predictionCol": ""}
 
 
 @dataclass(frozen=True, eq=False)
-class Trees:
-    """The nodes of many trees, level by level, so that the roots come first.
+class Cut:
+    """A smaller forest inside a fitted one: each leaf votes like the ancestor where growth stops.
 
-    A point moves to the node's `child` if it answers the node's `question` with no, and to the node
-    after that child if it answers yes. A leaf is its own child.
+    `votes` has the class probabilities of all leaves, and `first_leaves` the place of each kept
+    tree's first leaf in it.
     """
 
-    coordinates: np.ndarray
-    thresholds: np.ndarray
-    question: np.ndarray
-    child: np.ndarray
-    depth: np.ndarray
-
-    def leaves(self, points: Points) -> np.ndarray:
-        """The leaf that each point (columns) reaches in each tree (rows)."""
-        table = answers(points, self.coordinates, self.thresholds)
-        by_point, first_answer = table.T.ravel(), np.arange(len(points)) * len(table)
-        roots = np.arange(np.searchsorted(self.depth, 1))
-        nodes = self.child[roots, None] + table[self.question[roots]]
-        for _ in range(self.depth[-1] - 1):
-            # No index is ever out of range; "wrap" is just NumPy's fastest mode.
-            answer = self.question.take(nodes, mode="wrap") + first_answer
-            nodes = self.child.take(nodes, mode="wrap") + by_point.take(answer, mode="wrap")
-        return nodes
+    votes: np.ndarray
+    first_leaves: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, n_trees: int, max_depth: int, least_rows: int) -> "Cut":
+        """Keep the first trees, and split no node at `max_depth` or of fewer than `least_rows`."""
+        ids, left, right, n_rows = (
+            nodes[name].to_numpy() for name in ("id", "leftChild", "rightChild", "rawCount")
+        )
+        roots, leaves, voter = np.flatnonzero(ids == 0), np.flatnonzero(left < 0), np.arange(len(ids))
+        level, depth = roots, 0
+        while (parents := level[left[level] >= 0]).size:
+            children = parents - ids[parents] + np.array([left[parents], right[parents]])
+            stops = (n_rows[parents] < least_rows) | (depth >= max_depth)
+            voter[children[:, stops]] = voter[parents[stops]]
+            level, depth = children.ravel(), depth + 1
+        weights = pc.list_flatten(nodes["impurityStats"]).to_numpy().reshape(len(ids), -1)
+        votes = weights[voter[leaves]]
+        totals = votes.sum(axis=1, keepdims=True)
+        return cls(votes / np.where(totals > 0, totals, 1), np.searchsorted(leaves, roots[:n_trees]))
+
+    def probabilities(self, leaves: pa.Array) -> pa.Array:
+        """The mean vote for each list of the leaves that a point reaches."""
+        reached = leaves.flatten().to_numpy().reshape(len(leaves), -1)[:, : len(self.first_leaves)]
+        means = self.votes[self.first_leaves + reached.astype(np.intp)].mean(axis=1)
+        return pa.ListArray.from_arrays(range(0, means.size + 1, means.shape[1]), means.ravel())
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """The first `n_trees` of some trees, with the class probabilities (`votes`) of each node."""
+    """A pipeline from the vector of a point to the mean class probabilities of many trees."""
 
     layout: Layout
-    trees: Trees
-    n_trees: int
-    votes: np.ndarray
-
-    def probabilities(self, leaves: np.ndarray) -> np.ndarray:
-        """The mean vote of the leaves that each point reaches."""
-        return self.votes.take(leaves[: self.n_trees], axis=0).mean(axis=0)
+    pipeline: PipelineModel
+    cut: Cut | None = None
 
     def with_probabilities(self, prepared: DataFrame, name: str) -> DataFrame:
-        """Add the class probabilities as an array column."""
+        """Add the class probabilities as an array column; cuts of one forest walk its trees once."""
+        if self.cut is None:
+            return self._with_output(prepared, "probability", name)
+        leaves = f"_leaves_{self.pipeline.uid}"
+        if leaves not in prepared.columns:
+            prepared = self._with_output(prepared, "leaves", leaves)
+        cut = self.cut
+
+        def vote(reached: pa.Array) -> pa.Array:
+            return cut.probabilities(reached)
 
-        def compute(points: Points) -> np.ndarray:
-            blocks = points.blocks(_POINTS_PER_BLOCK)
-            return np.vstack([self.probabilities(self.trees.leaves(block)) for block in blocks])
+        return prepared.withColumn(name, F.arrow_udf(vote, ArrayType(DoubleType()))(leaves))
 
-        return prepared.withColumn(name, self.layout.per_point(compute, "double"))
+    def _with_output(self, prepared: DataFrame, output: str, name: str) -> DataFrame:
+        scored = self.pipeline.transform(self.layout.with_vector(prepared))
+        return scored.select(*prepared.columns, vector_to_array(output).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier into a model's folder."""
-        buffer = io.BytesIO()
-        np.savez(buffer, n_trees=self.n_trees, votes=self.votes, **vars(self.trees))
-        storage.write_bytes(spark, f"{folder}/forest.npz", buffer.getvalue())
+        self.pipeline.write().session(spark).save(f"{folder}/forest")
+        cut = self.cut and {name: values.tolist() for name, values in vars(self.cut).items()}
+        write_document(spark, f"{folder}/forest.json", {"cut": cut})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout) -> "Forest":
         """Read the classifier from a model's folder."""
-        saved = dict(np.load(io.BytesIO(storage.read_bytes(spark, f"{folder}/forest.npz"))))
-        n_trees, votes = int(saved.pop("n_trees")), saved.pop("votes")
-        return cls(layout, Trees(**saved), n_trees, votes)
-
-
-def predicted_classes(forests: Sequence[Forest]) -> Column:
-    """An array with each forest's class; trees that several forests share are walked once."""
-
-    def predict(block: Points) -> np.ndarray:
-        leaves = {trees: trees.leaves(block) for trees in {forest.trees for forest in forests}}
-        return np.column_stack([f.probabilities(leaves[f.trees]).argmax(axis=1) for f in forests])
-
-    def compute(points: Points) -> np.ndarray:
-        blocks = points.blocks(_POINTS_PER_BLOCK)
-        return np.vstack([predict(block) for block in blocks]).astype(np.int32)
-
-    return forests[0].layout.per_point(compute, "int")
+        saved = read_document(spark, f"{folder}/forest.json")["cut"]
+        cut = saved and Cut(**{name: np.array(values) for name, values in saved.items()})
+        return cls(layout, PipelineModel.read().session(spark).load(f"{folder}/forest"), cut)
+
+
+def nodes_of(spark: SparkSession, model: RandomForestClassificationModel) -> pa.Table:
+    """The nodes of a model by tree and id, with the fields of `NODES` as columns."""
+    folder = run_folder(spark, "forests")
+    model.write().session(spark).save(folder)
+    saved = spark.read.schema(NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
+def model_of(
+    nodes: DataFrame, n_trees: int, width: int, n_classes: int
+) -> RandomForestClassificationModel:
+    """The model that has these `NODES` and reads the column `vector`."""
+    spark, folder = nodes.sparkSession, run_folder(nodes.sparkSession, "forests")
+
+    def metadata(kind: str, settings: dict, **sizes: int) -> str:
+        identity = {"class": f"org.apache.spark.ml.classification.{kind}", "uid": kind}
+        origin = {"timestamp": 0, "sparkVersion": spark.version}
+        return json.dumps(identity | origin | sizes | {"paramMap": settings, "defaultParamMap": {}})
+
+    tree = {"metadata": metadata("DecisionTreeClassificationModel", {}), "weights": 1.0}
+    trees = (tree | {"treeID": number} for number in range(n_trees))
+    listed = literal_table(spark, trees, "treeID int, metadata string, weights double")
+    listed.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    nodes.write.parquet(f"{folder}/data")
+    forest = metadata(
+        "RandomForestClassificationModel",
+        {"numTrees": n_trees, "impurity": "gini", "featuresCol": "vector", **NO_OTHER_OUTPUTS},
+        numTrees=n_trees,
+        numFeatures=width,
+        numClasses=n_classes,
+    )
+    storage.write_bytes(spark, f"{folder}/metadata/part-00000", forest.encode())
+    return RandomForestClassificationModel.read().session(spark).load(folder)

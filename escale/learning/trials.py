@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escale.learning.classifiers import Classifier, Learner, fit_classifiers, with_predictions
 from escale.learning.examples import Examples
+from escale.learning.models import TrainedModel
+from escale.learning.points import Layout
 from escale.learning.preparation import Preparation
 from escale.operators import metrics
 from escale.operators.features import FeatureSet
@@ -106,7 +108,7 @@ class Holdout:
             examples = Examples.of(prepared.where("NOT held_out"), layout, target.n_classes)
             classifiers = fit_classifiers(examples, list(learners.values()))
             judged = prepared if score_train else prepared.where("held_out")
-            scores = _score(judged, classifiers, Confusion(target.n_classes))
+            scores = _score(judged, layout, classifiers, Confusion(target.n_classes))
         return {
             name: Trial(
                 learner,
@@ -121,11 +123,11 @@ class Holdout:
 
 
 def _score(
-    prepared: DataFrame, classifiers: Sequence[Classifier], confusion: Confusion
+    prepared: DataFrame, layout: Layout, classifiers: Sequence[Classifier], confusion: Confusion
 ) -> dict[tuple[int, bool], Scores]:
     """The scores by classifier and by side: two rows per classifier at most."""
-    answers = with_predictions(prepared, classifiers).selectExpr(
-        "label", "held_out", "posexplode(predictions) AS (place, predicted)"
+    answers = with_predictions(prepared, layout, classifiers).selectExpr(
+        "label", "held_out", "posexplode_outer(predictions) AS (place, predicted)"
     )
     counted = aggregate(
         answers, ["place", "held_out"], confusion=confusion.counted("label", "predicted")
@@ -142,6 +144,12 @@ def best_name(trials: Mapping[str, Trial]) -> str:
     return min(trials, key=lambda name: (-trials[name].test.macro_f1, name))
 
 
+def best_model(trials: Mapping[str, Trial]) -> TrainedModel:
+    """The best candidate together with its preparation."""
+    name = best_name(trials)
+    return TrainedModel(name, trials[name].preparation, trials[name].classifier)
+
+
 def comparison(spark: SparkSession, trials: Mapping[str, Trial]) -> DataFrame:
     """One row per candidate with its held-out scores; `retenu` marks the best."""
     best = best_name(trials)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from escale.functions.literals import literal
 from escale.functions.text import group_name
 from escale.learning.components import principal_axes
-from escale.learning.kmeans import fit_centres, nearest_centres
-from escale.learning.silhouette import mean_silhouette, segment_silhouettes
+from escale.learning.kmeans import fit_segmentations, with_segments
+from escale.learning.silhouette import segment_silhouettes
 from escale.learning.space import Space
 from escale.operators.features import PRE_TRIP
-from escale.operators.frames import with_columns
+from escale.operators.frames import aggregate, with_columns
 from escale.operators.segments import cheapest_trips, describe_segments
 from escale.plans.history import trip_features
-from escale.schema import NUMERIC_OUTCOMES
+from escale.schema import INPUTS, NUMERIC_OUTCOMES
 from escale.session import concurrently
 from escale.sources.documents import write_document
 from escale.sources.tables import literal_table
@@ -20,6 +20,7 @@ from escale.sources.workspace import checkpoint, run_folder
 
 __all__ = [
     "segment_trips",
+    "segment_map",
     "segment_profiles",
     "segment_examples",
     "segment_silhouette_approx",
@@ -37,6 +38,19 @@ def _segmented_by(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return with_columns(trip_features(spark, data_dir), segment_client=group_name(column))
 
 
+def _best_segmentation(space: Space) -> tuple[DataFrame, dict[int, float]]:
+    """The silhouette of every segment count, and the trips with their `segments` for the best."""
+    models = fit_segmentations(space, SEGMENT_COUNTS)
+    if not models:
+        raise ValueError("segmenting needs at least two different trips")
+    clustered = checkpoint(with_segments(space.points, space.layout, list(models.values())))
+    mean = "round(sum(n_trips * silhouette) / sum(n_trips), 6)"
+    by_way = aggregate(segment_silhouettes(clustered, space.layout), ["way"], silhouette=mean)
+    silhouettes = {k: row.silhouette for k, row in zip(models, sorted(by_way.collect()))}
+    best = models[max(silhouettes, key=silhouettes.get)]
+    return with_segments(space.prepared, space.layout, [best]), silhouettes
+
+
 def segment_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the trips on their pre-trip features into the count with the best silhouette.
 
@@ -44,25 +58,15 @@ def segment_trips(spark: SparkSession, data_dir: str, output_dir: str | None = N
     three cheapest trips.
     """
     space = _space(spark, data_dir, "trip_id", *NUMERIC_OUTCOMES)
-    options = fit_centres(space, SEGMENT_COUNTS)
-    if not options:
-        raise ValueError("segmenting needs at least two different trips")
-    clustered = checkpoint(
-        space.points.withColumn("segments", nearest_centres(space.layout, options))
-    )
-    silhouettes = [mean_silhouette(fits) for fits in segment_silhouettes(clustered, space.layout)]
-    centres = options[silhouettes.index(max(silhouettes))]
-
-    assigned = space.prepared.withColumn("segments", nearest_centres(space.layout, [centres]))
+    assigned, silhouettes = _best_segmentation(space)
+    chosen = max(silhouettes, key=silhouettes.get)
     segmented = checkpoint(assigned.selectExpr("trip.*", "segments[0] AS segment_client"))
     profiles, examples = concurrently(
         spark, lambda: describe_segments(segmented).toArrow(), cheapest_trips(segmented).toArrow
     )
     report = {
-        "k_retenu": len(centres),
-        "silhouettes": [
-            {"k": len(tried), "silhouette": s} for tried, s in zip(options, silhouettes)
-        ],
+        "k_retenu": chosen,
+        "silhouettes": [{"k": k, "silhouette": value} for k, value in silhouettes.items()],
         "profiles": profiles.to_pylist(),
         "examples": examples.to_pylist(),
     }
@@ -70,8 +74,22 @@ def segment_trips(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return segmented.selectExpr(
         "trip_id",
         "segment_client",
-        f"{len(centres)} AS k_retenu",
-        f"{literal(max(silhouettes))} AS silhouette",
+        f"{chosen} AS k_retenu",
+        f"{literal(silhouettes[chosen])} AS silhouette",
+    )
+
+
+def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with its learned segment and its position on the two main axes, for plotting."""
+    space = _space(spark, data_dir, "trip_id")
+    assigned, silhouettes = _best_segmentation(space)
+    first, second = principal_axes(space, 2)
+    return assigned.selectExpr(
+        *(f"trip.{name}" for name in ("trip_id", *INPUTS)),
+        "segments[0] AS segment_client",
+        f"{max(silhouettes, key=silhouettes.get)} AS k_retenu",
+        f"{first} AS axe_1",
+        f"{second} AS axe_2",
     )
 
 
@@ -93,14 +111,7 @@ def segment_silhouette_approx(
     slot = f"{by}_slot"
     if slot not in space.layout.slots:
         raise ValueError(f"{by} is not a text input that has values")
-    judged = segment_silhouettes(
-        with_columns(space.points, segments=f"array({slot})"), space.layout
-    )
-    fits = literal_table(
-        spark,
-        (fit._asdict() for fits in judged for fit in fits),
-        "segment int, n_trips bigint, silhouette double",
-    )
+    fits = segment_silhouettes(with_columns(space.points, segments=f"array({slot})"), space.layout)
     named = fits.join(space.preparation.slots.withColumnRenamed("slot", "segment"), "segment")
     return named.selectExpr("category AS segment_client", "n_trips AS nb_sejours", "silhouette")
 

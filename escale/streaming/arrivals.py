@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from escale.schema import TABLES, ddl
+from escale.session import DISK_STATE
 from escale.sources.json_lines import READ_OPTIONS
 from escale.sources.tables import read_table, table_path
 
@@ -52,7 +53,12 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run a stream on from the progress recorded in the folder's `checkpoint`."""
+    """Run a stream on from the progress recorded in the folder's `checkpoint`.
+
+    Its state is kept on disk, unless the session has chosen another state store.
+    """
+    for setting, value in DISK_STATE.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()

@@ -1,4 +1,4 @@
-"""Forests against an exhaustive search for splits."""
+"""Forests and extremely randomised trees, by their saved nodes and their held-out accuracy."""
 
 from dataclasses import replace
 
@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from escale.learning import forests, points
 from escale.learning.examples import Examples
+from escale.learning.extra_trees import ExtraTrees
 from escale.learning.forests import RandomForest, fit_forests
 from escale.learning.points import Layout
-from escale.learning.trees import Forest, answers
+from escale.learning.trees import Forest, nodes_of
+from escale.plans.experiments import train_post_trip_model
+from tests.support import add_files, keyed, trip
 
 LAYOUT = Layout(continuous=("x", "y"), flags=("flag",), slots={"colour_slot": 4})
 
@@ -32,98 +34,93 @@ def examples(spark, table) -> Examples:
     return Examples.of(spark.createDataFrame(table.slice(0, 1000)), LAYOUT, n_classes=3)
 
 
-def exhaustive_tree(says_yes, labels, in_bag, weights, settings, depth=0) -> np.ndarray:
-    """The probabilities that a tree grown on the rows `in_bag` gives to all rows."""
+def nodes(spark, forest: Forest) -> dict[tuple[int, int], dict]:
+    saved = nodes_of(spark, forest.pipeline.stages[-1]).to_pylist()
+    return {(node["treeID"], node["id"]): node for node in saved}
 
-    def weighted(rows):
-        return np.bincount(labels[rows & in_bag], minlength=3) * weights
 
-    def impurity(question):
-        sides = [weighted(question), weighted(~question)]
-        return sum(side.sum() * (1 - np.square(side / side.sum()).sum()) for side in sides)
+def probabilities(spark, forest: Forest, rows: pa.Table) -> np.ndarray:
+    scored = forest.with_probabilities(spark.createDataFrame(rows), "p").select("p")
+    return np.array([row.p for row in scored.collect()])
 
-    here = weighted(in_bag)
-    votes = np.tile(here / here.sum(), (len(labels), 1))
-    allowed = [
-        q for q in says_yes if min(q[in_bag].sum(), (~q[in_bag]).sum()) >= settings.min_samples_leaf
-    ]
-    if allowed and depth < settings.max_depth and in_bag.sum() >= settings.min_samples_split:
-        best = min(allowed, key=impurity)
-        for side in (best, ~best):
-            votes[side] = exhaustive_tree(
-                says_yes[:, side], labels[side], in_bag[side], weights, settings, depth + 1
-            )
-    return votes
-
-
-def test_trees_cut_from_a_larger_forest_are_the_best_trees_for_their_own_settings(examples, table):
-    variants = [
-        RandomForest(3, max_depth=4, min_samples_leaf=25, max_features="all"),
-        RandomForest(2, max_depth=2, min_samples_leaf=25, max_features="all"),
-        RandomForest(
-            2, max_depth=4, min_samples_leaf=25, min_samples_split=200, max_features="all"
-        ),
-        RandomForest(2, max_depth=3, min_samples_leaf=40, max_features="all", balanced=False),
-    ]
-    train = table.slice(0, 1000)
-    rows, labels = LAYOUT.read(train), train["label"].to_numpy()
-    for settings, forest in zip(variants, fit_forests(examples, variants)):
-        says_yes = answers(rows, forest.trees.coordinates, forest.trees.thresholds)
-        weights = examples.class_weights(settings.balanced)
-        for in_bag, leaves in zip(
-            forests.bags(train["draw"].to_numpy(), settings), forest.trees.leaves(rows)
-        ):
-            assert in_bag.mean() == pytest.approx(0.5, abs=0.06)
-            expected = exhaustive_tree(says_yes, labels, in_bag, weights, settings)
-            np.testing.assert_allclose(forest.votes[leaves][in_bag], expected[in_bag])
-
-
-@pytest.mark.parametrize(
-    "settings",
-    [RandomForest(40, max_depth=None), RandomForest(40, max_depth=7, extremely_randomized=True)],
-    ids=["unlimited depth", "extremely randomised"],
-)
-def test_a_reloaded_forest_predicts_held_out_rows(spark, examples, table, tmp_path, settings):
-    [forest] = fit_forests(examples, [settings])
+
+def test_a_cut_forest_stops_at_its_own_limits(spark, examples, table, tmp_path):
+    large = RandomForest(6, max_depth=10, max_features="all")
+    small = replace(large, n_estimators=3, max_depth=4, min_samples_split=150)
+    whole, cut = fit_forests(examples, [large, small])
+    found = nodes(spark, whole)
+
+    def vote(tree: int, row: dict) -> np.ndarray:
+        point, node = [row["x"], row["y"], row["flag"], *np.eye(4)[row["colour_slot"]]], found[tree, 0]
+        for _ in range(4):
+            if node["leftChild"] >= 0 and node["rawCount"] >= 150:
+                coordinate, [threshold], _ = node["split"].values()
+                node = found[tree, node["leftChild" if point[coordinate] <= threshold else "rightChild"]]
+        return np.divide(node["impurityStats"], sum(node["impurityStats"]))
+
+    expected = [np.mean([vote(tree, row) for tree in range(3)], axis=0) for row in table.to_pylist()]
+    cut.save(spark, str(tmp_path))
+    reloaded = Forest.load(spark, str(tmp_path), LAYOUT)
+    np.testing.assert_allclose(probabilities(spark, reloaded, table), expected)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(40, max_depth=None), ExtraTrees(40, max_depth=7)])
+def test_a_reloaded_forest_predicts_held_out_rows(spark, examples, table, tmp_path, learner):
+    is_extra = isinstance(learner, ExtraTrees)
+    forest = learner.fit(examples) if is_extra else fit_forests(examples, [learner])[0]
     forest.save(spark, str(tmp_path))
     held_out = table.slice(1000)
-    scored = Forest.load(spark, str(tmp_path), LAYOUT).with_probabilities(
-        spark.createDataFrame(held_out), "p"
-    )
-    probabilities = np.array([row.p for row in scored.collect()])
-    np.testing.assert_allclose(
-        probabilities, forest.probabilities(forest.trees.leaves(LAYOUT.read(held_out)))
-    )
-    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
-    assert np.mean(probabilities.argmax(axis=1) == held_out["label"].to_numpy()) > 0.75
+    reloaded = probabilities(spark, Forest.load(spark, str(tmp_path), LAYOUT), held_out)
+    np.testing.assert_allclose(reloaded, probabilities(spark, forest, held_out))
+    np.testing.assert_allclose(reloaded.sum(axis=1), 1)
+    assert np.mean(reloaded.argmax(axis=1) == held_out["label"].to_numpy()) > 0.75
 
 
-def test_extremely_randomised_trees_draw_their_thresholds_over_the_whole_range(examples):
-    only_x = Examples.of(examples.rows, Layout(("x",), (), {}), n_classes=3)
-    [forest] = fit_forests(only_x, [RandomForest(600, max_depth=1, extremely_randomized=True)])
-    assert set(forest.trees.question[:600]) == set(range(forests.THRESHOLDS_PER_FEATURE))
+def test_extra_trees_cut_freely_inside_each_node_and_count_all_rows(spark, examples, table):
+    only_x = replace(examples, layout=Layout(("x",), (), {}))
+    found = nodes(spark, ExtraTrees(200, max_depth=2, min_samples_leaf=3).fit(only_x))
+    x, labels, places = table["x"].to_numpy()[:1000], table["label"].to_numpy()[:1000], []
 
+    def check(tree: int, number: int, members: np.ndarray) -> None:
+        node = found[tree, number]
+        weighted = np.bincount(labels[members], minlength=3) * examples.class_weights(True)
+        assert node["rawCount"] >= 3 and node["impurityStats"] == pytest.approx(weighted)
+        if node["leftChild"] != -1:
+            [threshold] = node["split"]["leftCategoriesOrThreshold"]
+            places.append((threshold - x[members].min()) / np.ptp(x[members]))
+            check(tree, node["leftChild"], members & (x <= threshold))
+            check(tree, node["rightChild"], members & (x > threshold))
 
-def test_the_forest_does_not_depend_on_the_partitioning(examples, monkeypatch):
-    settings = [RandomForest(10, max_depth=3)]
-    [forest] = fit_forests(examples, settings)
-    monkeypatch.setattr(points, "FAN_IN", 3)
-    [again] = fit_forests(
-        replace(examples, rows=examples.rows.repartition(11, "colour_slot")), settings
-    )
-    np.testing.assert_array_equal(forest.trees.question, again.trees.question)
-    np.testing.assert_array_equal(forest.votes, again.votes)
+    for tree in range(200):
+        check(tree, 0, np.ones(1000, bool))
+    assert len(set(places)) == len(places) > 300 and 0.45 < np.mean(places) < 0.55
 
 
-def test_settings_that_make_no_difference_give_one_forest(examples):
-    stumps = [
-        RandomForest(5, max_depth=1, min_samples_leaf=n, max_features="all") for n in (1, 2, 240)
-    ]
-    loose, also_loose, strict = fit_forests(examples, stumps)
-    assert loose is also_loose is not strict
+def test_the_forest_does_not_depend_on_the_partitioning(spark, examples, table):
+    dealt = replace(examples, rows=examples.rows.repartition(11, "colour_slot"))
+    one, other = (fit_forests(rows, [RandomForest(10, max_depth=3)])[0] for rows in (examples, dealt))
+    assert (probabilities(spark, one, table) == probabilities(spark, other, table)).all()
 
 
-def test_too_few_rows_to_split_give_a_forest_of_leaves(examples, table):
+def test_too_few_rows_to_split_give_a_forest_of_leaves(spark, examples, table):
     [forest] = fit_forests(examples, [RandomForest(5, max_depth=3, min_samples_leaf=900)])
-    probabilities = forest.probabilities(forest.trees.leaves(LAYOUT.read(table)))
-    np.testing.assert_allclose(probabilities, 1 / 3, atol=0.05)
+    np.testing.assert_allclose(probabilities(spark, forest, table), 1 / 3, atol=0.05)
+
+
+def test_thirty_thousand_categories_do_not_stop_a_forest(spark):
+    rows = spark.range(30_000).selectExpr(
+        "double(id % 3) AS x", "int(id) AS place_slot", "int(id % 3) AS label", "id AS draw"
+    )
+    wide = Examples.of(rows, Layout(("x",), (), {"place_slot": 30_000}), n_classes=3)
+    [forest] = fit_forests(wide, [RandomForest(120, 3, min_samples_leaf=30, max_features="all")])
+    assert forest.with_probabilities(rows.limit(99), "p").where("p[label] = 1").count() == 99
+
+
+def test_a_few_stray_values_do_not_disable_a_flag(spark, tmp_path):
+    rows = [
+        trip(n, respect_budget=str(n % 2), satisfaction_client="15"[n % 2], prix_vol=str(n % 7))
+        for n in range(1500)
+    ]
+    strays = [trip(-n, respect_budget="3") for n in range(3)]
+    models = keyed(train_post_trip_model(spark, add_files(tmp_path, trips=rows + strays)), "modele")
+    assert models["RandomForest_regularise_3_classes"]["balanced_accuracy"] > 0.99

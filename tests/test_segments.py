@@ -9,6 +9,7 @@ import pytest
 
 from escale.learning import components
 from escale.plans.segments import (
+    segment_map,
     segment_silhouette_approx,
     segment_trips,
     trip_principal_components,
@@ -64,6 +65,27 @@ def test_silhouettes_of_given_segments_are_close_and_repeatable(spark, copied_di
     assert keyed(segment_silhouette_approx(spark, copied_dir), "segment_client") == estimates
 
 
+def test_more_segments_than_one_pass_holds_are_all_rated(spark, small_dir, tmp_path):
+    added = [trip(0, client_type=f"type {n % 1200}", prix_vol=str(n)) for n in range(1500)]
+    data_dir = add_files(tmp_path, trips=stored(small_dir, "trips") + added)
+    rows = stated(data_dir, "pre_trip_training_set").to_pandas()
+    segments = rows.client_type.fillna(rows.client_type.mode()[0]).to_numpy()
+    space = brute_force.encoded(rows, rows, replace_outliers=False).to_numpy()
+    exact = pd.Series(brute_force.silhouettes(space, segments)).groupby(segments).mean()
+    estimates = {name: value for name, _, value in segment_silhouette_approx(spark, data_dir).collect()}
+    assert len(estimates) > 1200 and estimates == pytest.approx(exact.to_dict(), abs=0.02)
+
+
+def test_trips_that_share_an_id_keep_their_own_place_on_the_map(spark, tmp_path):
+    kinds = [trip(1, saison="hiver"), trip(1, saison=None), trip(1)]
+    mapped = segment_map(spark, add_files(tmp_path, trips=[*kinds, trip(1)])).collect()
+    places = {row.saison: (row.segment_client, row.k_retenu, abs(row.axe_1)) for row in mapped}
+    # The two points are the root of 2 apart, and three trips of four lie on one of them.
+    winter = places["hiver"][0]
+    assert len(mapped) == 4 and places["hiver"] == pytest.approx((winter, 2, 0.75 * 2**0.5))
+    assert places[None] == places["été"] == pytest.approx((1 - winter, 2, 0.25 * 2**0.5))
+
+
 def test_three_kinds_of_trips_make_three_segments(spark, tmp_path):
     kinds = [trip(1), trip(2, duree_jours="30", saison="hiver"), trip(3, prix_vol="2900")]
     data_dir = add_files(tmp_path, trips=kinds * 5)

@@ -243,11 +243,8 @@ def test_the_family_search_sets_its_winner_beside_the_standard_candidates(
     }
 
 
-def test_search_settings_follow_the_seed_and_the_allowed_effort():
-    assert search.random_learners(25) == search.random_learners(25) != search.random_learners(
-        25, seed=1
-    )
-    unlimited = search.random_learners(60, max_effort=math.inf)
-    assert any(
-        isinstance(learner, RandomForest) and learner.max_depth is None for learner in unlimited
-    )
+def test_search_settings_follow_the_seed_and_cover_the_whole_space():
+    drawn = search.random_learners(25)
+    assert drawn == search.random_learners(25) != search.random_learners(25, seed=1)
+    forests = [one for one in search.random_learners(600) if isinstance(one, RandomForest)]
+    assert len({(forest.max_depth, forest.max_features) for forest in forests}) == 8 * 3
