@@ -1,6 +1,6 @@
 """Derived features, the satisfaction class, and the feature sets that models may use."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,7 +111,7 @@ def training_set(trips: DataFrame, features: tuple[str, ...] = PRE_TRIP_COLUMNS)
     )
 
 
-def roles(trips: DataFrame) -> DataFrame:
+def roles(trips: DataFrame, excluded: Collection[str] = NEVER_FEATURES) -> DataFrame:
     """Tell from the values whether each candidate feature is categorical, binary or continuous.
 
     Lists, maps and structs cannot be encoded and are left out.
@@ -129,6 +129,17 @@ def roles(trips: DataFrame) -> DataFrame:
     described = array(
         describe(field.name, isinstance(field.dataType, StringType))
         for field in trips.schema
-        if field.name not in NEVER_FEATURES and isinstance(field.dataType, StringType | NumericType)
+        if field.name not in excluded and isinstance(field.dataType, StringType | NumericType)
     )
     return aggregate(trips, described=described).selectExpr("inline(described)")
+
+
+def inferred_features(rows: DataFrame, excluded: Collection[str] = NEVER_FEATURES) -> FeatureSet:
+    """All other numeric and text columns that have values, by their role and then by name."""
+    found = sorted(roles(rows, excluded).where("n_values > 0").collect())
+    return FeatureSet(
+        *(
+            tuple(row.feature for row in found if row.feature_role == role)
+            for role in ("continuous", "binary", "categorical")
+        )
+    )

@@ -20,16 +20,27 @@ MAX_CLASSES = 100
 _LEAST_DRAW, _DRAW_RANGE = -(2**63), 2**64 - 1
 
 
-def with_draws(rows: DataFrame, seed: int = SEED, keep: Sequence[str] | None = None) -> DataFrame:
+def with_draws(
+    rows: DataFrame,
+    seed: int = SEED,
+    keep: Sequence[str] | None = None,
+    derived: Sequence[str] = (),
+) -> DataFrame:
     """Give each row a `draw`; exact copies are numbered, so each copy gets its own.
 
-    All columns decide the draw, but only those in `keep` are shuffled and returned.
+    All columns but the `derived` ones decide the draw, but only those in `keep` are shuffled and
+    returned. Rows that differ only in derived columns share out the draws of that many copies.
     """
     # The hash skips nulls, so it is told where they are.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns if name not in derived)
     keyed = rows.selectExpr(*(keep or rows.columns), f"xxhash64({seed}L, {content}) AS _content")
-    copies = repeat_rows(aggregate(keyed, keyed.columns, _n="count(*)"), "_n", number="_copy")
-    return copies.selectExpr("* EXCEPT (_content, _n, _copy)", "xxhash64(_content, _copy) AS draw")
+    earlier = f"sum(_n) OVER (PARTITION BY _content ORDER BY {', '.join(derived)}) - _n"
+    counted = with_columns(
+        aggregate(keyed, keyed.columns, _n="count(*)"), _earlier=earlier if derived else "0L"
+    )
+    return repeat_rows(counted, "_n", number="_copy").selectExpr(
+        "* EXCEPT (_content, _n, _earlier, _copy)", "xxhash64(_content, _earlier + _copy) AS draw"
+    )
 
 
 def class_sizes(rows: DataFrame, label: str = "classe") -> dict[int, int]:

@@ -87,34 +87,59 @@ class ServedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `classe_predite` and the softmax probabilities `proba_0` to `proba_2`."""
-        lookups = {name: f"_{name}" for name in PRE_TRIP.text if name in self._terms}
-        scaled = {
-            f"_{name}": standardized(name, {key: literal(term[key]) for key in SCALING})
-            for name, term in self._terms.items()
-            if name in PRE_TRIP.numeric
+        prepared, working = self._with_term_values(rows)
+        scores = {
+            f"_score_{k}": " + ".join(self._term_score(name, k) for name in self._terms)
+            for k in CLASSES
         }
-        scores = {f"_score_{k}": self._class_score(k) for k in CLASSES}
         odds = {f"_odds_{k}": f"exp(_score_{k} - greatest({', '.join(scores)}))" for k in CLASSES}
-        matched = evaluated_once(self._differences.attach(rows, lookups), *lookups.values())
-        scored = evaluated_once(with_columns(with_columns(matched, **scaled), **scores), *scores)
+        scored = evaluated_once(with_columns(prepared, **scores), *scores)
         return with_columns(scored, **odds).selectExpr(
-            f"* EXCEPT ({', '.join([*lookups.values(), *scaled, *scores, *odds])})",
+            f"* EXCEPT ({', '.join([*working, *scores, *odds])})",
             f"{first_greatest(list(scores))} AS classe_predite",
             *(f"_odds_{k} / ({' + '.join(odds)}) AS {PROBABILITIES[k]}" for k in CLASSES),
         )
 
-    def _class_score(self, k: int) -> str:
-        parts = []
-        for name, term in self._terms.items():
-            if name == "intercept":
-                parts.append(literal(term.when_one[k]))
-            elif name in PRE_TRIP.text:
-                when_null, when_zero = literal(term.when_null[k]), literal(term.when_zero[k])
-                unmatched = f"if({name} IS NULL, {when_null}, {when_zero})"
-                parts += [unmatched, f"coalesce(get(_{name}, {k}), 0D)"]
-            else:
-                parts.append(f"_{name} * {literal(term.weights[k])}")
-        return " + ".join(parts)
+    def with_reasons(self, rows: DataFrame, favoured: int, over: int, limit: int) -> DataFrame:
+        """Add the features that most favour one class over another, and by how much in log odds.
+
+        `reasons` and `contributions` list positive contributions, greatest first and then by name.
+        """
+        prepared, working = self._with_term_values(rows)
+        leads = array(
+            record(
+                against=f"({self._term_score(name, over)}) - ({self._term_score(name, favoured)})",
+                feature=literal(name),
+            )
+            for name in self._terms
+        )
+        positive = f"filter({leads}, lead -> lead.against < 0 AND lead.feature != 'intercept')"
+        return with_columns(prepared, _top=f"slice(sort_array({positive}), 1, {limit})").selectExpr(
+            f"* EXCEPT ({', '.join([*working, '_top'])})",
+            "_top.feature AS reasons",
+            "transform(_top, lead -> -lead.against) AS contributions",
+        )
+
+    def _with_term_values(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with each feature's scaled value or matched weights, and these columns' names."""
+        lookups = {name: f"_{name}" for name in PRE_TRIP.text if name in self._terms}
+        scaled = {
+            f"_{name}": standardized(name, {key: literal(term[key]) for key in SCALING})
+            for name, term in self._terms.items()
+            if name in PRE_TRIP.numeric
+        }
+        matched = evaluated_once(self._differences.attach(rows, lookups), *lookups.values())
+        return with_columns(matched, **scaled), [*lookups.values(), *scaled]
+
+    def _term_score(self, name: str, k: int) -> str:
+        """What the intercept, or all terms of one feature, add to the score of class k."""
+        term = self._terms[name]
+        if name == "intercept":
+            return literal(term.when_one[k])
+        if name in PRE_TRIP.text:
+            when_null, when_zero = literal(term.when_null[k]), literal(term.when_zero[k])
+            return f"if({name} IS NULL, {when_null}, {when_zero}) + coalesce(get(_{name}, {k}), 0D)"
+        return f"_{name} * {literal(term.weights[k])}"
 
 
 def with_answer(validated: DataFrame, model: Scorer) -> DataFrame:

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escale.functions.times import utc_month, utc_week
-from escale.operators import activity, alerts, drift
+from escale.operators import activity, alerts, drift, outcomes
 from escale.operators.drift import Profile
-from escale.operators.frames import aggregate
+from escale.operators.features import with_class, with_pre_trip_features
+from escale.operators.frames import aggregate, with_columns
 from escale.operators.log_lines import MalformedLogError, parse_lines
+from escale.operators.metrics import THREE_WAY
 from escale.operators.ordering import Ordered
 from escale.plans.history import pre_trip_training_set
+from escale.plans.serving import load_scorer
 from escale.schema import LOG_RECORD
 from escale.session import concurrently
 from escale.sources import storage
 from escale.sources.documents import read_document, read_section
 from escale.sources.loose_files import read_log_lines
-from escale.sources.tables import read_for_parsing, read_table_or_empty
-from escale.sources.workspace import checkpoint, run_folder
+from escale.sources.tables import literal_table, read_for_parsing, read_table_or_empty
+from escale.sources.workspace import checkpoint, run_folder, store
 
 __all__ = [
     "load_prediction_log",
@@ -31,6 +34,7 @@ __all__ = [
     "category_shift_details",
     "monthly_drift_against_history",
     "weekly_alert_decisions",
+    "quarterly_retraining_review",
 ]
 
 
@@ -45,11 +49,9 @@ def read_profile(spark: SparkSession, data_dir: str, metadata_path: str | None =
         return Profile.from_table(read_table_or_empty(spark, data_dir, "served_profile"))
     metadata = read_document(spark, metadata_path) if storage.exists(spark, metadata_path) else {}
     stored = metadata.get("training_reference_profile", {})
-    numeric, categorical = stored.get("numeric_features", []), stored.get(
-        "categorical_features", []
-    )
+    numeric, categorical = stored.get("numeric_features", []), stored.get("categorical_features")
     return Profile.from_parts(
-        read_section(spark, numeric, "feature string, mean double, std double"),
+        literal_table(spark, numeric, "feature string, mean double, std double"),
         read_section(spark, categorical, "feature string, category string, share double"),
     )
 
@@ -163,19 +165,22 @@ def monthly_drift_against_history(spark: SparkSession, data_dir: str) -> DataFra
     return drift.scores_by_period(log, profile, "month_start", utc_month("timestamp_utc"))
 
 
+def _decisions_by_period(log: DataFrame, profile: Profile, name: str, period: str) -> DataFrame:
+    verdicts = alerts.drift_verdicts(
+        volumes=aggregate(log, [f"{period} AS {name}"], **activity.VOLUME),
+        scores=drift.scores_by_period(log, profile, name, period),
+        has_profile=not profile.moments.isEmpty(),
+        by=[name],
+    )
+    return alerts.with_decision(verdicts)
+
+
 def weekly_alert_decisions(
     spark: SparkSession, data_dir: str, metadata_path: str | None = None
 ) -> DataFrame:
     """The alerts and the retraining decision for each week of the log, judged on its own."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
-    week = utc_week("timestamp_utc")
-    verdicts = alerts.drift_verdicts(
-        volumes=aggregate(log, [f"{week} AS week_start"], **activity.VOLUME),
-        scores=drift.scores_by_period(log, profile, "week_start", week),
-        has_profile=not profile.moments.isEmpty(),
-        by=["week_start"],
-    )
-    return alerts.with_decision(verdicts).select(
+    return _decisions_by_period(log, profile, "week_start", utc_week("timestamp_utc")).select(
         "week_start",
         *activity.VOLUME,
         "alerts",
@@ -183,3 +188,52 @@ def weekly_alert_decisions(
         "decision",
         "retraining_recommended",
     )
+
+
+def quarterly_retraining_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metadata_path: str | None = None,
+) -> DataFrame:
+    """For each quarter: its alerts, the model's score on its labelled calls, and what to do next.
+
+    Labelled calls with coherent inputs go to `labelled`, as new training data, and the others to
+    `set_aside`. Retraining is only ever proposed.
+    """
+    log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
+    model = load_scorer(spark, data_dir, metadata_path)
+    folder = run_folder(spark, "quarterly_review", output_dir)
+    quarter, by = f"trunc({utc_month('timestamp_utc')}, 'quarter')", ["quarter_start"]
+    reports = read_table_or_empty(spark, data_dir, "trip_outcomes")
+    labelled = checkpoint(
+        outcomes.label_predictions(log, reports).selectExpr(
+            f"{quarter} AS quarter_start",
+            "request_id",
+            "input.*",
+            "satisfaction_client",
+            "input IS NOT NULL AND (input.prix_vol > input.budget_total) IS NOT TRUE AS usable",
+        )
+    )
+    labelled.where("NOT usable").drop("usable").write.parquet(f"{folder}/set_aside")
+    usable = store(labelled.where("usable").drop("usable"), f"{folder}/labelled")
+    scored = model.score(with_class(with_pre_trip_features(usable)))
+    confusions = aggregate(scored, by, n_usable="count(*)", confusion=THREE_WAY.counted())
+    decision = """CASE WHEN NOT retraining_recommended THEN 'keep_model'
+        WHEN n_usable > 0 THEN 'propose_retraining' ELSE 'collect_labels' END"""
+    return (
+        _decisions_by_period(log, profile, "quarter_start", quarter)
+        .join(aggregate(labelled, by, n_labelled="count(*)"), by, "left")
+        .join(with_columns(confusions, **THREE_WAY.metrics()), by, "left")
+        .selectExpr(
+            *by,
+            "nb_predictions",
+            "alerts",
+            "drift_features",
+            "coalesce(n_labelled, 0L) AS n_labelled",
+            "coalesce(n_usable, 0L) AS n_usable",
+            f"coalesce(confusion, array_repeat(0L, {THREE_WAY.n_classes**2})) AS confusion",
+            "macro_f1",
+            f"{decision} AS decision",
+        )
+    )

@@ -4,9 +4,12 @@ The jobs score with the `served_model` table, or with the trained model that `me
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from escale.functions.times import utc_day
 from escale.learning.models import TrainedModel
 from escale.operators import scoring, uploads
+from escale.operators.ordering import Ordered
 from escale.operators.validation import validate
 from escale.schema import INPUTS
 from escale.session import concurrently
@@ -20,6 +23,7 @@ from escale.sources.workspace import checkpoint, output_folder, run_folder
 __all__ = [
     "validate_requests",
     "score_requests",
+    "flag_risky_requests",
     "scenario_scores",
     "score_csv_uploads",
     "upload_file_digests",
@@ -77,6 +81,23 @@ def score_requests(
     return log.drop("objective", "model_name", "input", "model_metrics")
 
 
+def flag_risky_requests(spark: SparkSession, data_dir: str, n_reasons: int = 3) -> DataFrame:
+    """Each day's requests predicted to dissatisfy, riskiest first, with what weighs against them."""
+    model = scoring.ServedModel(read_table(spark, data_dir, "served_model"))
+    accepted = validate(read_requests(spark, data_dir)).where("accepted")
+    risky = scoring.with_answer(accepted, model).where("classe_predite = 0")
+    explained = model.with_reasons(risky, favoured=0, over=2, limit=n_reasons).selectExpr(
+        "request_id",
+        f"{utc_day('received_at')} AS jour",
+        "probabilities[0].probabilite AS risk",
+        "low_confidence",
+        "reasons",
+        "contributions",
+    )
+    ranked = Ordered(checkpoint(explained), [F.desc("risk"), "request_id"], within=["jour"])
+    return ranked.with_position().select("request_id", "jour", "rang", *explained.columns[2:])
+
+
 def scenario_scores(
     spark: SparkSession, data_dir: str, metadata_path: str | None = None
 ) -> DataFrame:

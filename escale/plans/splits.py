@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from escale.operators import distributions, sampling
 from escale.operators.features import (
     PRE_TRIP_COLUMNS,
+    REVIEW_FEATURES,
     with_class,
     with_features,
     with_pre_trip_features,
@@ -28,7 +29,9 @@ def draw_trips(clean: DataFrame, columns: Sequence[str], seed: int = SEED) -> Da
 
     The draw rests on all cells but the review, whichever are kept, so all jobs share one split.
     """
-    return sampling.with_draws(with_class(clean.drop("retour_client")), seed, ["classe", *columns])
+    rows = with_class(clean.drop("retour_client"))
+    from_review = [name for name in REVIEW_FEATURES if name in columns]
+    return sampling.with_draws(rows, seed, ["classe", *columns], derived=from_review)
 
 
 def pre_trip_split(clean: DataFrame, test_share: float = 0.2) -> DataFrame:
