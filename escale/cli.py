@@ -8,7 +8,7 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.errors import AnalysisException
@@ -31,12 +31,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(known: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="escale", description="Trip-satisfaction analytics on Spark."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(known.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.partition("\n")[0], description=description
@@ -53,10 +53,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    known: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> int:
     """Run one job, then save its result or show its first rows; return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_path = jobs()[options.pop("job")], options.pop("save")
+    known = known or jobs()
+    options = vars(_parser(known).parse_args(arguments))
+    job, save_path = known[options.pop("job")], options.pop("save")
     try:
         result = job(build_session(), **options)
         if save_path:
