@@ -23,13 +23,14 @@ from escale.sources.tables import literal_table
 
 @dataclass
 class _Node:
-    """Points up to the `threshold` go to the node at place `left`, the others to the one after it."""
+    """Points up to the `threshold` go to the node at place `left`, the others to the next."""
 
     tree: int
     counts: list[int]
     coordinate: int = 0
     threshold: float = 0.0
     left: int | None = None
+    is_open: bool = True
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,10 @@ class ExtraTrees:
             cells = self._cells(examples, nodes, depth, tried)
             ranges = aggregate(cells, ["node", "attempt"], low="min(value)", high="max(value)")
             thresholds = [[0.0] * n_tried for _ in nodes]
-            for node, attempt, low, high in sorted(ranges.collect()):
-                thresholds[node][attempt] = chance.uniform(low, high)
+            for place, attempt, low, high in sorted(ranges.collect()):
+                thresholds[place][attempt] = chance.uniform(low, high)
+                # A node that drew only constant coordinates draws again in the next pass.
+                nodes[place].is_open &= low == high
             for place, (_, attempt, left, right) in self._best_splits(cells, thresholds, weights):
                 node = nodes[place]
                 node.coordinate, node.threshold = tried[place][attempt], thresholds[place][attempt]
@@ -66,7 +69,7 @@ class ExtraTrees:
     def _cells(
         self, examples: Examples, nodes: list[_Node], depth: int, tried: list[list[int]]
     ) -> DataFrame:
-        """For each row and tree, the `value` of each coordinate that its node at `depth` tries."""
+        """For each row and tree, the `value` of each coordinate that its open node tries."""
         layout, n_numeric = examples.layout, len(examples.layout.numeric)
         in_slot = f"double(array_contains(slots, coordinate - {n_numeric}) IS TRUE)"
         value = f"if(coordinate < {n_numeric}, numbers[coordinate], {in_slot})"
@@ -82,7 +85,8 @@ class ExtraTrees:
         for _ in range(depth):
             asked = with_columns(members, coordinate=of_node("coordinate", "int"))
             child = f"{of_node('left', 'int')} + int({value} > {of_node('threshold', 'double')})"
-            members = with_columns(asked, node=child).drop("coordinate")
+            reached = f"if({of_node('is_open', 'boolean')}, node, {child})"
+            members = with_columns(asked, node=reached).drop("coordinate")
         attempts = f"posexplode_outer({nested_literal(tried, 'array<array<int>>')}[node])"
         cells = members.selectExpr("*", f"{attempts} AS (attempt, coordinate)")
         return with_columns(cells.where("attempt IS NOT NULL"), value=value)

@@ -23,7 +23,12 @@ _LOG = logging.getLogger(__name__)
 
 def _one_start(points: DataFrame, k: int, seed: int) -> tuple[float, KMeansModel]:
     learner = KMeans(
-        k=k, seed=seed, featuresCol="vector", weightCol="weight", maxIter=MAX_ITERATIONS, tol=_TOLERANCE
+        k=k,
+        seed=seed,
+        featuresCol="vector",
+        weightCol="weight",
+        maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
     model = learner.fit(points)
     summary = model.summary
