@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame
 from escale.functions.numbers import percent
 from escale.operators.frames import aggregate, unpivot
 from escale.operators.profiles import with_shares
-from escale.schema import MODEL_METRICS
 
 VOLUME = {"nb_predictions": "count(*)", "low_confidence_count": "count_if(low_confidence)"}
 LOW_CONFIDENCE_RATE = percent("low_confidence_count", "nb_predictions")
 
-# Mergeable aggregates, shared by the batch summary and the running one.
+# Mergeable aggregates, so a stream can keep them current.
 ACTIVITY = VOLUME | {
     "low_confidence_rate": percent(VOLUME["low_confidence_count"], VOLUME["nb_predictions"]),
     "average_confidence": "avg(confidence)",
@@ -20,24 +19,18 @@ ACTIVITY = VOLUME | {
 
 MODEL = "coalesce(model_name, 'inconnu')"
 LABEL = "coalesce(libelle_prediction, 'inconnu')"
-
-
-def overall_activity(log: DataFrame) -> DataFrame:
-    """One unrounded row for the whole log, with the most recently logged model metrics."""
-    has_metrics = f"coalesce({', '.join(f'model_metrics.{m}' for m in MODEL_METRICS)}) IS NOT NULL"
-    recency = f"if({has_metrics}, struct(timestamp_utc, request_id), NULL)"
-    return aggregate(
-        log,
-        **ACTIVITY,
-        nb_insatisfait="count_if(libelle_prediction = 'insatisfait_1_2')",
-        latest_model_metrics=f"max_by(model_metrics, {recency})",
-    )
+ANSWERS = {"label": LABEL, "model": MODEL}
 
 
 def distribution(log: DataFrame) -> DataFrame:
     """The calls per predicted label and per model."""
-    cells = unpivot(log, {"label": LABEL, "model": MODEL}, ("feature", "category"))
-    return with_shares(aggregate(cells, ["feature", "category"], n_rows="count(*)")).selectExpr(
+    cells = unpivot(log, ANSWERS, ("feature", "category"))
+    return answer_shares(aggregate(cells, ["feature", "category"], n_rows="count(*)"))
+
+
+def answer_shares(counts: DataFrame) -> DataFrame:
+    """The same distribution, from the `n_rows` of each label and model."""
+    return with_shares(counts).selectExpr(
         "feature AS dimension",
         "category AS valeur",
         "n_rows AS nombre",

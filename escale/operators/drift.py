@@ -150,9 +150,9 @@ def scores_by_period(log: DataFrame, profile: Profile, name: str, period: str) -
     )
 
 
-def numeric_drift(log: DataFrame, profile: Profile) -> DataFrame:
+def numeric_drift(tallies: DataFrame, profile: Profile) -> DataFrame:
     """The mean shifts of the whole log, rounded for reading."""
-    return mean_shifts(numeric_tallies(logged_features(log)), profile).selectExpr(
+    return mean_shifts(tallies, profile).selectExpr(
         "feature",
         *(f"bround({n}, 4) AS {n}" for n in ("reference_mean", "current_mean", "reference_std")),
         "bround(score, 4) AS normalized_mean_shift",

@@ -1,0 +1,92 @@
+"""One pass over the prediction log that gathers all that the monitoring reports need."""
+
+from pyspark.sql import DataFrame
+
+from escale.functions.literals import array, literal, one_of, record
+from escale.operators import activity, drift
+from escale.operators.features import PRE_TRIP
+from escale.operators.frames import aggregate, unpivot, with_columns
+from escale.schema import METRICS, MODEL_METRICS
+from escale.sources.workspace import checkpoint
+
+_HAS_METRICS = f"coalesce({', '.join(f'model_metrics.{m}' for m in MODEL_METRICS)}) IS NOT NULL"
+# Time and then request id as one number: to aggregate a struct, Spark would sort the whole log.
+_RECENCY = f"coalesce(unix_micros(timestamp_utc), {-10**18}) * {2**64}BD + coalesce(request_id, 0)"
+
+_CALL = {
+    "timestamp_utc": "timestamp_utc",
+    "confidence": "confidence",
+    "low_confidence": "low_confidence",
+    "dissatisfied": "libelle_prediction = 'insatisfait_1_2'",
+    "recency": f"if({_HAS_METRICS}, {_RECENCY}, NULL)",
+    **{metric: f"model_metrics.{metric}" for metric in METRICS},
+    **activity.ANSWERS,
+}
+_COUNTS = {
+    "nb_predictions": "count(*)",
+    "low_confidence_count": "sum(int(low_confidence))",
+    "nb_insatisfait": "sum(int(dissatisfied))",
+}
+_FIGURES = {
+    "average_confidence": "avg(confidence)",
+    "first_prediction_utc": "min(timestamp_utc)",
+    "last_prediction_utc": "max(timestamp_utc)",
+    **{f"latest_{metric}": f"max_by({metric}, recency)" for metric in METRICS},
+}
+
+
+class LogTallies:
+    """The log reduced to one row per category and one row of totals, kept in the shared folder.
+
+    Without `with_inputs` the logged inputs are not read, and only `overall` and `answers` apply.
+    """
+
+    def __init__(self, log: DataFrame, with_inputs: bool = True):
+        carried = [f"{value} AS {name}" for name, value in _CALL.items()]
+        calls = drift.logged_features(log, *carried) if with_inputs else log.selectExpr(*carried)
+        numeric, text = (PRE_TRIP.numeric, PRE_TRIP.text) if with_inputs else ((), ())
+        groups = {"*": "string(NULL), true"} | {n: f"{n}, false" for n in (*activity.ANSWERS, *text)}
+        cells = unpivot(calls, groups, ("feature", "category", "is_total"), keep=["*"])
+        totals = _COUNTS | _FIGURES
+        for name in numeric:
+            totals |= {f"n_{name}": f"count({name})", f"sum_{name}": f"sum(double({name}))"}
+        self._tallies = checkpoint(
+            aggregate(
+                cells.where("is_total OR category IS NOT NULL"),
+                ["feature", "category"],
+                n_rows="count(*)",
+                **{name: f"{total} FILTER (WHERE is_total)" for name, total in totals.items()},
+            )
+        )
+
+    def overall(self) -> DataFrame:
+        """One unrounded row, for an empty log too, with the most recently logged model metrics."""
+        figures = aggregate(
+            self._totals(),
+            **{name: f"coalesce(max({name}), 0L)" for name in _COUNTS},
+            **{name: f"max({name})" for name in _FIGURES},
+        )
+        return with_columns(figures, low_confidence_rate=activity.LOW_CONFIDENCE_RATE)
+
+    def numbers(self) -> DataFrame:
+        """The count (`n_rows`) and `total` of the non-null values of each numeric feature."""
+        tallies = array(
+            record(feature=literal(name), n_rows=f"n_{name}", total=f"sum_{name}")
+            for name in PRE_TRIP.numeric
+        )
+        return self._totals().selectExpr(f"inline({tallies})").where("n_rows > 0")
+
+    def categories(self) -> DataFrame:
+        """The count (`n_rows`) of each category of each text feature."""
+        return self._counts(PRE_TRIP.text)
+
+    def answers(self) -> DataFrame:
+        """The count (`n_rows`) of each predicted label and of each model."""
+        return self._counts(tuple(activity.ANSWERS))
+
+    def _totals(self) -> DataFrame:
+        return self._tallies.where("feature = '*'")
+
+    def _counts(self, features: tuple[str, ...]) -> DataFrame:
+        counted = self._tallies.where(one_of("feature", features))
+        return counted.select("feature", "category", "n_rows")

@@ -120,7 +120,8 @@ def numeric_drift(
 ) -> DataFrame:
     """How far the mean of each numeric feature in live calls has moved from training."""
     profile = read_profile(spark, data_dir, metadata_path)
-    return drift.numeric_drift(read_log(spark, data_dir), profile)
+    features = drift.logged_features(read_log(spark, data_dir))
+    return drift.numeric_drift(drift.numeric_tallies(features), profile)
 
 
 def categorical_drift(

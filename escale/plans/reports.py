@@ -8,6 +8,7 @@ from escale.functions.numbers import displayed, percent
 from escale.operators import activity, alerts, drift
 from escale.operators.drift import Profile
 from escale.operators.frames import unpivot
+from escale.operators.log_tallies import LogTallies
 from escale.operators.scoring import LOW_CONFIDENCE_BELOW
 from escale.plans.monitoring import read_log, read_profile
 from escale.schema import METRICS
@@ -26,7 +27,7 @@ _SUMMARY = (
     "low_confidence_count",
     "bround(low_confidence_rate, 2) AS low_confidence_rate",
     "bround(average_confidence, 4) AS average_confidence",
-    *(f"latest_model_metrics.{metric} AS latest_{metric}" for metric in METRICS),
+    *(f"latest_{metric}" for metric in METRICS),
 )
 _DRIFT_FINDINGS = {
     "sample_size_warning": f"nb_predictions < {alerts.MIN_SAMPLE_SIZE}",
@@ -59,7 +60,7 @@ _KPIS = {
     "taux_insatisfait": (percent("nb_insatisfait", "nb_predictions"), "%.1f %%"),
     "faible_confiance": ("low_confidence_rate", "%.1f %%"),
     "confiance_moyenne": ("average_confidence", "%.3f"),
-    **{metric: (f"latest_model_metrics.{metric}", "%.3f") for metric in METRICS},
+    **{metric: (f"latest_{metric}", "%.3f") for metric in METRICS},
 }
 
 
@@ -68,31 +69,24 @@ def _fields(facts: DataFrame, columns: Iterable[str]) -> dict:
     return fields
 
 
-def _distribution(log: DataFrame, folder: str) -> dict:
-    return {"distribution": table_section(activity.distribution(log), f"{folder}/distribution")}
+def _distribution(tallies: LogTallies, folder: str) -> dict:
+    shares = activity.answer_shares(tallies.answers())
+    return {"distribution": table_section(shares, f"{folder}/distribution")}
 
 
-def _review(log: DataFrame, profile: Profile, folder: str) -> tuple[DataFrame, dict]:
+def _review(tallies: LogTallies, profile: Profile, folder: str) -> tuple[DataFrame, dict]:
     """One row with the log's activity, drift verdict and decision, and the drift document."""
-    spark = log.sparkSession
-
-    def by_category() -> list:
-        tallies = checkpoint(drift.category_tallies(drift.logged_features(log)))
-        return concurrently(
-            spark,
-            lambda: drift.categorical_drift(tallies, profile).toArrow().to_pylist(),
-            lambda: table_section(drift.unknown_categories(tallies, profile), f"{folder}/unknown"),
-        )
-
-    figures, numeric, (categorical, unknown), no_profile = concurrently(
+    spark, categories = profile.moments.sparkSession, tallies.categories()
+    numeric, categorical, unknown, no_profile = concurrently(
         spark,
-        lambda: checkpoint(activity.overall_activity(log)),
-        lambda: drift.numeric_drift(log, profile).toArrow().to_pylist(),
-        by_category,
+        lambda: drift.numeric_drift(tallies.numbers(), profile).toArrow().to_pylist(),
+        lambda: drift.categorical_drift(categories, profile).toArrow().to_pylist(),
+        lambda: table_section(drift.unknown_categories(categories, profile), f"{folder}/unknown"),
         profile.moments.isEmpty,
     )
     levels = literal_table(spark, numeric + categorical, "feature string, level string")
-    facts = checkpoint(alerts.with_decision(alerts.drift_verdicts(figures, levels, not no_profile)))
+    verdicts = alerts.drift_verdicts(tallies.overall(), levels, not no_profile)
+    facts = checkpoint(alerts.with_decision(verdicts))
     return facts, _fields(facts, _DRIFT) | {
         "numeric_drift": numeric,
         "categorical_drift": categorical,
@@ -106,8 +100,11 @@ def _review(log: DataFrame, profile: Profile, folder: str) -> tuple[DataFrame, d
 
 def _full_review(log: DataFrame, profile: Profile, folder: str) -> tuple[DataFrame, dict]:
     """The row of `_review`, and the alert document, which embeds the other two."""
+    tallies = LogTallies(log)
     (facts, drift_document), distribution = concurrently(
-        log.sparkSession, lambda: _review(log, profile, folder), lambda: _distribution(log, folder)
+        log.sparkSession,
+        lambda: _review(tallies, profile, folder),
+        lambda: _distribution(tallies, folder),
     )
     return facts, _fields(facts, _DECISION) | {
         "summary": _fields(facts, _SUMMARY) | distribution,
@@ -125,12 +122,12 @@ def monitoring_summary(
 ) -> DataFrame:
     """The log's volume, time span, confidence and latest model metrics; writes `summary.json`."""
     log, folder = read_log(spark, data_dir), run_folder(spark, "summary", output_dir)
-    figures, distribution = concurrently(
-        spark,
-        lambda: checkpoint(activity.overall_activity(log)),
-        lambda: _distribution(log, folder),
+    tallies = LogTallies(log, with_inputs=False)
+    figures = tallies.overall()
+    summary, distribution = concurrently(
+        spark, lambda: _fields(figures, _SUMMARY), lambda: _distribution(tallies, folder)
     )
-    write_document(spark, f"{folder}/summary.json", _fields(figures, _SUMMARY) | distribution)
+    write_document(spark, f"{folder}/summary.json", summary | distribution)
     return figures.selectExpr(*_SUMMARY)
 
 
@@ -143,7 +140,7 @@ def drift_report(
     """Which features of the logged inputs drift from the training profile; writes `drift.json`."""
     log, profile = read_log(spark, data_dir), read_profile(spark, data_dir, metadata_path)
     folder = run_folder(spark, "drift", output_dir)
-    facts, document = _review(log, profile, folder)
+    facts, document = _review(LogTallies(log), profile, folder)
     write_document(spark, f"{folder}/drift.json", document)
     return facts.selectExpr(*_DRIFT)
 
