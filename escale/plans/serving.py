@@ -3,6 +3,8 @@
 The jobs score with the `served_model` table, or with the trained model that `metadata_path` names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,17 +68,18 @@ def score_requests(
 ) -> DataFrame:
     """Score the valid requests, append the new ones to `prediction_log.jsonl` and return that log.
 
-    Invalid requests go to `rejected` with their reasons.
+    Invalid requests go to `rejected` with their reasons. Both tables have a folder per month.
     """
     model = load_scorer(spark, data_dir, metadata_path)
     requests = read_table(spark, data_dir, "scoring_requests")
     folder = output_folder(spark, "scoring", output_dir)
     answers = scoring.log_records(requests.dropDuplicates(["request_id"]), model)
     rejected = scoring.rejections(requests).dropDuplicates(["request_id"])
+    append = partial(append_new, key="request_id", dated_by="timestamp_utc")
     log, _ = concurrently(
         spark,
-        lambda: append_new(answers, f"{folder}/prediction_log.jsonl", "request_id", "json"),
-        lambda: append_new(rejected, f"{folder}/rejected", "request_id"),
+        lambda: append(answers, f"{folder}/prediction_log.jsonl", file_format="json"),
+        lambda: append(rejected, f"{folder}/rejected"),
     )
     return log.drop("objective", "model_name", "input", "model_metrics")
 

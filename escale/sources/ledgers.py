@@ -2,17 +2,30 @@
 
 from pyspark.sql import DataFrame
 
+from escale.functions.times import utc_month
 from escale.sources import storage
 from escale.sources.json_lines import WRITE_OPTIONS
 
 
-def append_new(rows: DataFrame, path: str, key: str, file_format: str = "parquet") -> DataFrame:
-    """Append the rows whose key the table does not hold yet, and return the whole table."""
+def append_new(
+    rows: DataFrame, path: str, key: str, file_format: str = "parquet", dated_by: str | None = None
+) -> DataFrame:
+    """Append the rows whose key the table does not hold yet, and return the whole table.
+
+    `dated_by` names an instant that all copies of a key share. The table then has a folder per UTC
+    month, and only the months of the given rows are searched for their keys.
+    """
     spark = rows.sparkSession
 
-    def table() -> DataFrame:
-        return spark.read.schema(rows.schema).format(file_format).load(path)
+    def load(paths: list[str]) -> DataFrame:
+        return spark.read.load(paths, file_format, rows.schema, recursiveFileLookup=True)
 
-    new_rows = rows.join(table(), key, "left_anti") if storage.exists(spark, path) else rows
-    new_rows.write.format(file_format).options(**WRITE_OPTIONS).mode("append").save(path)
-    return table()
+    month = [f"coalesce(string({utc_month(dated_by)}), 'unknown') AS month"] if dated_by else []
+    held = [name for name in storage.list_names(spark, path) if name[0] not in "._"]
+    if held and dated_by:
+        touched = {f"month={row.month}" for row in rows.selectExpr(*month).distinct().collect()}
+        held = [name for name in held if name in touched or not name.startswith("month=")]
+    known = load([f"{path}/{name}" for name in held])
+    new_rows = (rows.join(known, key, "left_anti") if held else rows).selectExpr("*", *month)
+    new_rows.write.save(path, file_format, "append", "month" if dated_by else None, **WRITE_OPTIONS)
+    return load([path])

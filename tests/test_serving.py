@@ -30,7 +30,7 @@ def test_a_rerun_logs_only_new_requests(spark, served_dir, tmp_path):
         keyed(score_requests(spark, str(served_dir), str(output)), "request_id")
     ) == [1, 3]
 
-    text = "".join(file.read_text("utf-8") for file in output.glob("prediction_log.jsonl/part-*"))
+    text = "".join(file.read_text("utf-8") for file in output.glob("prediction_log.jsonl/*/part-*"))
     assert text.count('"saison":"été"') == len(text.splitlines()) == 2
     [rejected] = pq.read_table(output / "rejected").to_pylist()
     assert (rejected["errors"], rejected["input"]["prix_vol"]) == (["budget_coherence"], "3001")
@@ -38,6 +38,19 @@ def test_a_rerun_logs_only_new_requests(spark, served_dir, tmp_path):
     assert (summary["nb_predictions"], summary["first_prediction_utc"]) == (2, MONDAY)
 
 
+def test_a_rerun_searches_only_the_months_of_its_requests(spark, small_dir, tmp_path):
+    output, model = tmp_path / "output", stored(small_dir, "served_model")
+    in_may = [request(n, received_at=MONDAY.replace(month=5)) for n in (2, 3)]
+    first = add_files(tmp_path / "1", served_model=model, scoring_requests=[request(1), in_may[0]])
+    score_requests(spark, first, str(output))
+    # A corrupt file, made up for the test, which fails any job that reads March.
+    (output / "prediction_log.jsonl/month=2026-03-01/part-0.json.gz").write_bytes(b"no archive")
+    second = add_files(tmp_path / "2", served_model=model, scoring_requests=in_may)
+    score_requests(spark, second, str(output))
+    logged = spark.read.json(f"{output}/prediction_log.jsonl/month=2026-05-01")
+    assert sorted(keyed(logged, "request_id")) == [2, 3]
+
+
 def test_nothing_is_scored_without_a_model(spark, tmp_path):
     data_dir = add_files(tmp_path, scoring_requests=[request(1)])
     with pytest.raises(FileNotFoundError, match="served_model"):
