@@ -1,11 +1,11 @@
 """Tables read as streams of arriving files, and running a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from escale.operators.frames import aggregate, with_columns
 from escale.schema import TABLES, ddl
 from escale.session import DISK_STATE
 from escale.sources.json_lines import READ_OPTIONS
@@ -39,17 +39,19 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop every row whose key was seen before, however long ago.
+    """Drop every row whose key was seen before, however long ago; needs the output mode `update`.
 
-    Spark's streaming deduplication sends all copies of a key to one task, so each Arrow batch is
-    rid of its own copies first.
+    Spark's streaming deduplication sends all copies of a key to one task. An aggregate merges them
+    before the shuffle, at the price of keeping each key's row in the state. A key is new as long as
+    all its copies came in one micro-batch, which its start time identifies.
     """
-
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates(list(key))
+    seen = aggregate(
+        with_columns(stream, _batch="current_timestamp()"),
+        key,
+        **{name: f"first({name})" for name in stream.columns if name not in key},
+        _is_new="min(_batch) = max(_batch)",
+    )
+    return seen.where("_is_new").select(stream.columns)
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:

@@ -7,7 +7,7 @@ from escale.operators.frames import union_all
 from escale.plans.serving import load_scorer
 from escale.schema import TABLES, ddl
 from escale.session import concurrently
-from escale.sources.workspace import cached, output_folder
+from escale.sources.workspace import checkpoint, output_folder
 from escale.streaming.arrivals import first_arrivals, read_stream, run
 from escale.streaming.tables import AppendTable
 
@@ -24,8 +24,9 @@ def stream_dedupe_requests(
     """Land arriving requests in the table `requests`, keeping a replayed call only once."""
     folder = output_folder(spark, "request_landing", output_dir)
     requests = _new_requests(spark, data_dir)
-    run(spark, requests.writeStream.format("parquet").option("path", f"{folder}/requests"), folder)
-    return spark.read.schema(requests.schema).parquet(f"{folder}/requests")
+    landed = AppendTable(spark, f"{folder}/requests", requests.schema.toDDL())
+    run(spark, requests.writeStream.outputMode("update").foreachBatch(landed.append), folder)
+    return landed.read().drop("batch_id")
 
 
 def stream_score_requests(
@@ -46,15 +47,14 @@ def stream_score_requests(
     )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            arrived.count()
-            concurrently(
-                spark,
-                lambda: log.append(scoring.log_records(arrived, model), batch_id),
-                lambda: quarantine.append(scoring.rejections(arrived), batch_id),
-            )
+        arrived = checkpoint(batch)
+        concurrently(
+            spark,
+            lambda: log.append(scoring.log_records(arrived, model), batch_id),
+            lambda: quarantine.append(scoring.rejections(arrived), batch_id),
+        )
 
-    run(spark, requests.writeStream.foreachBatch(answer), folder)
+    run(spark, requests.writeStream.outputMode("update").foreachBatch(answer), folder)
     return union_all([log.read().drop("input"), quarantine.read().drop("input")]).selectExpr(
         "request_id",
         "timestamp_utc",

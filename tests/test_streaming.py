@@ -11,7 +11,7 @@ from escale.cli import jobs
 from escale.plans.reports import monitoring_summary
 from escale.session import concurrently
 from escale.sources.tables import literal_table
-from escale.streaming.arrivals import INTERVAL_SETTING, MAX_BYTES_SETTING
+from escale.streaming.arrivals import INTERVAL_SETTING, MAX_BYTES_SETTING, first_arrivals, read_stream
 from escale.streaming.feedback import stream_upsert_clean_trips
 from escale.streaming.monitoring import stream_running_summary
 from escale.streaming.requests import stream_dedupe_requests, stream_score_requests
@@ -78,6 +78,18 @@ def test_monitoring_can_follow_the_log_that_live_scoring_writes(spark, small_dir
     assert monitoring_summary(spark, live).first().nb_predictions == 2
 
 
+def test_replays_are_merged_in_the_jvm_before_the_shuffle(spark, tmp_path):
+    data_dir = add_files(tmp_path, scoring_requests=[request(1)] * 50 + [request(2, saison=None)])
+    new = first_arrivals(read_stream(spark, data_dir, "scoring_requests"), ["request_id"])
+    writer = new.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
+    stream = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+    plan = stream._jsq.explainInternal(False)
+    assert "partial_first" in plan.rpartition("Exchange")[2]
+    assert "Python" not in plan and "Arrow" not in plan
+    assert stream.lastProgress.sink.numOutputRows == 2
+
+
 def test_a_file_with_an_old_time_stamp_is_still_read(spark, tmp_path):
     output = str(tmp_path / "output")
     stream_dedupe_requests(spark, add_files(tmp_path, scoring_requests=[request(1)]), output)
