@@ -7,6 +7,7 @@ all the same, since it holds one row per group and not per prediction.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escale.functions.literals import one_of
 from escale.functions.numbers import level
@@ -87,9 +88,11 @@ def stream_daily_drift(
     scores = KeyedTable(spark, f"{folder}/daily_drift", _DAILY_DRIFT, ["jour", "feature"])
 
     def revise(changed: DataFrame, batch_id: int) -> None:
-        tallies.upsert(changed, batch_id)
+        tallies.upsert(changed.sortWithinPartitions("jour"), batch_id)
         days = tallies.changed_by(batch_id).select("jour").distinct()
-        touched = checkpoint(tallies.read().join(days, "jour", "left_semi"))
+        # The files are ordered by day, so the range lets Parquet skip the pages of other days.
+        in_range = F.col("jour").between(*days.selectExpr("min(jour)", "max(jour)").first())
+        touched = checkpoint(tallies.read().where(in_range).join(days, "jour", "left_semi"))
         scores.upsert(_daily_scores(touched, profile), batch_id)
 
     run(spark, running.writeStream.outputMode("update").foreachBatch(revise), folder)
