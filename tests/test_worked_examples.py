@@ -27,7 +27,10 @@ def run(spark, tmp_path):
 
     def result(job: str, columns: str, **tables: list[dict]) -> list[tuple]:
         rows = jobs()[job](spark, add_files(tmp_path, **tables)).select(*columns.split())
-        return [pytest.approx(tuple(row)) for row in sorted(rows.collect())]
+        return [
+            tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row)
+            for row in sorted(rows.collect())
+        ]
 
     return result
 
@@ -241,3 +244,224 @@ def test_a_manifest_lists_the_runs_that_it_supersedes(spark, tmp_path):
         manifests.append(json.loads((output / "manifest.json").read_text()))
     first_paths = [version["path"] for version in manifests[0]["versions"] if version["path"]]
     assert [manifest["superseded"] for manifest in manifests] == [[], first_paths]
+
+
+def rated(*ratings: int, **cells) -> list[dict]:
+    return [trip(n, satisfaction_client=str(rating), **cells) for n, rating in enumerate(ratings)]
+
+
+# The rain model is right on two of three dissatisfied trips and on one of two satisfied ones.
+JUDGED_TRIPS = rated(1, 2, 5, meteo_prevue="pluie") + rated(1, 4)
+DESTINATION_PROFILE = [
+    {
+        "feature": "destination",
+        "n_values": 4,
+        "distribution": [{"category": "a", "share": 0.75}, {"category": "b", "share": 0.25}],
+    }
+]
+DESTINATION_CALLS = [
+    call(n, day=n, inputs={"destination": name}) for n, name in enumerate(["a", "a", "", "Z", None])
+]
+
+
+def test_a_class_without_trips_keeps_its_row_of_the_confusion_matrix(run):
+    columns = "classe predit_0 predit_1 predit_2"
+    found = run("confusion_counts", columns, trips=JUDGED_TRIPS, served_model=RAIN_MODEL)
+    assert found == [(0, 2, 0, 1), (1, 0, 0, 0), (2, 1, 0, 1)]
+
+
+def test_a_class_without_trips_counts_as_zero_in_the_macro_average(run):
+    columns = "libelle precision_value recall_value f1_value support"
+    assert run("class_precision_recall", columns, trips=JUDGED_TRIPS, served_model=RAIN_MODEL) == [
+        ("accuracy", 0.6, 0.6, 0.6, 5),
+        ("insatisfait_1_2", 2 / 3, 2 / 3, 2 / 3, 3),
+        ("macro avg", 7 / 18, 7 / 18, 7 / 18, 5),
+        ("neutre_3", 0, 0, 0, 0),
+        ("satisfait_4_5", 0.5, 0.5, 0.5, 2),
+        ("weighted avg", 0.6, 0.6, 0.6, 5),
+    ]
+
+
+def test_tied_pairs_count_half_in_the_area_under_a_curve(run):
+    columns, area = "metrique valeur support", (2 + 3 / 2) / 6
+    assert run("roc_auc_by_class", columns, trips=JUDGED_TRIPS, served_model=RAIN_MODEL) == [
+        ("roc_auc_insatisfait_1_2", area, 3),
+        ("roc_auc_neutre_3", None, 0),
+        ("roc_auc_ovr_macro", area, 5),
+        ("roc_auc_ovr_weighted", area, 5),
+        ("roc_auc_satisfait_4_5", area, 2),
+    ]
+
+
+def test_class_shares_leave_out_invalid_ratings(run):
+    assert run("class_distribution", "cible classe nombre pourcentage", trips=rated(1, 2, 5, 9)) == [
+        ("3_classes", 0, 2, 66.67),
+        ("3_classes", 2, 1, 33.33),
+        ("5_classes", 1, 1, 33.33),
+        ("5_classes", 2, 1, 33.33),
+        ("5_classes", 5, 1, 33.33),
+    ]
+
+
+def test_trips_without_a_category_have_their_own_satisfaction_rate(run):
+    columns = "sous_groupe valeur nb_sejours taux_satisfaction taux_insatisfaction"
+    found = run("satisfaction_rates", columns, trips=rated(4, 3, 5) + rated(2, saison=None))
+    assert len(found) == 9
+    assert ("global", "global", 4, 50, 25) in found
+    assert ("saison", "été", 3, 66.67, 0) in found
+    assert ("saison", "valeur_manquante", 1, 0, 100) in found
+
+
+def test_no_clean_trips_give_no_satisfaction_rates(run):
+    assert run("satisfaction_rates", "valeur", trips=rated(0)) == []
+
+
+def test_empty_text_is_a_category_that_drifts_and_null_is_not(run):
+    tables = {"prediction_log": DESTINATION_CALLS, "served_profile": DESTINATION_PROFILE}
+    columns = "feature total_variation_distance level unknown_categories"
+    assert run("categorical_drift", columns, **tables) == [("destination", 0.5, "critical", ["", "Z"])]
+
+
+def test_categories_are_new_gone_or_on_both_sides(run):
+    tables = {"prediction_log": DESTINATION_CALLS, "served_profile": DESTINATION_PROFILE}
+    assert run("category_shift_details", "category n_current share_change presence", **tables) == [
+        ("", 1, 0.25, "new"), ("Z", 1, 0.25, "new"), ("a", 2, -0.25, "both"), ("b", 0, -0.25, "gone")
+    ]
+
+
+def test_each_month_is_compared_with_the_history_in_its_deviations(run):
+    trips = [trip(1, budget_total="2900"), trip(2, budget_total="3100")]
+    log = [call(1, 29.99, {"budget_total": 3100.0}), call(2, 30, {"budget_total": 2800.0})]
+    columns = "feature month_start score level"
+    found = run("monthly_drift_against_history", columns, trips=trips, prediction_log=log)
+    assert ("budget_total", date(2026, 3, 1), 1, "warning") in found
+    assert ("budget_total", date(2026, 4, 1), 2, "critical") in found
+    assert ("prix_vol", date(2026, 4, 1), 0, "ok") in found
+
+
+def test_only_the_latest_delivery_counts_and_formatting_is_no_change(run):
+    corrected = {"saison": "hiver", "prix_vol": None, "duree_jours": "11", "budget_total": " 3e3"}
+    found = run(
+        "delivery_change_report",
+        "n_same colonne n_filled n_emptied n_changed",
+        trips=[trip(1, saison=None)] * 2 + [trip(2)],
+        trip_deliveries=[delivery(9, 1, destination="x"), delivery(5, 1, 1, **corrected)],
+    )
+    assert len(found) == 14 and (2, "budget_total", 0, 0, 0) in found
+    assert found[:4] == [
+        (0, "duree_jours", 0, 0, 2),
+        (0, "prix_vol", 0, 2, 0),
+        (0, "saison", 2, 0, 0),
+        (2, "activite_principale", 0, 0, 0),
+    ]
+
+
+def test_equal_gaps_between_flight_and_budget_share_a_rank(run):
+    trips = [
+        trip(1, prix_vol="3500"),
+        trip(2, prix_vol="3500", respect_budget=None),
+        trip(3, prix_vol="3000.25", respect_budget="0"),
+        trip(4, prix_vol="3000"),
+    ]
+    found = run("flight_over_budget_cases", "trip_id ecart_vol_budget contradiction rang", trips=trips)
+    assert found == [(1, 500, True, 1), (2, 500, False, 1), (3, 0.25, False, 3)]
+
+
+def test_markers_blanks_and_unreadable_numbers_are_missing(run):
+    trips = [trip(1, saison="N/A", prix_vol="7d"), trip(2, saison=" ", destination=None), trip(3)]
+    columns = "rang colonne nb_valeurs_manquantes pourcentage total_manquantes"
+    assert run("missing_values", columns, trips=trips) == [
+        (1, "saison", 2, 66.67, 4), (2, "destination", 1, 33.33, 4), (3, "prix_vol", 1, 33.33, 4)
+    ]
+
+
+def test_zero_and_unreadable_numbers_are_not_negative(run):
+    trips = [trip(1, budget_total="-5", duree_jours="0", prix_vol="-7d"), trip(2, prix_vol=None)]
+    found = run("negative_value_report", "colonne nb_valeurs_negatives minimum_observe", trips=trips)
+    assert found == [("budget_total", 1, -5), ("duree_jours", 0, 0), ("prix_vol", 0, None)]
+
+
+def test_quartiles_follow_filling_and_scaling_follows_replacement(run):
+    trips = [trip(n, duree_jours=days) for n, days in enumerate(["2", "4", "6", "40", None])]
+    columns = "feature fill_value n_filled q1 q3 lower_bound upper_bound n_replaced center spread"
+    found = run("fit_continuous_preprocessing", columns, trips=trips)
+    assert ("duree_jours", 5, 1, 4, 6, 1, 9, 1, 4.4, math.sqrt(1.84)) in found
+
+
+def test_both_sides_of_a_split_keep_the_class_shares(run):
+    trips = rated(*[1] * 5, *[4] * 15)
+    assert run("split_class_balance", "jeu classe nombre pourcentage", trips=trips) == [
+        ("global", 0, 5, 25),
+        ("global", 2, 15, 75),
+        ("test", 0, 1, 25),
+        ("test", 2, 3, 75),
+        ("train", 0, 4, 25),
+        ("train", 2, 12, 75),
+    ]
+
+
+def verdict(trip_id: int, raw_label: str | None, score: float | None = 0.5) -> dict:
+    return {"trip_id": trip_id, "analyser": "stars", "raw_label": raw_label, "score": score}
+
+
+def test_sentiment_labels_ignore_case_and_padding_but_not_accents(run):
+    outputs = [
+        verdict(1, "\u00a0LABEL_2 ", 0.125),
+        verdict(2, "1 Star"),
+        verdict(3, "négatif"),
+        verdict(4, "positive", None),
+        verdict(5, None),
+    ]
+    columns = "trip_id score_avis sentiment_avis"
+    found = run("harmonize_sentiment_labels", columns, sentiment_outputs=outputs)
+    assert found == [(1, 0.12, 2), (2, -0.5, 0), (3, 0, 1), (4, 0, 2), (5, 0, 1)]
+
+
+def test_repeats_do_not_change_the_agreement_of_an_analyser(run):
+    outputs = [verdict(n, "5 stars") for n in (0, 0, 1, 9)] + [verdict(2, "negative")]
+    tables = {"trips": rated(4, 5, 5) * 2, "sentiment_outputs": outputs}
+    columns = "classe sentiment_avis nb_sejours share agrees"
+    found = run("sentiment_versus_satisfaction", columns, **tables)
+    assert found == [(2, 0, 1, 1 / 3, False), (2, 2, 2, 2 / 3, True)]
+
+
+LEXICON = [
+    {"word": word, "lemma": lemma, "pos": "NOUN", "is_stop": False, "polarity": 0}
+    for word, lemma in {"plage": "plage", "plages": "plage", "piscine": "piscine"}.items()
+]
+REVIEWED_TRIPS = [
+    trip(n, retour_client=text)
+    for n, text in enumerate(["Piscine", " piscine", "plage plages", "rien", None])
+]
+
+
+def test_a_review_mentions_a_lemma_once(run):
+    tables = {"trips": REVIEWED_TRIPS, "review_lexicon": LEXICON}
+    found = run("top_review_words_by_class", "classe rang lemma n_reviews share", **tables)
+    assert found == [(2, 1, "piscine", 2, 0.5), (2, 2, "plage", 1, 0.25)]
+
+
+def test_reviews_that_differ_in_case_and_padding_are_listed_once(run):
+    tables = {"trips": REVIEWED_TRIPS, "review_lexicon": LEXICON}
+    found = run("distinct_review_sentiments", "rang retour_client nb_sejours", **tables)
+    assert found == [(1, "", 1), (2, "piscine", 2), (3, "plage plages", 1), (4, "rien", 1)]
+
+
+def test_an_upload_points_to_the_first_with_the_same_bytes(run):
+    uploads = [{"upload_id": n, "csv_text": text} for n, text in enumerate(["é", "\ufeffé", "", "é"])]
+    found = run("upload_file_digests", "upload_id size_bytes first_upload_id", csv_uploads=uploads)
+    assert found == [(0, 2, 0), (1, 5, 1), (2, 0, 2), (3, 2, 0)]
+
+
+def test_flight_and_budget_are_compared_only_when_all_inputs_are_valid(run):
+    requests = [
+        request(1, duree_jours="7.00", saison=" "),
+        request(2, prix_vol="3001"),
+        request(3, prix_vol="3001", duree_jours="366", client_type=""),
+    ]
+    found = run("validate_requests", "request_id errors duree_jours saison", scoring_requests=requests)
+    assert found == [
+        (1, [], 7, ""),
+        (2, ["budget_coherence"], None, None),
+        (3, ["client_type", "duree_jours"], None, None),
+    ]
