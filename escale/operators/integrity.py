@@ -1,12 +1,19 @@
 """Fingerprints of rows and digests of files, for telling whether a dataset has changed."""
 
+import hashlib
 from collections.abc import Mapping
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escale.functions.literals import literal
 from escale.operators.frames import aggregate, union_all
 
+# Spark reads a file as one cell; a larger file than this is hashed as a stream.
+MAX_CELL_BYTES = 256 << 20
+
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row with `n_rows` and a `fingerprint` that ignores row order and file layout.
@@ -34,6 +41,23 @@ def compare_copies(original: DataFrame, copies: Mapping[str, DataFrame]) -> Data
     return fingerprints.selectExpr("*", f"fingerprint = {expected} AS unchanged")
 
 
+def _file_digests(files: DataFrame) -> DataFrame:
+    """The `name`, `sha256` and `size_bytes` of each binary file, in bounded memory."""
+
+    @F.udf("string")
+    def streamed_sha256(path: str) -> str:
+        file_system, location = FileSystem.from_uri(quote(path, safe=":/@"))
+        with file_system.open_input_stream(location, compression=None) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
+    small = files.where(f"length <= {MAX_CELL_BYTES}")
+    large = files.where(f"length > {MAX_CELL_BYTES}")
+    digests = small.select("name", F.sha2("content", 256), "length")
+    if large.count():
+        digests = digests.union(large.select("name", streamed_sha256("path"), "length"))
+    return digests.toDF("name", "sha256", "size_bytes")
+
+
 def folder_digests(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The `sha256` and `size_bytes` of the data files in each named folder.
 
@@ -41,14 +65,14 @@ def folder_digests(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     holds them all; file names play no part.
     """
     files = union_all(
-        spark.read.load(path, format="binaryFile").selectExpr(
-            f"{literal(name)} AS name", "sha2(content, 256) AS sha256", "length AS size_bytes"
-        )
+        spark.read.load(path, format="binaryFile").selectExpr(f"{literal(name)} AS name", "*")
         for name, path in folders.items()
     )
     combined = {
         "sha256": "sha2(concat_ws('', sort_array(collect_list(sha256))), 256)",
         "size_bytes": "sum(size_bytes)",
     }
-    by_first_byte = aggregate(files, ["name", "left(sha256, 2) AS first_byte"], **combined)
+    by_first_byte = aggregate(
+        _file_digests(files), ["name", "left(sha256, 2) AS first_byte"], **combined
+    )
     return aggregate(by_first_byte, ["name"], **combined)

@@ -59,8 +59,10 @@ def test_nothing_is_published_without_a_source(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_folder_digest_depends_on_content_alone(spark, tmp_path):
-    (tmp_path / "any-name").write_bytes(b"content")
+@pytest.mark.parametrize("max_cell_bytes", [7, 6], ids=["in one cell", "streamed"])
+def test_a_folder_digest_depends_on_content_alone(spark, tmp_path, monkeypatch, max_cell_bytes):
+    monkeypatch.setattr("escale.operators.integrity.MAX_CELL_BYTES", max_cell_bytes)
+    (tmp_path / "any name%20.gz").write_bytes(b"content")
     expected = b"content"
     for _ in range(3):
         expected = hashlib.sha256(expected).hexdigest().encode()
