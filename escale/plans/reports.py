@@ -128,7 +128,7 @@ def monitoring_summary(
         spark, lambda: _fields(figures, _SUMMARY), lambda: _distribution(tallies, folder)
     )
     write_document(spark, f"{folder}/summary.json", summary | distribution)
-    return figures.selectExpr(*_SUMMARY)
+    return literal_table(spark, [summary], figures.selectExpr(*_SUMMARY).schema.toDDL())
 
 
 def drift_report(
