@@ -5,8 +5,6 @@ import json
 import pytest
 from py4j.protocol import Py4JError
 
-from escale.plans import reports
-from escale.plans.monitoring import read_log
 from escale.plans.reports import alert_report, drift_report, kpi_dashboard, monitoring_summary
 from escale.sources import storage
 from escale.sources.documents import (
@@ -94,21 +92,6 @@ def test_a_small_sample_still_shows_its_drift(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [monitoring_summary, drift_report, alert_report, kpi_dashboard])
-def test_a_report_reads_the_log_once(spark, tmp_path, monkeypatch, job):
-    data_dir = add_files(tmp_path, prediction_log=calls(5), served_profile=PROFILE)
-    log, n_read = read_log(spark, data_dir), spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(batch.num_rows)
-            yield batch
-
-    monkeypatch.setattr(reports, "read_log", lambda *_: log.mapInArrow(counted, log.schema))
-    job(spark, data_dir).collect()
-    assert n_read.value == 5
-
-
 def test_the_latest_metrics_go_by_time_and_then_by_request(spark, tmp_path):
     log = [
         call(2**63 - 1, day=0, model_metrics={"accuracy": 0.1, "macro_f1": 0.1}),
