@@ -44,7 +44,7 @@ def compare_copies(original: DataFrame, copies: Mapping[str, DataFrame]) -> Data
 def _file_digests(files: DataFrame) -> DataFrame:
     """The `name`, `sha256` and `size_bytes` of each binary file, in bounded memory."""
 
-    @F.udf("string")
+    @F.udf(returnType="string", useArrow=True)
     def streamed_sha256(path: str) -> str:
         file_system, location = FileSystem.from_uri(quote(path, safe=":/@"))
         with file_system.open_input_stream(location, compression=None) as file:
