@@ -14,8 +14,13 @@ MAX_HOT_KEYS = 1_000
 HOT_KEY_ROWS = 10_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Room for a dictionary of word hashes, which would otherwise be written in full each time.
-_TABLE_OPTIONS = {"parquet.dictionary.page.size": str(8 << 20)}
+_TABLE_OPTIONS = {
+    # Room for a dictionary of word hashes, which would otherwise be written in full each time.
+    "parquet.dictionary.page.size": str(8 << 20),
+    # Intermediate tables are unsorted, so statistics would never let a reader skip anything.
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
