@@ -106,8 +106,10 @@ def _distinct_outlines(lines: DataFrame, filters: _Filters) -> DataFrame:
     """The first line of each set, with only the `prefix` of its rarest words."""
     levels = nested_literal(_frequency_levels(lines), "array<tinyint>")
     level_first = f"shiftleft(bigint({levels}[{_slot('w')}]), 56) | shiftrightunsigned(w, 8)"
+    # Spark sorts an array as plain numbers only if its type rules out nulls.
+    by_rarity = f"sort_array(transform(words, w -> coalesce({level_first}, 0L)))"
     outlines = with_columns(
-        with_columns(lines, words=f"sort_array(transform(words, w -> {level_first}))"),
+        with_columns(lines, words=by_rarity),
         set_hash="xxhash64(words)",
         prefix=f"transform(slice(words, 1, size - {filters.smallest_partner} + 1), w -> hash(w))",
     ).drop("words")
@@ -222,8 +224,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = _distinct_outlines(lines, filters)
     groups = _candidate_groups(lines, _promising_entries(distinct, filters))
     originals = distinct.join(_near_repeats(groups, filters), "line_id", "left_anti")
-    place = ["doc", "line_number"]
-    return lines.select(place).join(originals.select(place), place, "left_anti")
+    # With numbers as its leading keys, the join seldom has to compare structs while sorting.
+    places, kept = (rows.select("doc.text_hash", "line_number", "doc") for rows in (lines, originals))
+    return places.join(kept, places.columns, "left_anti").select("doc", "line_number")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
