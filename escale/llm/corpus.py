@@ -37,10 +37,10 @@ def words_of(text: str) -> str:
     return f"array_remove(split(lower({text}), r'{_SEPARATOR_RUN}'), '')"
 
 
-def word_hashes_of(text: str) -> str:
-    """The SQL for the 64-bit hashes of the same words; it never copies them as an array of texts."""
+def word_set_of(text: str) -> str:
+    """The SQL for the distinct 64-bit hashes of the same words."""
     hashes = f"transform(split(lower({text}), r'{_SEPARATOR_RUN}'), word -> xxhash64(word))"
-    return f"array_remove({hashes}, xxhash64(''))"
+    return f"array_except({hashes}, array(xxhash64('')))"
 
 
 def let(name: str, value: str, body: str) -> str:

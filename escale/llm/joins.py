@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 1_000
 HOT_KEY_ROWS = 10_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FLAT_ARRAYS = "spark.sql.parquet.writeLegacyFormat"
 _TABLE_OPTIONS = {
     # Room for a dictionary of word hashes, which would otherwise be written in full each time.
     "parquet.dictionary.page.size": str(8 << 20),
@@ -23,15 +24,22 @@ _TABLE_OPTIONS = {
 }
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows as a table in the shared folder and let Spark free the shuffles behind it."""
-    spark = rows.sparkSession
-    path, before = run_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def materialize(rows: DataFrame, flat_arrays: bool = False) -> DataFrame:
+    """Write the rows as a table in the shared folder and let Spark free the shuffles behind it.
+
+    With `flat_arrays`, an array without nulls is one repeated field instead of a group per item,
+    which is faster for tables that consist mostly of such items.
+    """
+    spark, path = rows.sparkSession, run_folder(rows.sparkSession, "corpus")
+    switches = [_SHUFFLE_CLEANUP, _FLAT_ARRAYS] if flat_arrays else [_SHUFFLE_CLEANUP]
+    before = {name: spark.conf.get(name) for name in switches}
     try:
+        for name in switches:
+            spark.conf.set(name, "true")
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -16,8 +16,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escale.functions.literals import nested_literal
-from escale.llm.corpus import DOCUMENT_KEY, with_results, without_lines, word_hashes_of
+from escale.functions.literals import array, nested_literal
+from escale.llm.corpus import DOCUMENT_KEY, with_results, without_lines, word_set_of
 from escale.llm.joins import is_hot, join_counted, join_side, materialize
 from escale.operators.frames import aggregate, first_per_group, with_columns
 
@@ -29,7 +29,9 @@ BLOCK_LINES = 512
 LEADING_LINES = 32
 
 _BUCKET_SLOTS = 1 << 14
-_OUTLINE = ["size", "parity_low", "parity_high"]
+# Below this many words, 64 parity bits tell lines apart just as well as 128.
+_LONG_LINE = 64
+_OUTLINE = ["size", "parity", "half_parity"]
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,14 @@ class _Filters:
     @property
     def parity(self) -> str:
         """Each parity bit that differs proves a word that only one of the lines has."""
-        differing = "bit_count(a.parity_low ^ b.parity_low) + bit_count(a.parity_high ^ b.parity_high)"
-        return self._suffices(f"shiftright(a.size + b.size - ({differing}), 1)")
+
+        def allows(differing: str) -> str:
+            return self._suffices(f"shiftright(a.size + b.size - ({differing}), 1)")
+
+        whole, half = "a.parity ^ b.parity", "a.half_parity ^ b.half_parity"
+        coarse = allows(f"bit_count({whole})")
+        fine = allows(f"bit_count({half}) + bit_count({whole} ^ {half})")
+        return f"{coarse} AND (a.half_parity IS NULL OR b.half_parity IS NULL OR {fine})"
 
     @property
     def jaccard(self) -> str:
@@ -74,21 +82,22 @@ def _word_sets(docs: DataFrame) -> DataFrame:
         "doc",
         "line_number",
         "monotonically_increasing_id() AS line_id",
-        f"array_distinct({word_hashes_of('line')}) AS words",
+        f"{word_set_of('line')} AS words",
     )
-    # Each word flips one of 128 bits.
-    parity = "aggregate(words, 0L, (bits, w) -> if({}, bits ^ shiftleft(1L, int(w & 63)), bits))"
+    # Each word flips one of 64 bits. In a long line, those with a negative hash flip 64 more.
+    flipped = f"bits ^ {array(f'shiftleft(1L, {n})' for n in range(64))}[w & 63]"
+    of_half = f"aggregate(words, 0L, (bits, w) -> if(w < 0, {flipped}, bits))"
     outlined = with_columns(
         lines,
         size="size(words)",
-        parity_low=parity.format("w < 0"),
-        parity_high=parity.format("w >= 0"),
+        parity=f"aggregate(words, 0L, (bits, w) -> {flipped})",
+        half_parity=f"if(size(words) < {_LONG_LINE}, NULL, {of_half})",
     )
-    return materialize(outlined).where("size > 0")
+    return materialize(outlined, flat_arrays=True).where("size > 0")
 
 
 def _slot(word: str) -> str:
-    return f"int({word} & {FREQUENCY_SLOTS - 1})"
+    return f"{word} & {FREQUENCY_SLOTS - 1}"
 
 
 def _frequency_levels(lines: DataFrame) -> list[int]:
@@ -104,8 +113,8 @@ def _frequency_levels(lines: DataFrame) -> list[int]:
 
 def _distinct_outlines(lines: DataFrame, filters: _Filters) -> DataFrame:
     """The first line of each set, with only the `prefix` of its rarest words."""
-    levels = nested_literal(_frequency_levels(lines), "array<tinyint>")
-    level_first = f"shiftleft(bigint({levels}[{_slot('w')}]), 56) | shiftrightunsigned(w, 8)"
+    levels = nested_literal(_frequency_levels(lines), "array<bigint>")
+    level_first = f"shiftleft({levels}[{_slot('w')}], 56) | shiftrightunsigned(w, 8)"
     # Spark sorts an array as plain numbers only if its type rules out nulls.
     by_rarity = f"sort_array(transform(words, w -> coalesce({level_first}, 0L)))"
     outlines = with_columns(
@@ -114,7 +123,7 @@ def _distinct_outlines(lines: DataFrame, filters: _Filters) -> DataFrame:
         prefix=f"transform(slice(words, 1, size - {filters.smallest_partner} + 1), w -> hash(w))",
     ).drop("words")
     firsts = first_per_group(outlines, ["set_hash", *_OUTLINE], "doc, line_number", limit=1)
-    return materialize(firsts.drop("rang", "set_hash"))
+    return materialize(firsts.drop("rang", "set_hash"), flat_arrays=True)
 
 
 def _in_hot_slot(entries: DataFrame) -> str:
@@ -139,9 +148,8 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
             "line_id",
             "size - position AS n_left",
             "size",
-            # Below 64 words, half the parity bits tell lines apart just as well.
-            "if(band < 3, parity_low ^ parity_high, parity_low) AS parity_low",
-            "if(band < 3, 0L, parity_high) AS parity_high",
+            "parity",
+            f"if(band < int(log(4, {_LONG_LINE})), NULL, half_parity) AS half_parity",
         )
     )
     conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
