@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from escale.functions.literals import array, nested_literal
 from escale.llm.corpus import DOCUMENT_KEY, with_results, without_lines, word_set_of
 from escale.llm.joins import is_hot, join_counted, join_side, materialize
-from escale.operators.frames import aggregate, first_per_group, with_columns
+from escale.operators.frames import aggregate, evaluated_once, first_per_group, with_columns
 
 # Words are counted in so many hash slots, whatever the size of the vocabulary.
 FREQUENCY_SLOTS = 1 << 18
@@ -58,6 +58,12 @@ class _Filters:
         """From their first shared word on, both lines have enough words left."""
         return self._suffices("least(a.n_left, b.n_left)")
 
+    @property
+    def indexed(self) -> str:
+        """What the positional filter implies for the smaller line, whatever its partner."""
+        p, q = self.threshold.as_integer_ratio()
+        return f"n_left * {p + q}L >= size * {2 * p}L"
+
     @property
     def parity(self) -> str:
         """Each parity bit that differs proves a word that only one of the lines has."""
@@ -154,18 +160,25 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
     )
     conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
 
-    def with_partner(rows: DataFrame, *more: str) -> DataFrame:
+    def with_partner(rows: DataFrame, partners: DataFrame, *more: str) -> DataFrame:
         meet = F.expr(" AND ".join([*conditions, "a.line_id != b.line_id", *more]))
-        return rows.alias("a").join(rows.alias("b").hint("merge"), meet, "left_semi")
+        return rows.alias("a").join(partners.alias("b").hint("merge"), meet, "left_semi")
 
     # A hot bucket passes as a whole: verification can split it, which this join cannot.
     hot = _in_hot_slot(entries)
-    passing = materialize(with_partner(entries.where(f"NOT {hot}")))
+    cool = entries.where(f"NOT {hot}")
+    # The commoner words at the end of a prefix fill the large buckets, but never have to meet each
+    # other. They are told apart after the shuffle, so that both sides of the join can share it.
+    dealt = cool.repartition("bucket")
+    marked = evaluated_once(with_columns(dealt, indexed=filters.indexed), "indexed")
+    early = materialize(with_partner(marked.where("indexed").drop("indexed"), dealt))
+    met = join_side(early.select("bucket").distinct())
+    late = cool.where(f"NOT ({filters.indexed})").join(met, "bucket", "left_semi")
+    passing = early.unionByName(materialize(with_partner(late, early)))
     # Two lines need not meet again in a bucket if they both come from the same one.
     previous = "lag(bucket) OVER (PARTITION BY line_id ORDER BY n_left DESC, bucket)"
-    first_meetings = with_partner(
-        with_columns(passing, previous=previous), "(a.previous = b.previous) IS NOT TRUE"
-    )
+    traced = with_columns(passing, previous=previous)
+    first_meetings = with_partner(traced, traced, "(a.previous = b.previous) IS NOT TRUE")
     place = ["bucket", "line_id"]
     return materialize(first_meetings.select(place).union(entries.where(hot).select(place)))
 
