@@ -229,7 +229,7 @@ def _near_repeats(groups: DataFrame, filters: _Filters) -> DataFrame:
     leading = first_per_group(large, ["pivot"], "doc, line_number", LEADING_LINES)
     settled = join_side(matched(in_own_block(large), in_all_blocks(leading)))
     unsettled = groups.join(settled, "line_id", "left_anti")
-    return materialize(matched(in_all_blocks(unsettled), in_own_block(groups)).union(settled))
+    return join_side(matched(in_all_blocks(unsettled), in_own_block(groups)).union(settled))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -245,9 +245,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = _distinct_outlines(lines, filters)
     groups = _candidate_groups(lines, _promising_entries(distinct, filters))
     originals = distinct.join(_near_repeats(groups, filters), "line_id", "left_anti")
-    # With numbers as its leading keys, the join seldom has to compare structs while sorting.
-    places, kept = (rows.select("doc.text_hash", "line_number", "doc") for rows in (lines, originals))
-    return places.join(kept, places.columns, "left_anti").select("doc", "line_number")
+    # Plain numbers are shuffled and sorted faster than the struct of a document key.
+    places, kept = (rows.select("doc.*", "line_number") for rows in (lines, originals))
+    same = "a.text_hash = b.text_hash AND a.line_number = b.line_number AND a.doc_id <=> b.doc_id"
+    repeats = places.alias("a").join(kept.alias("b"), F.expr(same), "left_anti")
+    return repeats.selectExpr("struct(doc_id, text_hash) AS doc", "line_number")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
