@@ -48,7 +48,7 @@ def stream_match_outcomes(
         events.append(batch, batch_id)
         matches.append(_new_matches(events.read(), batch_id), batch_id)
 
-    run(spark, arriving.writeStream.foreachBatch(match), folder)
+    run(spark, arriving.writeStream.outputMode("update").foreachBatch(match), folder)
     return matches.read().drop("batch_id")
 
 

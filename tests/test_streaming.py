@@ -12,7 +12,7 @@ from escale.plans.reports import monitoring_summary
 from escale.session import concurrently
 from escale.sources.tables import literal_table
 from escale.streaming.arrivals import INTERVAL_SETTING, MAX_BYTES_SETTING, first_arrivals, read_stream
-from escale.streaming.feedback import stream_upsert_clean_trips
+from escale.streaming.feedback import stream_match_outcomes, stream_upsert_clean_trips
 from escale.streaming.monitoring import stream_running_summary
 from escale.streaming.requests import stream_dedupe_requests, stream_score_requests
 from escale.streaming.tables import KeyedTable
@@ -24,6 +24,7 @@ from tests.support import (
     delivery,
     only,
     records,
+    report,
     request,
     stated,
     stored,
@@ -152,3 +153,13 @@ def test_a_failing_delivery_removes_its_trip_and_is_quarantined(spark, tmp_path,
         ["delivery_id"],
     )
     assert quarantine.read().collect() == [(2, "cible_satisfaction_client_valide")]
+
+
+def test_a_report_waits_for_its_call_and_replays_match_once(spark, tmp_path):
+    output = str(tmp_path / "output")
+    data_dir = add_files(tmp_path, prediction_log=[call(2)], trip_outcomes=[report(1, 3, 5)] * 2)
+    assert stream_match_outcomes(spark, data_dir, output).isEmpty()
+    add_files(tmp_path, prediction_log=[call(1)] * 2, trip_outcomes=[report(1, 3, 5), report(1, 4, 1)])
+    matches = stream_match_outcomes(spark, data_dir, output)
+    found = matches.select("request_id", "satisfaction_client", "correct").collect()
+    assert sorted(found) == [(1, 1, False), (1, 5, True)]
