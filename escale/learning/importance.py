@@ -39,7 +39,8 @@ def shuffled(
         )
 
     moves = array(moved(factor, shuffle) for factor in factors for shuffle in range(n_shuffles))
-    received = placed.selectExpr(f"inline({moves})").join(placed, "place")
+    # Spark takes the moved values for as small as the rows they come from, and would broadcast them.
+    received = placed.selectExpr(f"inline({moves})").join(placed.hint("shuffle_hash"), "place")
     replaced = {name: f"if(factor = {literal(name)}, _{kinds[name]}, {name})" for name in factors}
     return with_columns(received, **replaced).select("factor", "shuffle", *drawn.columns)
 

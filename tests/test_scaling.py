@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from escale.cli import jobs
+from escale.learning.importance import shuffled
 from escale.operators import deliveries
 from escale.operators.cleaning import RULE_COLUMNS
 from escale.operators.frames import join_per_key
@@ -118,3 +119,9 @@ def test_a_cluster_uses_the_folder_that_it_names_and_no_local_one():
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
     named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+
+
+def test_shuffled_values_do_not_pass_through_a_broadcast(spark):
+    names = [f"x{n}" for n in range(12)]
+    rows = spark.range(50).selectExpr("id AS draw", *(f"string(id) AS {name}" for name in names))
+    assert "Broadcast" not in final_plan(shuffled(rows, names, n_shuffles=2))
