@@ -2,24 +2,37 @@
 
 A level of all trees takes two passes. The first finds the range of each tried coordinate in each
 node and draws a threshold from it. The second counts the classes on both sides, and the executors
-choose each node's best split. The result is an ordinary MLlib forest.
+choose each node's best split. Tasks reduce whole blocks of rows before the aggregate, so no row is
+repeated for each tree and attempt. The result is an ordinary MLlib forest.
 """
 
 import math
 import random
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 
-from escale.functions.literals import array, literal, nested_literal
+from escale.functions.literals import array, literal
 from escale.learning.examples import Examples
+from escale.learning.points import Layout
 from escale.learning.trees import NODES, Forest, model_of
-from escale.operators.frames import aggregate, with_columns
+from escale.operators.frames import aggregate
 from escale.schema import SEED
 from escale.sources.tables import literal_table
 
+# Arrow batches are joined into blocks, so that visiting a node costs little beside its rows.
+_BATCHES_PER_BLOCK = 10
+_COLUMNS_KEPT = 256
+
+# The coordinate and threshold of each split above a node, and whether the way to it goes left.
+_Path = tuple[tuple[int, float, bool], ...]
+
 
 @dataclass
 class _Node:
@@ -31,6 +44,82 @@ class _Node:
     threshold: float = 0.0
     left: int | None = None
     is_open: bool = True
+    path: _Path = ()
+
+    def child(self, counts: list[int], is_left: bool) -> "_Node":
+        return _Node(self.tree, counts, path=(*self.path, (self.coordinate, self.threshold, is_left)))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The open nodes by place. A block of rows gives one partial result per node and attempt."""
+
+    layout: Layout
+    paths: dict[int, _Path]
+    tried: list[list[int]]
+
+    def ranges(self, rows: DataFrame) -> DataFrame:
+        """The least (`low`) and greatest (`high`) value of each tried coordinate."""
+
+        def measure(block: pa.Table) -> Iterator[tuple]:
+            for place, members, columns in self._members(block):
+                inside = np.flatnonzero(members)
+                for attempt, column in enumerate(columns):
+                    values = column.take(inside)
+                    yield place, attempt, float(values.min()), float(values.max())
+
+        return self._by_block(rows, measure, "double")
+
+    def sides(self, rows: DataFrame, thresholds: list[list[float]], n_classes: int) -> DataFrame:
+        """The rows of each class up to each attempt's threshold (`low`) and above it (`high`)."""
+
+        def count(block: pa.Table) -> Iterator[tuple]:
+            by_class = block.sort_by("label")
+            bounds = np.searchsorted(by_class["label"].to_numpy(), range(n_classes + 1)).tolist()
+
+            def sizes(chosen: np.ndarray) -> list[int]:
+                return [np.count_nonzero(chosen[start:end]) for start, end in pairwise(bounds)]
+
+            for place, members, columns in self._members(by_class):
+                for attempt, column in enumerate(columns):
+                    left = members & _at_most(column, thresholds[place][attempt])
+                    yield place, attempt, sizes(left), sizes(members ^ left)
+
+        return self._by_block(rows, count, "array<bigint>")
+
+    def _members(self, block: pa.Table) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Each open node that the block reaches, which rows are in it, and the columns it tries."""
+        points = self.layout.read(block)
+        numeric, active = points.numeric.T.copy(), points.active.T.copy()
+
+        @lru_cache(_COLUMNS_KEPT)
+        def column(coordinate: int) -> np.ndarray:
+            is_numeric = coordinate < len(numeric)
+            return numeric[coordinate] if is_numeric else (active == coordinate).any(axis=0)
+
+        for place, path in self.paths.items():
+            members = np.ones(len(points), bool)
+            for coordinate, threshold, is_left in path:
+                left = _at_most(column(coordinate), threshold)
+                members &= left if is_left else ~left
+            if members.any():
+                yield place, members, [column(coordinate) for coordinate in self.tried[place]]
+
+    def _by_block(
+        self, rows: DataFrame, summarise: Callable[[pa.Table], Iterator[tuple]], kind: str
+    ) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+                if found := list(zip(*summarise(pa.Table.from_batches(block)))):
+                    yield pa.record_batch(found, names=["node", "attempt", "low", "high"])
+
+        schema = f"node bigint, attempt bigint, low {kind}, high {kind}"
+        return rows.select("label", *self.layout.columns).mapInArrow(run, schema)
+
+
+def _at_most(column: np.ndarray, threshold: float) -> np.ndarray:
+    # Comparing a slot with a number would first turn it into doubles.
+    return ~column if column.dtype == bool and 0 <= threshold < 1 else column <= threshold
 
 
 @dataclass(frozen=True)
@@ -48,60 +137,34 @@ class ExtraTrees:
         layout, weights = examples.layout, examples.class_weights(self.balanced)
         chance, n_tried = random.Random(self.seed), math.isqrt(layout.width)
         nodes = [_Node(tree, examples.class_sizes) for tree in range(self.n_estimators)]
-        for depth in range(self.max_depth):
+        for _ in range(self.max_depth):
             tried = [chance.sample(range(layout.width), n_tried) for _ in nodes]
-            cells = self._cells(examples, nodes, depth, tried)
-            ranges = aggregate(cells, ["node", "attempt"], low="min(value)", high="max(value)")
+            level = _Level(layout, {n: node.path for n, node in enumerate(nodes) if node.is_open}, tried)
+            ranges = aggregate(
+                level.ranges(examples.rows), ["node", "attempt"], low="min(low)", high="max(high)"
+            )
             thresholds = [[0.0] * n_tried for _ in nodes]
             for place, attempt, low, high in sorted(ranges.collect()):
                 thresholds[place][attempt] = chance.uniform(low, high)
                 # A node that drew only constant coordinates draws again in the next pass.
                 nodes[place].is_open &= low == high
-            for place, (_, attempt, left, right) in self._best_splits(cells, thresholds, weights):
+            counted = level.sides(examples.rows, thresholds, len(weights))
+            for place, (_, attempt, left, right) in self._best_splits(counted, weights):
                 node = nodes[place]
                 node.coordinate, node.threshold = tried[place][attempt], thresholds[place][attempt]
                 node.left = len(nodes)
-                nodes += [_Node(node.tree, left), _Node(node.tree, right)]
+                nodes += [node.child(left, is_left=True), node.child(right, is_left=False)]
         table = literal_table(examples.rows.sparkSession, _saved_nodes(nodes, weights), NODES)
         model = model_of(table.coalesce(1), self.n_estimators, layout.width, len(weights))
         return Forest(layout, PipelineModel([model]))
 
-    def _cells(
-        self, examples: Examples, nodes: list[_Node], depth: int, tried: list[list[int]]
-    ) -> DataFrame:
-        """For each row and tree, the `value` of each coordinate that its open node tries."""
-        layout, n_numeric = examples.layout, len(examples.layout.numeric)
-        in_slot = f"double(array_contains(slots, coordinate - {n_numeric}) IS TRUE)"
-        value = f"if(coordinate < {n_numeric}, numbers[coordinate], {in_slot})"
-
-        def of_node(field: str, kind: str) -> str:
-            return nested_literal([getattr(n, field) for n in nodes], f"array<{kind}>") + "[node]"
-
-        members = examples.rows.selectExpr(
-            "label",
-            f"CAST({array(layout.numeric)} AS array<double>) AS numbers",
-            f"CAST({array(layout.slots)} AS array<int>) AS slots",
-        ).selectExpr("*", f"explode(sequence(0, {self.n_estimators - 1})) AS node")
-        for _ in range(depth):
-            asked = with_columns(members, coordinate=of_node("coordinate", "int"))
-            child = f"{of_node('left', 'int')} + int({value} > {of_node('threshold', 'double')})"
-            reached = f"if({of_node('is_open', 'boolean')}, node, {child})"
-            members = with_columns(asked, node=reached).drop("coordinate")
-        attempts = f"posexplode_outer({nested_literal(tried, 'array<array<int>>')}[node])"
-        cells = members.selectExpr("*", f"{attempts} AS (attempt, coordinate)")
-        return with_columns(cells.where("attempt IS NOT NULL"), value=value)
-
-    def _best_splits(
-        self, cells: DataFrame, thresholds: list[list[float]], weights: np.ndarray
-    ) -> list[Row]:
+    def _best_splits(self, counted: DataFrame, weights: np.ndarray) -> list[Row]:
         """For each mixed node, the admissible attempt with the least weighted Gini impurity."""
         classes = range(len(weights))
-        goes_left = f"value <= {nested_literal(thresholds, 'array<array<double>>')}[node][attempt]"
         sides = aggregate(
-            with_columns(cells, goes_left=goes_left),
+            counted,
             ["node", "attempt"],
-            low=array(f"count_if(goes_left AND label = {k})" for k in classes),
-            high=array(f"count_if(NOT goes_left AND label = {k})" for k in classes),
+            **{side: array(f"sum({side}[{k}])" for k in classes) for side in ("low", "high")},
         )
 
         def size(side: str) -> str:
