@@ -47,6 +47,8 @@ class TrainedModel:
             # The bootstrap needs a draw for every row, also for each of many copies.
             rows, carried = with_draws(rows), ["label", "draw"]
         with cached(rows):
+            # The passes of the preparation run side by side, and would each fill the cache.
+            rows.count()
             preparation = Preparation.fit(rows, features)
             layout = preparation.layout
             points = preparation.apply(rows).select(*carried, *layout.columns)
