@@ -1,11 +1,13 @@
 """Forests and extremely randomised trees, by their saved nodes and their held-out accuracy."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from escale.learning import forests
 from escale.learning.examples import Examples
 from escale.learning.extra_trees import ExtraTrees
 from escale.learning.forests import RandomForest, fit_forests
@@ -124,3 +126,18 @@ def test_a_few_stray_values_do_not_disable_a_flag(spark, tmp_path):
     strays = [trip(-n, respect_budget="3") for n in range(3)]
     models = keyed(train_post_trip_model(spark, add_files(tmp_path, trips=rows + strays)), "modele")
     assert models["RandomForest_regularise_3_classes"]["balanced_accuracy"] > 0.99
+
+
+def test_forests_on_many_rows_take_turns(examples, monkeypatch):
+    events = []
+
+    def fit_family(examples, n_set, family):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return dict.fromkeys(family)
+
+    monkeypatch.setattr(forests, "_fit_family", fit_family)
+    many = replace(examples, class_sizes=[100_000] * 3)
+    fit_forests(many, [RandomForest(5, 2, min_samples_leaf=size) for size in (1, 2, 3)])
+    assert events == ["start", "end"] * 3
