@@ -6,8 +6,13 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
 
 from escale.learning import components
+from escale.learning.kmeans import fit_segmentations
+from escale.learning.space import Space
+from escale.plans.history import trip_features
 from escale.plans.segments import (
     segment_map,
     segment_silhouette_approx,
@@ -107,3 +112,13 @@ def test_principal_components_equal_those_of_a_dense_decomposition(
     np.testing.assert_allclose(
         [row[1:] for row in found], centred @ np.transpose(signed), atol=1e-8
     )
+
+
+def test_k_means_is_left_to_keep_its_own_vectors(spark, tmp_path, monkeypatch):
+    levels, fit = [], KMeans.fit
+    monkeypatch.setattr(
+        KMeans, "fit", lambda learner, rows: levels.append(rows.storageLevel) or fit(learner, rows)
+    )
+    data_dir = add_files(tmp_path, trips=[trip(1), trip(2, saison="hiver")])
+    assert list(fit_segmentations(Space(trip_features(spark, data_dir)), [2], n_starts=2)) == [2]
+    assert levels == [StorageLevel.NONE] * 2
