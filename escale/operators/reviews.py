@@ -13,6 +13,8 @@ from escale.session import concurrently
 from escale.sources.workspace import checkpoint
 
 KEY_WORD_CLASSES = ("ADJ", "NOUN", "PROPN")
+# One task counts the words of so much text; their counts take some twenty times the room.
+TEXT_BYTES_PER_TASK = 4 << 20
 
 _ENTRY = record(
     lemma="lemma", is_key=one_of("pos", KEY_WORD_CLASSES), is_stop="is_stop", polarity="polarity"
@@ -73,11 +75,15 @@ def distinct_reviews(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def keywords(rows: DataFrame, lexicon: DataFrame, n_words: int = 5) -> DataFrame:
     """Each trip's useful words of highest TF-IDF; its distinct reviews are one document."""
-    texts = rows.select("trip_id", "retour_client").distinct()
+    texts = checkpoint(rows.select("trip_id", "retour_client").distinct())
+    [n_bytes] = aggregate(texts, n_bytes="coalesce(sum(octet_length(retour_client)), 0)").first()
+    n_tasks = max(n_bytes // TEXT_BYTES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
     useful = texts.selectExpr("trip_id", f"explode({tokens('retour_client')}) AS word").join(
         lexicon.where("is_stop"), "word", "left_anti"
     )
-    counts = checkpoint(aggregate(useful, ["trip_id", "word"], tf="count(*)"))
+    # Few words recur within a trip, so counting before the shuffle would only fill the memory.
+    dealt = useful.repartition(n_tasks, "trip_id", "word")
+    counts = checkpoint(aggregate(dealt, ["trip_id", "word"], tf="count(*)"))
     with_spread, n_documents = concurrently(
         rows.sparkSession,
         lambda: join_per_key(counts, aggregate(counts, ["word"], df="count(*)"), "word"),

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from escale.operators import lookups
+from escale.operators import lookups, reviews
 from escale.operators.entities import recognised_names
 from escale.operators.pretrained import with_model_sentiment
 from escale.plans.history import clean_trips
@@ -142,3 +142,13 @@ def test_an_onnx_model_reads_a_long_review_to_its_end(spark, tmp_path):
 def test_without_a_model_every_review_is_neutral_and_says_why(spark, tmp_path):
     scored = pretrained_review_sentiment(spark, reviewed(tmp_path, "Splendide !", None))
     assert sorted(scored.collect()) == [(n, 0, "neutre", 1, None, "no model given") for n in (0, 1)]
+
+
+def test_more_review_text_is_counted_by_more_tasks(spark, monkeypatch):
+    n_tasks, kept, checkpoint = 4 * spark.sparkContext.defaultParallelism, [], reviews.checkpoint
+    monkeypatch.setattr(reviews, "TEXT_BYTES_PER_TASK", 13, raising=False)
+    monkeypatch.setattr(reviews, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    rows = spark.range(n_tasks).selectExpr("id AS trip_id", "'mer plage mer' AS retour_client")
+    found = reviews.keywords(rows, literal_table(spark, [], "word string, is_stop boolean"))
+    assert set(found.select("word", "tf", "df").collect()) == {("mer", 2, n_tasks), ("plage", 1, n_tasks)}
+    assert kept[-1].rdd.getNumPartitions() >= n_tasks
