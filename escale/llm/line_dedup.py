@@ -159,26 +159,27 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
         )
     )
     conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
+    other_line = "a.line_id != b.line_id"
 
     def with_partner(rows: DataFrame, partners: DataFrame, *more: str) -> DataFrame:
-        meet = F.expr(" AND ".join([*conditions, "a.line_id != b.line_id", *more]))
+        meet = F.expr(" AND ".join([*conditions, *more]))
         return rows.alias("a").join(partners.alias("b").hint("merge"), meet, "left_semi")
 
     # A hot bucket passes as a whole: verification can split it, which this join cannot.
     hot = _in_hot_slot(entries)
-    cool = entries.where(f"NOT {hot}")
+    # Spark would add the null check to some sides of the joins only, and shuffle those apart.
+    cool = entries.where(f"line_id IS NOT NULL AND NOT {hot}")
     # The commoner words at the end of a prefix fill the large buckets, but never have to meet each
-    # other. They are told apart after the shuffle, so that both sides of the join can share it.
+    # other. They are told apart after the shuffle, so that all sides of the joins can share it.
     dealt = cool.repartition("bucket")
     marked = evaluated_once(with_columns(dealt, indexed=filters.indexed), "indexed")
-    early = materialize(with_partner(marked.where("indexed").drop("indexed"), dealt))
-    met = join_side(early.select("bucket").distinct())
-    late = cool.where(f"NOT ({filters.indexed})").join(met, "bucket", "left_semi")
-    passing = early.unionByName(materialize(with_partner(late, early)))
+    early = with_partner(marked.where("indexed").drop("indexed"), dealt, other_line)
+    # An early word meets itself here, and a late one passes only beside a likely early partner.
+    passing = materialize(with_partner(marked, early, f"(a.indexed OR {other_line})").drop("indexed"))
     # Two lines need not meet again in a bucket if they both come from the same one.
     previous = "lag(bucket) OVER (PARTITION BY line_id ORDER BY n_left DESC, bucket)"
     traced = with_columns(passing, previous=previous)
-    first_meetings = with_partner(traced, traced, "(a.previous = b.previous) IS NOT TRUE")
+    first_meetings = with_partner(traced, traced, other_line, "(a.previous = b.previous) IS NOT TRUE")
     place = ["bucket", "line_id"]
     return materialize(first_meetings.select(place).union(entries.where(hot).select(place)))
 

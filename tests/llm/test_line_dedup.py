@@ -72,3 +72,20 @@ def test_hot_buckets_and_large_groups_lose_no_match(spark, nothing_is_small, mon
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         deduplicated(spark, [], 0)
+
+
+def test_prefix_words_are_shuffled_once_and_never_matched_by_bucket_alone(spark, monkeypatch):
+    plans, materialize = [], line_dedup.materialize
+
+    def watched(rows, **options):
+        if "n_left" in rows.columns:
+            rows.collect()
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            plans.append(plan.partition("== Initial Plan ==")[0])
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(line_dedup, "materialize", watched)
+    line_dedup.repeated_lines(documents(spark, random_corpus()))
+    [plan] = plans
+    assert plan.count("- Exchange ") == 1
+    assert all("parity" in step for step in plan.splitlines() if "Join" in step)
