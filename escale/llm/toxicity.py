@@ -8,7 +8,6 @@ in choosing their words, its text. So it learns how far earlier links can be tru
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from escale.functions.literals import array, literal, literals, looked_up, one_of, record
 from escale.llm.batches import VALID_TEXT_BYTES, Words, as_lists, with_computed
 from escale.llm.joins import join_side, materialize
-from escale.operators.frames import aggregate, first_per_group, with_columns
-from escale.session import concurrently
+from escale.operators.frames import aggregate, evaluated_once, first_per_group, with_columns
+from escale.sources.workspace import checkpoint
 
 # Words that tell which kind of abuse a toxic text is, for corpora labelled only toxic or not.
 CATEGORY_CUES = {
@@ -33,6 +32,7 @@ CATEGORY_CUES = {
 # The G statistic that a word without any link to a category exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _EXAMPLES_PER_TASK = 50_000
+_NO_NAMES = {"ml_attr": {}}
 
 
 @dataclass(frozen=True)
@@ -166,9 +166,13 @@ def _telling_words(
         _tallies(occurrences, ["word"], categories, n_folds).where("positives > 1"),
         other_positives=f"{total('positives')} - positives",
         other_negatives=f"{total('negatives')} - negatives",
-    ).where("positives * other_negatives > negatives * other_positives")
-    evidence = _g_statistic(["positives", "negatives", "other_positives", "other_negatives"])
-    telling = with_columns(tables, evidence=evidence).where(f"evidence >= {_MIN_EVIDENCE}")
+    )
+    cells = ["positives", "negatives", "other_positives", "other_negatives"]
+    leaning = evaluated_once(tables, *cells).where(
+        "positives * other_negatives > negatives * other_positives"
+    )
+    weighed = evaluated_once(with_columns(leaning, evidence=_g_statistic(cells)), "evidence")
+    telling = weighed.where(f"evidence >= {_MIN_EVIDENCE}")
     best = first_per_group(telling, ["category", "left_out"], "evidence DESC, word", max_words)
     lists = aggregate(best, ["category", "left_out"], words="sort_array(collect_list(word))")
     return {(row.category, row.left_out): row.words for row in lists.collect()}
@@ -192,7 +196,10 @@ def _fit_link(
         maxIter=40,
         tol=1e-4,
     )
-    model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows))
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    # Every step of the fit is a job that ships the plan of its rows, so that plan names no words.
+    bare = assembled.select(total.category, F.col("features").alias("features", metadata=_NO_NAMES))
+    model = learner.fit(checkpoint(bare))
     weights = model.coefficients.toArray().tolist()
     return Link(
         total.category,
@@ -232,10 +239,11 @@ def fit(
     for position, name in enumerate(categories):
         is_last = position == len(categories) - 1
         wanted = [t for t in totals if t.category == name and (t.left_out == n_folds or not is_last)]
-        fit_one = partial(_fit_link, examples, earlier=categories[:position], penalty=penalty)
-        *of_folds, final = concurrently(
-            examples.sparkSession,
-            *(partial(fit_one, total, chosen.get((name, total.left_out), [])) for total in wanted),
+        earlier = categories[:position]
+        # The optimiser runs in the application's own memory, so the fits take turns.
+        *of_folds, final = (
+            _fit_link(examples, total, chosen.get((name, total.left_out), []), earlier, penalty)
+            for total in wanted
         )
         links.append(final)
         if of_folds:

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.ml.classification import LogisticRegression
+
 from escale.llm import jobs, toxicity
 from tests.llm.support import documents, odd_documents, prose, table, tuples
 from tests.support import keyed, stored
@@ -58,3 +60,24 @@ def test_the_sample_is_bounded_and_one_class_gives_its_rate(spark):
     chain = toxicity.fit(toxicity.training_examples(docs, labels, max_examples=9), ["toxic"])
     scores = {round(p, 9) for (p,) in tuples(chain.with_probabilities(docs), "p_toxic")}
     assert scores == {round(0.5 / 10.5, 9)}
+
+
+def test_links_are_fitted_in_turn_on_rows_that_name_no_words(spark, monkeypatch):
+    events, schemas, fit = [], [], LogisticRegression.fit
+
+    def watched(learner, rows):
+        events.append("start")
+        schemas.append(rows.schema.json())
+        model = fit(learner, rows)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    examples = spark.range(90).selectExpr(
+        "array(string(id), if(id % 2 = 1, 'grumph', 'hello')) AS words",
+        "id % 2 AS rude",
+        "0 AS bad",
+    )
+    assert list(toxicity.fit(examples, ["rude", "bad"], n_folds=2).links[0].words) == ["grumph"]
+    assert events == ["start", "end"] * 3
+    assert not any("grumph" in schema for schema in schemas)
