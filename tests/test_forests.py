@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from escale.learning.forests import RandomForest, fit_forests
 from escale.learning.points import Layout
 from escale.learning.trees import Forest, nodes_of
 from escale.plans.experiments import train_post_trip_model
+from escale.session import concurrently
 from tests.support import add_files, keyed, trip
 
 LAYOUT = Layout(continuous=("x", "y"), flags=("flag",), slots={"colour_slot": 4})
@@ -141,3 +143,18 @@ def test_forests_on_many_rows_take_turns(examples, monkeypatch):
     many = replace(examples, class_sizes=[100_000] * 3)
     fit_forests(many, [RandomForest(5, 2, min_samples_leaf=size) for size in (1, 2, 3)])
     assert events == ["start", "end"] * 3
+
+
+def test_large_forests_of_different_targets_take_turns(spark, examples, monkeypatch):
+    events = []
+
+    def fit_family(examples, n_set, family):
+        events.append("start")
+        time.sleep(1)
+        events.append("end")
+        return dict.fromkeys(family)
+
+    monkeypatch.setattr(forests, "_fit_family", fit_family)
+    targets = (replace(examples, class_sizes=[1_000_000] * n_classes) for n_classes in (3, 5))
+    concurrently(spark, *(partial(fit_forests, rows, [RandomForest(5, 2)]) for rows in targets))
+    assert events == ["start", "end"] * 2
