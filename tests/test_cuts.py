@@ -4,7 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from escale.learning.classifiers import with_predictions
+from escale.learning.examples import Examples
+from escale.learning.forests import RandomForest, fit_forests
+from escale.learning.points import Layout
 from escale.learning.trees import Cut
 
 
@@ -20,3 +25,27 @@ def test_a_cut_never_holds_the_votes_of_all_trees_at_once():
     tracemalloc.stop()
     assert found.to_pylist() == votes.mean(axis=1).tolist()
     assert peak < votes.nbytes / 10
+
+
+@pytest.mark.parametrize("n_places", [3, 40], ids=["all slots", "sliced"])
+def test_all_cuts_are_scored_in_one_step_and_equal_ones_once(spark, capsys, n_places):
+    rows = spark.range(600, numPartitions=2).selectExpr(
+        "sin(id) AS x",
+        "nullif(int(id % 4), 3) AS place_slot",
+        f"int({n_places} + id % 3) AS kind_slot",
+        "int(x > 0) + int(id % 3 = 1 OR id % 4 = 2) AS label",
+        "id AS draw",
+    )
+    layout = Layout(("x",), (), {"place_slot": n_places, "kind_slot": 3})
+    limits = [(2, 20), (2, 21), (1, 20), (3, 150), (3, 2)]
+    settings = [RandomForest(5, depth, leaf, split) for leaf in (1, 9) for depth, split in limits]
+    fitted = fit_forests(Examples.of(rows, layout, n_classes=3), settings)
+    scored = with_predictions(rows, layout, fitted)
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert fitted[0] is fitted[1] and fitted[0] is not fitted[2]
+
+    together = np.array([row.predictions for row in scored.collect()])
+    for forest, predicted in zip(fitted, together.T, strict=True):
+        alone = [np.argmax(row.p) for row in forest.with_probabilities(rows, "p").collect()]
+        assert predicted.tolist() == alone
