@@ -11,6 +11,8 @@ from pyspark.ml.clustering import KMeans
 
 from escale.learning import components
 from escale.learning.kmeans import fit_segmentations
+from escale.learning.points import Layout
+from escale.learning.silhouette import segment_silhouettes
 from escale.learning.space import Space
 from escale.plans.history import trip_features
 from escale.plans.segments import (
@@ -19,6 +21,7 @@ from escale.plans.segments import (
     segment_trips,
     trip_principal_components,
 )
+from escale.sources.workspace import checkpoint
 from tests import brute_force
 from tests.support import add_files, keyed, only, stated, stored, trip
 
@@ -122,3 +125,17 @@ def test_k_means_is_left_to_keep_its_own_vectors(spark, tmp_path, monkeypatch):
     data_dir = add_files(tmp_path, trips=[trip(1), trip(2, saison="hiver")])
     assert list(fit_segmentations(Space(trip_features(spark, data_dir)), [2], n_starts=2)) == [2]
     assert levels == [StorageLevel.NONE] * 2
+
+
+def test_rating_few_segments_writes_no_row_per_point(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(
+        "escale.learning.silhouette.checkpoint",
+        lambda rows: written.append(checkpoint(rows)) or written[-1],
+    )
+    points = spark.range(40).selectExpr(
+        "double(id % 2) AS x", "1L AS weight", "id AS draw", "array(int(id % 2)) AS segments"
+    )
+    rated = segment_silhouettes(points, Layout(("x",), (), {}))
+    assert sorted(rated.collect()) == [(0, 0, 20, 1), (0, 1, 20, 1)]
+    assert max(rows.count() for rows in written) == 2
