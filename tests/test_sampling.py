@@ -1,5 +1,6 @@
 """Splits, folds and oversampling."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -73,3 +74,11 @@ def test_oversampling_brings_every_class_up_to_the_largest(spark, awkward_dir, t
     written = pq.read_table(only(tmp_path.glob("*/oversampled")))
     assert Counter(written["classe"].to_pylist()) == dict.fromkeys(sizes, largest)
     assert set(PRE_TRIP.names) < set(written.column_names)
+
+
+def test_a_pass_over_drawn_rows_reads_only_its_own_columns(spark, capsys):
+    drawn = sampling.with_draws(spark.range(6).selectExpr("int(id % 2) AS classe", "'a' AS place"))
+    drawn.select("classe").explain()
+    [schema] = re.findall(r"ReadSchema: (\S+)", capsys.readouterr().out)
+    assert "classe" in schema and "place" not in schema
+    assert sampling.class_sizes(drawn.distinct()) == {0: 3, 1: 3}
