@@ -158,3 +158,17 @@ def test_large_forests_of_different_targets_take_turns(spark, examples, monkeypa
     targets = (replace(examples, class_sizes=[1_000_000] * n_classes) for n_classes in (3, 5))
     concurrently(spark, *(partial(fit_forests, rows, [RandomForest(5, 2)]) for rows in targets))
     assert events == ["start", "end"] * 2
+
+
+def test_a_single_forest_caches_no_second_copy_of_its_rows(examples, monkeypatch):
+    def fit_family(examples, n_set, family):
+        return dict.fromkeys(family, examples.rows.is_cached)
+
+    monkeypatch.setattr(forests, "_fit_family", fit_family)
+    assert fit_forests(examples, [RandomForest(5, 2)]) == [False]
+
+
+def test_set_coordinates_are_counted_without_zeros_and_unknown_categories(spark):
+    rows = [(0.0, -1.0, 1.0, 3), (-0.0, 2.0, 0.0, None), (0.5, 3.0, 0.0, 3), (0.0, 0.0, 1.0, 0)]
+    points = spark.createDataFrame(rows, "x double, y double, flag double, colour_slot int")
+    assert Examples(points, LAYOUT, [4]).n_set().tolist() == [1, 3, 2, 1, 0, 0, 2]
