@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escale.learning.classifiers import Classifier, Learner, fit_classifiers, with_predictions
 from escale.learning.examples import Examples
+from escale.learning.forests import MAX_ROWS_BESIDE_OTHERS, RandomForest
 from escale.learning.models import TrainedModel
 from escale.learning.points import Layout
 from escale.learning.preparation import Preparation
@@ -173,5 +174,8 @@ def cross_validate(
 ) -> dict[Hashable, list[Trial]]:
     """Each learner's trials in fold order."""
     steps = (partial(fold.run, learners, score_train=score_train) for fold in folds)
-    by_fold = concurrently(folds[0].rows.sparkSession, *steps)
+    # Large forests take turns anyway, and a waiting fold would hold its prepared rows meanwhile.
+    has_forest = any(isinstance(learner, RandomForest) for learner in learners.values())
+    in_turn = has_forest and folds[0].rows.count() > MAX_ROWS_BESIDE_OTHERS
+    by_fold = [step() for step in steps] if in_turn else concurrently(folds[0].rows.sparkSession, *steps)
     return {name: [trials[name] for trials in by_fold] for name in learners}
