@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from escale.llm.batches import (
     broadcast,
     offsets_of,
     pack,
+    release_memory,
     unpack,
     with_computed,
 )
@@ -24,8 +26,10 @@ from escale.operators.frames import with_columns
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# Larger slices repeat more of their words, and each distinct word is encoded once per slice.
-_SLICE_BYTES = 4 << 20
+# Encoding a slice takes over twenty times its bytes.
+_SLICE_BYTES = 1 << 19
+# A task remembers the ids of so many bytes of distinct chunks; later ones are encoded per slice.
+REMEMBERED_BYTES = 1 << 20
 _CHUNKS_PER_SEQUENCE = 1_000
 _IDS = "ids array<int>"
 _OFFSETS = "starts array<int>, ends array<int>"
@@ -61,6 +65,27 @@ def _tokenizer_of_ranks(lines: list[bytes]) -> Tokenizer:
     return tokenizer
 
 
+class _KnownChunks:
+    """The ids of the first distinct chunks that a task has met, among which are the commonest."""
+
+    def __init__(self):
+        self._chunks = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def __len__(self) -> int:
+        return len(self._chunks)
+
+    def ids_of(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each chunk; `encode` gets the distinct ones that are not known."""
+        # A dictionary lists values as they first occur, so the known chunks keep their places.
+        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        distinct, places = numbered.dictionary, numbered.indices[len(self) :]
+        ids = pa.concat_arrays([self._ids, encode(distinct[len(self) :])])
+        n_kept = np.searchsorted(unpack(distinct)[1], REMEMBERED_BYTES, side="right") - 1
+        self._chunks, self._ids = distinct[:n_kept], ids[:n_kept]
+        return ids.take(places)
+
+
 class _Codec:
     """Encodes and decodes Arrow arrays inside a task."""
 
@@ -89,7 +114,7 @@ class _Codec:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return as_lists(ids, np.searchsorted(offsets_of(self._sizes[ids]), unpack(chunks)[1]))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, known: _KnownChunks) -> pa.Array:
         """The ids of each text.
 
         The split pattern always breaks before a space that precedes a visible character. The texts
@@ -100,8 +125,7 @@ class _Codec:
         is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_VISIBLE[data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pack(data, cuts).dictionary_encode()
-        ids = self._encode_distinct(chunks.dictionary).take(chunks.indices)
+        ids = known.ids_of(pack(data, cuts), self._encode_distinct)
         return as_lists(ids.flatten(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def offsets(self, texts: pa.Array, ids: pa.Array) -> dict:
@@ -156,11 +180,14 @@ class ByteBpe:
         share a split character all cover it. With `round_trip`, the same pass decodes the ids into
         `decoded_bytes`. Bytes of a text that are not UTF-8 are encoded as U+FFFD.
         """
-        shared = broadcast(docs.sparkSession, self._codec)
+        shared, known = broadcast(docs.sparkSession, self._codec), _KnownChunks()
 
         def compute(texts: pa.Array) -> dict:
             codec = shared.value
-            columns = {"ids": codec.encode(texts)}
+            if not known:
+                # Loading the vocabulary takes four times the memory that it then needs.
+                release_memory()
+            columns = {"ids": codec.encode(texts, known)}
             if offsets:
                 columns |= codec.offsets(texts, columns["ids"])
             if round_trip:

@@ -12,3 +12,21 @@ def test_a_worker_hands_freed_memory_back_before_and_after_a_task(spark, monkeyp
     found = batches.with_computed(rows, "content", lambda v: {"one": np.ones(len(v))}, "one double")
     assert [row.one for row in found.collect()] == [1.0] * 4
     assert releases.value == 2 * 2
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("binary(repeat(id % 10, 100000)) AS content")
+
+    def batch_bytes(values):
+        return {"n_bytes": np.full(len(values), values.nbytes)}
+
+    found = batches.with_computed(rows, "content", batch_bytes, "n_bytes bigint", slice_size=1 << 30)
+    n_rows, largest = found.selectExpr("count(*)", "max(n_bytes)").first()
+    assert n_rows == 200 and largest < 3 << 20
+
+
+def test_a_batch_limit_of_the_session_is_left_alone(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "12345678"})
+    batches.with_computed(spark.range(1), "binary(string(id))", dict, "one double")
+    assert spark.conf.get(setting) == "12345678"

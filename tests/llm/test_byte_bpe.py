@@ -6,11 +6,12 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from escale.llm import jobs
+from escale.llm import byte_bpe, jobs
 from escale.llm.byte_bpe import DEFAULT_VOCABULARY, ByteBpe
 from tests.llm.support import documents, odd_documents, ordered, table, tuples
 from tests.support import stored
@@ -79,3 +80,13 @@ def test_the_job_digests_ids_and_bytes(spark, small_dir, expected_ids):
 def test_a_lossy_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe("word_bpe_49k.json")
+
+
+@pytest.mark.parametrize("remembered", [0, 200, 1 << 20])
+def test_ids_do_not_depend_on_how_many_chunks_are_remembered(bpe, expected_ids, monkeypatch, remembered):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", remembered)
+    texts, known = [text or "" for _, text in awkward_rows()], byte_bpe._KnownChunks()
+    for lot in ([""], texts[:500], texts[:500], texts[300:], [""]):
+        found = bpe._codec.encode(pa.array(lot, pa.binary()), known)
+        assert found.to_pylist() == [expected_ids(text) for text in lot]
+        assert len(known) <= remembered
