@@ -24,7 +24,8 @@ DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # What stands between words: every ASCII character that is neither a letter nor a digit.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # Java tests a list of characters several times faster than the same characters as ranges.
-_SEPARATOR_RUN = "[" + "".join(rf"\x{code:02x}" for code in SEPARATORS) + "]+"
+_LISTED_SEPARATORS = "".join(rf"\x{code:02x}" for code in SEPARATORS)
+_SEPARATOR_RUN, _WORD = f"[{_LISTED_SEPARATORS}]+", f"[^{_LISTED_SEPARATORS}]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,8 +40,9 @@ def words_of(text: str) -> str:
 
 def word_set_of(text: str) -> str:
     """The SQL for the distinct 64-bit hashes of the same words."""
-    hashes = f"transform(split(lower({text}), r'{_SEPARATOR_RUN}'), word -> xxhash64(word))"
-    return f"array_except({hashes}, array(xxhash64('')))"
+    # Unlike `split`, this compiles its pattern once and not for every text.
+    words = f"regexp_extract_all(lower({text}), r'{_WORD}', 0)"
+    return f"array_distinct(transform({words}, word -> xxhash64(word)))"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -129,7 +129,8 @@ def _distinct_outlines(lines: DataFrame, filters: _Filters) -> DataFrame:
         prefix=f"transform(slice(words, 1, size - {filters.smallest_partner} + 1), w -> hash(w))",
     ).drop("words")
     firsts = first_per_group(outlines, ["set_hash", *_OUTLINE], "doc, line_number", limit=1)
-    return materialize(firsts.drop("rang", "set_hash"), flat_arrays=True)
+    # Prefixes hold the rarest words, which a dictionary would hardly shorten.
+    return materialize(firsts.drop("rang", "set_hash"), flat_arrays=True, dictionaries=False)
 
 
 def _in_hot_slot(entries: DataFrame) -> str:
@@ -161,9 +162,9 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
     conditions = ["a.bucket = b.bucket", filters.parity, filters.length, filters.position]
     other_line = "a.line_id != b.line_id"
 
-    def with_partner(rows: DataFrame, partners: DataFrame, *more: str) -> DataFrame:
+    def with_partner(rows: DataFrame, partners: DataFrame, *more: str, by: str = "merge") -> DataFrame:
         meet = F.expr(" AND ".join([*conditions, *more]))
-        return rows.alias("a").join(partners.alias("b").hint("merge"), meet, "left_semi")
+        return rows.alias("a").join(partners.alias("b").hint(by), meet, "left_semi")
 
     # A hot bucket passes as a whole: verification can split it, which this join cannot.
     hot = _in_hot_slot(entries)
@@ -175,7 +176,9 @@ def _promising_entries(distinct: DataFrame, filters: _Filters) -> DataFrame:
     marked = evaluated_once(with_columns(dealt, indexed=filters.indexed), "indexed")
     early = with_partner(marked.where("indexed").drop("indexed"), dealt, other_line)
     # An early word meets itself here, and a late one passes only beside a likely early partner.
-    passing = materialize(with_partner(marked, early, f"(a.indexed OR {other_line})").drop("indexed"))
+    # Few early words have a partner, so looking them up spares sorting all the words once more.
+    met = with_partner(marked, early, f"(a.indexed OR {other_line})", by="shuffle_hash")
+    passing = materialize(met.drop("indexed"))
     # Two lines need not meet again in a bucket if they both come from the same one.
     previous = "lag(bucket) OVER (PARTITION BY line_id ORDER BY n_left DESC, bucket)"
     traced = with_columns(passing, previous=previous)

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from escale.llm import line_dedup
+from escale.llm.corpus import word_set_of
 from tests.llm.support import documents, edited, odd_documents, ordered, prose, tuples, words_of
 
 
@@ -89,3 +90,25 @@ def test_prefix_words_are_shuffled_once_and_never_matched_by_bucket_alone(spark,
     [plan] = plans
     assert plan.count("- Exchange ") == 1
     assert all("parity" in step for step in plan.splitlines() if "Join" in step)
+
+
+def test_late_prefix_words_are_looked_up_without_another_sort(spark, monkeypatch, capsys):
+    materialize = line_dedup.materialize
+
+    def explained(rows, **options):
+        if "n_left" in rows.columns:
+            rows.explain()
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(line_dedup, "materialize", explained)
+    line_dedup.repeated_lines(documents(spark, [(1, "a b c d e\na b c d")]))
+    assert capsys.readouterr().out.count("- Sort ") == 2
+
+
+def test_a_word_set_has_the_hash_of_each_word_once(spark):
+    texts = ["", " --", "A a, b_B", "\x00é É\x7f🙂x 🙂X", "x\xa0y x"]
+    rows = [(text, list(dict.fromkeys(words_of(text.lower())))) for text in texts]
+    compared = spark.createDataFrame(rows, "text string, words array<string>").selectExpr(
+        f"{word_set_of('text')} = transform(words, word -> xxhash64(word)) AS equal"
+    )
+    assert [row.equal for row in compared.collect()] == [True] * len(texts)
