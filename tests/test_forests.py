@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from escale.learning import forests
 from escale.learning.examples import Examples
@@ -172,3 +173,13 @@ def test_set_coordinates_are_counted_without_zeros_and_unknown_categories(spark)
     rows = [(0.0, -1.0, 1.0, 3), (-0.0, 2.0, 0.0, None), (0.5, 3.0, 0.0, 3), (0.0, 0.0, 1.0, 0)]
     points = spark.createDataFrame(rows, "x double, y double, flag double, colour_slot int")
     assert Examples(points, LAYOUT, [4]).n_set().tolist() == [1, 3, 2, 1, 0, 0, 2]
+
+
+def test_the_rows_of_a_forest_are_dealt_by_their_draws_only_once(spark):
+    drawn = spark.sparkContext.accumulator(0)
+    draw = F.udf(lambda number: drawn.add(1) or number, "bigint")
+    rows = spark.range(0, 12, numPartitions=1).select(
+        F.expr("double(id) AS x"), F.expr("int(id % 3) AS label"), draw("id").alias("draw")
+    )
+    fit_forests(Examples(rows, Layout(("x",), (), {}), [4, 4, 4]), [RandomForest(2, max_depth=1)])
+    assert drawn.value == 12
