@@ -1,9 +1,13 @@
-"""How the folds of a cross-validation share the executors."""
+"""How the folds of a cross-validation share the executors, and which rows are scored."""
 
 import time
 
+from escale.learning import trials
+from escale.learning.classifiers import Majority
 from escale.learning.forests import RandomForest
 from escale.learning.trials import Holdout, cross_validate
+from escale.plans import validation
+from tests.support import add_files, trip
 
 
 def test_large_folds_of_a_forest_are_run_in_turn(spark, monkeypatch):
@@ -18,3 +22,21 @@ def test_large_folds_of_a_forest_are_run_in_turn(spark, monkeypatch):
     monkeypatch.setattr(Holdout, "run", run)
     cross_validate([Holdout(spark.range(5_000_000), None)] * 3, {"forest": RandomForest(5, 2)})
     assert events == ["start", "end"] * 3
+
+
+def test_a_tracked_run_scores_the_train_rows_with_the_chosen_model_only(spark, tmp_path, monkeypatch):
+    on_train, score = [], trials._score
+
+    def noting(*given):
+        scores = score(*given)
+        on_train.extend(own for (_, held_out), own in scores.items() if not held_out)
+        return scores
+
+    learners = {"Dummy_majority_pre": Majority(), "forest": RandomForest(3, 2, max_features="all")}
+    monkeypatch.setattr(trials, "_score", noting)
+    monkeypatch.setattr(validation, "PRE_TRIP_CANDIDATES", learners)
+    rows = [trip(n, satisfaction_client="135"[n % 3], prix_vol=str(n % 3 * 5 + n % 7)) for n in range(90)]
+    run = validation.track_pre_trip_experiment(spark, add_files(tmp_path, trips=rows)).first()
+    [chosen] = on_train
+    assert (run.modele, chosen.n_rows) == ("forest", 72) and chosen.macro_f1 > 0.6
+    assert run.gap_train_test_macro_f1 == chosen.macro_f1 - run.macro_f1
