@@ -25,15 +25,24 @@ _ENTRY_TYPE = "struct<lemma string, is_key boolean, is_stop boolean, polarity in
 def with_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add `words`: each `token` of the review, in order, with its lexicon `entry` if it has one.
 
-    A small lexicon becomes a constant, and nothing is shuffled. A larger one is joined.
+    `_polarities` lists those of the words that have one. A small lexicon becomes a constant, and
+    nothing is shuffled. A larger one is joined.
     """
     entries = lexicon.selectExpr("word AS token", f"{_ENTRY} AS entry")
     few = rows_if_few(entries)
     if few is None:
-        return _join_words(rows, entries)
+        polarities = "filter(words.entry.polarity, polarity -> polarity != 0)"
+        return with_columns(_join_words(rows, entries), _polarities=polarities)
     by_token = {token: entry.asDict() for token, entry in few}
     word = record(token="token", entry=looked_up("token", by_token, _ENTRY_TYPE))
-    return with_columns(rows, words=f"transform({tokens('retour_client')}, token -> {word})")
+    # Few tokens have a polarity, so a job that needs only the sentiment looks up no other entry.
+    polar = {token: entry["polarity"] for token, entry in by_token.items() if entry["polarity"]}
+    rated = f"filter(_tokens, token -> {one_of('token', polar) if polar else 'false'})"
+    return with_columns(
+        with_columns(rows, _tokens=tokens("retour_client")),
+        words=f"transform(_tokens, token -> {word})",
+        _polarities=f"transform({rated}, token -> {looked_up('token', polar, 'int')})",
+    ).drop("_tokens")
 
 
 def _join_words(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -49,9 +58,8 @@ def _join_words(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 def annotate(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add tokens, useful words, lemmas, key words and sentiment; unselected ones cost nothing."""
-    polarities = "filter(words.entry.polarity, polarity -> polarity != 0)"
     annotated = with_columns(
-        with_columns(with_words(rows, lexicon), _polarities=polarities),
+        with_words(rows, lexicon),
         tokens="words.token",
         mots_utiles="filter(words, word -> word.entry.is_stop IS NOT TRUE).token",
         mots_propres="concat_ws(' ', transform(words, w -> coalesce(w.entry.lemma, w.token)))",

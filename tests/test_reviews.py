@@ -152,3 +152,18 @@ def test_more_review_text_is_counted_by_more_tasks(spark, monkeypatch):
     found = reviews.keywords(rows, literal_table(spark, [], "word string, is_stop boolean"))
     assert set(found.select("word", "tf", "df").collect()) == {("mer", 2, n_tasks), ("plage", 1, n_tasks)}
     assert kept[-1].rdd.getNumPartitions() >= n_tasks
+
+
+@pytest.mark.parametrize("good, scores", [(1, [1 / 3, 0, 0]), (0, [0, 0, 0])])
+def test_sentiment_alone_looks_up_only_words_with_a_polarity(spark, good, scores):
+    polarities = {"super": good, "nul": -good, "piscine": 0, "navette": None}
+    lexicon = literal_table(
+        spark,
+        ({"word": word, "lemma": word, "polarity": value} for word, value in polarities.items()),
+        "word string, lemma string, pos string, is_stop boolean, polarity int",
+    )
+    texts = "array('super piscine, nul, super', 'piscine et navette', NULL)[int(id)]"
+    rows = spark.range(3).selectExpr(f"{texts} AS retour_client")
+    scored = reviews.annotate(rows, lexicon).select("score_avis")
+    assert [row.score_avis for row in scored.collect()] == scores
+    assert "entry" not in scored._jdf.queryExecution().optimizedPlan().toString()
