@@ -115,19 +115,20 @@ def fit_classifiers(examples: Examples, learners: Sequence[Learner]) -> list[Cla
     """Fit the learners side by side; forests on many rows wait until the others are done."""
     forests = [learner for learner in learners if isinstance(learner, RandomForest)]
     others = [learner for learner in learners if learner not in forests]
-    if forests and others and sum(examples.class_sizes) > MAX_ROWS_BESIDE_OTHERS:
-        in_turn = fit_classifiers(examples, others) + fit_forests(examples, forests)
-        return [in_turn[(others + forests).index(learner)] for learner in learners]
+    logistic = [learner for learner in others if isinstance(learner, Logistic)]
+    spark, shared = examples.rows.sparkSession, examples
     with ExitStack() as stack:
-        shared = examples
-        if sum(isinstance(learner, Logistic) for learner in others) > 1:
+        if forests and logistic:
+            shared = replace(examples, rows=examples.vectors)
+        elif len(logistic) > 1:
             vectors = stack.enter_context(cached(examples.layout.with_vector(examples.rows)))
             shared = replace(examples, rows=vectors)
-        grown, *fitted = concurrently(
-            examples.rows.sparkSession,
-            partial(fit_forests, examples, forests),
-            *(partial(learner.fit, shared) for learner in others),
-        )
+        steps = [partial(own.fit, shared if own in logistic else examples) for own in others]
+        if sum(examples.class_sizes) > MAX_ROWS_BESIDE_OTHERS:
+            fitted = concurrently(spark, *steps)
+            grown = fit_forests(examples, forests)
+        else:
+            grown, *fitted = concurrently(spark, partial(fit_forests, examples, forests), *steps)
     classifiers = dict(zip(forests + others, grown + fitted))
     return [classifiers[learner] for learner in learners]
 

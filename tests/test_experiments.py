@@ -2,10 +2,13 @@
 
 import time
 
+import pytest
+
 from escale.learning import classifiers
-from escale.learning.classifiers import Majority, fit_classifiers
+from escale.learning.classifiers import Logistic, Majority, fit_classifiers
 from escale.learning.examples import Examples
 from escale.learning.forests import RandomForest
+from escale.learning.points import Layout
 from escale.learning.trials import Holdout, Scores, Trial
 from escale.plans import experiments
 
@@ -43,3 +46,20 @@ def test_the_two_models_of_a_large_history_are_diagnosed_in_turn(spark, monkeypa
     found = experiments.generalization_diagnostic(spark, "").collect()
     assert [row.objectif for row in found] == ["pre_voyage", "post_voyage"]
     assert events == ["start", "end"] * 4
+
+
+@pytest.mark.parametrize("max_rows", [5, 500], ids=["in turn", "side by side"])
+def test_a_logistic_fit_reads_the_vectors_stored_for_the_forest(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(classifiers, "MAX_ROWS_BESIDE_OTHERS", max_rows)
+    rows = spark.range(60).selectExpr("id % 3 + id / 20D AS x", "int(id % 3) AS label", "id AS draw")
+    examples, assembled = Examples.of(rows, Layout(("x",), (), {}), n_classes=3), []
+    alone, with_vector = Logistic().fit(examples).model, Layout.with_vector
+
+    def noting(layout, prepared):
+        assembled.append("vector" not in prepared.columns)
+        return with_vector(layout, prepared)
+
+    monkeypatch.setattr(Layout, "with_vector", noting)
+    linear, _ = fit_classifiers(examples, [Logistic(), RandomForest(2, max_depth=1)])
+    assert sum(assembled) == 1
+    assert linear.model.coefficientMatrix.toArray() == pytest.approx(alone.coefficientMatrix.toArray())
